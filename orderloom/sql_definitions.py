@@ -1,7 +1,7 @@
 """The ``.sql`` files beside the queries, which state their results in DuckDB's SQL.
 
 They are written in the plainest way, with no regard for scale, and the tests compare the Spark
-jobs with them. A file may select from others, which it lists in a line ``-- uses: a, b``.
+jobs with them. A file may select from others, which it lists in lines like ``-- uses: a, b``.
 """
 
 import re
@@ -27,6 +27,6 @@ def statement(name: str) -> str:
 
 def _steps(name: str) -> list[str]:
     """The file ``name``, after all that it uses."""
-    listed = re.search(r"^-- uses: (.+)$", _files()[name], re.MULTILINE)
-    used = listed.group(1).split(", ") if listed else []
+    lists = re.findall(r"^-- uses: (.+)$", _files()[name], re.MULTILINE)
+    used = [other for listed in lists for other in listed.split(", ")]
     return list(dict.fromkeys([step for other in used for step in _steps(other)] + [name]))
