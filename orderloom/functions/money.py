@@ -1,40 +1,54 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
 A sum of doubles depends on the order of its rows, and so on partitioning and retries. Amounts
-are therefore added as decimals and only the result becomes a double again. What no decimal can
-hold (NaN, infinities, absurd magnitudes) is carried along as a double and stops nothing.
+are therefore added as whole cents, which is also several times cheaper than Spark's wide
+decimals. Where that is impossible (NaN, infinities, absurd magnitudes), the result is that of
+plain doubles, so such values carry over and stop nothing.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_AMOUNT = "decimal(25,2)"
-_PRICE = "decimal(38,20)"
+# A double holds every decimal number of up to 15 digits.
+_EXACT_BELOW = 1e15
 
 
 def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """Aggregate: the exact sum of amounts with two places, 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount
-    exact = amount.try_cast(_AMOUNT)
-
-    def add_up(values: Column) -> Column:
-        added = F.sum(values) if over is None else F.sum(values).over(over)
-        return F.coalesce(added.cast("double"), F.lit(0.0))
-
-    return add_up(exact) + add_up(F.when(exact.isNull(), amount))
+    parts = [F.try_sum(_scaled(amount, 100)), F.max(F.abs(amount)), F.sum(amount)]
+    cents, largest, plain = parts if over is None else [part.over(over) for part in parts]
+    return F.coalesce(F.when(largest * 100 < _EXACT_BELOW, cents / 100), plain, F.lit(0.0))
 
 
 def mean_price(name: str) -> Column:
-    """Aggregate: the exact mean of non-negative prices, rounded half up to two places."""
-    exact = F.col(name).try_cast(_PRICE)
-    count = F.count(name)
-    # Whether a mean reaches a half cent shows in the first three places of the sum, and
-    # cutting the others leaves the division enough digits not to round twice.
-    mean = F.round(F.try_divide(F.floor(F.try_sum(exact), 3), count), 2).cast("double")
-    return F.coalesce(F.when(F.count(exact) == count, mean), F.round(F.avg(name), 2))
+    """Aggregate: the exact mean of non-negative prices, rounded half up to two places.
+
+    Prices are added in millionths. The few that have more places also add these, as a
+    remainder in units of 1e-20.
+    """
+    price = F.col(name)
+    millionths = _scaled(price, 10**6)
+    surplus = price.try_cast("decimal(30,20)") * 10**6 - millionths
+    remainder = F.when(millionths / 10**6 != price, F.rint(surplus * 1e14))
+    carry = F.floor(F.zeroifnull(F.sum(remainder)) / 1e14)
+    cents = _half_up(F.try_add(F.try_sum(millionths), carry), F.count(price) * 10**4)
+    is_exact = F.max(price) * 10**6 < _EXACT_BELOW
+    return F.coalesce(F.when(is_exact, cents / 100), F.round(F.avg(price), 2))
 
 
 def per_item(amount: str, items: str) -> Column:
-    """An amount divided by a count, exactly, rounded half up to two places."""
-    exact = F.round(F.try_divide(F.col(amount).try_cast(_AMOUNT), items), 2).cast("double")
-    return F.coalesce(exact, F.try_divide(amount, items))
+    """A non-negative amount divided by a count, exactly, rounded half up to two places."""
+    cents = _half_up(_scaled(F.col(amount), 100), F.col(items))
+    return F.coalesce(cents / 100, F.try_divide(amount, items))
+
+
+def _scaled(value: Column, factor: int) -> Column:
+    return F.rint(value * factor).try_cast("bigint")
+
+
+def _half_up(dividend: Column, divisor: Column) -> Column:
+    """The rounded quotient of two non-negative integers; null if the divisor is 0."""
+    return F.when(
+        divisor > 0, F.call_function("div", F.try_add(dividend, F.shiftright(divisor, 1)), divisor)
+    )

@@ -6,6 +6,7 @@ order, grouping or repeats. The same aggregation therefore builds a state, merge
 into it and absorbs a replay, and Spark reduces a hot key inside each task before the shuffle.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,13 @@ def _origin(column: str) -> str:
     return f"_origin_of_{column}"
 
 
+def _struct(fields: Iterable[str]) -> str:
+    return f"struct({', '.join(fields)})"
+
+
 @dataclass(frozen=True)
 class ChangeFlow:
-    """How the changes of a table are keyed, ordered and applied.
+    """How the changes of a table are keyed, ordered and applied. Columns need plain names.
 
     Attributes:
         keys: the columns that identify a row of the target.
@@ -70,7 +75,7 @@ class ChangeFlow:
         marks = self._marks(changes, changes.columns)
         if state is not None:
             marks = marks.union(self._marks(state, changes.columns))
-        maxima = [F.max(name).alias(name) for name in marks.columns if name not in self.keys]
+        maxima = [F.expr(f"max({c}) AS {c}") for c in marks.columns if c not in self.keys]
         return self._resolve(marks.groupBy(*self.keys).agg(*maxima), changes.columns)
 
     def live(self, state: DataFrame) -> DataFrame:
@@ -117,43 +122,37 @@ class ChangeFlow:
 
     def _marks(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         """Each change or state row as its candidates for the maxima of its key."""
-        is_state = _LAST_DELETE in rows.columns
-        rows = self.flag_deletes(rows)
-        if is_state:
-            # Without its inherited values, a state row is its last change again.
-            rows = rows.withColumns(
-                {c: F.when(F.isnull(_origin(c)), F.col(c)) for c in self.ignore_nulls}
-            )
-        deletes = F.col(IS_DELETE)
-        marks = {_LAST_DELETE: F.when(deletes, F.struct(*self.sequence_by))}
+        marks = {_LAST_DELETE: f"if({IS_DELETE}, {_struct(self.sequence_by)}, NULL)"}
         for name in self.ignore_nulls:
             # Columns that come later in the change order cannot decide between two values.
             ties = self.tie_break[: self.tie_break.index(name)] if name in self.tie_break else ()
-            position = F.struct(*self.sequence_by, *ties, name)
-            marks[_origin(name)] = F.when(~deletes & F.isnotnull(name), position)
-        if is_state:
-            marks = {name: F.coalesce(name, mark) for name, mark in marks.items()}
+            position = _struct([*self.sequence_by, *ties, name])
+            marks[_origin(name)] = f"if({IS_DELETE} OR {name} IS NULL, NULL, {position})"
+        rows = self.flag_deletes(rows)
+        if _LAST_DELETE in rows.columns:
+            # A state row is its last change, plus the marks that earlier changes left.
+            own = {c: F.expr(f"if({_origin(c)} IS NULL, {c}, NULL)") for c in self.ignore_nulls}
+            rows = rows.withColumns(own)
+            marks = {name: f"coalesce({name}, {mark})" for name, mark in marks.items()}
         placed = {*self.keys, *self.change_order, *self.ignore_nulls}
-        last = F.struct(*self.change_order, *(name for name in columns if name not in placed))
-        return rows.select(
-            *self.keys, last.alias("_last"), *(mark.alias(name) for name, mark in marks.items())
-        )
+        marks["_last"] = _struct([*self.change_order, *(c for c in columns if c not in placed)])
+        return rows.selectExpr(*self.keys, *(f"{mark} AS {name}" for name, mark in marks.items()))
 
     def _resolve(self, maxima: DataFrame, columns: list[str]) -> DataFrame:
         """Turn the maxima of each key into its state row."""
 
-        def sequence(mark: str) -> Column:
-            return F.struct(*(f"{mark}.{name}" for name in self.sequence_by))
+        def sequence(mark: str) -> str:
+            return _struct(f"{mark}.{name}" for name in self.sequence_by)
 
-        values = {name: name if name in self.keys else f"_last.{name}" for name in columns}
-        origins = []
+        state = {name: name if name in self.keys else f"_last.{name}" for name in columns}
+        state[_LAST_DELETE] = _LAST_DELETE
         for name in self.ignore_nulls:
             origin = _origin(name)
-            survives = F.isnull(_LAST_DELETE) | (sequence(origin) > sequence(_LAST_DELETE))
+            survives = f"({_LAST_DELETE} IS NULL OR {sequence(origin)} > {sequence(_LAST_DELETE)})"
             if name in self.tie_break:
-                inherited = F.isnull(f"_last.{name}")
+                is_inherited = f"_last.{name} IS NULL"
             else:
-                inherited = sequence(origin) < sequence("_last")
-            values[name] = F.when(survives, F.col(f"{origin}.{name}")).alias(name)
-            origins.append(F.when(survives & inherited, F.col(origin)).alias(origin))
-        return maxima.select(*values.values(), _LAST_DELETE, *origins)
+                is_inherited = f"{sequence(origin)} < {sequence('_last')}"
+            state[name] = f"if({survives}, {origin}.{name}, NULL)"
+            state[origin] = f"if({survives} AND {is_inherited}, {origin}, NULL)"
+        return maxima.selectExpr(*(f"{value} AS {name}" for name, value in state.items()))

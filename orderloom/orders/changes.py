@@ -20,9 +20,37 @@ ENDING_STATUSES = ("cancelled", "canceled", "deleted")
 KEY_SEPARATOR = "||"
 UNKNOWN_BATCH = "unknown"
 
+
+def with_plain_key(rows: DataFrame) -> DataFrame:
+    """Put the text that the line key is the hash of in its place.
+
+    It groups the rows in the same way, is a third as long and compresses, which makes a shuffle
+    by line about a quarter cheaper. Spark then skips the hashing unless the key is asked for.
+    """
+    return rows.withColumn(LINE_KEY, _plain_key())
+
+
+def with_hashed_key(rows: DataFrame) -> DataFrame:
+    """Undo ``with_plain_key``."""
+    return rows.withColumn(LINE_KEY, F.sha2(LINE_KEY, 256))
+
+
+def _plain_key() -> Column:
+    customer = F.ifnull(F.col("customer_id").cast("string"), F.lit(""))
+    return F.concat_ws(KEY_SEPARATOR, "invoice_no", "stock_code", customer)
+
+
+class _OrderLineFlow(ChangeFlow):
+    """A change flow that shuffles by the plain key."""
+
+    def fold(self, changes: DataFrame, state: DataFrame | None = None) -> DataFrame:
+        earlier = None if state is None else with_plain_key(state)
+        return with_hashed_key(super().fold(with_plain_key(changes), earlier))
+
+
 # Validation guarantees all other columns but customer_id, which is part of the key. Only those
 # listed under ignore_nulls can therefore be null in one change of a line and filled in another.
-ORDER_LINES = ChangeFlow(
+ORDER_LINES = _OrderLineFlow(
     keys=(LINE_KEY,),
     sequence_by=("cdc_sequence_ts", "cdc_sequence_batch_id"),
     delete_when=f"cdc_operation = '{DELETE}'",
@@ -49,10 +77,9 @@ ORDER_LINES = ChangeFlow(
 
 def change_fields() -> dict[str, Column]:
     """The key, sequence and operation of a valid clean row."""
-    customer = F.ifnull(F.col("customer_id").cast("string"), F.lit(""))
     ends_line = F.col("is_return") | F.col("order_status").isin(*ENDING_STATUSES)
     return {
-        LINE_KEY: F.sha2(F.concat_ws(KEY_SEPARATOR, "invoice_no", "stock_code", customer), 256),
+        LINE_KEY: F.sha2(_plain_key(), 256),
         "cdc_sequence_ts": F.ifnull("ingest_ts", "invoice_timestamp"),
         "cdc_sequence_batch_id": F.ifnull("ingest_batch_id", F.lit(UNKNOWN_BATCH)),
         "cdc_operation": F.when(ends_line, DELETE).otherwise(UPSERT),
@@ -86,8 +113,8 @@ def sequenced_before(moment: str) -> Column:
 
 def last_operations(changes: DataFrame) -> DataFrame:
     """Only the sequence and operation of each key's last change, which is far less to shuffle."""
-    narrow = changes.select(LINE_KEY, *ORDER_LINES.sequence_by, "cdc_operation")
-    return replace(ORDER_LINES, tie_break=()).last_changes(narrow)
+    narrow = with_plain_key(changes).select(LINE_KEY, *ORDER_LINES.sequence_by, "cdc_operation")
+    return with_hashed_key(replace(ORDER_LINES, tie_break=()).last_changes(narrow))
 
 
 def credit_lines(changes: DataFrame) -> DataFrame:

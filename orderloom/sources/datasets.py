@@ -27,20 +27,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 
 def stream_tables(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """The same rows as one stream, read in place.
+    """The same rows as one stream.
 
     A query that is restarted with further names takes their files as the next delivery.
     """
-    schema = spark.read.parquet(table_path(data_dir, names[0])).schema
-    pattern = table_path(_escape_glob(str(data_dir)), "{" + ",".join(names) + "}")
-    return file_stream(spark).schema(schema).parquet(pattern)
+    return stream_parquet(spark, *(table_path(data_dir, name) for name in names))
 
 
-def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder as a stream. Spark streams a single file only through a pattern."""
-    folder, slash, name = _escape_glob(path.rstrip("/")).rpartition("/")
-    schema = spark.read.parquet(path).schema
-    return file_stream(spark).schema(schema).parquet(f"{folder}{slash}{{{name}}}")
+def stream_parquet(spark: SparkSession, *paths: str) -> DataFrame:
+    """Parquet files or folders that lie side by side as one stream, read in place."""
+    places = [_escape_glob(path.rstrip("/")).rpartition("/") for path in paths]
+    (parent,) = {folder + slash for folder, slash, _ in places}
+    pattern = parent + "{" + ",".join(name for _, _, name in places) + "}"
+    return file_stream(spark).schema(spark.read.parquet(paths[0]).schema).parquet(pattern)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -49,4 +48,4 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def _escape_glob(path: str) -> str:
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+    return re.sub(r"([\\{}\[\]*?,])", r"\\\1", path)
