@@ -106,7 +106,7 @@ def values(rows: DataFrame, *names: str) -> list:
     return [row[0] for row in found] if len(names) == 1 else found
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and rows, in any order. Doubles may differ in the last bits."""
     left, right = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _types(left) == _types(right), f"{_types(left)} != {_types(right)}"
