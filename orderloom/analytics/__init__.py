@@ -1,4 +1,5 @@
-"""Business reports on the live order lines: sales, returns, customers and products.
+"""Business reports: sales, returns, customers and products.
 
-Each query takes ``(spark, data_dir)`` and returns a DataFrame.
+Each report is a function of live lines, changes or daily sales, stored or not. ``queries`` runs
+them on the tables of a data folder.
 """

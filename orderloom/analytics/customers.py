@@ -1,16 +1,15 @@
 """What customers are worth, whether they come back, and which promotions bring them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import money
 from orderloom.functions.times import month_start
-from orderloom.operators.ranking import weight_below
-from orderloom.sources.layers import Layers
+from orderloom.operators.joins import join_skewed
+from orderloom.operators.ranking import quantile_from_top
+from orderloom.orders.sales import GROSS_SALES
 from orderloom.storage.scratch import materialize
 
-_SALES = "gross_sales_amount"
-
 
 def customer_values(lines: DataFrame) -> DataFrame:
     """First and last order date, recency, orders and spend of each known customer.
@@ -21,7 +20,7 @@ def customer_values(lines: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("invoice_no").alias("orders_count"),
-        money.total("line_amount").alias(_SALES),
+        money.total("line_amount").alias(GROSS_SALES),
     )
     buyers = materialize(buyers, "customers")
     today = buyers.select(F.max("last_order_date")).scalar()
@@ -31,35 +30,22 @@ def customer_values(lines: DataFrame) -> DataFrame:
         "last_order_date",
         F.datediff(today, "last_order_date").alias("recency_days"),
         "orders_count",
-        _SALES,
+        GROSS_SALES,
     )
 
 
-def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's recency, order count, spend and spend decile (1 spends most)."""
-    customers = customer_values(Layers(spark, data_dir).lines)
-    everyone = customers.select(F.count("*")).scalar()
-    deciles = (
-        weight_below(customers, _SALES, F.lit(1))
-        .withColumn("everyone", everyone)
-        .select(
-            _SALES,
-            F.expr("int(1 + 10 * (everyone - weight - weight_below) div everyone)").alias(
-                "spend_decile"
-            ),
-        )
-    )
-    return customers.join(deciles, _SALES).select(*customers.columns, "spend_decile")
+def with_spend_decile(customers: DataFrame) -> DataFrame:
+    """Add each customer's ``spend_decile`` to ``customer_values``; decile 1 spends most."""
+    return customers.withColumn("spend_decile", quantile_from_top(customers, GROSS_SALES, 10))
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many customers of each first-order month buy again in later months, and how much.
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """How many customers of each first-order month buy again in later months, and for how much.
 
     Both windows run over one row per month, so the calendar bounds them.
     """
     monthly = (
-        Layers(spark, data_dir)
-        .lines.dropna(subset="customer_id")
+        lines.dropna(subset="customer_id")
         .groupBy("customer_id", month_start("order_date").alias("month"))
         .agg(money.total("line_amount").alias("amount"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -68,7 +54,7 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     from_start = Window.partitionBy("cohort_month").orderBy("month_offset")
     return (
         monthly.groupBy("cohort_month", offset)
-        .agg(F.count("*").alias("active_customers"), money.total("amount").alias(_SALES))
+        .agg(F.count("*").alias("active_customers"), money.total("amount").alias(GROSS_SALES))
         .withColumn("cohort_size", F.first("active_customers").over(from_start))
         .select(
             "cohort_month",
@@ -76,36 +62,32 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
             "active_customers",
             "cohort_size",
             (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
-            _SALES,
+            GROSS_SALES,
         )
     )
 
 
-def promo_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare promotion codes by orders, customers, first-time customers and sales.
+def compare_promotions(lines: DataFrame) -> DataFrame:
+    """Orders, customers, first-time customers and sales of each promotion code.
 
     Lines without a code form the group with the empty code.
     """
     code = F.ifnull("promo_code", F.lit("")).alias("promo_code")
-    orders = materialize(
-        Layers(spark, data_dir)
-        .lines.groupBy(code, "invoice_no", "customer_id")
-        .agg(
-            F.count("*").alias("lines"),
-            money.total("line_amount").alias("amount"),
-            F.min("order_date").alias("day"),
-        ),
-        "promo-orders",
+    orders = lines.groupBy(code, "invoice_no", "customer_id").agg(
+        F.count("*").alias("lines"),
+        money.total("line_amount").alias("amount"),
+        F.min("order_date").alias("day"),
     )
+    orders = materialize(orders, "promo-orders")
     sales = orders.groupBy("promo_code").agg(
         F.sum("lines").alias("order_lines_count"),
         F.count_distinct("invoice_no").alias("orders_count"),
-        money.total("amount").alias(_SALES),
+        money.total("amount").alias(GROSS_SALES),
     )
     uses = orders.groupBy("customer_id", "promo_code").agg(F.min("day").alias("first_use"))
-    debuts = uses.groupBy("customer_id").agg(F.min("first_use").alias("debut"))
+    debuts = orders.groupBy("customer_id").agg(F.min("day").alias("debut"))
     reach = (
-        uses.join(debuts, "customer_id")
+        join_skewed(uses, debuts, "customer_id")
         .groupBy("promo_code")
         .agg(
             F.count("*").alias("customers"),
@@ -118,6 +100,6 @@ def promo_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         "orders_count",
         F.zeroifnull("customers").alias("customers_count"),
         F.zeroifnull("newcomers").alias("new_customers_count"),
-        _SALES,
-        (F.col(_SALES) / F.col("orders_count")).alias("avg_order_value"),
+        GROSS_SALES,
+        (F.col(GROSS_SALES) / F.col("orders_count")).alias("avg_order_value"),
     )

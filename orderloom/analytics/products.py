@@ -1,53 +1,50 @@
 """Which products sell, which sell together, and which codes are the same product."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import money
 from orderloom.functions.times import month_start
 from orderloom.operators.components import smallest_connected
 from orderloom.operators.itemsets import frequent_itemsets
-from orderloom.operators.ranking import exact_median, most_frequent
-from orderloom.operators.scan import running_total, scan
-from orderloom.orders.sales import with_country
-from orderloom.sources.layers import Layers
+from orderloom.operators.joins import join_skewed
+from orderloom.operators.ranking import exact_median, most_frequent, totals_from_top
+from orderloom.orders.sales import GROSS_SALES, with_country
 from orderloom.storage.scratch import materialize
 
-_SALES = "gross_sales_amount"
 
-
-def top_products_by_country(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Rank the best-selling products of each month and country.
+def best_sellers(lines: DataFrame, top: int) -> DataFrame:
+    """The ``top`` products of each month and country by sales.
 
     Spark applies the limit on the rank inside each task too, so at most ``top`` products per
     task and group are shuffled.
     """
-    best_first = Window.partitionBy("order_month", "country").orderBy(F.desc(_SALES), "stock_code")
+    group = Window.partitionBy("order_month", "country")
     return (
-        with_country(Layers(spark, data_dir).lines)
+        with_country(lines)
         .groupBy(month_start("order_date").alias("order_month"), "country", "stock_code")
-        .agg(money.total("line_amount").alias(_SALES), F.sum("quantity").alias("units_sold"))
-        .withColumn("sales_rank", F.row_number().over(best_first))
+        .agg(money.total("line_amount").alias(GROSS_SALES), F.sum("quantity").alias("units_sold"))
+        .withColumn(
+            "sales_rank", F.row_number().over(group.orderBy(F.desc(GROSS_SALES), "stock_code"))
+        )
         .where(F.col("sales_rank") <= top)
-        .select("order_month", "country", "sales_rank", "stock_code", _SALES, "units_sold")
+        .select("order_month", "country", "sales_rank", "stock_code", GROSS_SALES, "units_sold")
     )
 
 
-def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a product table: usual description, median price, sales and cumulative share."""
+def product_table(lines: DataFrame) -> DataFrame:
+    """Per product: its usual description, median price, sales and cumulative share of all sales."""
     product = ["stock_code"]
-    lines = Layers(spark, data_dir).lines.select(
-        *product, "product_description", "unit_price", "invoice_no", "quantity", "line_amount"
-    )
-    lines = materialize(lines, "lines")
+    needed = ["product_description", "unit_price", "invoice_no", "quantity", "line_amount"]
+    lines = materialize(lines.select(*product, *needed), "lines")
     sales = lines.groupBy(*product).agg(
         F.count_distinct("invoice_no").alias("orders_count"),
         F.sum("quantity").alias("units_sold"),
-        money.total("line_amount").alias(_SALES),
+        money.total("line_amount").alias(GROSS_SALES),
     )
     sales = materialize(sales, "products")
     return (
-        sales.join(_cumulative_shares(sales), _SALES)
+        sales.join(_cumulative_shares(sales), GROSS_SALES)
         .join(most_frequent(lines, product, "product_description"), product)
         .join(exact_median(lines, product, "unit_price"), product)
         .select(
@@ -56,28 +53,14 @@ def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("median").alias("median_unit_price"),
             "orders_count",
             "units_sold",
-            _SALES,
+            GROSS_SALES,
             "cumulative_share",
         )
     )
 
 
-def _cumulative_shares(products: DataFrame) -> DataFrame:
-    """Per amount: the share of all sales that products with at least this amount have."""
-    levels = products.groupBy(_SALES).agg((F.count("*") * F.col(_SALES)).alias("sales"))
-    # NaN is the greatest amount, but stays the greatest when negated.
-    descending = {"is_number": ~F.isnan(_SALES), "negated": -F.col(_SALES)}
-    totals = scan(levels.withColumns(descending), [], list(descending), {"top": running_total("sales")})
-    all_sales = products.select(money.total(_SALES)).scalar()
-    share = F.try_divide(F.round("top", 2), all_sales)
-    return totals.select(_SALES, share.alias("cumulative_share"))
-
-
-def frequent_product_sets(
-    spark: SparkSession, data_dir: str, min_baskets: int = 3, min_support: float = 0.001
-) -> DataFrame:
-    """Find all sets of two or more products that are often on one invoice."""
-    lines = Layers(spark, data_dir).lines
+def bought_together(lines: DataFrame, min_baskets: int, min_support: float) -> DataFrame:
+    """All sets of two or more products that are often on one invoice."""
     sets = frequent_itemsets(lines, "invoice_no", "stock_code", min_baskets, min_support)
     return sets.where(F.size("items") >= 2).select(
         F.col("items").alias("stock_codes"),
@@ -87,23 +70,30 @@ def frequent_product_sets(
     )
 
 
-def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the stock codes that chains of shared descriptions show to be one product.
+def alias_groups(lines: DataFrame) -> DataFrame:
+    """Each stock code with the group of codes that chains of shared descriptions connect it to.
 
     Each code is linked to the smallest code of each of its descriptions. That connects the same
     codes as linking all pairs would, with one link per code and description.
     """
-    names = Layers(spark, data_dir).lines.select("stock_code", "product_description").distinct()
-    names = materialize(names, "product-names")
+    names = materialize(lines.select("stock_code", "product_description").distinct(), "names")
     hubs = names.groupBy("product_description").agg(F.min("stock_code").alias("hub"))
-    links = names.join(hubs, "product_description").select("stock_code", "hub")
+    links = join_skewed(names, hubs, "product_description").select("stock_code", "hub")
     roots = smallest_connected(links).toDF("stock_code", "group_code")
-    followers = roots.groupBy("group_code").count()
-    return (
+    grouped = (
         names.select("stock_code")
         .distinct()
         .join(roots, "stock_code", "left")
         .withColumn("group_code", F.coalesce("group_code", "stock_code"))
-        .join(followers, "group_code", "left")
-        .select("stock_code", "group_code", (F.zeroifnull("count") + 1).alias("group_size"))
     )
+    sized = join_skewed(grouped, roots.groupBy("group_code").count(), "group_code", "left")
+    return sized.select("stock_code", "group_code", (F.zeroifnull("count") + 1).alias("group_size"))
+
+
+def _cumulative_shares(products: DataFrame) -> DataFrame:
+    """Per amount: the share of all sales that products with at least this amount have."""
+    # Doubles add whole cents without error.
+    cents = F.sum(F.rint(F.col(GROSS_SALES) * 100))
+    share = F.try_divide("top", products.select(cents).scalar())
+    levels = totals_from_top(products, GROSS_SALES, cents)
+    return levels.select(GROSS_SALES, share.alias("cumulative_share"))

@@ -1,28 +1,23 @@
 """Credit notes. They have keys of their own and name no sale, so daily sales never see them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import money
 from orderloom.operators.asof import as_of_join
-from orderloom.orders.changes import LINE_KEY, credit_lines
-from orderloom.orders.sales import DAILY_SALES_KEY, with_country
-from orderloom.sources.layers import Layers
-from orderloom.storage.scratch import materialize
+from orderloom.orders.changes import LINE_KEY, with_plain_key
+from orderloom.orders.sales import DAILY_SALES_KEY, GROSS_SALES, with_country
 
 
-def daily_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subtract the credit notes of each day and country from its gross sales."""
-    layers = Layers(spark, data_dir)
-    sold = layers.lines.select(*DAILY_SALES_KEY, F.col("line_amount").alias("sold"))
-    returned = credit_lines(layers.changes).select(
-        *DAILY_SALES_KEY, F.abs("line_amount").alias("returned")
-    )
+def net_sales(lines: DataFrame, credits: DataFrame) -> DataFrame:
+    """The gross sales of each day and country, less the amounts of its credit lines."""
+    sold = lines.select(*DAILY_SALES_KEY, F.col("line_amount").alias("sold"))
+    returned = credits.select(*DAILY_SALES_KEY, F.abs("line_amount").alias("returned"))
     return (
         with_country(sold.unionByName(returned, allowMissingColumns=True))
         .groupBy(*DAILY_SALES_KEY)
         .agg(
-            money.total("sold").alias("gross_sales_amount"),
+            money.total("sold").alias(GROSS_SALES),
             F.count("returned").alias("credit_lines"),
             money.total("returned").alias("returned_amount"),
             money.total(F.coalesce("sold", -F.col("returned"))).alias("net_sales_amount"),
@@ -30,18 +25,17 @@ def daily_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each credit line to the customer's most recent purchase of that product until then."""
-    layers = Layers(spark, data_dir)
+def match_returns(lines: DataFrame, credits: DataFrame) -> DataFrame:
+    """Each credit line with the customer's most recent purchase of that product until then."""
     purchase = ["customer_id", "stock_code"]
-    columns = [*purchase, "invoice_timestamp", "invoice_no", LINE_KEY, "quantity", "order_date"]
-    returns = materialize(credit_lines(layers.changes).select(*columns), "returns")
-    # Few purchases are ever returned, and the others need not be sorted.
-    sales = layers.lines.select(*columns).join(returns.select(*purchase).distinct(), purchase, "semi")
+    returns, sales = (
+        with_plain_key(rows).select(*purchase, "invoice_timestamp", "invoice_no", LINE_KEY, "quantity")
+        for rows in (credits, lines)
+    )
     return as_of_join(returns, sales, purchase, "invoice_timestamp", ["invoice_no"]).select(
-        F.col(LINE_KEY).alias("return_key"),
+        F.sha2(LINE_KEY, 256).alias("return_key"),
         F.abs(F.col("quantity").cast("bigint")).alias("returned_units"),
-        F.col(f"match.{LINE_KEY}").alias("sale_key"),
+        F.sha2(f"match.{LINE_KEY}", 256).alias("sale_key"),
         F.col("match.quantity").cast("bigint").alias("sold_units"),
-        F.datediff("order_date", "match.order_date").alias("days_to_return"),
+        F.datediff("invoice_timestamp", "match.invoice_timestamp").alias("days_to_return"),
     )

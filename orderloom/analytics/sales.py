@@ -1,45 +1,40 @@
-"""Sales by invoice, month and promotion, and how daily sales develop."""
+"""Sales by invoice and month, and how daily sales develop."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions import money
 from orderloom.functions.times import month_start
-from orderloom.orders.sales import DAILY_SALES_KEY, line_totals, with_country
-from orderloom.sources.layers import Layers
-from orderloom.storage.scratch import materialize, scratch_folder
-from orderloom.storage.table import Table
+from orderloom.orders.sales import DAILY_SALES_KEY, GROSS_SALES, line_totals, with_country
+from orderloom.storage.scratch import materialize
 
 
-def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the live lines up to invoices, flagging those that disagree on customer, country or date."""
+def roll_up_invoices(lines: DataFrame) -> DataFrame:
+    """One row per invoice, flagging those whose lines disagree on customer, country or date."""
     named = {
         "customer_id": F.col("customer_id"),
         "country": F.nullif("country", F.lit("")),
         "order_date": F.col("order_date"),
     }
     agree = {name: F.min(value).eqNullSafe(F.max(value)) for name, value in named.items()}
-    return (
-        Layers(spark, data_dir)
-        .lines.groupBy("invoice_no")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("quantity").alias("units_sold"),
-            money.total("line_amount").alias("invoice_amount"),
-            F.min("invoice_timestamp").alias("first_invoice_ts"),
-            *(F.when(agree[n], F.min(named[n])).alias(n) for n in ("customer_id", "country")),
-            F.least(*agree.values()).alias("is_consistent"),
-        )
+    return lines.groupBy("invoice_no").agg(
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("units_sold"),
+        money.total("line_amount").alias("invoice_amount"),
+        F.min("invoice_timestamp").alias("first_invoice_ts"),
+        *(F.when(agree[n], F.min(named[n])).alias(n) for n in ("customer_id", "country")),
+        F.least(*agree.values()).alias("is_consistent"),
     )
 
 
-def monthly_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give sales by month and country with subtotals and a total, all with exact distinct counts."""
+def sales_cube(lines: DataFrame) -> DataFrame:
+    """Sales by month and country with subtotals and a total, all with exact distinct counts."""
     # The cube copies each row twelve times (four grains, three kinds of count), so lines are
     # first reduced to invoices.
     invoices = (
-        with_country(Layers(spark, data_dir).lines)
-        .groupBy(month_start("order_date").alias("order_month"), "country", "invoice_no", "customer_id")
+        with_country(lines)
+        .withColumn("order_month", month_start("order_date"))
+        .groupBy("order_month", "country", "invoice_no", "customer_id")
         .agg(*line_totals())
     )
     grain = F.lit(["month_country", "month", "country", "total"])[F.grouping_id().cast("int")]
@@ -48,18 +43,18 @@ def monthly_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("customer_id").alias("customers_count"),
         F.sum("order_lines_count").alias("order_lines_count"),
         F.sum("units_sold").alias("units_sold"),
-        money.total("gross_sales_amount").alias("gross_sales_amount"),
+        money.total(GROSS_SALES).alias(GROSS_SALES),
         grain.alias("grain"),
     )
     return cube.select("grain", *cube.columns[:-1])
 
 
-def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add trailing, month-to-date and week-over-week figures to each country's daily sales."""
-    sales = F.col("gross_sales_amount")
+def sales_trend(daily: DataFrame) -> DataFrame:
+    """Trailing, month-to-date and week-over-week figures; a day without a row counts as 0."""
+    sales = F.col(GROSS_SALES)
     this_month = Window.partitionBy("country", month_start("order_date")).orderBy("order_date")
     week_before = F.max(sales).over(_days_back(7, 7))
-    return Layers(spark, data_dir).daily_sales.select(
+    return daily.select(
         *DAILY_SALES_KEY,
         sales,
         money.total(sales, over=_days_back(6)).alias("sales_7d"),
@@ -69,10 +64,12 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_orders_anomalies(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
-    """Score each day's orders against the same weekday of earlier weeks, by median and spread."""
-    daily = Layers(spark, data_dir).daily_sales.select(*DAILY_SALES_KEY, "orders_count")
-    daily = materialize(daily, "daily-orders")
+def order_anomalies(daily: DataFrame, weeks: int) -> DataFrame:
+    """Each day's orders against the same weekday of the ``weeks`` before, by median and spread.
+
+    A day without a row had no orders. Days that lack the full history are not scored.
+    """
+    daily = materialize(daily.select(*DAILY_SALES_KEY, "orders_count"), "daily-orders")
     first_day = daily.select(F.min("order_date")).scalar()
     same_weekdays = _days_back(7 * weeks, 7).partitionBy("country", F.weekday("order_date"))
     seen = F.collect_list("orders_count").over(same_weekdays)
@@ -90,13 +87,6 @@ def daily_orders_anomalies(spark: SparkSession, data_dir: str, weeks: int = 8) -
     )
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Estimate distinct customers and orders of the trailing days from stored daily sketches."""
-    summaries = Table(spark, scratch_folder(spark, "sketches"), day_column="order_date")
-    summaries.replace(daily_sketches(Layers(spark, data_dir).lines))
-    return trailing_activity(summaries.read(), days)
-
-
 def daily_sketches(lines: DataFrame, precision: int = 14) -> DataFrame:
     """Per day and country, the line count and HyperLogLog sketches of customers and invoices.
 
@@ -114,7 +104,7 @@ def daily_sketches(lines: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def trailing_activity(sketches: DataFrame, days: int) -> DataFrame:
-    """Combine ``daily_sketches`` over the ``days`` calendar days that end on each of their dates."""
+    """Combine ``daily_sketches`` over the ``days`` calendar days that end on each date."""
     period = _days_back(days - 1)
     return sketches.select(
         *DAILY_SALES_KEY,

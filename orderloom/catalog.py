@@ -5,25 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from orderloom.analytics import customers, products, returns, sales
-from orderloom.models import cancellation, forecast, recommendations, segments
-from orderloom.monitoring import changes, events, landing
+from orderloom.analytics import queries as analytics
+from orderloom.models import queries as models
+from orderloom.monitoring import queries as monitoring
 from orderloom.plans import bronze, gold, latest, medallion, quality, silver
 from orderloom.streaming import queries as streams
 
-_MODULES = (
-    *(bronze, silver, latest, gold, quality, medallion, streams),
-    *(landing, events, changes),
-    *(sales, returns, customers, products),
-    *(forecast, cancellation, segments, recommendations),
-)
+# Every public function that one of these modules defines is a query.
+MODULES = (bronze, silver, latest, gold, quality, medallion, streams, monitoring, analytics, models)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
     and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }

@@ -7,30 +7,29 @@ files each bring their own header and broken lines have to be kept, so they are
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import matches
-
-# Possessive quantifiers: a backtracking loop overflows the JVM's stack on long fields.
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+# A quoted or a bare field behind its comma. The quantifiers are possessive because a
+# backtracking loop overflows the JVM's stack on long fields.
+_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?![^,])|([^,]*+))'
 
 
 def split_lines(content: Column) -> Column:
     """The non-empty lines of a file with LF or CRLF line ends, without its byte order mark."""
-    text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
-    return F.array_remove(F.split(text, r"\r?\n|\r\z"), "")
+    text = F.when(content.startswith("\N{BOM}"), F.substr(content, F.lit(2))).otherwise(content)
+    ended = F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+    return F.array_remove(F.split(ended, "\n"), "")
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one line, with RFC 4180 quoting undone."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    """The fields of one line, with RFC 4180 quoting undone.
+
+    Where commas can be part of a field, line feeds take over as separators: no line holds one.
+    """
+    separated = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
+    unescaped = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
 
 
 def has_unclosed_quote(line: Column) -> Column:
     """Whether some quote of the line has no partner."""
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     return quotes % 2 == 1
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & matches(field, _QUOTED_FIELD), inside).otherwise(field)

@@ -4,23 +4,15 @@ The model has a closed form, so all countries are fitted at once by window aggre
 holds one row per day of one country.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.sources.layers import Layers
 from orderloom.storage.scratch import materialize
 
 # Shrinks the growth of small countries, for which a doubling within a year is already unlikely.
 _GROWTH_PENALTY = 365.0**2
 
 
-def daily_orders_forecast(
-    spark: SparkSession, data_dir: str, start: str = "2025-12-01", days: int = 28
-) -> DataFrame:
-    """Forecast the orders of each country from ``start`` on, next to what really happened."""
-    return forecast_orders(Layers(spark, data_dir).daily_sales, start, days)
-
-
 def forecast_orders(daily: DataFrame, start: str, days: int, memory_days: int = 364) -> DataFrame:
     """Forecast ``days`` days from ``start`` for each country that had orders before it.
 

@@ -10,11 +10,10 @@ a few ranked shelves and are found exactly, without scoring every customer again
 and without forming pairs of products.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.scan import running_total, scan
-from orderloom.sources.layers import Layers
 from orderloom.storage.scratch import materialize
 
 # The shelf that holds all products. No word can have this name.
@@ -24,14 +23,6 @@ _ALL = "*"
 _PLACES_PER_ROW = 1000
 
 
-def product_recommendations(
-    spark: SparkSession, data_dir: str, train_before: str = "2025-11-01"
-) -> DataFrame:
-    """Suggest ten products to each customer, learning from the live lines before a date."""
-    lines = Layers(spark, data_dir).lines
-    return recommend(lines.where(F.col("order_date") < F.lit(train_before).cast("date")))
-
-
 def recommend(lines: DataFrame, count: int = 10, prior: float = 10.0) -> DataFrame:
     """The ``count`` best products that each customer has not bought yet, or all that are left.
 

@@ -1,4 +1,5 @@
 """Reports for those who run the tables: on landed files, on event quality and on changes.
 
-Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
+Each report is a function of the layers it looks at, stored or not. ``queries`` runs them on the
+tables of a data folder.
 """

@@ -1,25 +1,23 @@
 """What the change stream does to the order lines, and where it is ambiguous, late or lopsided."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import has_text
 from orderloom.functions.times import seconds_between, whole_seconds_between
+from orderloom.operators.joins import join_skewed, prefilter_by_keys
 from orderloom.operators.profile import frequent_values
 from orderloom.operators.scan import previous, scan
-from orderloom.orders.changes import LINE_KEY, ORDER_LINES
+from orderloom.orders.changes import LINE_KEY, ORDER_LINES, with_hashed_key, with_plain_key
 from orderloom.orders.schema import CHANGE_COLUMNS
-from orderloom.sources.datasets import NEW_EVENTS
-from orderloom.sources.layers import Layers
 from orderloom.storage.scratch import materialize
 
 
-def latest_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each order line in the next delivery what merging it would do to the line."""
-    history, delivery = Layers(spark, data_dir).changes, Layers(spark, data_dir, NEW_EVENTS).changes
+def merge_outcomes(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """What merging the changes of ``delivery`` after those of ``history`` does to its lines."""
     delivered = delivery.groupBy(LINE_KEY).agg(F.count("*").alias("change_count"))
-    before = materialize(ORDER_LINES.fold(history).join(delivered, LINE_KEY, "left_semi"), "before")
-    after = ORDER_LINES.fold(delivery, before)
+    before = materialize(ORDER_LINES.fold(_concerning(history, delivery)), "before")
+    after = ORDER_LINES.fold(delivery, before.join(delivered, LINE_KEY, "semi"))
 
     def line_if_live(state: DataFrame, name: str) -> DataFrame:
         line = F.when(~ORDER_LINES.is_delete(), F.struct(*CHANGE_COLUMNS))
@@ -46,11 +44,13 @@ def latest_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cdc_sequence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find different changes of one line under one sequence, where only the tie rule decides."""
-    variants = Layers(spark, data_dir).changes.groupBy(*CHANGE_COLUMNS).count()
-    return (
-        variants.groupBy(LINE_KEY, *ORDER_LINES.sequence_by)
+def sequence_conflicts(changes: DataFrame) -> DataFrame:
+    """The sequences under which a line got different changes, so that only the tie rule decides."""
+    packed = ORDER_LINES.pack(changes)
+    conflicts = (
+        packed.groupBy(*packed.columns)
+        .count()
+        .groupBy(LINE_KEY, *ORDER_LINES.sequence_by)
         .agg(
             F.sum("count").alias("change_count"),
             F.count("*").alias("variant_count"),
@@ -61,12 +61,14 @@ def cdc_sequence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("variant_count") > 1)
     )
+    return with_hashed_key(conflicts)
 
 
-def cdc_out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the changes of the next delivery that are older than the state, and by how much."""
+def delivery_timing(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """How many changes of ``delivery`` are newer or older than what ``history`` holds."""
     sequence = F.struct(*ORDER_LINES.sequence_by)
-    known = Layers(spark, data_dir).changes.groupBy(LINE_KEY).agg(F.max(sequence).alias("held"))
+    earlier = with_plain_key(_concerning(history, delivery))
+    known = earlier.groupBy(LINE_KEY).agg(F.max(sequence).alias("held"))
     timing = (
         F.when(F.isnull("held"), "new_key")
         .when(sequence > F.col("held"), "newer")
@@ -75,8 +77,7 @@ def cdc_out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     behind = whole_seconds_between(F.col("cdc_sequence_ts"), F.col("held.cdc_sequence_ts"))
     return (
-        Layers(spark, data_dir, NEW_EVENTS)
-        .changes.join(known, LINE_KEY, "left")
+        join_skewed(with_plain_key(delivery), known, LINE_KEY, "left")
         .withColumn("timing", timing)
         .groupBy("event_source", "cdc_operation", "timing")
         .agg(
@@ -87,16 +88,16 @@ def cdc_out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how order lines move from one status to the next, and how long that takes."""
-    changes = ORDER_LINES.flag_deletes(Layers(spark, data_dir).changes)
+def status_transitions(changes: DataFrame) -> DataFrame:
+    """How often order lines move from one status to the next, and how long that takes."""
     # Changes that agree in the order up to their status are neighbours without a transition.
     order = ORDER_LINES.change_order[: ORDER_LINES.change_order.index("order_status") + 1]
-    steps = changes.where(has_text("order_status")).select(LINE_KEY, *order).distinct()
+    flagged = ORDER_LINES.flag_deletes(with_plain_key(changes))
+    steps = flagged.where(has_text("order_status")).select(LINE_KEY, *order)
     earlier = {"from_status": previous("order_status"), "since": previous("cdc_sequence_ts")}
     seconds = F.sum(seconds_between(F.col("since"), F.col("cdc_sequence_ts"))).cast("double")
     return (
-        scan(steps, [LINE_KEY], order, earlier)
+        scan(steps, [LINE_KEY], order, earlier, merge_ties=lambda rows: rows.distinct())
         .where(F.col("from_status") != F.col("order_status"))
         .groupBy("from_status", F.col("order_status").alias("to_status"))
         .agg(
@@ -107,8 +108,15 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
-    """Find the customers, products and order lines that hold ``min_share`` of all changes."""
+def hot_keys(changes: DataFrame, min_share: float) -> DataFrame:
+    """The customers, products and order lines that hold about ``min_share`` of all changes."""
     columns = ["customer_id", "stock_code", LINE_KEY]
-    hot = frequent_values(Layers(spark, data_dir).changes, columns, min_share, error=min_share / 10)
-    return hot.toDF("key_name", "key_value", "estimated_changes")
+    hot = frequent_values(with_plain_key(changes), columns, min_share, error=min_share / 10)
+    value = F.when(F.col("column_name") == LINE_KEY, F.sha2("value", 256)).otherwise(F.col("value"))
+    return hot.withColumn("value", value).toDF("key_name", "key_value", "estimated_changes")
+
+
+def _concerning(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """All changes of the lines that ``delivery`` names, and perhaps all those of other lines."""
+    earlier = prefilter_by_keys(with_plain_key(history), with_plain_key(delivery).select(LINE_KEY))
+    return with_hashed_key(earlier)

@@ -1,30 +1,40 @@
-"""Where bad, incomplete and repeated events come from."""
+"""Where bad, incomplete, late and repeated events come from."""
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import parse_json_object
 from orderloom.functions.text import has_text
 from orderloom.functions.times import month_start, whole_seconds_between
 from orderloom.operators.profile import profile_columns
-from orderloom.orders.schema import RAW_COLUMNS
-from orderloom.orders.validation import EVENT_IDENTITY, REQUIREMENTS, all_reasons
-from orderloom.orders.volumes import fate_counts, with_fate
-from orderloom.sources.layers import Layers
+from orderloom.orders.validation import EVENT_IDENTITY, REQUIREMENTS, all_reasons, valid_rows
+from orderloom.orders.volumes import fate_counts, named_layers, with_fate
 
 # The field name under which rescued data is reported that is not a JSON object.
 UNPARSED = "_unparsed"
 
-
-def rescued_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields end up in rescued data, how often, since when and with which value."""
+# The stations of a row on its way from the raw table to daily sales.
+_STATIONS = (
+    "clean_rows",
+    "rejected_rows",
+    "duplicate_rows",
+    "final_rows",
+    "upsert_rows",
+    "delete_rows",
+    "live_lines",
+    "lines_without_country",
+    "gold_lines",
+)
+
+
+def rescued_fields(raw: DataFrame) -> DataFrame:
+    """Which fields end up in rescued data, how often, since when and with which usual value."""
     text = F.col("_rescued_data")
     members = F.coalesce(parse_json_object(text), F.create_map(F.lit(UNPARSED), text))
     by_value = (
-        Layers(spark, data_dir)
-        .raw.where(text.isNotNull())
+        raw.where(text.isNotNull())
         .select(F.explode(members).alias("field_name", "value"), "ingest_ts")
         .groupBy("field_name", "value")
         .agg(F.count("*").alias("findings"), *_ingest_period())
@@ -39,25 +49,25 @@ def rescued_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def column_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count nulls, blanks and distinct values of every raw and clean column."""
-    layers = Layers(spark, data_dir)
-    raw, clean = (
+def column_coverage(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """The nulls, blanks and distinct values of every raw and clean column."""
+    profiles = [
         profile_columns(rows).select(F.lit(name).alias("source_layer"), "*")
-        for name, rows in [("bronze", layers.raw.select(*RAW_COLUMNS)), ("silver_clean", layers.clean)]
-    )
-    return raw.union(clean)
+        for name, rows in named_layers(raw, clean).items()
+    ]
+    return reduce(DataFrame.union, profiles)
 
 
-def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rule breaks per source and reason, including those hidden behind an earlier reason."""
-    clean = Layers(spark, data_dir).clean
+def rule_breaks(clean: DataFrame) -> DataFrame:
+    """Rule breaks per source and reason, including those hidden behind an earlier reason."""
     # A source has at most one row for each subset of the seven reasons from here on.
     patterns = clean.groupBy("event_source", all_reasons().alias("reasons")).count()
     rows = F.col("count")
     rejected = F.sum(F.when(F.col("place") == 0, rows).otherwise(0))
     return (
         patterns.withColumn("source_rows", F.sum(rows).over(Window.partitionBy("event_source")))
+        .where(F.col("reasons") != "")
+        .withColumn("reasons", F.split("reasons", ","))
         .select("*", F.posexplode("reasons").alias("place", "rejection_reason"))
         .groupBy("event_source", "rejection_reason")
         .agg(
@@ -69,8 +79,8 @@ def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the quality metrics per ingest batch, to find the deliveries that went wrong."""
+def batch_quality(clean: DataFrame) -> DataFrame:
+    """The quality metrics of each ingest batch, with its most frequent rejection reason."""
     tallies = [
         F.struct(
             F.count_if(F.col("rejection_reason") == reason).alias("rows"),
@@ -81,10 +91,10 @@ def ingest_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     rejected = F.count("rejection_reason")
     return (
-        with_fate(Layers(spark, data_dir).clean)
+        with_fate(clean)
         .groupBy("ingest_batch_id")
         .agg(
-            *fate_counts("clean_rows", "rescued_rows", "rejected_rows", "upsert_rows", "delete_rows"),
+            *fate_counts(),
             F.when(rejected > 0, F.greatest(*tallies)["reason"]).alias("top_reason"),
             (rejected / F.count("*")).alias("rejected_share"),
             *_ingest_period(),
@@ -92,12 +102,11 @@ def ingest_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List events that came more than once, and whether the copies differ in ignored fields."""
+def repeated_deliveries(valid: DataFrame) -> DataFrame:
+    """The events that came more than once, and whether the copies differ in ignored fields."""
     ignored = F.struct("product_description", "country")
     return (
-        Layers(spark, data_dir)
-        .valid.groupBy(*EVENT_IDENTITY)
+        valid.groupBy(*EVENT_IDENTITY)
         .agg(
             F.count("*").alias("copy_count"),
             F.count_distinct("ingest_batch_id").alias("batch_count"),
@@ -108,42 +117,36 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account per order date for the rows on their way from raw events to daily sales."""
-    layers = Layers(spark, data_dir)
+def reconcile_layers(clean: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order date, how many rows pass each station between raw events and daily sales."""
     fates = fate_counts("clean_rows", "rejected_rows", "upsert_rows", "delete_rows")
-    events = layers.valid.groupBy(*EVENT_IDENTITY, "order_date").count()
+    events = valid_rows(clean).groupBy(*EVENT_IDENTITY).count()
     in_gold = has_text("country")
     parts = [
-        with_fate(layers.clean).groupBy("order_date").agg(*fates),
-        events.groupBy("order_date").agg(
+        with_fate(clean).groupBy("order_date").agg(*fates),
+        events.groupBy(F.to_date("invoice_timestamp").alias("order_date")).agg(
             F.sum(F.col("count") - 1).alias("duplicate_rows"), F.count("*").alias("final_rows")
         ),
-        layers.lines.groupBy("order_date").agg(
+        lines.groupBy("order_date").agg(
             F.count("*").alias("live_lines"),
             F.count_if(~in_gold).alias("lines_without_country"),
             F.count_if(in_gold).alias("gold_lines"),
         ),
     ]
-    counts = (
-        *("clean_rows", "rejected_rows", "duplicate_rows", "final_rows", "upsert_rows"),
-        *("delete_rows", "live_lines", "lines_without_country", "gold_lines"),
-    )
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("order_date")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _STATIONS))
     )
 
 
-def approx_ingest_lag(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """Estimate percentiles of the seconds from invoice time to ingest time per source and month."""
+def ingest_lag(clean: DataFrame, rank_error: float) -> DataFrame:
+    """Percentiles of the seconds from invoice time to ingest time per source and month."""
     lag = whole_seconds_between(F.col("invoice_timestamp"), F.col("ingest_ts"))
     percents = (50, 90, 99)
     percentiles = F.percentile_approx("lag", [p / 100 for p in percents], int(1 / rank_error))
     return (
-        Layers(spark, data_dir)
-        .clean.withColumn("lag", lag)
+        clean.withColumn("lag", lag)
         .groupBy("event_source", month_start("ingest_ts").alias("ingest_month"))
         .agg(
             F.count("lag").alias("row_count"),
@@ -155,5 +158,5 @@ def approx_ingest_lag(spark: SparkSession, data_dir: str, rank_error: float = 0.
     )
 
 
-def _ingest_period() -> list:
+def _ingest_period() -> list[Column]:
     return [F.min("ingest_ts").alias("first_ingest_ts"), F.max("ingest_ts").alias("last_ingest_ts")]

@@ -1,17 +1,18 @@
-"""What the landed files look like, before anything is loaded."""
+"""What landed files look like, given as rows of ``file_name``, ``landed_at`` and ``content``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import join_skewed
 from orderloom.operators.rescue import count_fitting_values, inferred_type
-from orderloom.orders.schema import EVENT_TYPES
-from orderloom.sources.datasets import LANDING_FILES, read_tables
 from orderloom.sources.landing import file_header, file_records
+from orderloom.storage.scratch import materialize
 
 
-def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each landed column's type from all its values, and show how many fit each type."""
-    files = read_tables(spark, data_dir, LANDING_FILES)
+def infer_schema(files: DataFrame) -> DataFrame:
+    """Each column's type, judged by all its values, and how many of them fit each type."""
     names = files.select(F.explode(F.array_distinct(file_header())).alias("column_name"))
     return (
         names.groupBy("column_name")
@@ -22,15 +23,14 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag files with missing, unknown or reordered columns, broken lines or an earlier twin.
+def schema_drift(files: DataFrame, expected_header: Sequence[str]) -> DataFrame:
+    """Each file's missing, unknown or reordered columns, broken lines and earlier twin.
 
     Files are compared by SHA-256, so their contents are never shuffled.
     """
-    files = read_tables(spark, data_dir, LANDING_FILES)
-    headers = files.select(
-        "file_name", "landed_at", F.sha2("content", 256).alias("digest"), file_header().alias("header")
-    )
+    digest = F.sha2("content", 256).alias("digest")
+    headers = files.select("file_name", "landed_at", digest, file_header().alias("header"))
+    headers = materialize(headers, "headers")
     originals = headers.groupBy("digest").agg(
         F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original")
     )
@@ -39,11 +39,11 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("*").alias("data_lines"), F.count_if(F.isnull("fields")).alias("broken_lines"))
     )
-    expected = F.lit(list(EVENT_TYPES))
+    expected = F.lit(list(expected_header))
     unknown = F.filter("header", lambda name: ~F.array_contains(expected, name))
     reordered = F.array_intersect("header", expected) != F.array_intersect(expected, "header")
     return (
-        headers.join(originals, "digest")
+        join_skewed(headers, originals, "digest")
         .join(lines, "file_name", "left")
         .fillna(0)
         .select(

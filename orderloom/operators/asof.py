@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.scan import last_known, scan
+from orderloom.storage.scratch import materialize
 
 
 def as_of_join(
@@ -18,14 +19,13 @@ def as_of_join(
     """Add ``match``: the candidate with equal keys and the greatest ``time`` not after the row's.
 
     ``match`` is a struct of the candidate's other columns, or null. Null keys and times match
-    nothing. Among candidates of one time, the greatest by ``tie_break`` wins; both sides need
-    these columns. The sides are sorted into one sequence and scanned, so no pairs are formed
-    and a key may have any number of rows and candidates.
+    nothing. Among candidates of one time, the greatest by ``tie_break`` wins. Columns that both
+    sides have must be of one type. The sides are sorted into one sequence and scanned, so no
+    pairs are formed and a key may have any number of rows and candidates.
     """
-    values = [name for name in candidates.columns if name not in keys]
-    offers = candidates.dropna(subset=[*keys, time]).select(
-        *keys, time, *tie_break, F.struct(*values).alias("_offer"), F.lit(False).alias("_asks")
-    )
+    offers = candidates.dropna(subset=[*keys, time]).withColumn("_asks", F.lit(False))
     sequence = rows.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True)
+    values = F.struct(*(name for name in candidates.columns if name not in keys))
+    sequence = materialize(sequence, "as-of").withColumn("_offer", F.when(~F.col("_asks"), values))
     scanned = scan(sequence, keys, [time, "_asks", *tie_break], {"match": last_known("_offer")})
     return scanned.where("_asks").select(*rows.columns, "match")

@@ -1,12 +1,13 @@
 """Applying a log of upserts and deletes: the latest state of each key, or all its versions.
 
 The state of a key is made of maxima over its changes: the last change, the last delete, and for
-each column whose nulls are ignored the last upsert that filled it. Maxima do not care about
-order, grouping or repeats. The same aggregation therefore builds a state, merges a delivery
-into it and absorbs a replay, and Spark reduces a hot key inside each task before the shuffle.
+each column whose nulls are ignored the last upsert that filled it, its *origin*. Maxima do not
+care about order, grouping or repeats. The same aggregation therefore builds a state, merges a
+delivery into it and absorbs a replay, and Spark reduces a hot key inside each task before the
+shuffle.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -19,14 +20,6 @@ IS_DELETE = "_is_delete"
 _LAST_DELETE = "_last_delete"
 
 
-def _origin(column: str) -> str:
-    return f"_origin_of_{column}"
-
-
-def _struct(fields: Iterable[str]) -> str:
-    return f"struct({', '.join(fields)})"
-
-
 @dataclass(frozen=True)
 class ChangeFlow:
     """How the changes of a table are keyed, ordered and applied. Columns need plain names.
@@ -38,7 +31,8 @@ class ChangeFlow:
         tie_break: the columns that order the changes that are still tied, nulls first.
         ignore_nulls: the columns in which a null keeps the earlier value, though never one
             from before a delete. All other columns come from the last change. One that is not
-            in ``tie_break`` takes its greatest value among upserts of equal sequence.
+            in ``tie_break`` must not take two values within one sequence.
+        mostly_null: those of ``ignore_nulls`` that few changes fill. This only affects speed.
     """
 
     keys: tuple[str, ...]
@@ -46,6 +40,7 @@ class ChangeFlow:
     delete_when: str
     tie_break: tuple[str, ...] = ()
     ignore_nulls: tuple[str, ...] = ()
+    mostly_null: tuple[str, ...] = ()
 
     @property
     def change_order(self) -> tuple[str, ...]:
@@ -54,62 +49,70 @@ class ChangeFlow:
 
     def is_delete(self) -> Column:
         """Whether a change, or the last change of a state row, is a delete. Never null."""
-        return F.coalesce(F.expr(self.delete_when), F.lit(False))
+        return F.expr(f"({self.delete_when}) IS TRUE")
 
     def flag_deletes(self, changes: DataFrame) -> DataFrame:
         """Add the column ``IS_DELETE``."""
         return changes.withColumn(IS_DELETE, self.is_delete())
 
+    def pack(self, rows: DataFrame) -> DataFrame:
+        """The form in which changes and state rows are shuffled. Subclasses may shrink it."""
+        return rows
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        """Undo ``pack``."""
+        return rows
+
     def last_changes(self, changes: DataFrame) -> DataFrame:
         """The last change of each key, with its own values, be it an upsert or a delete."""
-        last = keep_greatest(self.flag_deletes(changes), self.keys, self.change_order)
-        return last.drop(IS_DELETE)
+        flagged = self.flag_deletes(self.pack(changes))
+        return self.unpack(keep_greatest(flagged, self.keys, self.change_order).drop(IS_DELETE))
 
     def fold(self, changes: DataFrame, state: DataFrame | None = None) -> DataFrame:
-        """The state after ``changes``, starting from nothing or from an earlier result.
+        """The state after ``changes``, starting from nothing or from rows of earlier states.
 
         The state has one row per key, deleted keys included. Besides the columns of the changes
         it holds what is needed to place a late change: the sequence of the last delete, and
-        the position in the change order of each value that the last change did not supply.
+        the origin of each value that the last change did not supply.
         """
-        marks = self._marks(changes, changes.columns)
-        if state is not None:
-            marks = marks.union(self._marks(state, changes.columns))
-        maxima = [F.expr(f"max({c}) AS {c}") for c in marks.columns if c not in self.keys]
-        return self._resolve(marks.groupBy(*self.keys).agg(*maxima), changes.columns)
+        earlier = None if state is None else self.pack(state)
+        return self.unpack(self._fold(self.pack(changes), earlier))
 
     def live(self, state: DataFrame) -> DataFrame:
         """The rows of a state that are not deleted, without its bookkeeping (SCD type 1)."""
         return state.where(~self.is_delete()).drop(_LAST_DELETE, *map(_origin, self.ignore_nulls))
 
-    def history(self, changes: DataFrame, columns: list[str]) -> DataFrame:
+    def history(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Every version of each key with ``columns`` and its period of validity (SCD type 2).
 
         Changes of equal sequence form one step, and each step without a delete is a version.
         It lasts from its first sequence column until the next step of either kind.
         """
-        by_step = replace(self, keys=(*self.keys, *self.sequence_by))
-        inherited = [name for name in columns if name in self.ignore_nulls]
-        deletes = self.is_delete()
+        inherited = tuple(name for name in columns if name in self.ignore_nulls)
+        by_step = replace(self, keys=(*self.keys, *self.sequence_by), ignore_nulls=inherited)
+        needed = dict.fromkeys([*self.keys, *self.change_order, *columns])
         # In a struct, the null that a delete leaves counts as a value and hides earlier ones.
         values = [
-            F.when(deletes | F.isnotnull(name), F.struct(name)).alias(name)
+            f"if({IS_DELETE} OR {name} IS NOT NULL, struct({name}), NULL) AS {name}"
             if name in inherited
             else name
             for name in columns
         ]
-        steps = by_step.fold(changes).select(
-            *by_step.keys, (~deletes).cast("bigint").alias("_versions"), *values
-        )
+
+        def steps(rows: DataFrame) -> DataFrame:
+            folded = replace(by_step, delete_when=IS_DELETE)._fold(rows)
+            return folded.selectExpr(*by_step.keys, f"bigint(NOT {IS_DELETE}) AS _versions", *values)
+
         start = self.sequence_by[0]
         running = {
             "version_no": running_total("_versions"),
             "valid_to": following(start),
             **{name: last_known(name) for name in inherited},
         }
+        narrow = self.flag_deletes(changes).select(*needed)
         return (
-            scan(steps, self.keys, self.sequence_by, running)
-            .where(F.col("_versions") == 1)
+            scan(narrow, self.keys, self.sequence_by, running, merge_ties=steps)
+            .where("_versions = 1")
             .select(
                 *self.keys,
                 "version_no",
@@ -120,39 +123,66 @@ class ChangeFlow:
             )
         )
 
-    def _marks(self, rows: DataFrame, columns: list[str]) -> DataFrame:
-        """Each change or state row as its candidates for the maxima of its key."""
-        marks = {_LAST_DELETE: f"if({IS_DELETE}, {_struct(self.sequence_by)}, NULL)"}
-        for name in self.ignore_nulls:
-            # Columns that come later in the change order cannot decide between two values.
-            ties = self.tie_break[: self.tie_break.index(name)] if name in self.tie_break else ()
-            position = _struct([*self.sequence_by, *ties, name])
-            marks[_origin(name)] = f"if({IS_DELETE} OR {name} IS NULL, NULL, {position})"
-        rows = self.flag_deletes(rows)
-        if _LAST_DELETE in rows.columns:
+    def _fold(self, changes: DataFrame, state: DataFrame | None = None) -> DataFrame:
+        rows, marks = changes, self._marks(changes.columns)
+        if state is not None:
             # A state row is its last change, plus the marks that earlier changes left.
             own = {c: F.expr(f"if({_origin(c)} IS NULL, {c}, NULL)") for c in self.ignore_nulls}
-            rows = rows.withColumns(own)
-            marks = {name: f"coalesce({name}, {mark})" for name, mark in marks.items()}
-        placed = {*self.keys, *self.change_order, *self.ignore_nulls}
-        marks["_last"] = _struct([*self.change_order, *(c for c in columns if c not in placed)])
-        return rows.selectExpr(*self.keys, *(f"{mark} AS {name}" for name, mark in marks.items()))
+            rows = changes.unionByName(state.withColumns(own), allowMissingColumns=True)
+            marks |= {m: f"coalesce({m}, {marks[m]})" for m in state.columns if m in marks}
+        maxima = [F.expr(f"max({mark}) AS {name}") for name, mark in marks.items()]
+        grouped = self.flag_deletes(rows).groupBy(*self.keys).agg(*maxima)
+        return self._resolve(grouped, changes.columns)
+
+    def _marks(self, columns: Sequence[str]) -> dict[str, str]:
+        """What a change offers for each maximum of its key, in SQL; null where it has nothing.
+
+        A *full* upsert, which fills all usual columns, is the origin of each of them. It is
+        shuffled just once for all, which makes the shuffle a third smaller.
+        """
+        usual = [name for name in self.ignore_nulls if name not in self.mostly_null]
+        is_full = " AND ".join([f"NOT {IS_DELETE}", *(f"{name} IS NOT NULL" for name in usual)])
+        others = [name for name in columns if name not in (*self.keys, *self.change_order)]
+        whole = _struct([*self.change_order, *others])
+        marks = {
+            "_last_full": f"if({is_full}, {whole}, NULL)",
+            "_last_other": f"if({is_full}, NULL, {whole})",
+            _LAST_DELETE: f"if({IS_DELETE}, {_struct(self.sequence_by)}, NULL)",
+        }
+        for name in self.ignore_nulls:
+            covered = is_full if name in usual else "false"
+            silent = f"{IS_DELETE} OR {name} IS NULL OR {covered}"
+            marks[_origin(name)] = f"if({silent}, NULL, {_struct(self._position(name))})"
+        return marks
 
-    def _resolve(self, maxima: DataFrame, columns: list[str]) -> DataFrame:
+    def _position(self, name: str) -> list[str]:
+        """The fields of an origin. Those later in the change order cannot pick another value."""
+        ties = self.tie_break[: self.tie_break.index(name)] if name in self.tie_break else ()
+        return [*self.sequence_by, *ties, name]
+
+    def _resolve(self, maxima: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Turn the maxima of each key into its state row."""
 
         def sequence(mark: str) -> str:
             return _struct(f"{mark}.{name}" for name in self.sequence_by)
 
+        latest = {"_last": F.greatest("_last_full", "_last_other")}
         state = {name: name if name in self.keys else f"_last.{name}" for name in columns}
         state[_LAST_DELETE] = _LAST_DELETE
         for name in self.ignore_nulls:
             origin = _origin(name)
+            of_full = _struct(f"_last_full.{field} AS {field}" for field in self._position(name))
+            latest[origin] = F.expr(f"greatest({origin}, nvl2(_last_full.{name}, {of_full}, NULL))")
             survives = f"({_LAST_DELETE} IS NULL OR {sequence(origin)} > {sequence(_LAST_DELETE)})"
-            if name in self.tie_break:
-                is_inherited = f"_last.{name} IS NULL"
-            else:
-                is_inherited = f"{sequence(origin)} < {sequence('_last')}"
             state[name] = f"if({survives}, {origin}.{name}, NULL)"
-            state[origin] = f"if({survives} AND {is_inherited}, {origin}, NULL)"
-        return maxima.selectExpr(*(f"{value} AS {name}" for name, value in state.items()))
+            state[origin] = f"if({survives} AND _last.{name} IS NULL, {origin}, NULL)"
+        resolved = [f"{value} AS {name}" for name, value in state.items()]
+        return maxima.withColumns(latest).selectExpr(*resolved)
+
+
+def _origin(column: str) -> str:
+    return f"_origin_of_{column}"
+
+
+def _struct(fields: Iterable[str]) -> str:
+    return f"struct({', '.join(fields)})"

@@ -1,7 +1,8 @@
 """Keeping one row of each group of duplicates."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +19,19 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return best.select(*(name if name in keys else f"_best.{name}" for name in rows.columns))
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], spread: int = 64) -> DataFrame:
-    """Pass on the first row of each combination of ``keys`` in a stream, however late copies come.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct row of a stream once, however late its copies come.
 
     Streaming deduplication has no partial step, so all copies of a row would meet in one task.
-    They are first thinned out in up to ``spread`` tasks, chosen by input partition.
+    Each task therefore drops the copies within its own batches before the shuffle.
     """
-    # The state compares keys byte by byte; adding 0.0 turns -0.0 into 0.0.
-    doubles = {name for name, kind in stream.dtypes if kind == "double"} & set(keys)
-    return (
-        stream.withColumns({name: F.col(name) + 0.0 for name in doubles})
-        .withColumn("_salt", F.spark_partition_id() % spread)
-        .dropDuplicates([*keys, "_salt"])
-        .drop("_salt")
-        .dropDuplicates(list(keys))
-    )
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    # Rows are compared byte by byte; adding 0.0 turns -0.0 into 0.0.
+    doubles = [name for name, kind in stream.dtypes if kind == "double"]
+    comparable = stream.withColumns({name: F.col(name) + 0.0 for name in doubles})
+    return comparable.mapInArrow(thin_out, comparable.schema).dropDuplicates()

@@ -1,21 +1,29 @@
 """Arranging rows so that readers of the written files can skip most of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def clustered(rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:
+def clustered(
+    rows: DataFrame,
+    columns: Sequence[str],
+    generated: Mapping[str, str] | None = None,
+    files: int | None = None,
+) -> DataFrame:
     """Give each partition its own range of ``columns``, in order.
 
     The input partition breaks ties, so a value that holds a large share of the rows spans
     neighbouring files instead of filling one task. Without ``files``, adaptive execution
     chooses their number from the size of the data. Spark does not sort streams: their files
     get the ranges, which is what file skipping needs, but no order inside.
+
+    ``generated`` gives the SQL of columns that follow from others, such as a hash. They are
+    computed once the rows are in place, so they are neither sampled nor shuffled.
     """
-    if not columns:
-        return rows
-    count = [files] if files else []
-    ranged = rows.repartitionByRange(*count, *columns, F.spark_partition_id())
-    return ranged if rows.isStreaming else ranged.sortWithinPartitions(*columns)
+    if columns:
+        count = [files] if files else []
+        rows = rows.repartitionByRange(*count, *columns, F.spark_partition_id())
+        rows = rows if rows.isStreaming else rows.sortWithinPartitions(*columns)
+    return rows.withColumns({name: F.expr(sql) for name, sql in (generated or {}).items()})

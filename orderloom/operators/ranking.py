@@ -5,17 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import join_skewed
 from orderloom.operators.scan import running_total, scan
 
 
-def weight_below(rows: DataFrame, value: str, weight: Column) -> DataFrame:
-    """Per distinct ``value``: the ``weight`` of its rows and the ``weight_below`` of smaller ones.
+def totals_from_top(rows: DataFrame, value: str, weight: Column) -> DataFrame:
+    """Per distinct ``value``: the ``weight`` of its rows, and the ``top`` weight down to them.
 
-    With a weight of 1 this gives ranks, and with amounts cumulative shares. NaN is greatest.
+    ``value`` is a number without nulls, NaN being the greatest, and ``weight`` an aggregate.
     """
-    levels = rows.groupBy(value).agg(F.sum(weight).alias("weight"))
-    totals = scan(levels, [], [value], {"through": running_total("weight")})
-    return totals.select(value, "weight", (F.col("through") - F.col("weight")).alias("weight_below"))
+    # NaN stays the greatest when it is negated.
+    descending = {"_is_number": ~F.isnan(value), "_negated": -F.col(value)}
+    levels = rows.groupBy(value).agg(weight.alias("weight")).withColumns(descending)
+    return scan(levels, [], list(descending), {"top": running_total("weight")}).drop(*descending)
+
+
+def quantile_from_top(rows: DataFrame, value: str, parts: int) -> Column:
+    """In which of ``parts`` equal parts of ``rows`` a row lies; part 1 has the greatest values.
+
+    Tied rows share the first part that any of them reaches.
+    """
+    ranked = totals_from_top(rows, value, F.count("*"))
+    part = F.expr(f"int(1 + {parts} * (top - weight) div everyone)").alias("part")
+    counted = ranked.withColumn("everyone", rows.select(F.count("*")).scalar())
+    floors = sorted(counted.groupBy(part).agg(F.min(value)).collect())
+    reached = [F.when(F.col(value) >= floor, number) for number, floor in floors]
+    return F.coalesce(*reached, F.lit(parts))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -25,12 +40,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     levels = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    through, half = F.col("_through"), F.col("_size") / 2
-    middle = (
-        scan(levels, keys, [value], {"_through": running_total("_rows")})
-        .join(sizes, list(keys))
-        .where((through >= half) & (through - F.col("_rows") <= half))
-    )
+    ranked = join_skewed(scan(levels, keys, [value], {"_rank": running_total("_rows")}), sizes, keys)
+    middle = ranked.where("_size / 2 BETWEEN _rank - _rows AND _rank")
     return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
 
 

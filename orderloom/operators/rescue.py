@@ -34,46 +34,32 @@ def type_records(
     fields give null. ``_rescued_data`` is a JSON object of all filled fields that reached no
     column, because they do not fit its type or there is no such column.
     """
-    names = list(column_types)
-    fields = records.select(*keep, "line", named_fields().alias("_fields"))
-    typed = fields.select(
-        "*",
-        *(
-            parse(F.col("_fields")[name], column_types[name]).alias(f"_value_{i}")
-            for i, name in enumerate(names)
-        ),
-    )
-    placed = F.array(*(F.when(F.isnotnull(f"_value_{i}"), name) for i, name in enumerate(names)))
-    unplaced = F.array_except(F.map_keys("_fields"), placed)
-    leftovers = F.map_from_arrays(unplaced, F.transform(unplaced, lambda n: F.col("_fields")[n]))
-    rescued = F.when(F.isnull("_fields"), F.create_map(F.lit(WHOLE_LINE), "line")).when(
-        F.size(unplaced) > 0, leftovers
-    )
-    values = [F.col(f"_value_{i}").alias(name) for i, name in enumerate(names)]
-    return typed.select(*keep, *values, F.to_json(rescued).alias(RESCUED))
-
-
-def named_fields() -> Column:
-    """A record's filled fields as a map from header name to text; null for a broken line."""
-    header = F.col("header")
-    pairs = F.arrays_zip("header", "fields")
-    return F.map_from_entries(
-        F.filter(
-            pairs,
-            lambda pair, i: (pair["fields"] != "")
-            & (F.array_position(header, pair["header"]) == i + 1),
-        )
+    # Header names may hold any character, so the columns are numbered until the last step.
+    slots = {f"_slot_{i}": name for i, name in enumerate(column_types)}
+    texts = records.withColumns({slot: _field(name) for slot, name in slots.items()})
+    typed = texts.withColumns(
+        {slot: parse(F.col(slot), column_types[name]) for slot, name in slots.items()}
     )
+    values = [F.col(slot).alias(name) for slot, name in slots.items()]
+    return typed.select(*keep, *values, F.to_json(_leftovers(slots)).alias(RESCUED))
 
 
 def count_fitting_values(records: DataFrame) -> DataFrame:
-    """Per ``column_name`` with a filled field: ``value_count``, and how many fit each type."""
-    values = records.select(F.explode(named_fields()).alias("column_name", "value"))
+    """Per ``column_name`` with a filled field: ``value_count``, and how many fit each type.
+
+    Most values recur, so each distinct one is counted first and then examined once.
+    """
+    values = (
+        records.select("header", F.posexplode("fields").alias("place", "value"))
+        .where("value != '' AND array_position(header, header[place]) = place + 1")
+        .groupBy(F.expr("header[place] AS column_name"), "value")
+        .count()
+    )
     fitting = [
-        F.count_if(fits(F.col("value"), data_type)).alias(f"{name}_count")
-        for name, data_type in INFERRED_TYPES.items()
+        F.sum(F.when(fits(F.col("value"), kind), F.col("count")).otherwise(0)).alias(f"{name}_count")
+        for name, kind in INFERRED_TYPES.items()
     ]
-    return values.groupBy("column_name").agg(F.count("*").alias("value_count"), *fitting)
+    return values.groupBy("column_name").agg(F.sum("count").alias("value_count"), *fitting)
 
 
 def inferred_type(min_fit: float = 1.0) -> Column:
@@ -83,3 +69,27 @@ def inferred_type(min_fit: float = 1.0) -> Column:
     # Mostly whole numbers with a few fractions are still doubles.
     candidates[0] = F.when(F.col("bigint_count") == F.col("double_count"), candidates[0])
     return F.coalesce(*candidates, F.lit("string"))
+
+
+def _field(name: str) -> Column:
+    place = F.array_position("header", name).cast("int") - 1
+    return F.nullif(F.get("fields", place), F.lit(""))
+
+
+def _leftovers(slots: Mapping[str, str]) -> Column:
+    """What did not reach its slot, as a map from header name to text; null if all did.
+
+    Building the map is slow, so a count first shows whether there is anything to look for.
+    """
+    placed = F.array_compact(F.array(*(F.when(F.isnotnull(s), name) for s, name in slots.items())))
+    filled_slots = " + ".join(["0", *(f"int({slot} IS NOT NULL)" for slot in slots)])
+
+    def is_left_over(pair: Column, place: Column) -> Column:
+        is_first = F.array_position("header", pair["header"]) == place + 1
+        return (pair["fields"] != "") & is_first & ~F.array_contains(placed, pair["header"])
+
+    pairs = F.filter(F.arrays_zip("header", "fields"), is_left_over)
+    return F.when(F.isnull("fields"), F.create_map(F.lit(WHOLE_LINE), "line")).when(
+        F.expr(f"size(array_remove(fields, '')) > {filled_slots}") & (F.size(pairs) > 0),
+        F.map_from_entries(pairs),
+    )

@@ -1,12 +1,12 @@
 """Ordered window functions for groups of any size.
 
 A Spark window sends each group to one task, which does not end well when one key holds a third
-of the rows or when there is no key at all. Here the sorted rows are cut into even pieces,
-whatever their keys. The windows run inside the pieces, and what a group carries over a cut comes
-from a summary of the first and the last group of each piece.
+of the rows or when there is no key at all. Large groups are therefore sorted and cut into even
+pieces. The windows run inside the pieces, and what a group carries over a cut comes from a
+summary of each piece. All other groups take a plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 from orderloom.storage.scratch import materialize
 
+# Groups of about this many rows or more are cut into pieces.
+LARGE_GROUP_ROWS = 50_000
+
+# A group that is not among this many largest holds too small a share to hold up a stage.
+_LARGEST_GROUPS = 10_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -25,10 +31,6 @@ class Running:
     combine: Callable[[Column, Column], Column] = F.coalesce
 
 
-def _up_to(window: WindowSpec, end: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, end)
-
-
 def running_total(name: str) -> Running:
     """The sum of a column without nulls, from the group's first row to this one."""
     return Running(
@@ -70,40 +72,64 @@ def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    columns: dict[str, Running],
-    pieces: int | None = None,
+    columns: Mapping[str, Running],
+    merge_ties: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add ``columns``, computed within each group of ``keys`` in ascending ``order_by``.
 
-    ``order_by`` must tell the rows of a group apart. Without ``pieces``, adaptive execution
-    sizes them. The cuts come from a sample, so the cut rows are written once for all readers.
+    ``order_by`` must tell the rows of a group apart, at the latest after ``merge_ties``, an
+    aggregation by keys and order that shares the window's shuffle. ``rows`` are read more than
+    once, so they should be cheap to compute.
     """
-    count = [pieces] if pieces else []
-    ranged = rows.repartitionByRange(*count, *keys, *order_by)
+    if not keys:
+        return _scan_in_pieces(merge_ties(rows), keys, order_by, columns)
+    large = _large_groups(rows, keys)
+    is_large = F.xxhash64(*keys).isin(large)
+    window = Window.partitionBy(*keys).orderBy(*order_by)
+    small = merge_ties(rows.where(~is_large).repartition(*keys)).withColumns(
+        {name: running.inside(window) for name, running in columns.items()}
+    )
+    if not large:
+        return small
+    pieces = _scan_in_pieces(merge_ties(rows.where(is_large)), keys, order_by, columns)
+    return small.unionByName(pieces)
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that a sample shows to be large. It picks a path, not a result."""
+    hits = min(50, LARGE_GROUP_ROWS)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(hits / LARGE_GROUP_ROWS, seed=0)
+    frequent = sample.groupBy("key").count().where(F.col("count") >= hits)
+    return [row.key for row in frequent.orderBy(F.desc("count")).take(_LARGEST_GROUPS)]
+
+
+def _scan_in_pieces(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    # Spark draws the cuts at random, so the cut rows are written once for all their readers.
+    ranged = rows.repartitionByRange(*keys, *order_by)
     cut = materialize(ranged.withColumn("_piece", F.spark_partition_id()), "scan")
     cut = cut.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
 
+    order = F.struct(*order_by)
+    summaries = cut.groupBy("_group", "_piece").agg(
+        *(running.summary(order).alias(name) for name, running in columns.items())
+    )
+    across = Window.partitionBy("_group").orderBy("_piece")
+    carried = summaries.select(
+        "_group",
+        "_piece",
+        *(running.carry(name, across).alias(f"_carried_{name}") for name, running in columns.items()),
+    )
     inside = Window.partitionBy(*keys, "_piece").orderBy(*order_by)
     results = {
         name: running.combine(running.inside(inside), F.col(f"_carried_{name}"))
         for name, running in columns.items()
     }
-    # At most two rows per piece, however many rows the pieces hold.
-    carried = F.broadcast(_carried_over_cuts(cut, order_by, columns))
-    return cut.join(carried, ["_piece", "_group"], "left").withColumns(results).drop(*carried.columns)
+    # The pieces are ranges, so there is at most one summary for each piece and large group.
+    joined = cut.join(F.broadcast(carried), ["_group", "_piece"])
+    return joined.withColumns(results).drop(*carried.columns)
 
 
-def _carried_over_cuts(
-    cut: DataFrame, order_by: Sequence[str], columns: dict[str, Running]
-) -> DataFrame:
-    """What the first and the last group of each piece inherit from their other pieces."""
-    ends = cut.groupBy("_piece").agg(F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group"))
-    order = F.struct(*order_by)
-    summaries = (
-        cut.join(F.broadcast(ends), ["_piece", "_group"], "left_semi")
-        .groupBy("_piece", "_group")
-        .agg(*(running.summary(order).alias(name) for name, running in columns.items()))
-    )
-    across = Window.partitionBy("_group").orderBy("_piece")
-    carried = [run.carry(name, across).alias(f"_carried_{name}") for name, run in columns.items()]
-    return summaries.select("_piece", "_group", *carried)
+def _up_to(window: WindowSpec, end: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, end)

@@ -1,12 +1,15 @@
 """Order events as upserts and deletes of order lines, and the lines that they leave."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.cdc import ChangeFlow
-from orderloom.orders.cleaning import clean_events, is_credit_note
+from orderloom.orders.cleaning import (
+    DERIVED_FIELDS,
+    clean_events,
+    is_credit_note,
+    with_derived_fields,
+)
 from orderloom.orders.schema import CHANGE_COLUMNS
 from orderloom.orders.validation import valid_rows
 
@@ -16,18 +19,24 @@ UPSERT, DELETE = "UPSERT", "DELETE"
 # The statuses that end an order line.
 ENDING_STATUSES = ("cancelled", "canceled", "deleted")
 
-# What stands between the parts of a line's key, and for the batch of an event that names none.
-KEY_SEPARATOR = "||"
+# The batch of an event that names none.
 UNKNOWN_BATCH = "unknown"
 
+# The text that identifies an order line, and its hash, the line key.
+PLAIN_KEY_SQL = "concat_ws('||', invoice_no, stock_code, ifnull(string(customer_id), ''))"
+LINE_KEY_SQL = f"sha2({PLAIN_KEY_SQL}, 256)"
+
+# The values that the history keeps of each version of a line.
+HISTORY_COLUMNS = ("quantity", "unit_price", "order_date", "country", "order_status", "promo_code")
+
 
 def with_plain_key(rows: DataFrame) -> DataFrame:
     """Put the text that the line key is the hash of in its place.
 
     It groups the rows in the same way, is a third as long and compresses, which makes a shuffle
-    by line about a quarter cheaper. Spark then skips the hashing unless the key is asked for.
+    by line much cheaper. Spark then skips the hashing unless the key is asked for.
     """
-    return rows.withColumn(LINE_KEY, _plain_key())
+    return rows.withColumn(LINE_KEY, F.expr(PLAIN_KEY_SQL))
 
 
 def with_hashed_key(rows: DataFrame) -> DataFrame:
@@ -35,17 +44,15 @@ def with_hashed_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LINE_KEY, F.sha2(LINE_KEY, 256))
 
 
-def _plain_key() -> Column:
-    customer = F.ifnull(F.col("customer_id").cast("string"), F.lit(""))
-    return F.concat_ws(KEY_SEPARATOR, "invoice_no", "stock_code", customer)
-
-
 class _OrderLineFlow(ChangeFlow):
-    """A change flow that shuffles by the plain key."""
+    """A change flow that shuffles by the plain key and leaves derived fields behind."""
 
-    def fold(self, changes: DataFrame, state: DataFrame | None = None) -> DataFrame:
-        earlier = None if state is None else with_plain_key(state)
-        return with_hashed_key(super().fold(with_plain_key(changes), earlier))
+    def pack(self, rows: DataFrame) -> DataFrame:
+        return with_plain_key(rows).drop(*DERIVED_FIELDS)
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        further = [name for name in rows.columns if name not in CHANGE_COLUMNS]
+        return with_derived_fields(with_hashed_key(rows)).selectExpr(*CHANGE_COLUMNS, *further)
 
 
 # Validation guarantees all other columns but customer_id, which is part of the key. Only those
@@ -72,23 +79,31 @@ ORDER_LINES = _OrderLineFlow(
         "ingest_batch_id",
         "ingest_ts",
     ),
+    mostly_null=("promo_code",),
 )
 
 
-def change_fields() -> dict[str, Column]:
-    """The key, sequence and operation of a valid clean row."""
+def change_operation() -> Column:
+    """Whether a valid clean row is an upsert or a delete of its line."""
     ends_line = F.col("is_return") | F.col("order_status").isin(*ENDING_STATUSES)
-    return {
-        LINE_KEY: F.sha2(_plain_key(), 256),
-        "cdc_sequence_ts": F.ifnull("ingest_ts", "invoice_timestamp"),
-        "cdc_sequence_batch_id": F.ifnull("ingest_batch_id", F.lit(UNKNOWN_BATCH)),
-        "cdc_operation": F.when(ends_line, DELETE).otherwise(UPSERT),
-    }
+    return F.when(ends_line, DELETE).otherwise(UPSERT)
+
+
+def with_change_fields(valid: DataFrame) -> DataFrame:
+    """Add the key, sequence and operation to valid clean rows."""
+    return valid.withColumns(
+        {
+            LINE_KEY: F.expr(LINE_KEY_SQL),
+            "cdc_sequence_ts": F.ifnull("ingest_ts", "invoice_timestamp"),
+            "cdc_sequence_batch_id": F.ifnull("ingest_batch_id", F.lit(UNKNOWN_BATCH)),
+            "cdc_operation": change_operation(),
+        }
+    )
 
 
 def as_changes(valid: DataFrame) -> DataFrame:
     """One change per valid clean row."""
-    return valid.withColumns(change_fields()).select(*CHANGE_COLUMNS)
+    return with_change_fields(valid).selectExpr(*CHANGE_COLUMNS)
 
 
 def order_changes(raw: DataFrame) -> DataFrame:
@@ -111,10 +126,16 @@ def sequenced_before(moment: str) -> Column:
     return F.col("cdc_sequence_ts") < F.lit(moment).cast("timestamp_ntz")
 
 
-def last_operations(changes: DataFrame) -> DataFrame:
-    """Only the sequence and operation of each key's last change, which is far less to shuffle."""
-    narrow = with_plain_key(changes).select(LINE_KEY, *ORDER_LINES.sequence_by, "cdc_operation")
-    return with_hashed_key(replace(ORDER_LINES, tie_break=()).last_changes(narrow))
+def live_keys(changes: DataFrame) -> DataFrame:
+    """Only the keys of the live lines, for which there is far less to shuffle."""
+    last = F.max(F.struct(*ORDER_LINES.sequence_by, ORDER_LINES.is_delete().alias("deleted")))
+    ends = with_plain_key(changes).groupBy(LINE_KEY).agg(last["deleted"].alias("deleted"))
+    return with_hashed_key(ends.where("NOT deleted").drop("deleted"))
+
+
+def line_history(changes: DataFrame) -> DataFrame:
+    """Every version of each order line, with the period in which it was valid."""
+    return with_hashed_key(ORDER_LINES.history(with_plain_key(changes), HISTORY_COLUMNS))
 
 
 def credit_lines(changes: DataFrame) -> DataFrame:

@@ -28,6 +28,14 @@ LABELS = ("order_status", "event_source")
 # How the number of a credit note begins.
 CREDIT_NOTE_PREFIX = "C"
 
+# The clean columns that follow from others at little cost.
+DERIVED_FIELDS = {
+    "order_date": "date(invoice_timestamp)",
+    "has_rescued_data": "rescued_data IS NOT NULL",
+    "is_return": f"startswith(invoice_no, '{CREDIT_NOTE_PREFIX}') OR quantity < 0",
+    "line_amount": "round(quantity * unit_price, 2)",
+}
+
 
 def is_credit_note() -> Column:
     """Whether a clean row belongs to a credit note rather than to an invoice."""
@@ -46,14 +54,12 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ]
     invoice_time = parse_month_first_time(F.col("InvoiceDate"))
     typed = raw.select(*keep, *fields, invoice_time.alias("invoice_timestamp"))
-    return typed.withColumns(
-        {
-            "order_date": F.col("invoice_timestamp").cast("date"),
-            "has_rescued_data": F.isnotnull("rescued_data"),
-            "is_return": is_credit_note() | F.expr("quantity < 0"),
-            "line_amount": F.expr("round(quantity * unit_price, 2)"),
-        }
-    )
+    return with_derived_fields(typed)
+
+
+def with_derived_fields(rows: DataFrame) -> DataFrame:
+    """Add the ``DERIVED_FIELDS``, or work them out again."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in DERIVED_FIELDS.items()})
 
 
 def _standardised(name: str, stored_type: str) -> Column:

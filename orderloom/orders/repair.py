@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import fits, parse_json_object, parse_month_first_time
 from orderloom.operators.rescue import WHOLE_LINE
+from orderloom.orders.cleaning import with_derived_fields
 from orderloom.orders.schema import RAW_COLUMNS
 from orderloom.orders.validation import with_rejection_reason
 
@@ -27,10 +28,10 @@ def repair_rejected(rejected: DataFrame) -> DataFrame:
         F.when(is_iso, text.try_cast("timestamp_ntz")),
         parse_month_first_time(text, seconds=True),
     )
+    if "original_reason" not in rejected.columns:
+        rejected = rejected.withColumnRenamed("rejection_reason", "original_reason")
     return (
-        rejected.withColumnRenamed("rejection_reason", "original_reason")
-        .withColumns({"rescued_data": rescued, "invoice_timestamp": invoice_time})
-        .withColumn("has_rescued_data", F.isnotnull("rescued_data"))
-        .withColumn("order_date", F.to_date("invoice_timestamp"))
+        rejected.withColumns({"rescued_data": rescued, "invoice_timestamp": invoice_time})
+        .transform(with_derived_fields)
         .transform(with_rejection_reason)
     )

@@ -8,6 +8,7 @@ from orderloom.functions.text import has_text
 from orderloom.functions.times import hour_start
 
 DAILY_SALES_KEY = ("order_date", "country")
+GROSS_SALES = "gross_sales_amount"
 
 
 def with_country(lines: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def line_totals() -> list[Column]:
     return [
         F.count("*").alias("order_lines_count"),
         F.sum("quantity").alias("units_sold"),
-        money.total("line_amount").alias("gross_sales_amount"),
+        money.total("line_amount").alias(GROSS_SALES),
     ]
 
 
@@ -31,7 +32,8 @@ def daily_sales(lines: DataFrame) -> DataFrame:
     lines is still spread over all tasks.
     """
     line_count, units, gross_sales = line_totals()
-    figures = with_country(lines).dropna(subset="order_date").groupBy(*DAILY_SALES_KEY).agg(
+    placed = with_country(lines).dropna(subset="order_date")
+    figures = placed.groupBy(*DAILY_SALES_KEY).agg(
         F.count_distinct("invoice_no").alias("orders_count"),
         line_count,
         F.count_distinct("customer_id").alias("customers_count"),
@@ -41,8 +43,7 @@ def daily_sales(lines: DataFrame) -> DataFrame:
         F.count_if(has_text("promo_code")).alias("promo_order_lines_count"),
         F.max("invoice_timestamp").alias("latest_invoice_ts"),
     )
-    order_value = money.per_item("gross_sales_amount", "orders_count")
-    return figures.withColumn("avg_order_value", order_value)
+    return figures.withColumn("avg_order_value", money.per_item(GROSS_SALES, "orders_count"))
 
 
 def hourly_sales(lines: DataFrame) -> DataFrame:

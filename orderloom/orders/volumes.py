@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.orders.changes import DELETE, UPSERT, as_changes, change_fields, last_operations
+from orderloom.operators.rescue import RESCUED
+from orderloom.orders.changes import DELETE, UPSERT, as_changes, change_operation, live_keys
+from orderloom.orders.cleaning import CLEAN_NAMES
 from orderloom.orders.schema import RAW_COLUMNS
 from orderloom.orders.validation import distinct_events, valid_rows, with_rejection_reason
 
@@ -24,12 +26,12 @@ METRIC_GROUPS = {
 
 def with_fate(clean: DataFrame) -> DataFrame:
     """All clean rows, each with either a ``rejection_reason`` or a ``cdc_operation``."""
-    operation = F.when(F.isnull("rejection_reason"), change_fields()["cdc_operation"])
+    operation = F.when(F.isnull("rejection_reason"), change_operation())
     return with_rejection_reason(clean).withColumn("cdc_operation", operation)
 
 
 def fate_counts(*names: str) -> list[Column]:
-    """Aggregates over ``with_fate`` rows, chosen by name; each is 0 if no row counts."""
+    """Aggregates over ``with_fate`` rows, those named or all; each is 0 if no row counts."""
     counts = {
         "clean_rows": F.count("*"),
         "rescued_rows": F.count_if("has_rescued_data"),
@@ -37,7 +39,7 @@ def fate_counts(*names: str) -> list[Column]:
         "upsert_rows": F.count_if(F.col("cdc_operation") == UPSERT),
         "delete_rows": F.count_if(F.col("cdc_operation") == DELETE),
     }
-    return [counts[name].alias(name) for name in names]
+    return [counts[name].alias(name) for name in names or counts]
 
 
 def summarise_tables(
@@ -56,45 +58,47 @@ def summarise_tables(
 def summarise_events(clean: DataFrame) -> DataFrame:
     """The same summary without stored tables: one pass gives all metrics that go row by row."""
     valid = valid_rows(clean)
-    live_keys = last_operations(as_changes(valid)).where(F.col("cdc_operation") == UPSERT)
-    by_row = {"rejected_rows": F.count("rejection_reason"), **_clean_counts(), **_operation_counts()}
+    by_row = _clean_counts() | {"rejected_rows": F.count("rejection_reason")} | _operation_counts()
     return _stacked(
         _metrics(with_fate(clean), by_row),
         _metrics(distinct_events(valid), {"valid_final_rows": F.count("*")}),
-        _metrics(live_keys, {"latest_state_rows": F.count("*")}),
+        _metrics(live_keys(as_changes(valid)), {"latest_state_rows": F.count("*")}),
     )
 
 
+def named_layers(raw: DataFrame, clean: DataFrame) -> dict[str, DataFrame]:
+    """The raw and the clean layer under the names that reports give them."""
+    return {"bronze": raw.select(*RAW_COLUMNS), "silver_clean": clean}
+
+
 def schema_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """The columns of the raw and the clean layer, each with its layer's row counts."""
-    return _stacked(
-        _audit("bronze", raw.select(*RAW_COLUMNS), "_rescued_data"),
-        _audit("silver_clean", clean, "rescued_data"),
-    )
+    return _stacked(*(_audit(name, rows) for name, rows in named_layers(raw, clean).items()))
 
 
-def _audit(layer: str, rows: DataFrame, rescued_column: str) -> DataFrame:
+def _audit(layer: str, rows: DataFrame) -> DataFrame:
+    rescued = RESCUED if RESCUED in rows.columns else CLEAN_NAMES[RESCUED]
     counts = rows.agg(
         F.lit(layer).alias("source_layer"),
         F.count("*").alias("row_count"),
-        _share_of_rows(F.isnotnull(rescued_column)).alias("rescued_row_count"),
+        _rows_that(F.isnotnull(rescued)).alias("rescued_row_count"),
     )
     return counts.withColumn("column_name", F.explode(F.lit(rows.columns)))
 
 
-def _share_of_rows(condition: Column) -> Column:
+def _rows_that(condition: Column) -> Column:
     """The rows that meet a condition; null without rows, which tells "no data" from "none"."""
     return F.sum(condition.cast("bigint"))
 
 
 def _clean_counts() -> dict[str, Column]:
-    rescued = _share_of_rows(F.col("has_rescued_data"))
+    rescued = _rows_that(F.col("has_rescued_data"))
     return {"clean_rows": F.count("*"), "clean_rescued_rows": rescued}
 
 
 def _operation_counts() -> dict[str, Column]:
     return {
-        f"cdc_{operation.lower()}_rows": _share_of_rows(F.col("cdc_operation") == operation)
+        f"cdc_{operation.lower()}_rows": _rows_that(F.col("cdc_operation") == operation)
         for operation in (UPSERT, DELETE)
     }
 

@@ -1,61 +1,57 @@
 """Queries that build the latest state of the order lines and merge deliveries into it."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions import money
-from orderloom.functions.times import month_start
 from orderloom.operators.layout import clustered
 from orderloom.orders.changes import (
     LINE_KEY,
     ORDER_LINES,
+    line_history,
     live_lines_before,
     order_changes,
     sequenced_before,
 )
 from orderloom.orders.validation import rejected_rows
+from orderloom.plans.replay import MonthlyReplay
 from orderloom.plans.warehouse import BY_CUSTOMER, Warehouse
 from orderloom.session import run_together
 from orderloom.sources.datasets import BACKFILL, EVENTS, NEW_EVENTS, stream_tables
 from orderloom.sources.layers import Layers
 from orderloom.storage.scratch import scratch_folder
 from orderloom.storage.table import Table
-
-# The values that the history table keeps of each version of a line.
-HISTORY_COLUMNS = ["quantity", "unit_price", "order_date", "country", "order_status", "promo_code"]
+from orderloom.streaming.order_lines import GENERATED, order_line_state
+from orderloom.streaming.state import LatestState
 
 
 def silver_orders_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change stream to the stored state of each order line and return the live lines."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.changes.append(order_changes(stream_tables(spark, data_dir, EVENTS)))
-    return warehouse.latest.follow(warehouse.changes).read()
+    changes = order_changes(stream_tables(spark, data_dir, EVENTS))
+    return Warehouse.scratch(spark).latest.consume(changes).read()
 
 
 def latest_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next delivery into the stored state, without reading the history again."""
-    latest = Warehouse.scratch(spark).latest.merge(Layers(spark, data_dir).changes)
-    return latest.merge(Layers(spark, data_dir, NEW_EVENTS).changes).read()
+    return _stored_state(spark, data_dir).merge(Layers(spark, data_dir, NEW_EVENTS).changes).read()
 
 
 def latest_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge an older system's untyped export into the stored state and quarantine its bad rows."""
-    warehouse, backfill = Warehouse.scratch(spark), Layers(spark, data_dir, BACKFILL)
-    run_together(
+    backfill = Layers(spark, data_dir, BACKFILL)
+    quarantine = Table(spark, scratch_folder(spark, "quarantine"))
+    latest, _ = run_together(
         spark,
-        lambda: warehouse.latest.merge(Layers(spark, data_dir).changes),
-        lambda: warehouse.rejected.append(rejected_rows(backfill.clean)),
+        lambda: _stored_state(spark, data_dir),
+        lambda: quarantine.replace(rejected_rows(backfill.clean)),
     )
-    return warehouse.latest.merge(backfill.changes).read()
+    return latest.merge(backfill.changes).read()
 
 
 def cdc_tombstone_retention(
     spark: SparkSession, data_dir: str, deleted_before: str = "2025-12-01"
 ) -> DataFrame:
     """Forget the lines deleted before a moment, merge the next delivery and list all keys."""
-    latest = Warehouse.scratch(spark).latest.merge(Layers(spark, data_dir).changes)
+    latest = _stored_state(spark, data_dir)
     forgotten = latest.forget_deleted(sequenced_before(deleted_before))
     latest.merge(Layers(spark, data_dir, NEW_EVENTS).changes)
     keys = latest.table.read().join(forgotten.withColumn("hit", F.lit(True)), LINE_KEY, "left")
@@ -68,13 +64,13 @@ def cdc_tombstone_retention(
 
 
 def latest_state_as_of(spark: SparkSession, data_dir: str, moment: str = "2025-07-01") -> DataFrame:
-    """Rebuild the live lines as they stood just before ``moment``."""
+    """Rebuild the live lines as they stood just before a moment."""
     return live_lines_before(Layers(spark, data_dir).changes, moment)
 
 
 def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each order line with the period in which it was valid."""
-    versions = ORDER_LINES.history(Layers(spark, data_dir).changes, HISTORY_COLUMNS)
+    versions = line_history(Layers(spark, data_dir).changes)
     return Table(spark, scratch_folder(spark, "history")).replace(versions).read()
 
 
@@ -84,8 +80,8 @@ def latest_clustered_layout(
     """Write the live lines to even files by customer and date, and show where each line went."""
     layers, folder = Layers(spark, data_dir), scratch_folder(spark, "clustered")
     files = max(min_files, layers.raw.count() // events_per_file)
-    # The key lets a file end inside a dominant customer's busiest day.
-    lines = clustered(layers.lines, (*BY_CUSTOMER, LINE_KEY), files)
+    # The rest of the key lets a file end inside a dominant customer's busiest day.
+    lines = clustered(layers.lines, (*BY_CUSTOMER, "invoice_no", "stock_code"), GENERATED, files)
     lines.write.parquet(folder)
     stored = spark.read.schema(lines.schema).parquet(folder)
     file_id = F.col("_metadata.file_name").alias("file_id")
@@ -94,32 +90,10 @@ def latest_clustered_layout(
 
 def latest_monthly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the changes month by month into a stored state and describe it after each month."""
-    state = Table(spark, scratch_folder(spark, "replay"))
-    return replay_by_month(Layers(spark, data_dir).changes, state)
-
-
-def replay_by_month(changes: DataFrame, state: Table) -> DataFrame:
-    """Publish one version of ``state`` per month of changes, going on from the last one stored."""
-    spark, folder = changes.sparkSession, scratch_folder(changes.sparkSession, "months")
-    dated = changes.withColumn("replay_month", month_start("cdc_sequence_ts"))
-    dated.write.partitionBy("replay_month").parquet(folder)
-    dated = spark.read.schema(dated.schema).parquet(folder)
-    months = sorted(dated.groupBy("replay_month").count().collect())
-
-    for month, _ in months[state.version() :]:
-        due = dated.where(F.col("replay_month") == month).drop("replay_month")
-        state.replace(ORDER_LINES.fold(due, state.read() if state.version() else None))
-
-    is_live = ~ORDER_LINES.is_delete()
-
-    def describe(rows: DataFrame, month, change_count: int) -> DataFrame:
-        return rows.agg(
-            F.lit(month).cast("date").alias("replay_month"),
-            F.lit(change_count).cast("bigint").alias("change_count"),
-            F.count_if(is_live).alias("live_lines"),
-            F.count_if(~is_live).alias("deleted_keys"),
-            money.total(F.when(is_live, F.col("line_amount"))).alias("live_amount"),
-        )
-
-    reports = [describe(state.read(version=i + 1), *month) for i, month in enumerate(months)]
-    return reduce(DataFrame.union, reports, describe(dated, None, 0).limit(0))
+    replay = MonthlyReplay(Table(spark, scratch_folder(spark, "replay")))
+    return replay.run(Layers(spark, data_dir).changes).report()
+
+
+def _stored_state(spark: SparkSession, data_dir: str) -> LatestState:
+    state = order_line_state(spark, scratch_folder(spark, "state"))
+    return state.merge(Layers(spark, data_dir).changes)

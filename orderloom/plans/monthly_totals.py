@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import money
 from orderloom.functions.times import month_start
 from orderloom.operators.diff import change_sign
-from orderloom.storage.derived import ChangeFeed
+from orderloom.storage.feed import ChangeFeed
 from orderloom.storage.table import Table
 
 _COUNTS = ("order_lines_count", "units_sold")
@@ -37,7 +37,7 @@ class MonthlyTotals:
             effects = effects.withColumn("gross_sales_change", F.col("gross_sales_amount"))
             parts = self.table.read().unionByName(effects)
         else:
-            snapshot = _effects(self.feed.source.read(version=newest), F.lit(1))
+            snapshot = _effects(self.feed.source.read(newest), F.lit(1))
             parts = snapshot.withColumn("gross_sales_change", F.lit(0.0))
         totals = parts.groupBy("order_month", "country").agg(
             *(F.sum(name).alias(name) for name in _COUNTS),

@@ -75,10 +75,10 @@ def expectations_fail_update(spark: SparkSession, data_dir: str) -> DataFrame:
     first, both = Layers(spark, data_dir), Layers(spark, data_dir, EVENTS, NEW_EVENTS)
     rules = [replace(DATE_PRESENT, action="fail")]
     target = Table(spark, scratch_folder(spark, "guarded"), rules=rules)
-    return attempt_updates(target, [first.valid, both.clean, both.valid])
+    return _attempt_updates(target, [first.valid, both.clean, both.valid])
 
 
-def attempt_updates(target: Table, updates: Sequence[DataFrame]) -> DataFrame:
+def _attempt_updates(target: Table, updates: Sequence[DataFrame]) -> DataFrame:
     """Replace the target with each update in turn; one that breaks a fail rule is only reported."""
     reports = []
     for update_no, rows in enumerate(updates, start=1):

@@ -3,21 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.orders.changes import LINE_KEY, change_fields, order_changes
-from orderloom.orders.repair import repair_rejected
-from orderloom.orders.schema import CHANGE_COLUMNS
-from orderloom.orders.validation import (
-    distinct_events,
-    rejected_rows,
-    with_rejection_reason,
-)
+from orderloom.orders.changes import LINE_KEY, order_changes, with_plain_key
+from orderloom.orders.validation import distinct_events, rejected_rows, with_rejection_reason
 from orderloom.orders.volumes import fate_counts, schema_audit
-from orderloom.plans.warehouse import BY_CUSTOMER, Warehouse
+from orderloom.plans.quarantine import replay_quarantine
+from orderloom.plans.warehouse import Warehouse
 from orderloom.sources.datasets import BACKFILL, EVENTS, NEW_EVENTS, stream_tables
 from orderloom.sources.layers import Layers
 from orderloom.storage.scratch import scratch_folder
 from orderloom.storage.table import Table
 from orderloom.streaming.drill import fail_before_recording_progress
+from orderloom.streaming.order_lines import change_table
 
 
 def silver_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +54,7 @@ def rejected_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair quarantined events, release those that are now valid as changes, keep the others."""
     quarantine = Warehouse.scratch(spark).rejected
     quarantine.replace(rejected_rows(Layers(spark, data_dir).clean))
-    recovered = Table(spark, scratch_folder(spark, "recovered"), BY_CUSTOMER)
+    recovered = Table(spark, scratch_folder(spark, "recovered"))
     replay_quarantine(quarantine, recovered)
     both = recovered.read().unionByName(quarantine.read(), allowMissingColumns=True)
     return both.select(
@@ -73,30 +69,14 @@ def rejected_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replay_quarantine(quarantine: Table, recovered: Table) -> None:
-    """Move the rows that can be repaired from the quarantine to a table of changes.
-
-    They are released before they leave the quarantine, and only once per version of it, so a
-    failure in between neither loses nor doubles a row.
-    """
-    version = quarantine.version()
-    repaired = repair_rejected(quarantine.read(version=version))
-    is_valid = F.isnull("rejection_reason")
-    if recovered.progress() < version:
-        changes = repaired.where(is_valid).withColumns(change_fields())
-        recovered.append(changes.select(*CHANGE_COLUMNS, "original_reason"), progress=version)
-    quarantine.replace(repaired.where(~is_valid))
-
-
 def cdc_source_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the change stream between writing and recording, restart it and count per batch."""
-    changes = Warehouse.scratch(spark).changes
+    changes = change_table(spark, scratch_folder(spark, "changes"))
     changes.append(order_changes(stream_tables(spark, data_dir, EVENTS)))
     both_deliveries = order_changes(stream_tables(spark, data_dir, EVENTS, NEW_EVENTS))
     fail_before_recording_progress(changes, both_deliveries)
     return (
-        changes.append(both_deliveries)
-        .read()
+        with_plain_key(changes.append(both_deliveries).read())
         .groupBy("cdc_sequence_batch_id")
         .agg(
             *fate_counts("upsert_rows", "delete_rows"),

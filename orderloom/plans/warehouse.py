@@ -2,22 +2,26 @@
 
 import uuid
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.orders.changes import ORDER_LINES, order_changes
-from orderloom.orders.cleaning import clean_events
-from orderloom.orders.rules import CHANGE_RULES, EVENT_RULES, SALES_RULES
+from orderloom.operators.days import days_of, on_days
+from orderloom.orders.changes import order_changes
+from orderloom.orders.cleaning import DERIVED_FIELDS, clean_events
+from orderloom.orders.rules import EVENT_RULES, SALES_RULES
 from orderloom.orders.sales import DAILY_SALES_KEY, daily_sales
 from orderloom.orders.validation import distinct_events, rejected_rows, valid_rows
 from orderloom.orders.volumes import schema_audit, summarise_tables
 from orderloom.session import run_together
-from orderloom.storage.derived import ChangeFeed, refresh_days
+from orderloom.storage.feed import ChangeFeed
 from orderloom.storage.files import Journal
+from orderloom.storage.incremental import DailyTable
 from orderloom.storage.scratch import scratch_folder
-from orderloom.storage.table import Table, days_of
+from orderloom.storage.table import Table
 from orderloom.streaming.bronze import BronzeTable
+from orderloom.streaming.order_lines import change_table, order_line_state
 from orderloom.streaming.state import LatestState
 from orderloom.streaming.stream_table import StreamTable
 
@@ -30,47 +34,43 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, history: str | None = None):
         self.spark = spark
-        self.tables: dict[str, Table | StreamTable] = {}
+        self.tables: dict[str, Table | StreamTable | LatestState] = {}
 
-        def declare(kind, name, *layout_and_rules, **options):
+        def declare(name, kind, *layout_and_rules, **options):
             self.tables[name] = kind(spark, f"{folder}/{name}", *layout_and_rules, **options)
             return self.tables[name]
 
         by_day = {"day_column": "order_date"}
-        self.bronze = declare(BronzeTable, "bronze_orders_raw", history=history)
-        self.clean = declare(Table, "silver_orders_clean")
-        self.rejected = declare(Table, "silver_orders_rejected")
-        self.final = declare(Table, "silver_orders_final", BY_CUSTOMER, EVENT_RULES, **by_day)
-        self.changes = declare(StreamTable, "silver_orders_cdc_source", BY_CUSTOMER, CHANGE_RULES)
-        state = declare(Table, "silver_orders_latest", BY_CUSTOMER, **by_day)
-        self.gold = declare(Table, "gold_daily_sales", DAILY_SALES_KEY, SALES_RULES, **by_day)
-        self.summary = declare(Table, "ops_orders_quality_summary", ("metric_group", "metric_name"))
-        self.audit = declare(Table, "silver_orders_schema_audit", ("source_layer", "column_name"))
-        self.latest = LatestState(state, ORDER_LINES)
+        self.bronze = declare("bronze_orders_raw", BronzeTable, history=history)
+        self.clean = declare("silver_orders_clean", Table)
+        self.rejected = declare("silver_orders_rejected", Table)
+        self.final = declare(
+            "silver_orders_final", DailyTable, BY_CUSTOMER, EVENT_RULES, DERIVED_FIELDS, **by_day
+        )
+        self.changes = declare("silver_orders_cdc_source", change_table, BY_CUSTOMER)
+        self.latest = declare("silver_orders_latest", order_line_state, BY_CUSTOMER)
+        self.gold = declare("gold_daily_sales", DailyTable, DAILY_SALES_KEY, SALES_RULES, **by_day)
+        self.summary = declare("ops_orders_quality_summary", Table, ("metric_group", "metric_name"))
+        self.audit = declare("silver_orders_schema_audit", Table, ("source_layer", "column_name"))
         self.gold_feed = ChangeFeed(self.gold, DAILY_SALES_KEY)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession) -> Self:
         """A warehouse without tables yet, in a new scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> "Warehouse":
+    def open(cls, spark: SparkSession, location: str) -> Self:
         """The warehouse that ``update`` and ``full_refresh`` maintain at ``location``."""
         builds = _builds(spark, location)
         build = builds.read(builds.last())
         return cls(spark, f"{location}/{build['folder']}", build["history"])
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table as its consumers see them."""
-        table = self.tables[name]
-        return self.latest.read() if table is self.latest.table else table.read()
-
     def row_counts(self) -> DataFrame:
         """``table_name`` and ``row_count`` of all tables as they are now."""
         counts = [
-            self.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            for name in self.tables
+            table.read().selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+            for name, table in self.tables.items()
         ]
         return reduce(DataFrame.union, counts)
 
@@ -79,11 +79,11 @@ class Warehouse:
         counts = [
             table.quality_counts().select(F.lit(name).alias("table_name"), "*")
             for name, table in self.tables.items()
-            if table.rules
+            if table in (self.final, self.changes, self.gold)
         ]
         return reduce(DataFrame.union, counts)
 
-    def update(self, landing: str) -> "Warehouse":
+    def update(self, landing: str) -> Self:
         """Load the new files of ``landing`` and bring every table up to date.
 
         Each table knows how much of its input it has taken in, so a run may fail anywhere and
@@ -92,27 +92,29 @@ class Warehouse:
         self.bronze.ingest(landing)
         run_together(
             self.spark,
-            self._update_sales,
-            lambda: self.bronze.feed(self.clean, self._append_clean),
+            self._update_latest,
+            self._update_clean,
             lambda: self.bronze.feed(self.rejected, self._append_rejected),
             lambda: self.bronze.feed(self.final, self._merge_final),
         )
         run_together(
             self.spark,
+            self.refresh_gold,
             lambda: self.bronze.feed(self.summary, self._recount_summary),
-            lambda: self.bronze.feed(self.audit, self._recount_audit),
         )
         return self
 
     def refresh_gold(self) -> None:
         """Rebuild the days of daily sales on which the latest state changed, and feed consumers."""
-        refresh_days(self.gold, self.latest.table, lambda s: daily_sales(ORDER_LINES.live(s)))
+        self.latest.refresh(self.gold, daily_sales)
         self.gold_feed.publish()
 
-    def _update_sales(self) -> None:
-        self.changes.append(order_changes(self.bronze.stream()))
-        self.latest.follow(self.changes)
-        self.refresh_gold()
+    def _update_latest(self) -> None:
+        self.latest.follow(self.changes.append(order_changes(self.bronze.stream())))
+
+    def _update_clean(self) -> None:
+        self.bronze.feed(self.clean, self._append_clean)
+        self.bronze.feed(self.audit, self._recount_audit)
 
     def _append_clean(self, raw: DataFrame, progress: int) -> None:
         self.clean.append(clean_events(raw), progress)
@@ -125,7 +127,7 @@ class Warehouse:
         deliveries, days = valid_rows(clean_events(raw)), None
         if self.final.version():
             days = days_of(deliveries, "order_date")
-            deliveries = deliveries.unionByName(self.final.read(days))
+            deliveries = deliveries.unionByName(self.final.read().where(on_days("order_date", days)))
         self.final.replace_days(distinct_events(deliveries), days, progress)
 
     def _recount_summary(self, _: DataFrame, progress: int) -> None:

@@ -1,7 +1,8 @@
-"""Spark sessions for the command line and the tests, and running independent jobs side by side."""
+"""Spark sessions and their settings, and running independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,20 +15,39 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master`` it runs wherever ``spark-submit`` says."""
     builder = SparkSession.builder.appName("orderloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(extra or {})}).getOrCreate()
+
+
+def session_with(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A copy of a session, with ``defaults`` for the settings that nobody has chosen."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in defaults.items():
+        copy.conf.set(key, spark.conf.get(key, value))
+    return copy
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A streaming query keeps those that it was started with."""
+    earlier = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

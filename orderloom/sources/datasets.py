@@ -1,19 +1,16 @@
 """The Parquet tables of a data folder, each a file or a folder called ``NAME.parquet``."""
 
-import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+
+from orderloom.sources.streams import stream_parquet
 
 EVENTS = "order_events"
 NEW_EVENTS = "new_order_events"
 BACKFILL = "order_backfill"
 LANDING_FILES = "landing_files"
 
-# A failure costs at most this much input, because each micro-batch is recorded on its own.
-MAX_BYTES_PER_BATCH = 2**40
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -32,20 +29,3 @@ def stream_tables(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     A query that is restarted with further names takes their files as the next delivery.
     """
     return stream_parquet(spark, *(table_path(data_dir, name) for name in names))
-
-
-def stream_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    """Parquet files or folders that lie side by side as one stream, read in place."""
-    places = [_escape_glob(path.rstrip("/")).rpartition("/") for path in paths]
-    (parent,) = {folder + slash for folder, slash, _ in places}
-    pattern = parent + "{" + ",".join(name for _, _, name in places) + "}"
-    return file_stream(spark).schema(spark.read.parquet(paths[0]).schema).parquet(pattern)
-
-
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A file stream reader that skips no file; Spark's default ignores those a week behind."""
-    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
-
-
-def _escape_glob(path: str) -> str:
-    return re.sub(r"([\\{}\[\]*?,])", r"\\\1", path)

@@ -1,22 +1,36 @@
-"""The landing folder, where senders drop CSV files that each begin with their own header."""
+"""The landing folder, where senders drop CSV files that each begin with their own header.
 
-from collections.abc import Callable, Iterator
+The functions that run inside tasks are nested, so that they travel with the task and executors
+need no copy of this package.
+"""
+
+from collections.abc import Iterator
+from io import TextIOWrapper
+from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow.compute import run_end_encode
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.csv import has_unclosed_quote, split_fields, split_lines
-from orderloom.sources.datasets import LANDING_FILES, file_stream, read_tables
-from orderloom.storage.files import make_folder
+from orderloom.sources.datasets import LANDING_FILES, read_tables
+from orderloom.sources.streams import GLOB_CHARACTERS, file_stream
+from orderloom.storage.files import list_names, make_folder
 from orderloom.storage.scratch import scratch_folder
 
-# Files up to this size are split into lines by one task, larger ones are shared among tasks.
-SMALL_FILE_BYTES = 16 * 2**20
+# Files up to this size are parsed by one task, larger ones are shared among tasks.
+SMALL_FILE_BYTES = 4 * 2**20
 
-# Spark overlooks or cannot open files with some names. These land URL-encoded behind a prefix.
+# Spark overlooks, unpacks or cannot open files with some names. Those land URL-encoded.
 _ENCODED = "encoded~"
-_UNSAFE_NAME = rf"\A(?:[._]|{_ENCODED}|\z)|[/\\:\p{{Cntrl}}]|\.(?:_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_UNSAFE_NAMES = (
+    rf"\A(?:[._]|{_ENCODED}|\z)",
+    r"[/:]|[^ -~]",
+    GLOB_CHARACTERS,
+    r"\.(?:_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z",
+)
 
 
 def land_files(files: DataFrame, folder: str) -> None:
@@ -24,15 +38,11 @@ def land_files(files: DataFrame, folder: str) -> None:
 
     A file gets its name only once it is complete, and a repeated task writes the same files.
     """
-    target = make_folder(files.sparkSession, folder)
-    locate = _locator()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from uuid import uuid4
-
-        file_system, root = locate(target)
         for batch in batches:
-            for name, content in zip(*batch.columns):
+            file_system, root = FileSystem.from_uri(batch["folder"][0].as_py())
+            for name, content in zip(batch["name"], batch["content"]):
                 draft = f"{root}/.{uuid4().hex}"
                 with file_system.open_output_stream(draft, compression=None) as file:
                     file.write(content.as_buffer())
@@ -40,10 +50,14 @@ def land_files(files: DataFrame, folder: str) -> None:
             yield batch.select(["name"])
 
     name = F.col("file_name")
-    encoded = F.concat(F.lit(_ENCODED), F.replace(F.url_encode(name), F.lit("."), F.lit("%2E")))
-    safe_name = F.when(name.rlike(_UNSAFE_NAME), encoded).otherwise(name)
-    written = files.select(safe_name.alias("name"), "content").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    escaped = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
+    encoded = F.concat(F.lit(_ENCODED), F.replace(escaped, F.lit("."), F.lit("%2E")))
+    outgoing = files.select(
+        _arrow_uri(F.lit(make_folder(files.sparkSession, folder))).alias("folder"),
+        F.when(name.rlike("|".join(_UNSAFE_NAMES)), encoded).otherwise(name).alias("name"),
+        "content",
+    )
+    outgoing.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def landing_folder(spark: SparkSession, data_dir: str) -> str:
@@ -53,29 +67,26 @@ def landing_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def stream_records(
-    spark: SparkSession, folder: str, small_file_bytes: int = SMALL_FILE_BYTES
-) -> DataFrame:
+def stream_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records (see ``operators.rescue``) of the files that arrive in ``folder``."""
+    misnamed = list_names(spark, folder, f"*{GLOB_CHARACTERS}*")
     size = F.col("_metadata.file_size")
     small = (
-        file_stream(spark)
+        file_stream(spark, folder, *misnamed)
         .text(folder, wholetext=True)
-        .where(size <= small_file_bytes)
+        .where(size <= SMALL_FILE_BYTES)
         .select(_landed_name().alias("file_name"), F.col("value").alias("content"))
     )
-    large = (
-        file_stream(spark)
-        .text(folder, lineSep="\n")
-        .where(size > small_file_bytes)
-        .transform(_with_headers)
-    )
-    return _records(_data_lines(small).unionByName(large))
+    large = file_stream(spark, folder).text(folder, lineSep="\n").where(size > SMALL_FILE_BYTES)
+    return _records(_data_lines(small).unionByName(_with_headers(large)))
 
 
 def file_records(files: DataFrame) -> DataFrame:
     """The records of a table of files with ``file_name`` and ``content``."""
-    return _records(_data_lines(files))
+    is_small = F.octet_length("content") <= SMALL_FILE_BYTES
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    spread = _data_lines(files.where(~is_small)).repartition(tasks)
+    return _records(_data_lines(files.where(is_small)).union(spread))
 
 
 def file_header() -> Column:
@@ -103,33 +114,32 @@ def _with_headers(text: DataFrame) -> DataFrame:
     Only the first block holds the header, and a stream can neither number its rows nor join
     them without endless state. So each task looks up the first line of the files it reads.
     """
-    locate = _locator()
 
     def first_line(uri: str) -> str:
-        from io import TextIOWrapper
-
-        file_system, path = locate(uri)
+        file_system, path = FileSystem.from_uri(uri)
         raw = file_system.open_input_stream(path)
         with TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="\n") as file:
-            return next(filter(None, (s.removesuffix("\n").removesuffix("\r") for s in file)))
+            return next(filter(None, (s.removesuffix("\n").removesuffix("\r") for s in file)), "")
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.compute import run_end_encode
-
         block = header = None
+        awaits_header = False
         for batch in batches:
             ends = run_end_encode(batch["block"]).run_ends.to_pylist()
             for start, end in zip([0, *ends], ends):
                 if batch["block"][start].as_py() != block:
                     block = batch["block"][start].as_py()
                     offset, uri = block.split(" ", 1)
-                    header = first_line(uri)
-                    start += offset == "0"
+                    header, awaits_header = first_line(uri), offset == "0"
+                while awaits_header and start < end:
+                    awaits_header = batch["line"][start].as_py() == "\N{BOM}"
+                    start += 1
                 lines = batch.slice(start, end - start).drop_columns("block")
                 yield lines.append_column("header", pa.repeat(header, len(lines)))
 
+    uri = _arrow_uri(F.col("_metadata.file_path"))
     lines = text.select(
-        F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path").alias("block"),
+        F.concat_ws(" ", "_metadata.file_block_start", uri).alias("block"),
         _landed_name().alias("file_name"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
@@ -147,16 +157,6 @@ def _landed_name() -> Column:
     return F.coalesce(F.when(name.startswith(_ENCODED), original), name)
 
 
-def _locator() -> Callable[[str], tuple]:
-    """A function from a URI to an Arrow file system and a path in it.
-
-    Like the other task functions here it is nested, so that it travels with the task and
-    executors need no copy of this package.
-    """
-
-    def locate(uri: str) -> tuple:
-        from pyarrow.fs import FileSystem
-
-        return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-    return locate
+def _arrow_uri(uri: Column) -> Column:
+    """A URI of Hadoop's in the spelling of Arrow's file systems."""
+    return F.replace(uri, F.lit("s3a://"), F.lit("s3://"))

@@ -1,8 +1,10 @@
 """The layers of a data folder, computed from its raw events without storing anything."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.orders.changes import live_lines, order_changes
+from orderloom.orders.changes import as_changes, credit_lines, live_lines
 from orderloom.orders.cleaning import clean_events
 from orderloom.orders.sales import daily_sales
 from orderloom.orders.validation import valid_rows
@@ -15,27 +17,32 @@ class Layers:
     def __init__(self, spark: SparkSession, data_dir: str, *names: str):
         self.raw = read_tables(spark, data_dir, *(names or [EVENTS]))
 
-    @property
+    @cached_property
     def clean(self) -> DataFrame:
         """One clean row per raw event."""
         return clean_events(self.raw)
 
-    @property
+    @cached_property
     def valid(self) -> DataFrame:
         """The clean rows that pass validation."""
         return valid_rows(self.clean)
 
-    @property
+    @cached_property
     def changes(self) -> DataFrame:
         """The valid rows as upserts and deletes."""
-        return order_changes(self.raw)
+        return as_changes(self.valid)
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
         """The order lines that are live after all changes."""
         return live_lines(self.changes)
 
-    @property
+    @cached_property
+    def credits(self) -> DataFrame:
+        """The last change of each credit note line."""
+        return credit_lines(self.changes)
+
+    @cached_property
     def daily_sales(self) -> DataFrame:
         """The sales of the live lines per day and country."""
         return daily_sales(self.lines)

@@ -1,38 +1,24 @@
-"""Tables that follow another table: day-by-day views and change feeds."""
+"""The change feed of a table, from which consumers keep their own tables current."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.days import on_days
 from orderloom.operators.diff import all_inserted, row_changes
+from orderloom.storage.incremental import DailyTable
 from orderloom.storage.table import Table
 
 
-def refresh_days(view: Table, source: Table, build: Callable[[DataFrame], DataFrame]) -> None:
-    """Bring ``view`` up to ``build(source)`` by rebuilding only the days that have changed.
-
-    Each day of the view must depend on the same day of the source alone. The view's progress is
-    the source version it reflects, so a refresh that was missed or failed is made up for.
-    """
-    done, current = view.progress(), source.version()
-    if done < current:
-        days = source.days_changed(done, current) if done else None
-        view.replace_days(build(source.read(days, current)), days, progress=current)
-
-
 @dataclass(frozen=True)
 class ChangeFeed:
     """The row-level changes from each version of a table to the next, stored for consumers."""
 
-    source: Table
+    source: DailyTable
     keys: Sequence[str]
 
-    @property
-    def _store(self) -> Table:
-        return Table(self.source.spark, f"{self.source.path}/feed")
-
     def version(self) -> int:
         """The newest version of the source whose changes can be read."""
         return self._store.progress()
@@ -48,9 +34,13 @@ class ChangeFeed:
         until = self.version() if until is None else until
         return self._store.read().where(F.col("commit_version").between(after + 1, until))
 
+    @property
+    def _store(self) -> Table:
+        return Table(self.source.spark, f"{self.source.path}/feed")
+
     def _changes(self, version: int) -> DataFrame:
         if version == 1:
-            return all_inserted(self.source.read(version=1))
-        days = self.source.days_changed(version - 1, version)
-        before, after = self.source.read(days, version - 1), self.source.read(days, version)
+            return all_inserted(self.source.read(1))
+        touched = on_days(self.source.day_column, self.source.days_changed(version - 1, version))
+        before, after = (self.source.read(v).where(touched) for v in (version - 1, version))
         return row_changes(before, after, self.keys)

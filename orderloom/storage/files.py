@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    file_system, location = _locate(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return file_system.listStatus(location, matching) if file_system.exists(location) else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -27,10 +33,9 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a small folder."""
-    file_system, location = _locate(spark, folder)
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The few names in a folder that match a glob pattern; none if there is no such folder."""
+    return [entry.getPath().getName() for entry in _entries(spark, folder, pattern)]
 
 
 @contextmanager
@@ -77,11 +82,11 @@ class Journal:
 
     def last(self) -> int:
         """The number of the newest record, 0 if there is none."""
-        file_system, location = _locate(self.spark, self.folder)
-        if not file_system.exists(location):
-            return 0
-        records = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.json")
-        return len(file_system.listStatus(location, records))
+        return len(_entries(self.spark, self.folder, "*.json"))
+
+    def records(self) -> list[dict]:
+        """All records, the oldest first."""
+        return [self.read(number + 1) for number in range(self.last())]
 
     def read(self, number: int) -> dict:
         """The record with this number."""

@@ -1,0 +1,83 @@
+"""Tables whose updates write only the days or the keys that have changed."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import Self
+
+from pyspark.sql import DataFrame, DataFrameReader
+
+from orderloom.operators.days import on_days
+from orderloom.operators.joins import filter_by_keys
+from orderloom.storage.table import Table
+
+# The update that would spread a table over more folders than this writes it whole again.
+MAX_FOLDERS = 8
+
+
+class _PatchedTable(Table, ABC):
+    """A table in which each folder supersedes some rows of the folders before it."""
+
+    @abstractmethod
+    def _surviving(
+        self, rows: DataFrame, later_rows: DataFrame, later: Sequence[dict]
+    ) -> DataFrame:
+        """Those of ``rows`` that the ``later`` folders do not supersede."""
+
+    def _rows(self, reader: DataFrameReader, folders: Sequence[dict]) -> DataFrame:
+        parts = [self._scan(reader, folders[-1:])]
+        for end in range(1, len(folders)):
+            older, later = folders[end - 1 : end], folders[end:]
+            parts.append(self._surviving(self._scan(reader, older), self._scan(reader, later), later))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _patch(self, rows: DataFrame, days: Collection[str], progress: int | None) -> Self:
+        kept = self._folders()
+        if len(kept) >= MAX_FOLDERS:
+            patch = {"rows": rows.count(), "days": days}
+            rows, kept = rows.unionByName(self._surviving(self.read(), rows, [patch])), []
+        return self._publish(rows, kept, progress, days)
+
+
+@dataclass(frozen=True, kw_only=True)
+class DailyTable(_PatchedTable):
+    """A table that is replaced day by day. ``day_column`` is a date or time that is never null."""
+
+    day_column: str
+
+    def replace_days(
+        self, rows: DataFrame, days: Collection[str] | None, progress: int | None = None
+    ) -> Self:
+        """Publish ``rows``, which must lie on ``days``, as the whole contents of these days.
+
+        A day without a row disappears, and the files of other days stay as they are. ``None``
+        stands for all days.
+        """
+        return self.replace(rows, progress) if days is None else self._patch(rows, days, progress)
+
+    def _surviving(
+        self, rows: DataFrame, later_rows: DataFrame, later: Sequence[dict]
+    ) -> DataFrame:
+        replaced = {day for folder in later for day in folder["days"] or ()}
+        return rows.where(~on_days(self.day_column, replaced))
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(_PatchedTable):
+    """A table with one row per combination of ``keys``, which are short and never null."""
+
+    keys: Sequence[str]
+
+    def upsert(self, rows: DataFrame, days: Collection[str], progress: int | None = None) -> Self:
+        """Publish ``rows`` in place of the rows with their keys; all others stay where they are.
+
+        ``days`` are the days that this concerns, for the tables that follow this one.
+        """
+        return self._patch(rows, days, progress)
+
+    def _surviving(
+        self, rows: DataFrame, later_rows: DataFrame, later: Sequence[dict]
+    ) -> DataFrame:
+        key_count = sum(folder["rows"] for folder in later)
+        return filter_by_keys(rows, later_rows.select(*self.keys), key_count, "anti")

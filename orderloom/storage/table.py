@@ -1,53 +1,30 @@
 """Parquet tables whose updates are published wholly or not at all.
 
 ``mode("overwrite")`` deletes the old rows before the new ones exist, so a failed job leaves
-nothing to read. Here every update writes a new folder, and only then a small record lists the
-folders that make up the new version. The record also holds the update's quality counts and how
-far the table has got in its input, so rows and progress can never disagree.
+nothing to read. Here every update writes a new folder, and only then a small record names the
+folders to read. The record also holds the update's quality counts and how far the table has got
+in its input, so rows and progress can never disagree.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.operators import expectations
 from orderloom.operators.expectations import Expectation
 from orderloom.operators.layout import clustered
-from orderloom.storage.files import Journal
-
-# A table that is updated by day is never spread over more folders than this.
-MAX_FOLDERS = 16
-
-
-@dataclass(frozen=True)
-class Folder:
-    """The output of one update: the days it holds, and those that later updates replaced."""
-
-    name: str
-    days: list[str]
-    replaced_days: list[str] = field(default_factory=list)
-
-    def without(self, days: Collection[str]) -> "Folder":
-        """The folder after an update that replaced ``days``."""
-        lost = set(self.days) & set(days)
-        return replace(
-            self,
-            days=sorted(set(self.days) - lost),
-            replaced_days=sorted({*self.replaced_days, *lost}),
-        )
+from orderloom.storage.files import Journal, list_names
 
 
 @dataclass(frozen=True)
 class Table:
     """A versioned Parquet table with a layout and quality rules, for one writer at a time.
 
-    ``day_column`` names a date or time column that is never null. A table that has one can be
-    read and replaced day by day. Days are passed as ISO text, and ``None`` means all days.
+    ``cluster_by`` and ``generated`` are those of ``layout.clustered``.
 
     Every update takes a ``progress``: any number by which the writing job recognises the input
     that it has dealt with. It is 0 at first and stays as it is when an update gives none.
@@ -57,11 +34,7 @@ class Table:
     path: str
     cluster_by: Sequence[str] = ()
     rules: Sequence[Expectation] = ()
-    day_column: str | None = None
-
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.spark, f"{self.path}/versions")
+    generated: Mapping[str, str] = field(default_factory=dict)
 
     def version(self) -> int:
         """The number of published updates."""
@@ -72,108 +45,81 @@ class Table:
         version = self.version()
         return self._journal.read(version)["progress"] if version else 0
 
-    def read(self, days: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version. Later updates do not disturb them."""
         record = self._journal.read(self.version() if version is None else version)
         reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
-        folders = [Folder(**folder) for folder in record["folders"]]
-        if days is not None:
-            folders = [folder.without(set(folder.days) - set(days)) for folder in folders]
-        whole = [f"{self.path}/{folder.name}" for folder in folders if not folder.replaced_days]
-        partial = [
-            reader.parquet(f"{self.path}/{folder.name}").where(on_days(self.day_column, folder.days))
-            for folder in folders
-            if folder.replaced_days and folder.days
-        ]
-        scans = [reader.parquet(*whole), *partial] if whole or not partial else partial
-        return reduce(DataFrame.union, scans)
+        return self._rows(reader, record["folders"])
+
+    def replace(self, rows: DataFrame, progress: int | None = None) -> Self:
+        """Publish ``rows`` as the whole contents."""
+        return self._publish(rows, [], progress)
+
+    def append(self, rows: DataFrame, progress: int | None = None) -> Self:
+        """Add ``rows``. They may bring new columns, which are null in the earlier rows."""
+        if self.version() and not set(self.read().dtypes) <= set(rows.dtypes):
+            raise ValueError(f"rows appended to {self.path} must have all its columns and types")
+        return self._publish(rows, self._folders(), progress)
 
     def days_changed(self, after: int, until: int) -> set[str] | None:
-        """The days that the versions following ``after``, up to ``until``, wrote or removed."""
-        changed = [self._journal.read(v)["changed_days"] for v in range(after + 1, until + 1)]
-        return None if None in changed else set().union(*changed)
+        """The days that the versions following ``after`` touched; ``None`` if it can be any."""
+        written = [self._journal.read(v + 1)["folders"][-1]["days"] for v in range(after, until)]
+        return None if None in written else set().union(*written)
 
     def quality_counts(self) -> DataFrame:
         """Passed and failed rows per update and rule, counted before any row was dropped."""
-        records = [self._journal.read(v + 1) for v in range(self.version())]
-        return expectations.outcome_log(self.spark, [record["quality"] for record in records])
+        return expectations.outcome_log(self.spark, [r["quality"] for r in self._journal.records()])
 
-    def replace(self, rows: DataFrame, progress: int | None = None) -> "Table":
-        """Publish ``rows`` as the whole contents."""
-        return self._publish(self.version(), rows, [], None, progress)
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and failed updates, for whoever frees storage."""
+        written = {f"rows/{name}" for name in list_names(self.spark, f"{self.path}/rows")}
+        unused = written - {folder["name"] for folder in self._folders()}
+        return [f"{self.path}/{name}" for name in sorted(unused)]
 
-    def append(self, rows: DataFrame, progress: int | None = None) -> "Table":
-        """Add ``rows``. They may bring new columns, which are null in the earlier rows."""
-        version = self.version()
-        if version and not set(self.read(version=version).dtypes) <= set(rows.dtypes):
-            raise ValueError(f"rows appended to {self.path} must have all its columns and types")
-        return self._publish(version, rows, self._folders(version), set(), progress)
-
-    def replace_days(
-        self, rows: DataFrame, days: Collection[str] | None, progress: int | None = None
-    ) -> "Table":
-        """Publish ``rows`` as the whole contents of ``days``; other days stay where they are.
-
-        A day without a row among ``rows`` disappears. When the table would exceed
-        ``MAX_FOLDERS``, the folders with the fewest days left move into the new one.
-        """
-        if days is None:
-            return self.replace(rows, progress)
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/versions")
+
+    def _folders(self) -> list[dict]:
         version = self.version()
-        remaining = [folder.without(days) for folder in self._folders(version)]
-        remaining = sorted((f for f in remaining if f.days), key=lambda f: -len(f.days))
-        kept, moved = remaining[: MAX_FOLDERS - 1], remaining[MAX_FOLDERS - 1 :]
-        if moved:
-            rows = rows.unionByName(self.read({day for f in moved for day in f.days}, version))
-        return self._publish(version, rows, kept, set(days), progress)
+        return self._journal.read(version)["folders"] if version else []
+
+    def _rows(self, reader: DataFrameReader, folders: Sequence[dict]) -> DataFrame:
+        return self._scan(reader, folders)
 
-    def _folders(self, version: int) -> list[Folder]:
-        return [Folder(**f) for f in self._journal.read(version)["folders"]] if version else []
+    def _scan(self, reader: DataFrameReader, folders: Sequence[dict]) -> DataFrame:
+        return reader.parquet(*(f"{self.path}/{folder['name']}" for folder in folders))
 
     def _publish(
         self,
-        version: int,
         rows: DataFrame,
-        kept: list[Folder],
-        days: set[str] | None,
+        kept: Sequence[dict],
         progress: int | None,
-    ) -> "Table":
-        folder, quality = self._write(rows, f"rows/{version + 1:08d}-{uuid.uuid4().hex}")
+        days: Collection[str] | None = None,
+    ) -> Self:
+        number = self.version() + 1
+        name = f"rows/{number:08d}-{uuid.uuid4().hex}"
+        counted = self._write(rows, f"{self.path}/{name}")
+        written = {
+            "name": name,
+            "rows": counted["rows"],
+            "days": None if days is None else sorted(days),
+        }
         record = {
             "schema": rows.schema.jsonValue(),
-            "folders": [asdict(f) for f in [*kept, folder]],
-            "changed_days": None if days is None else sorted(days.union(folder.days)),
+            "folders": [*kept, written],
             "progress": self.progress() if progress is None else progress,
-            "quality": quality,
+            "quality": expectations.outcomes(self.rules, counted),
         }
-        self._journal.write(version + 1, record)
+        self._journal.write(number, record)
         return self
 
-    def _write(self, rows: DataFrame, name: str) -> tuple[Folder, list[dict]]:
-        """Write a folder that no version lists yet, measuring the rows on their way."""
-        measures = expectations.counters(self.rules)
-        if self.day_column:
-            measures.append(F.collect_set(F.to_date(self.day_column)).alias("days"))
-            measures.append(F.count_if(F.isnull(self.day_column)).alias("undated"))
-        observation = Observation()
+    def _write(self, rows: DataFrame, folder: str) -> Mapping[str, int]:
+        """Write a folder that no version names yet, counting the rows on their way."""
+        counts = Observation()
         # Observed after clustering, whose sampling pass would otherwise count every row twice.
-        observed = clustered(rows, self.cluster_by).observe(observation, *measures)
+        arranged = clustered(rows, self.cluster_by, self.generated)
+        observed = arranged.observe(counts, *expectations.counters(self.rules))
         with expectations.naming_failures(self.rules):
-            expectations.enforce(observed, self.rules).write.parquet(f"{self.path}/{name}")
-        measured = observation.get
-        if measured.get("undated"):
-            raise ValueError(f"{self.day_column} must not be null in {self.path}")
-        days = sorted(day.isoformat() for day in measured.get("days", ()))
-        return Folder(name, days), expectations.outcomes(self.rules, measured)
-
-
-def on_days(column: str, days: Collection[str]) -> Column:
-    """Whether a date or time column falls on one of ``days``."""
-    dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"to_date({column}) IN ({dates})") if days else F.lit(False)
-
-
-def days_of(rows: DataFrame, column: Column | str) -> set[str]:
-    """The days on which a date or time column falls. The calendar bounds their number."""
-    days = rows.select(F.to_date(column).alias("day")).dropna().distinct()
-    return {row.day.isoformat() for row in days.collect()}
+            expectations.enforce(observed, self.rules).write.parquet(folder)
+        return counts.get

@@ -1,6 +1,7 @@
 """Jobs that take streams and can be stopped and resumed at any moment.
 
-None sets a watermark, because no order event is ever too late. Spark's file sink accepts no
-aggregate without one, so these jobs work in two steps: a streaming query appends what they need
-of each row to a ``StreamTable``, and each newly appended piece is folded into a stored result.
+None sets a watermark, because no order event is ever too late. Each run takes in what is
+available and stops. Small aggregates live in Spark's state store (``aggregate``). State that grows
+with the events lives in Parquet instead: a streaming query appends each new piece to a
+``StreamTable``, and the piece is then folded into a stored result.
 """

@@ -1,0 +1,30 @@
+"""Streaming aggregates that Spark keeps in its state store, read back as a table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from orderloom.session import settings
+from orderloom.storage.files import exists
+
+# The groups grow with the calendar, not with the rows, so a few tasks can hold them all.
+_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
+
+
+def run_aggregate(spark: SparkSession, aggregate: DataFrame, checkpoint: str) -> DataFrame:
+    """Add what a stream has to offer now to its aggregate, and return all groups so far.
+
+    ``aggregate`` must end in a ``groupBy`` with counts, minima and maxima, whose state is their
+    result. Without a watermark no group is ever closed, and Spark's file sink takes only closed
+    groups. So nothing is emitted, and the executors read the groups from the checkpoint instead.
+    """
+    writer = aggregate.writeStream.outputMode("update").trigger(availableNow=True)
+    with settings(aggregate.sparkSession, _STATE_PARTITIONS):
+        query = writer.start(format="noop", checkpointLocation=checkpoint)
+    query.awaitTermination()
+    if not exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], aggregate.schema)
+    state = spark.read.format("statestore").load(checkpoint)
+    # The state names its values after their functions, such as "count"; a cast goes by position.
+    results = StructType(aggregate.schema.toNullable()[len(state.schema["key"].dataType) :].fields)
+    named = state.withColumn("value", state["value"].cast(results))
+    return named.select("key.*", "value.*").toDF(*aggregate.columns)

@@ -1,13 +1,14 @@
 """The raw (bronze) table of order events, loaded from the landing folder."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from orderloom.operators.rescue import type_records
 from orderloom.orders.schema import EVENT_TYPES, RAW_COLUMNS
-from orderloom.sources.datasets import stream_parquet
 from orderloom.sources.landing import stream_records
+from orderloom.sources.streams import stream_parquet
 from orderloom.streaming.stream_table import StreamTable
 
 
@@ -21,7 +22,7 @@ class BronzeTable(StreamTable):
 
     history: str | None = None
 
-    def ingest(self, landing: str) -> "BronzeTable":
+    def ingest(self, landing: str) -> Self:
         """Load the files in ``landing`` that no earlier run has loaded. They stay in the folder."""
         records = stream_records(self.spark, landing)
         self.append(type_records(records, EVENT_TYPES, keep=["file_name"]))

@@ -1,5 +1,7 @@
 """Ingestion without a declared schema: columns and their types are learned from the files."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ class EvolvingTable:
         self.records = StreamTable(spark, f"{path}/records")
         self.table = Table(spark, f"{path}/typed")
 
-    def ingest(self, landing: str) -> "EvolvingTable":
+    def ingest(self, landing: str) -> Self:
         """Load the files in ``landing`` that no earlier run has loaded."""
         self.records.append(stream_records(self.spark, landing)).feed(self.table, self._append)
         return self

@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.orders.changes import ORDER_LINES
 from orderloom.orders.sales import hourly_sales
-from orderloom.storage.derived import refresh_days
-from orderloom.storage.table import Table
-from orderloom.streaming.state import LatestState
-from orderloom.streaming.stream_table import StreamTable
+from orderloom.storage.incremental import DailyTable
+from orderloom.streaming.order_lines import order_line_state
 
 
 class HourlySales:
@@ -18,12 +15,10 @@ class HourlySales:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.changes = StreamTable(spark, f"{path}/changes")
-        self.lines = LatestState(Table(spark, f"{path}/lines", day_column="order_date"), ORDER_LINES)
-        self.sales = Table(spark, f"{path}/sales", day_column="sales_hour")
+        self.lines = order_line_state(spark, f"{path}/lines")
+        self.sales = DailyTable(spark, f"{path}/sales", day_column="sales_hour")
 
     def run(self, change_stream: DataFrame) -> DataFrame:
         """Take in the new changes and return the stored sales."""
-        self.lines.follow(self.changes.append(change_stream))
-        refresh_days(self.sales, self.lines.table, lambda rows: hourly_sales(ORDER_LINES.live(rows)))
+        self.lines.consume(change_stream).refresh(self.sales, hourly_sales)
         return self.sales.read()

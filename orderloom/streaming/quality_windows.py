@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.orders.cleaning import clean_events
 from orderloom.orders.volumes import fate_counts, with_fate
 from orderloom.storage.table import Table
-from orderloom.streaming.stream_table import StreamTable
+from orderloom.streaming.aggregate import run_aggregate
 
 _COUNTS = ("clean_rows", "rescued_rows", "rejected_rows", "delete_rows")
 
@@ -14,35 +14,30 @@ _COUNTS = ("clean_rows", "rescued_rows", "rejected_rows", "delete_rows")
 class QualityWindows:
     """Counts per ``window_start`` and source. ``length`` must be a multiple of ``slide``.
 
-    The stored table grows with the calendar and the sources, not with the events, so each new
-    piece is simply added to all of it. Events without an ingest time are in no window.
+    The stream counts each event once, in a pane as long as the slide; only the panes are copied
+    into the windows that hold them. Events without an ingest time are in no window.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, length: str = "24 hours", slide: str = "6 hours"
     ):
         self.length, self.slide = length, slide
-        self.fates = StreamTable(spark, f"{path}/fates")
+        self.checkpoint = f"{path}/checkpoint"
         self.windows = Table(spark, f"{path}/windows")
 
     def run(self, raw_stream: DataFrame) -> DataFrame:
         """Take in the new raw events and return the stored counts."""
-        fates = with_fate(clean_events(raw_stream)).select(
-            "ingest_ts", "event_source", "has_rescued_data", "rejection_reason", "cdc_operation"
+        panes = (
+            with_fate(clean_events(raw_stream))
+            .groupBy(self._start("ingest_ts", self.slide), "event_source")
+            .agg(*fate_counts(*_COUNTS))
         )
-        self.fates.append(fates.dropna(subset="ingest_ts")).feed(self.windows, self._add)
-        return self.windows.read()
-
-    def _add(self, fates: DataFrame, progress: int) -> None:
-        # Events are counted once per slide; only these counts are copied into each window.
-        panes = fates.groupBy(self._start("ingest_ts", self.slide), "event_source").agg(
-            *fate_counts(*_COUNTS)
+        windows = (
+            run_aggregate(self.windows.spark, panes, self.checkpoint)
+            .groupBy(self._start("window_start", self.length), "event_source")
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
-        parts = panes.select(self._start("window_start", self.length), "event_source", *_COUNTS)
-        if self.windows.version():
-            parts = parts.unionByName(self.windows.read())
-        totals = [F.sum(name).alias(name) for name in _COUNTS]
-        self.windows.replace(parts.groupBy("window_start", "event_source").agg(*totals), progress)
+        return self.windows.replace(windows).read()
 
     def _start(self, time: str, length: str) -> Column:
         return F.window(time, length, self.slide)["start"].alias("window_start")

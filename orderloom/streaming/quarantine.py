@@ -1,5 +1,7 @@
 """Routing each landed row to the accepted table or the quarantine as it arrives."""
 
+from typing import Self
+
 from pyspark.sql import SparkSession
 
 from orderloom.orders.cleaning import clean_events
@@ -22,7 +24,7 @@ class QuarantineSplit:
         self.accepted = StreamTable(spark, f"{path}/accepted")
         self.quarantine = StreamTable(spark, f"{path}/quarantine")
 
-    def run(self, landing: str) -> "QuarantineSplit":
+    def run(self, landing: str) -> Self:
         """Route the rows of the files in ``landing`` that no earlier run has seen."""
         clean = clean_events(self.bronze.ingest(landing).stream(), keep=["file_name"])
         run_together(

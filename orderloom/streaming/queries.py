@@ -6,10 +6,7 @@ Where there are two deliveries, the job stops after the first and is restarted f
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.dedupe import first_arrivals
 from orderloom.orders.changes import order_changes
-from orderloom.orders.cleaning import clean_events
-from orderloom.orders.validation import EVENT_IDENTITY, valid_rows
 from orderloom.sources.datasets import EVENTS, NEW_EVENTS, stream_tables
 from orderloom.sources.landing import landing_folder
 from orderloom.storage.scratch import scratch_folder
@@ -18,7 +15,7 @@ from orderloom.streaming.quality_windows import QualityWindows
 from orderloom.streaming.quarantine import QuarantineSplit
 from orderloom.streaming.quick_cancellations import CancellationAlerts
 from orderloom.streaming.source_activity import SourceActivity
-from orderloom.streaming.stream_table import StreamTable
+from orderloom.streaming.unique_events import UniqueEvents
 
 _GROWING_STREAM = ([EVENTS], [EVENTS, NEW_EVENTS])
 
@@ -33,17 +30,16 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_orders_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each valid event of two deliveries on once, when it first arrives."""
-    events = StreamTable(spark, scratch_folder(spark, "events"))
+    job = UniqueEvents(spark, scratch_folder(spark, "events"))
     for tables in _GROWING_STREAM:
-        valid = valid_rows(clean_events(stream_tables(spark, data_dir, *tables)))
-        narrow = valid.select(*EVENT_IDENTITY, "order_date", "is_return", "line_amount")
-        events.append(first_arrivals(narrow, EVENT_IDENTITY))
-    return events.read()
+        job.run(stream_tables(spark, data_dir, *tables))
+    return job.events.read()
 
 
 def stream_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the landed rows to two tables and count them per file, table and reason."""
-    job = QuarantineSplit(spark, scratch_folder(spark, "split")).run(landing_folder(spark, data_dir))
+    job = QuarantineSplit(spark, scratch_folder(spark, "split"))
+    job.run(landing_folder(spark, data_dir))
     accepted = job.accepted.read().withColumn("destination", F.lit("accepted"))
     quarantined = job.quarantine.read().withColumn("destination", F.lit("quarantine"))
     return (

@@ -6,69 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import seconds_between
-from orderloom.operators.asof import as_of_join
-from orderloom.orders.changes import LINE_KEY, ORDER_LINES
-from orderloom.storage.table import Table, days_of, on_days
+from orderloom.operators.days import days_of, on_days
+from orderloom.operators.scan import last_known, scan
+from orderloom.orders.changes import LINE_KEY, ORDER_LINES, with_hashed_key, with_plain_key
+from orderloom.storage.incremental import DailyTable
 from orderloom.streaming.stream_table import StreamTable
 
 _TIME = "cdc_sequence_ts"
 
 
-def quick_cancellations(changes: DataFrame, within_seconds: int = 3600) -> DataFrame:
-    """One row per line and time of a delete that follows an upsert by at most ``within_seconds``.
+class CancellationAlerts:
+    """One alert per line and time of a delete that follows an upsert by ``within_seconds`` or less.
 
     ``upserted_at`` is the time of the latest such upsert and ``line_amount`` its amount, the
     greatest if several upserts share that time.
-    """
-    deletes = changes.where(ORDER_LINES.is_delete()).select(LINE_KEY, _TIME).distinct()
-    # Most lines are never deleted, and their upserts need not be sorted.
-    upserts = (
-        changes.where(~ORDER_LINES.is_delete())
-        .groupBy(LINE_KEY, _TIME)
-        .agg(F.max("line_amount").alias("line_amount"))
-        .join(deletes.select(LINE_KEY).distinct(), LINE_KEY, "left_semi")
-    )
-    return (
-        as_of_join(deletes, upserts, [LINE_KEY], _TIME)
-        .select(
-            LINE_KEY,
-            F.col(_TIME).alias("deleted_at"),
-            F.col(f"match.{_TIME}").alias("upserted_at"),
-            "match.line_amount",
-        )
-        .where(seconds_between(F.col("upserted_at"), F.col("deleted_at")) <= within_seconds)
-    )
-
 
-class CancellationAlerts:
-    """Keeps ``quick_cancellations`` of a change stream in a stored table.
-
-    A late upsert can raise or correct an alert for a delete that came long ago, so the times of
-    all changes are kept, clustered by time. New changes only affect the alerts of their own day
-    and the next, and only those days are worked out again.
+    A late upsert can raise or correct an alert for a delete that came long ago, so a narrow
+    timeline of all changes is kept. New changes only affect the alerts of their own day and the
+    next, and only those days are worked out again.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 3600):
         if within_seconds > 24 * 3600:
             raise ValueError("alerts look back one day at most")
         self.within_seconds = within_seconds
-        self.timeline = StreamTable(spark, f"{path}/timeline", [_TIME])
-        self.alerts = Table(spark, f"{path}/alerts", day_column="deleted_at")
+        self.timeline = StreamTable(spark, f"{path}/timeline")
+        self.alerts = DailyTable(spark, f"{path}/alerts", day_column="deleted_at")
 
     def run(self, change_stream: DataFrame) -> DataFrame:
         """Take in the new changes and return the stored alerts."""
-        self.timeline.append(change_stream.select(LINE_KEY, _TIME, "cdc_operation", "line_amount"))
-        self.timeline.feed(self.alerts, self._recheck)
+        new = with_plain_key(change_stream).select(LINE_KEY, _TIME, "cdc_operation", "line_amount")
+        self.timeline.append(new).feed(self.alerts, self._recheck)
         return self.alerts.read()
 
     def _recheck(self, new: DataFrame, progress: int) -> None:
         if not self.alerts.version():
-            self.alerts.replace(quick_cancellations(new, self.within_seconds), progress)
+            self.alerts.replace(self._find(new), progress)
             return
         days = _with_neighbours(days_of(new, _TIME), 1)
-        nearby = self.timeline.read(until=progress).where(on_days(_TIME, _with_neighbours(days, -1)))
-        alerts = quick_cancellations(nearby, self.within_seconds).where(on_days("deleted_at", days))
-        self.alerts.replace_days(alerts, days, progress)
+        is_nearby = on_days(_TIME, _with_neighbours(days, -1))
+        alerts = self._find(self.timeline.read(until=progress).where(is_nearby))
+        self.alerts.replace_days(alerts.where(on_days("deleted_at", days)), days, progress)
+
+    def _find(self, timeline: DataFrame) -> DataFrame:
+        """Walk each line's moments in order, so that deletes are never paired with all upserts."""
+        moments = scan(timeline, [LINE_KEY], [_TIME], {"last": last_known("upsert")}, _moments)
+        deletes = moments.where("deleted").select(LINE_KEY, F.col(_TIME).alias("deleted_at"), "last.*")
+        waited = seconds_between(F.col("upserted_at"), F.col("deleted_at"))
+        return with_hashed_key(deletes.where(waited <= self.within_seconds))
+
+
+def _moments(timeline: DataFrame) -> DataFrame:
+    """Per line and time: whether it was ``deleted`` then, and its greatest ``upsert``, if any."""
+    deletes = ORDER_LINES.is_delete()
+    amount = F.max(F.when(~deletes, F.col("line_amount")))
+    upsert = F.struct(F.col(_TIME).alias("upserted_at"), amount.alias("line_amount"))
+    return timeline.groupBy(LINE_KEY, _TIME).agg(
+        F.bool_or(deletes).alias("deleted"), F.when(amount.isNotNull(), upsert).alias("upsert")
+    )
 
 
 def _with_neighbours(days: set[str], step: int) -> set[str]:

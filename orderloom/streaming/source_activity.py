@@ -7,59 +7,51 @@ from orderloom.functions.text import has_text
 from orderloom.functions.times import seconds_between, whole_seconds_between
 from orderloom.orders.cleaning import clean_events
 from orderloom.storage.table import Table
-from orderloom.streaming.stream_table import StreamTable
+from orderloom.streaming.aggregate import run_aggregate
 
 
 class SourceActivity:
     """Periods that end where a source sends nothing for more than ``max_gap_seconds``.
 
-    A session window would sort all events of a source in one task. Instead, events are first
-    reduced to one span per source and stretch of ``max_gap_seconds``, which can hold no longer
-    gap. Only these spans and the stored periods, which the calendar bounds, are put in order.
+    A session window would sort all events of a source in one task. Instead, the stream reduces
+    events to one span per source and stretch of ``max_gap_seconds``, which can hold no longer
+    gap. Only these spans, which the calendar bounds, are put in order.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_gap_seconds: int = 12 * 3600):
         self.max_gap_seconds = max_gap_seconds
-        self.arrivals = StreamTable(spark, f"{path}/arrivals")
+        self.checkpoint = f"{path}/checkpoint"
         self.periods = Table(spark, f"{path}/periods")
 
     def run(self, raw_stream: DataFrame) -> DataFrame:
         """Take in the new raw events, valid or not, and return the stored periods."""
-        events = clean_events(raw_stream).select("event_source", "ingest_ts")
-        known = events.where(has_text("event_source") & F.isnotnull("ingest_ts"))
-        self.arrivals.append(known).feed(self.periods, self._add)
-        return self.periods.read()
-
-    def _add(self, events: DataFrame, progress: int) -> None:
         spans = (
-            events.groupBy("event_source", F.window("ingest_ts", f"{self.max_gap_seconds} seconds"))
+            clean_events(raw_stream)
+            .where(has_text("event_source"))
+            .groupBy("event_source", F.window("ingest_ts", f"{self.max_gap_seconds} seconds"))
             .agg(
                 F.min("ingest_ts").alias("first_ingest_ts"),
                 F.max("ingest_ts").alias("last_ingest_ts"),
                 F.count("*").alias("event_count"),
             )
-            .drop("window")
         )
-        if self.periods.version():
-            spans = spans.unionByName(self.periods.read().drop("silence_seconds"))
-        self.periods.replace(self._unite(spans), progress)
+        all_spans = run_aggregate(self.periods.spark, spans, self.checkpoint)
+        return self.periods.replace(self._unite(all_spans)).read()
 
     def _unite(self, spans: DataFrame) -> DataFrame:
-        """Join the spans that overlap or lie close together."""
+        """Join the spans that lie close together."""
         first = F.col("first_ingest_ts")
         in_order = Window.partitionBy("event_source").orderBy(first)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        opens_period = seconds_between(F.col("heard_until"), first) > self.max_gap_seconds
-        silence = whole_seconds_between(F.lag("last_ingest_ts").over(in_order), first)
+        last_heard = F.lag("last_ingest_ts").over(in_order)
         return (
-            spans.withColumn("heard_until", F.max("last_ingest_ts").over(earlier))
-            .withColumn("period", F.count_if(opens_period).over(in_order))
+            spans.withColumn("opens", seconds_between(last_heard, first) > self.max_gap_seconds)
+            .withColumn("period", F.count_if("opens").over(in_order))
             .groupBy("event_source", "period")
             .agg(
                 F.min(first).alias("first_ingest_ts"),
                 F.max("last_ingest_ts").alias("last_ingest_ts"),
                 F.sum("event_count").alias("event_count"),
             )
-            .withColumn("silence_seconds", silence)
+            .withColumn("silence_seconds", whole_seconds_between(last_heard, first))
             .drop("period")
         )

@@ -1,49 +1,77 @@
 """The stored latest state of a change flow."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.cdc import ChangeFlow
-from orderloom.storage.table import Table, days_of
+from orderloom.operators.days import days_of, on_days
+from orderloom.operators.joins import filter_by_keys
+from orderloom.storage.incremental import DailyTable, KeyedTable
+from orderloom.storage.scratch import materialize
 from orderloom.streaming.stream_table import StreamTable
 
 
 @dataclass(frozen=True)
 class LatestState:
-    """One row per key in ``table``, which must have a ``day_column``.
+    """One row per key in ``table``. Aggregates over it are refreshed by ``day_column``.
 
     Deleted keys stay in the table as tombstones, so that an older upsert that comes late
-    revives nothing. ``read`` hides them.
+    revives nothing. ``read`` hides them. The table records its progress in one stream, so a
+    state either always ``consume``s or always ``follow``s; ``merge`` can be used at any time.
     """
 
-    table: Table
+    table: KeyedTable
     flow: ChangeFlow
+    day_column: str
 
-    def read(self) -> DataFrame:
-        """The live rows."""
-        return self.flow.live(self.table.read())
+    def read(self, version: int | None = None) -> DataFrame:
+        """The live rows of the current or an earlier version."""
+        return self.flow.live(self.table.read(version))
 
-    def follow(self, changes: StreamTable) -> "LatestState":
-        """Merge what the change stream has appended since the last call."""
+    def consume(self, change_stream: DataFrame) -> Self:
+        """Merge what a stream of changes has brought since the last call."""
+        inbox = StreamTable(self.table.spark, f"{self.table.path}/inbox")
+        inbox.append(self.flow.pack(change_stream))
+        inbox.feed(self.table, lambda new, progress: self.merge(self.flow.unpack(new), progress))
+        return self
+
+    def follow(self, changes: StreamTable) -> Self:
+        """Merge what has been appended to a stored change table since the last call."""
         changes.feed(self.table, self.merge)
         return self
 
-    def merge(self, changes: DataFrame, progress: int | None = None) -> "LatestState":
+    def merge(self, changes: DataFrame, progress: int | None = None) -> Self:
         """Merge changes of any age, without the history; merging them twice does no harm.
 
-        Only the days on which a changed key lay before, or may lie afterwards, are rewritten.
+        Only the keys that the changes name are folded and written again.
         """
         if not self.table.version():
             self.table.replace(self.flow.fold(changes), progress)
             return self
-        day, keys = self.table.day_column, list(self.flow.keys)
-        touched = self.table.read().join(changes.select(*keys).distinct(), keys, "left_semi")
+        keys = changes.select(*self.flow.keys).distinct()
+        touched = filter_by_keys(self.table.read(), keys, changes.count(), "semi")
+        touched = materialize(touched, "touched")
+        day = self.day_column
         days = days_of(touched.select(day).union(changes.select(day)), day)
-        self.table.replace_days(self.flow.fold(changes, self.table.read(days)), days, progress)
+        self.table.upsert(self.flow.fold(changes, touched), days, progress)
         return self
 
+    def refresh(self, view: DailyTable, build: Callable[[DataFrame], DataFrame]) -> None:
+        """Bring ``view`` up to ``build(live rows)``, rebuilding the days that rows left or joined.
+
+        Each day of the view must depend on the rows of that day alone. The view's progress is
+        the version it reflects, so a refresh that was missed or failed is made up for.
+        """
+        done, current = view.progress(), self.table.version()
+        if done < current:
+            days = self.table.days_changed(done, current)
+            rows = self.read(current).where(on_days(self.day_column, days))
+            view.replace_days(build(rows), days, progress=current)
+
     def forget_deleted(self, expired: Column) -> DataFrame:
         """Rewrite the state without the tombstones that meet ``expired``, and return their keys.
 

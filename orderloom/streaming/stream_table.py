@@ -1,8 +1,9 @@
 """Append-only tables that a streaming query fills, run after run."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from orderloom.operators import expectations
 from orderloom.operators.expectations import Expectation
 from orderloom.operators.layout import clustered
-from orderloom.sources.datasets import file_stream
+from orderloom.sources.streams import file_stream
 from orderloom.storage.files import Journal, exists
 from orderloom.storage.table import Table
 
@@ -33,6 +34,7 @@ class StreamTable:
     path: str
     cluster_by: Sequence[str] = ()
     rules: Sequence[Expectation] = ()
+    generated: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if any(rule.action != "warn" for rule in self.rules):
@@ -51,7 +53,7 @@ class StreamTable:
     def _runs(self) -> Journal:
         return Journal(self.spark, f"{self.path}/runs")
 
-    def append(self, stream: DataFrame) -> "StreamTable":
+    def append(self, stream: DataFrame) -> Self:
         """Run until all that the stream has to offer now is stored, then stop."""
         with self.running(stream, availableNow=True) as query:
             query.awaitTermination()
@@ -62,7 +64,7 @@ class StreamTable:
         """Keep the query running with the given trigger; leaving the block ends the run."""
         run_no = self._runs.last() + 1
         query = (
-            clustered(stream, self.cluster_by)
+            clustered(stream, self.cluster_by, self.generated)
             .withColumn("run_no", F.lit(run_no))
             .writeStream.partitionBy("run_no")
             .trigger(**trigger)
@@ -73,9 +75,7 @@ class StreamTable:
         finally:
             query.stop()
         query.awaitTermination()
-        stored = self._scan(stream.schema).where(F.col("run_no") == run_no)
-        counted = stored.agg(*expectations.counters(self.rules)).first() if self.rules else {}
-        quality = expectations.outcomes(self.rules, counted)
+        quality = self._judge(run_no, stream.schema) if self.rules else []
         self._runs.write(run_no, {"schema": stream.schema.jsonValue(), "quality": quality})
 
     def read_with_runs(self, after: int = 0, until: int | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ class StreamTable:
 
     def stream(self) -> DataFrame:
         """The table as the source of a further streaming query."""
-        reader = file_stream(self.spark).schema(_with_run_no(self._schema()))
+        reader = file_stream(self.spark, self._rows).schema(_with_run_no(self._schema()))
         return reader.parquet(self._rows).drop("run_no")
 
     def feed(self, target: Table, update: Callable[[DataFrame, int], object]) -> None:
@@ -105,8 +105,12 @@ class StreamTable:
 
     def quality_counts(self) -> DataFrame:
         """Passed and failed rows per run and rule."""
-        runs = [self._runs.read(run_no + 1) for run_no in range(self._runs.last())]
-        return expectations.outcome_log(self.spark, [run["quality"] for run in runs])
+        return expectations.outcome_log(self.spark, [r["quality"] for r in self._runs.records()])
+
+    def _judge(self, run_no: int, schema: StructType) -> list[dict]:
+        stored = self._scan(schema).where(F.col("run_no") == run_no)
+        counted = stored.agg(*expectations.counters(self.rules)).first()
+        return expectations.outcomes(self.rules, counted)
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self._runs.read(self._runs.last())["schema"])
