@@ -1 +1,11 @@
 """Column expressions. All run in the JVM and none depends on the session's zone or ANSI mode."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def expressions(sql_by_name: Mapping[str, str]) -> dict[str, Column]:
+    """Columns that are stated in SQL, in the form that ``withColumns`` takes."""
+    return {name: F.expr(sql) for name, sql in sql_by_name.items()}

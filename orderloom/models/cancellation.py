@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import has_text
 from orderloom.operators.cdc import IS_DELETE
-from orderloom.orders.changes import LINE_KEY, ORDER_LINES
+from orderloom.orders.changes import LINE_KEY, ORDER_LINES, ends_deleted, with_hashed_key
 from orderloom.storage.scratch import materialize
 
 TRAITS = ["event_source", "order_status", "is_guest", "has_promo", "log_quantity", "log_price"]
@@ -19,22 +19,22 @@ def score_cancellations(changes: DataFrame, train_before: str) -> DataFrame:
     lines = materialize(opened_lines(changes), "opened-lines")
     is_known = F.col("order_date") < F.lit(train_before).cast("date")
     model = fit_risk_model(lines.where(is_known))
-    return model.transform(lines.where(~is_known)).select(LINE_KEY, "ended_deleted", "risk")
+    scored = model.transform(lines.where(~is_known))
+    return with_hashed_key(scored.select(LINE_KEY, "ended_deleted", "risk"))
 
 
 def opened_lines(changes: DataFrame) -> DataFrame:
     """For each line that begins with an upsert: the ``TRAITS`` of that upsert, and its outcome."""
-    first = F.min(F.struct(*ORDER_LINES.change_order, "customer_id", "order_date"))
-    last = F.max(F.struct(*ORDER_LINES.sequence_by, IS_DELETE))
+    first = F.min(F.struct(*ORDER_LINES.change_order, "invoice_timestamp", "is_guest"))
     return (
-        ORDER_LINES.flag_deletes(changes)
+        ORDER_LINES.pack(changes.withColumn("is_guest", F.isnull("customer_id")))
         .groupBy(LINE_KEY)
-        .agg(first.alias("first"), last[IS_DELETE].alias("ended_deleted"))
+        .agg(first.alias("first"), ends_deleted().alias("ended_deleted"))
         .select(LINE_KEY, "ended_deleted", "first.*")
         .where(~F.col(IS_DELETE))
         .withColumns(
             {
-                "is_guest": F.isnull("customer_id"),
+                "order_date": F.to_date("invoice_timestamp"),
                 "has_promo": has_text("promo_code"),
                 "log_quantity": _magnitude("quantity"),
                 "log_price": _magnitude("unit_price"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import has_text
 from orderloom.functions.times import seconds_between, whole_seconds_between
+from orderloom.operators.cdc import IS_DELETE
 from orderloom.operators.joins import join_skewed, prefilter_by_keys
 from orderloom.operators.profile import frequent_values
 from orderloom.operators.scan import previous, scan
@@ -54,8 +55,8 @@ def sequence_conflicts(changes: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("change_count"),
             F.count("*").alias("variant_count"),
-            F.bool_or(~ORDER_LINES.is_delete()).alias("has_upsert"),
-            F.bool_or(ORDER_LINES.is_delete()).alias("has_delete"),
+            F.bool_or(~F.col(IS_DELETE)).alias("has_upsert"),
+            F.bool_or(IS_DELETE).alias("has_delete"),
             F.min("quantity").alias("min_quantity"),
             F.max("quantity").alias("max_quantity"),
         )
@@ -92,8 +93,7 @@ def status_transitions(changes: DataFrame) -> DataFrame:
     """How often order lines move from one status to the next, and how long that takes."""
     # Changes that agree in the order up to their status are neighbours without a transition.
     order = ORDER_LINES.change_order[: ORDER_LINES.change_order.index("order_status") + 1]
-    flagged = ORDER_LINES.flag_deletes(with_plain_key(changes))
-    steps = flagged.where(has_text("order_status")).select(LINE_KEY, *order)
+    steps = ORDER_LINES.pack(changes).where(has_text("order_status")).select(LINE_KEY, *order)
     earlier = {"from_status": previous("order_status"), "since": previous("cdc_sequence_ts")}
     seconds = F.sum(seconds_between(F.col("since"), F.col("cdc_sequence_ts"))).cast("double")
     return (

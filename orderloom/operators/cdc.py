@@ -1,10 +1,10 @@
 """Applying a log of upserts and deletes: the latest state of each key, or all its versions.
 
-The state of a key is made of maxima over its changes: the last change, the last delete, and for
-each column whose nulls are ignored the last upsert that filled it, its *origin*. Maxima do not
-care about order, grouping or repeats. The same aggregation therefore builds a state, merges a
-delivery into it and absorbs a replay, and Spark reduces a hot key inside each task before the
-shuffle.
+The state of a key is made of maxima over its changes: the last change, and for each column whose
+nulls are ignored its *origin*, the last change that filled it or, being a delete, cleared it.
+Maxima do not care about order, grouping or repeats. The same aggregation therefore builds a
+state, merges a delivery into it and absorbs a replay, and Spark reduces a hot key inside each
+task before the shuffle.
 """
 
 from collections.abc import Iterable, Sequence
@@ -17,7 +17,6 @@ from orderloom.operators.dedupe import keep_greatest
 from orderloom.operators.scan import following, last_known, running_total, scan
 
 IS_DELETE = "_is_delete"
-_LAST_DELETE = "_last_delete"
 
 
 @dataclass(frozen=True)
@@ -44,45 +43,41 @@ class ChangeFlow:
 
     @property
     def change_order(self) -> tuple[str, ...]:
-        """The columns that put a key's changes in order, once ``flag_deletes`` has run."""
+        """The columns that put a key's packed changes in order."""
         return (*self.sequence_by, IS_DELETE, *self.tie_break)
 
     def is_delete(self) -> Column:
-        """Whether a change, or the last change of a state row, is a delete. Never null."""
+        """Whether a change is a delete. Never null."""
         return F.expr(f"({self.delete_when}) IS TRUE")
 
-    def flag_deletes(self, changes: DataFrame) -> DataFrame:
-        """Add the column ``IS_DELETE``."""
-        return changes.withColumn(IS_DELETE, self.is_delete())
-
     def pack(self, rows: DataFrame) -> DataFrame:
         """The form in which changes and state rows are shuffled. Subclasses may shrink it."""
-        return rows
+        return rows if IS_DELETE in rows.columns else rows.withColumn(IS_DELETE, self.is_delete())
 
     def unpack(self, rows: DataFrame) -> DataFrame:
-        """Undo ``pack``."""
+        """Undo what ``pack`` has shrunk. The column ``IS_DELETE`` stays."""
         return rows
 
     def last_changes(self, changes: DataFrame) -> DataFrame:
         """The last change of each key, with its own values, be it an upsert or a delete."""
-        flagged = self.flag_deletes(self.pack(changes))
-        return self.unpack(keep_greatest(flagged, self.keys, self.change_order).drop(IS_DELETE))
+        last = keep_greatest(self.pack(changes), self.keys, self.change_order)
+        return self.unpack(last).drop(IS_DELETE)
 
     def fold(self, changes: DataFrame, state: DataFrame | None = None) -> DataFrame:
         """The state after ``changes``, starting from nothing or from rows of earlier states.
 
-        The state has one row per key, deleted keys included. Besides the columns of the changes
-        it holds what is needed to place a late change: the sequence of the last delete, and
-        the origin of each value that the last change did not supply.
+        The state has one row per key; ``IS_DELETE`` marks the deleted ones. Besides the columns
+        of the changes it holds what is needed to place a late change: the origin of each value
+        that the last change did not supply.
         """
         earlier = None if state is None else self.pack(state)
         return self.unpack(self._fold(self.pack(changes), earlier))
 
     def live(self, state: DataFrame) -> DataFrame:
         """The rows of a state that are not deleted, without its bookkeeping (SCD type 1)."""
-        return state.where(~self.is_delete()).drop(_LAST_DELETE, *map(_origin, self.ignore_nulls))
+        return state.where(f"NOT {IS_DELETE}").drop(IS_DELETE, *map(_origin, self.ignore_nulls))
 
-    def history(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def history(self, packed: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Every version of each key with ``columns`` and its period of validity (SCD type 2).
 
         Changes of equal sequence form one step, and each step without a delete is a version.
@@ -90,28 +85,23 @@ class ChangeFlow:
         """
         inherited = tuple(name for name in columns if name in self.ignore_nulls)
         by_step = replace(self, keys=(*self.keys, *self.sequence_by), ignore_nulls=inherited)
-        needed = dict.fromkeys([*self.keys, *self.change_order, *columns])
         # In a struct, the null that a delete leaves counts as a value and hides earlier ones.
-        values = [
-            f"if({IS_DELETE} OR {name} IS NOT NULL, struct({name}), NULL) AS {name}"
-            if name in inherited
-            else name
-            for name in columns
-        ]
-
-        def steps(rows: DataFrame) -> DataFrame:
-            folded = replace(by_step, delete_when=IS_DELETE)._fold(rows)
-            return folded.selectExpr(*by_step.keys, f"bigint(NOT {IS_DELETE}) AS _versions", *values)
-
+        offers = {name: F.expr(f"if({_sets(name)}, struct({name}), NULL)") for name in inherited}
+        offers["_versions"] = F.expr(f"bigint(NOT {IS_DELETE})")
         start = self.sequence_by[0]
         running = {
             "version_no": running_total("_versions"),
             "valid_to": following(start),
             **{name: last_known(name) for name in inherited},
         }
-        narrow = self.flag_deletes(changes).select(*needed)
+
+        def steps(changes: DataFrame) -> DataFrame:
+            folded = by_step._fold(changes).withColumns(offers)
+            return folded.select(*by_step.keys, "_versions", *columns)
+
+        needed = packed.select(*dict.fromkeys([*self.keys, *self.change_order, *columns]))
         return (
-            scan(narrow, self.keys, self.sequence_by, running, merge_ties=steps)
+            scan(needed, self.keys, self.sequence_by, running, merge_ties=steps)
             .where("_versions = 1")
             .select(
                 *self.keys,
@@ -123,61 +113,60 @@ class ChangeFlow:
             )
         )
 
+    @property
+    def _usually_filled(self) -> list[str]:
+        return [name for name in self.ignore_nulls if name not in self.mostly_null]
+
     def _fold(self, changes: DataFrame, state: DataFrame | None = None) -> DataFrame:
-        rows, marks = changes, self._marks(changes.columns)
+        cleared = {name: F.expr(f"if({IS_DELETE}, NULL, {name})") for name in self.ignore_nulls}
+        rows, marks = changes.withColumns(cleared), self._marks(changes.columns)
         if state is not None:
-            # A state row is its last change, plus the marks that earlier changes left.
+            # A state row is its last change, plus the origins that earlier changes left.
             own = {c: F.expr(f"if({_origin(c)} IS NULL, {c}, NULL)") for c in self.ignore_nulls}
-            rows = changes.unionByName(state.withColumns(own), allowMissingColumns=True)
-            marks |= {m: f"coalesce({m}, {marks[m]})" for m in state.columns if m in marks}
+            rows = rows.unionByName(state.withColumns(own), allowMissingColumns=True)
+            marks |= {m: f"coalesce({m}, {marks[m]})" for m in map(_origin, self.ignore_nulls)}
         maxima = [F.expr(f"max({mark}) AS {name}") for name, mark in marks.items()]
-        grouped = self.flag_deletes(rows).groupBy(*self.keys).agg(*maxima)
-        return self._resolve(grouped, changes.columns)
+        return self._resolve(rows.groupBy(*self.keys).agg(*maxima), changes.columns)
 
     def _marks(self, columns: Sequence[str]) -> dict[str, str]:
         """What a change offers for each maximum of its key, in SQL; null where it has nothing.
 
-        A *full* upsert, which fills all usual columns, is the origin of each of them. It is
-        shuffled just once for all, which makes the shuffle a third smaller.
+        A *full* change sets all the usually filled columns. It is shuffled once rather than as
+        the origin of each, which about halves the shuffle.
         """
-        usual = [name for name in self.ignore_nulls if name not in self.mostly_null]
-        is_full = " AND ".join([f"NOT {IS_DELETE}", *(f"{name} IS NOT NULL" for name in usual)])
+        is_full = " AND ".join(map(_sets, self._usually_filled)) or "true"
         others = [name for name in columns if name not in (*self.keys, *self.change_order)]
         whole = _struct([*self.change_order, *others])
         marks = {
             "_last_full": f"if({is_full}, {whole}, NULL)",
-            "_last_other": f"if({is_full}, NULL, {whole})",
-            _LAST_DELETE: f"if({IS_DELETE}, {_struct(self.sequence_by)}, NULL)",
+            "_last_partial": f"if({is_full}, NULL, {whole})",
         }
         for name in self.ignore_nulls:
-            covered = is_full if name in usual else "false"
-            silent = f"{IS_DELETE} OR {name} IS NULL OR {covered}"
-            marks[_origin(name)] = f"if({silent}, NULL, {_struct(self._position(name))})"
+            offers = _sets(name) if name in self.mostly_null else f"{_sets(name)} AND NOT ({is_full})"
+            marks[_origin(name)] = f"if({offers}, {_struct(self._origin_fields(name))}, NULL)"
         return marks
 
-    def _position(self, name: str) -> list[str]:
-        """The fields of an origin. Those later in the change order cannot pick another value."""
+    def _origin_fields(self, name: str) -> list[str]:
+        """The change order up to a column; what follows cannot pick another of its values."""
         ties = self.tie_break[: self.tie_break.index(name)] if name in self.tie_break else ()
-        return [*self.sequence_by, *ties, name]
+        return [*self.sequence_by, IS_DELETE, *ties, name]
 
     def _resolve(self, maxima: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Turn the maxima of each key into its state row."""
-
-        def sequence(mark: str) -> str:
-            return _struct(f"{mark}.{name}" for name in self.sequence_by)
-
-        latest = {"_last": F.greatest("_last_full", "_last_other")}
+        latest = {"_last": F.expr("greatest(_last_full, _last_partial)")}
+        for name in self._usually_filled:
+            full = _struct(f"_last_full.{field} AS {field}" for field in self._origin_fields(name))
+            latest[_origin(name)] = F.expr(f"greatest({_origin(name)}, nvl2(_last_full, {full}, NULL))")
         state = {name: name if name in self.keys else f"_last.{name}" for name in columns}
-        state[_LAST_DELETE] = _LAST_DELETE
         for name in self.ignore_nulls:
-            origin = _origin(name)
-            of_full = _struct(f"_last_full.{field} AS {field}" for field in self._position(name))
-            latest[origin] = F.expr(f"greatest({origin}, nvl2(_last_full.{name}, {of_full}, NULL))")
-            survives = f"({_LAST_DELETE} IS NULL OR {sequence(origin)} > {sequence(_LAST_DELETE)})"
-            state[name] = f"if({survives}, {origin}.{name}, NULL)"
-            state[origin] = f"if({survives} AND _last.{name} IS NULL, {origin}, NULL)"
-        resolved = [f"{value} AS {name}" for name, value in state.items()]
-        return maxima.withColumns(latest).selectExpr(*resolved)
+            state[name] = f"{_origin(name)}.{name}"
+            state[_origin(name)] = f"if({_sets(name, '_last.')}, NULL, {_origin(name)})"
+        return maxima.withColumns(latest).selectExpr(*(f"{v} AS {c}" for c, v in state.items()))
+
+
+def _sets(column: str, prefix: str = "") -> str:
+    """SQL for whether a change decides a column whose nulls are ignored."""
+    return f"({prefix}{IS_DELETE} OR {prefix}{column} IS NOT NULL)"
 
 
 def _origin(column: str) -> str:

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import expressions
+
 
 def clustered(
     rows: DataFrame,
@@ -26,4 +28,4 @@ def clustered(
         count = [files] if files else []
         rows = rows.repartitionByRange(*count, *columns, F.spark_partition_id())
         rows = rows if rows.isStreaming else rows.sortWithinPartitions(*columns)
-    return rows.withColumns({name: F.expr(sql) for name, sql in (generated or {}).items()})
+    return rows.withColumns(expressions(generated or {}))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.cdc import ChangeFlow
+from orderloom.functions import expressions
+from orderloom.operators.cdc import IS_DELETE, ChangeFlow
 from orderloom.orders.cleaning import (
     DERIVED_FIELDS,
     clean_events,
@@ -45,14 +46,37 @@ def with_hashed_key(rows: DataFrame) -> DataFrame:
 
 
 class _OrderLineFlow(ChangeFlow):
-    """A change flow that shuffles by the plain key and leaves derived fields behind."""
+    """A change flow that shuffles nothing twice, which saves about half of the bytes.
+
+    The plain key stands for its three parts, given where the first one ends. The ingest time and
+    batch are either null or equal to the sequence, so a flag stands for each.
+    """
 
     def pack(self, rows: DataFrame) -> DataFrame:
-        return with_plain_key(rows).drop(*DERIVED_FIELDS)
+        short = {
+            LINE_KEY: PLAIN_KEY_SQL,
+            "invoice_no": "length(invoice_no)",
+            "ingest_ts": "nvl2(ingest_ts, true, NULL)",
+            "ingest_batch_id": "nvl2(ingest_batch_id, true, NULL)",
+        }
+        implied = ("stock_code", "customer_id", "cdc_operation", "rescued_data", *DERIVED_FIELDS)
+        return super().pack(rows).withColumns(expressions(short)).drop(*implied)
 
     def unpack(self, rows: DataFrame) -> DataFrame:
-        further = [name for name in rows.columns if name not in CHANGE_COLUMNS]
-        return with_derived_fields(with_hashed_key(rows)).selectExpr(*CHANGE_COLUMNS, *further)
+        customer = f"substring_index({LINE_KEY}, '||', -1)"
+        invoice_and_code = f"left({LINE_KEY}, length({LINE_KEY}) - length({customer}) - 2)"
+        restored = {
+            LINE_KEY: f"sha2({LINE_KEY}, 256)",
+            "invoice_no": f"left({LINE_KEY}, invoice_no)",
+            "stock_code": f"substr({invoice_and_code}, invoice_no + 3)",
+            "customer_id": f"bigint(nullif({customer}, ''))",
+            "ingest_ts": "if(ingest_ts, cdc_sequence_ts, NULL)",
+            "ingest_batch_id": "if(ingest_batch_id, cdc_sequence_batch_id, NULL)",
+            "cdc_operation": f"if({IS_DELETE}, '{DELETE}', '{UPSERT}')",
+            "rescued_data": "string(NULL)",
+        }
+        whole = with_derived_fields(rows.withColumns(expressions(restored)))
+        return whole.selectExpr(*dict.fromkeys([*CHANGE_COLUMNS, *rows.columns]))
 
 
 # Validation guarantees all other columns but customer_id, which is part of the key. Only those
@@ -128,14 +152,19 @@ def sequenced_before(moment: str) -> Column:
 
 def live_keys(changes: DataFrame) -> DataFrame:
     """Only the keys of the live lines, for which there is far less to shuffle."""
-    last = F.max(F.struct(*ORDER_LINES.sequence_by, ORDER_LINES.is_delete().alias("deleted")))
-    ends = with_plain_key(changes).groupBy(LINE_KEY).agg(last["deleted"].alias("deleted"))
+    ends = ORDER_LINES.pack(changes).groupBy(LINE_KEY).agg(ends_deleted().alias("deleted"))
     return with_hashed_key(ends.where("NOT deleted").drop("deleted"))
 
 
+def ends_deleted() -> Column:
+    """Aggregate over the packed changes of a line: whether the last one is a delete."""
+    return F.max(F.struct(*ORDER_LINES.sequence_by, IS_DELETE))[IS_DELETE]
+
+
 def line_history(changes: DataFrame) -> DataFrame:
     """Every version of each order line, with the period in which it was valid."""
-    return with_hashed_key(ORDER_LINES.history(with_plain_key(changes), HISTORY_COLUMNS))
+    packed = ORDER_LINES.pack(changes).withColumn("order_date", F.to_date("invoice_timestamp"))
+    return with_hashed_key(ORDER_LINES.history(packed, HISTORY_COLUMNS))
 
 
 def credit_lines(changes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import expressions
 from orderloom.functions.parsing import parse, parse_extended_double, parse_month_first_time
 from orderloom.orders.schema import EVENT_TYPES, RAW_COLUMNS
 
@@ -59,7 +60,7 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def with_derived_fields(rows: DataFrame) -> DataFrame:
     """Add the ``DERIVED_FIELDS``, or work them out again."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in DERIVED_FIELDS.items()})
+    return rows.withColumns(expressions(DERIVED_FIELDS))
 
 
 def _standardised(name: str, stored_type: str) -> Column:

@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
-from pyspark.sql.types import StructType
 
 from orderloom.operators import expectations
 from orderloom.operators.expectations import Expectation
@@ -48,7 +47,7 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version. Later updates do not disturb them."""
         record = self._journal.read(self.version() if version is None else version)
-        reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
+        reader = self.spark.read.schema(record["schema"])
         return self._rows(reader, record["folders"])
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> Self:
@@ -106,7 +105,7 @@ class Table:
             "days": None if days is None else sorted(days),
         }
         record = {
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.schema.toNullable().toDDL(),
             "folders": [*kept, written],
             "progress": self.progress() if progress is None else progress,
             "quality": expectations.outcomes(self.rules, counted),

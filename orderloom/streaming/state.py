@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.cdc import ChangeFlow
+from orderloom.operators.cdc import IS_DELETE, ChangeFlow
 from orderloom.operators.days import days_of, on_days
 from orderloom.operators.joins import filter_by_keys
 from orderloom.storage.incremental import DailyTable, KeyedTable
@@ -78,6 +78,6 @@ class LatestState:
         This bounds the state at a price: any later upsert revives a forgotten key, however old.
         """
         state = self.table.read()
-        forgotten = self.flow.is_delete() & F.coalesce(expired, F.lit(False))
+        forgotten = F.col(IS_DELETE) & F.coalesce(expired, F.lit(False))
         self.table.replace(state.where(~forgotten))
         return state.where(forgotten).select(*self.flow.keys)
