@@ -1,4 +1,4 @@
-"""Which products sell, which sell together, and which codes are the same product."""
+"""Which products sell, at what price, which sell together, and which codes are one product."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from orderloom.operators.components import smallest_connected
 from orderloom.operators.itemsets import frequent_itemsets
 from orderloom.operators.joins import join_skewed
 from orderloom.operators.ranking import exact_median, most_frequent, totals_from_top
+from orderloom.orders.changes import LINE_KEY, with_hashed_key, with_plain_key
 from orderloom.orders.sales import GROSS_SALES, with_country
 from orderloom.storage.scratch import materialize
 
@@ -44,7 +45,7 @@ def product_table(lines: DataFrame) -> DataFrame:
     )
     sales = materialize(sales, "products")
     return (
-        sales.join(_cumulative_shares(sales), GROSS_SALES)
+        join_skewed(sales, _cumulative_shares(sales), GROSS_SALES)
         .join(most_frequent(lines, product, "product_description"), product)
         .join(exact_median(lines, product, "unit_price"), product)
         .select(
@@ -59,10 +60,32 @@ def product_table(lines: DataFrame) -> DataFrame:
     )
 
 
+def overpriced_lines(lines: DataFrame, factor: float) -> DataFrame:
+    """The lines whose unit price is at least ``factor`` times their product's median price.
+
+    A price sent in cents passes validation and inflates the day's sales. ``excess_amount`` is
+    what the line adds beyond the median price. Products that are usually free are not judged.
+    """
+    needed = ["order_date", "country", "stock_code", "quantity", "unit_price"]
+    lines = materialize(with_plain_key(lines).select(LINE_KEY, *needed), "lines")
+    usual = exact_median(lines, ["stock_code"], "unit_price").where(F.col("median") > 0)
+    excess = F.col("quantity") * (F.col("unit_price") - F.col("median"))
+    return (
+        join_skewed(lines, usual, "stock_code")
+        .where(F.col("unit_price") >= factor * F.col("median"))
+        .select(
+            *lines.columns,
+            F.col("median").alias("median_unit_price"),
+            excess.alias("excess_amount"),
+        )
+        .transform(with_hashed_key)
+    )
+
+
 def bought_together(lines: DataFrame, min_baskets: int, min_support: float) -> DataFrame:
     """All sets of two or more products that are often on one invoice."""
     sets = frequent_itemsets(lines, "invoice_no", "stock_code", min_baskets, min_support)
-    return sets.where(F.size("items") >= 2).select(
+    return sets.select(
         F.col("items").alias("stock_codes"),
         F.size("items").alias("set_size"),
         "basket_count",

@@ -72,6 +72,11 @@ def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_table(Layers(spark, data_dir).lines)
 
 
+def suspect_unit_prices(spark: SparkSession, data_dir: str, factor: float = 20.0) -> DataFrame:
+    """List the live lines priced far above their product's median, which inflate daily sales."""
+    return products.overpriced_lines(Layers(spark, data_dir).lines, factor)
+
+
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_baskets: int = 3, min_support: float = 0.001
 ) -> DataFrame:

@@ -60,7 +60,7 @@ def fit_risk_model(lines: DataFrame) -> PipelineModel:
     examples = materialize(cells.unionByName(prior, allowMissingColumns=True), "risk-cells")
     hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=512)
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", predictionCol="risk", regParam=1e-3, tol=1e-3
+        family="binomial", weightCol="weight", predictionCol="risk", regParam=1e-3, maxIter=7
     )
     return Pipeline(stages=[hasher, regression]).fit(examples)
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import expressions
 from orderloom.operators.dedupe import keep_greatest
 from orderloom.operators.scan import following, last_known, running_total, scan
 
@@ -51,11 +52,14 @@ class ChangeFlow:
         return F.expr(f"({self.delete_when}) IS TRUE")
 
     def pack(self, rows: DataFrame) -> DataFrame:
-        """The form in which changes and state rows are shuffled. Subclasses may shrink it."""
+        """Changes or state rows in the form in which they are shuffled, with ``IS_DELETE``.
+
+        A subclass may leave out whatever ``unpack`` can work out again.
+        """
         return rows if IS_DELETE in rows.columns else rows.withColumn(IS_DELETE, self.is_delete())
 
     def unpack(self, rows: DataFrame) -> DataFrame:
-        """Undo what ``pack`` has shrunk. The column ``IS_DELETE`` stays."""
+        """Restore what ``pack`` has left out. The column ``IS_DELETE`` stays."""
         return rows
 
     def last_changes(self, changes: DataFrame) -> DataFrame:
@@ -71,7 +75,20 @@ class ChangeFlow:
         that the last change did not supply.
         """
         earlier = None if state is None else self.pack(state)
-        return self.unpack(self._fold(self.pack(changes), earlier))
+        return self.unpack(self.fold_packed(self.pack(changes), earlier))
+
+    def fold_packed(self, changes: DataFrame, state: DataFrame | None = None) -> DataFrame:
+        """Like ``fold``, for rows that are packed already and stay so."""
+        cleared = {name: f"if({IS_DELETE}, NULL, {name})" for name in self.ignore_nulls}
+        rows, offers = changes.withColumns(expressions(cleared)), self._offers(changes.columns)
+        if state is not None:
+            # A state row is its last change, plus the origins that earlier changes left.
+            own = {name: f"nvl2({_origin(name)}, NULL, {name})" for name in self.ignore_nulls}
+            rows = rows.unionByName(state.withColumns(expressions(own)), allowMissingColumns=True)
+            for origin in map(_origin, self.ignore_nulls):
+                offers[origin] = f"coalesce({origin}, {offers[origin]})"
+        maxima = [F.expr(f"max({offer}) AS {name}") for name, offer in offers.items()]
+        return self._resolve(rows.groupBy(*self.keys).agg(*maxima), changes.columns)
 
     def live(self, state: DataFrame) -> DataFrame:
         """The rows of a state that are not deleted, without its bookkeeping (SCD type 1)."""
@@ -86,8 +103,7 @@ class ChangeFlow:
         inherited = tuple(name for name in columns if name in self.ignore_nulls)
         by_step = replace(self, keys=(*self.keys, *self.sequence_by), ignore_nulls=inherited)
         # In a struct, the null that a delete leaves counts as a value and hides earlier ones.
-        offers = {name: F.expr(f"if({_sets(name)}, struct({name}), NULL)") for name in inherited}
-        offers["_versions"] = F.expr(f"bigint(NOT {IS_DELETE})")
+        boxed = {name: f"if({_sets(name)}, struct({name}), NULL)" for name in inherited}
         start = self.sequence_by[0]
         running = {
             "version_no": running_total("_versions"),
@@ -96,8 +112,9 @@ class ChangeFlow:
         }
 
         def steps(changes: DataFrame) -> DataFrame:
-            folded = by_step._fold(changes).withColumns(offers)
-            return folded.select(*by_step.keys, "_versions", *columns)
+            folded = by_step.fold_packed(changes).withColumns(expressions(boxed))
+            versions = f"bigint(NOT {IS_DELETE}) AS _versions"
+            return folded.selectExpr(*by_step.keys, versions, *columns)
 
         needed = packed.select(*dict.fromkeys([*self.keys, *self.change_order, *columns]))
         return (
@@ -117,34 +134,24 @@ class ChangeFlow:
     def _usually_filled(self) -> list[str]:
         return [name for name in self.ignore_nulls if name not in self.mostly_null]
 
-    def _fold(self, changes: DataFrame, state: DataFrame | None = None) -> DataFrame:
-        cleared = {name: F.expr(f"if({IS_DELETE}, NULL, {name})") for name in self.ignore_nulls}
-        rows, marks = changes.withColumns(cleared), self._marks(changes.columns)
-        if state is not None:
-            # A state row is its last change, plus the origins that earlier changes left.
-            own = {c: F.expr(f"if({_origin(c)} IS NULL, {c}, NULL)") for c in self.ignore_nulls}
-            rows = rows.unionByName(state.withColumns(own), allowMissingColumns=True)
-            marks |= {m: f"coalesce({m}, {marks[m]})" for m in map(_origin, self.ignore_nulls)}
-        maxima = [F.expr(f"max({mark}) AS {name}") for name, mark in marks.items()]
-        return self._resolve(rows.groupBy(*self.keys).agg(*maxima), changes.columns)
-
-    def _marks(self, columns: Sequence[str]) -> dict[str, str]:
+    def _offers(self, columns: Sequence[str]) -> dict[str, str]:
         """What a change offers for each maximum of its key, in SQL; null where it has nothing.
 
         A *full* change sets all the usually filled columns. It is shuffled once rather than as
-        the origin of each, which about halves the shuffle.
+        the origin of each, which halves the shuffle.
         """
         is_full = " AND ".join(map(_sets, self._usually_filled)) or "true"
         others = [name for name in columns if name not in (*self.keys, *self.change_order)]
         whole = _struct([*self.change_order, *others])
-        marks = {
+        offers = {
             "_last_full": f"if({is_full}, {whole}, NULL)",
             "_last_partial": f"if({is_full}, NULL, {whole})",
         }
         for name in self.ignore_nulls:
-            offers = _sets(name) if name in self.mostly_null else f"{_sets(name)} AND NOT ({is_full})"
-            marks[_origin(name)] = f"if({offers}, {_struct(self._origin_fields(name))}, NULL)"
-        return marks
+            covered = "false" if name in self.mostly_null else is_full
+            origin = _struct(self._origin_fields(name))
+            offers[_origin(name)] = f"if({_sets(name)} AND NOT ({covered}), {origin}, NULL)"
+        return offers
 
     def _origin_fields(self, name: str) -> list[str]:
         """The change order up to a column; what follows cannot pick another of its values."""
@@ -153,15 +160,16 @@ class ChangeFlow:
 
     def _resolve(self, maxima: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Turn the maxima of each key into its state row."""
-        latest = {"_last": F.expr("greatest(_last_full, _last_partial)")}
+        winners = {"_last": "greatest(_last_full, _last_partial)"}
         for name in self._usually_filled:
             full = _struct(f"_last_full.{field} AS {field}" for field in self._origin_fields(name))
-            latest[_origin(name)] = F.expr(f"greatest({_origin(name)}, nvl2(_last_full, {full}, NULL))")
+            winners[_origin(name)] = f"greatest({_origin(name)}, nvl2(_last_full, {full}, NULL))"
         state = {name: name if name in self.keys else f"_last.{name}" for name in columns}
         for name in self.ignore_nulls:
             state[name] = f"{_origin(name)}.{name}"
             state[_origin(name)] = f"if({_sets(name, '_last.')}, NULL, {_origin(name)})"
-        return maxima.withColumns(latest).selectExpr(*(f"{v} AS {c}" for c, v in state.items()))
+        resolved = [f"{value} AS {name}" for name, value in state.items()]
+        return maxima.withColumns(expressions(winners)).selectExpr(*resolved)
 
 
 def _sets(column: str, prefix: str = "") -> str:

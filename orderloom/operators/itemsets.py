@@ -1,43 +1,63 @@
-"""Frequent item sets, by the parallel FP-growth of Spark ML."""
+"""Frequent item sets, by the prefix projection of Spark ML.
+
+A basket is a sequence of one step, so the sequential patterns of ``PrefixSpan`` are its item
+sets. That miner grows a common set across all tasks and hands a task only projections of bounded
+size. ``FPGrowth`` builds a tree of any size per task, and one long basket overflows its stack.
+"""
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import join_skewed
 from orderloom.storage.scratch import materialize
 
 
 def frequent_itemsets(
     rows: DataFrame, basket: str, item: str, min_baskets: int, min_support: float
 ) -> DataFrame:
-    """All sets of items that lie in ``min_baskets`` baskets and in ``min_support`` of them all.
+    """All sets of two or more items that lie in ``min_baskets`` and in ``min_support`` of all.
 
-    Returns the sorted ``items``, their ``basket_count`` and ``support``. No pairs are formed.
-    Items that are too rare to be in any set are left out before baskets are put together. That
-    bounds even the largest basket by the number of frequent items, which is at most the mean
-    basket size divided by ``min_support``, however large the data.
+    Returns the sorted ``items``, their ``basket_count`` and ``support``. Items that are too rare
+    to be in any set are left out before baskets are put together. That bounds even the largest
+    basket by the number of frequent items, which is at most the mean basket size divided by
+    ``min_support``, however large the data.
     """
-    contents = materialize(rows.select(basket, item).distinct(), "baskets")
+    contents = materialize(rows.select(basket, item).distinct(), "contents")
     total = contents.select(basket).distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total), 1)
-    frequent = contents.groupBy(item).count().where(F.col("count") >= needed)
-    baskets = contents.join(frequent, item, "semi").groupBy(basket).agg(F.collect_list(item).alias("items"))
-    baskets = materialize(baskets.select("items"), "baskets")
-    remaining = baskets.count()
-    if remaining:
-        # Half a basket of slack keeps the miner's own rounding from moving the threshold.
-        miner = FPGrowth(
-            minSupport=(needed - 0.5) / remaining,
-            numPartitions=int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        )
-        found = miner.fit(baskets).freqItemsets
-    else:
-        found = baskets.withColumn("freq", F.lit(0).cast("bigint"))
-    return found.select(
+    baskets = materialize(_promising_baskets(contents, basket, item, needed), "baskets")
+    return _mine(baskets, needed).select(
         F.sort_array("items").alias("items"),
         F.col("freq").alias("basket_count"),
         F.try_divide("freq", F.lit(total)).alias("support"),
     )
+
+
+def _promising_baskets(contents: DataFrame, basket: str, item: str, needed: int) -> DataFrame:
+    """The frequent ``items`` of each basket that holds at least two."""
+    frequent = contents.groupBy(item).count().where(F.col("count") >= needed).select(item)
+    return (
+        join_skewed(contents, frequent, item, "semi")
+        .groupBy(basket)
+        .agg(F.collect_list(item).alias("items"))
+        .where(F.size("items") >= 2)
+        .select("items")
+    )
+
+
+def _mine(baskets: DataFrame, needed: int) -> DataFrame:
+    """The sets of two or more ``items`` with a ``freq`` of at least ``needed`` baskets."""
+    count, longest = baskets.agg(F.count("*"), F.max(F.size("items"))).first()
+    if count < needed:
+        return baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
+    # Half a basket of slack keeps the miner's own rounding from moving the threshold.
+    miner = PrefixSpan(minSupport=(needed - 0.5) / count, maxPatternLength=longest)
+    # Mining costs far more per byte than a scan, which is what the files are split for.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sequences = baskets.repartition(tasks).select(F.array("items").alias("sequence"))
+    found = miner.findFrequentSequentialPatterns(sequences)
+    return found.select(F.flatten("sequence").alias("items"), "freq").where(F.size("items") >= 2)

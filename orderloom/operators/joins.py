@@ -12,11 +12,12 @@ MAX_BROADCAST_KEYS = 1_000_000
 def filter_by_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
     """The rows whose key is among ``keys`` (``how="semi"``) or is not (``"anti"``).
 
-    ``key_count`` is the number of keys or more. Up to ``MAX_BROADCAST_KEYS`` they are broadcast
-    and ``rows`` stay where they are; beyond that, both sides are shuffled.
+    ``key_count`` is the number of rows in ``keys``, repeats included. Up to
+    ``MAX_BROADCAST_KEYS`` they are broadcast and ``rows`` stay where they are; beyond that, both
+    sides are shuffled.
     """
-    small_enough = key_count <= MAX_BROADCAST_KEYS
-    return rows.join(F.broadcast(keys) if small_enough else keys, keys.columns, how)
+    wanted = F.broadcast(keys) if key_count <= MAX_BROADCAST_KEYS else keys.distinct()
+    return rows.join(wanted, keys.columns, how)
 
 
 def prefilter_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -46,36 +46,15 @@ def with_hashed_key(rows: DataFrame) -> DataFrame:
 
 
 class _OrderLineFlow(ChangeFlow):
-    """A change flow that shuffles nothing twice, which saves about half of the bytes.
+    """A change flow that shuffles by the plain key and without the columns that others imply."""
 
-    The plain key stands for its three parts, given where the first one ends. The ingest time and
-    batch are either null or equal to the sequence, so a flag stands for each.
-    """
+    _IMPLIED = {"cdc_operation": f"if({IS_DELETE}, '{DELETE}', '{UPSERT}')", **DERIVED_FIELDS}
 
     def pack(self, rows: DataFrame) -> DataFrame:
-        short = {
-            LINE_KEY: PLAIN_KEY_SQL,
-            "invoice_no": "length(invoice_no)",
-            "ingest_ts": "nvl2(ingest_ts, true, NULL)",
-            "ingest_batch_id": "nvl2(ingest_batch_id, true, NULL)",
-        }
-        implied = ("stock_code", "customer_id", "cdc_operation", "rescued_data", *DERIVED_FIELDS)
-        return super().pack(rows).withColumns(expressions(short)).drop(*implied)
+        return with_plain_key(super().pack(rows)).drop(*self._IMPLIED)
 
     def unpack(self, rows: DataFrame) -> DataFrame:
-        customer = f"substring_index({LINE_KEY}, '||', -1)"
-        invoice_and_code = f"left({LINE_KEY}, length({LINE_KEY}) - length({customer}) - 2)"
-        restored = {
-            LINE_KEY: f"sha2({LINE_KEY}, 256)",
-            "invoice_no": f"left({LINE_KEY}, invoice_no)",
-            "stock_code": f"substr({invoice_and_code}, invoice_no + 3)",
-            "customer_id": f"bigint(nullif({customer}, ''))",
-            "ingest_ts": "if(ingest_ts, cdc_sequence_ts, NULL)",
-            "ingest_batch_id": "if(ingest_batch_id, cdc_sequence_batch_id, NULL)",
-            "cdc_operation": f"if({IS_DELETE}, '{DELETE}', '{UPSERT}')",
-            "rescued_data": "string(NULL)",
-        }
-        whole = with_derived_fields(rows.withColumns(expressions(restored)))
+        whole = with_hashed_key(rows).withColumns(expressions(self._IMPLIED))
         return whole.selectExpr(*dict.fromkeys([*CHANGE_COLUMNS, *rows.columns]))
 
 

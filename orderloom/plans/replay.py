@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import money
 from orderloom.functions.times import month_start
+from orderloom.operators.cdc import IS_DELETE
 from orderloom.operators.dedupe import keep_greatest
 from orderloom.operators.joins import filter_by_keys
-from orderloom.orders.changes import LINE_KEY, ORDER_LINES, with_plain_key
+from orderloom.orders.changes import LINE_KEY, ORDER_LINES
+from orderloom.orders.cleaning import with_derived_fields
 from orderloom.storage.scratch import materialize
 from orderloom.storage.table import Table
 
@@ -21,8 +23,8 @@ _MONTH = "replay_month"
 class MonthlyReplay:
     """The state of the order lines after each month of changes.
 
-    Each month adds to ``table`` the new state of just the lines that it changed, so all months
-    together are hardly larger than the last. The table's progress is the last month stored.
+    Each month adds to ``table`` the new, packed state of just the lines that it changed, so all
+    months together are hardly larger than the last. The table's progress is the last month stored.
     """
 
     table: Table
@@ -31,8 +33,9 @@ class MonthlyReplay:
         """Apply the months that follow the last stored one, in order."""
         dated = ORDER_LINES.pack(changes).withColumn(_MONTH, month_start("cdc_sequence_ts"))
         dated = materialize(dated, "months", partition_by=[_MONTH])
+        last_stored = self.table.progress()
         for month, count in sorted(dated.groupBy(_MONTH).count().collect()):
-            if month.toordinal() > self.table.progress():
+            if month.toordinal() > last_stored:
                 self._apply(dated.where(F.col(_MONTH) == month), count, month.toordinal())
         if not self.table.version():
             self._apply(dated, count=0, progress=0)
@@ -42,11 +45,15 @@ class MonthlyReplay:
         """The live lines at the end of the month that holds the ISO date ``month``."""
         so_far = self.table.read().where(F.col(_MONTH) <= F.lit(month).cast("date"))
         state = keep_greatest(so_far, [LINE_KEY], [_MONTH]).drop(_MONTH, "change_count")
-        return ORDER_LINES.live(state)
+        return ORDER_LINES.live(ORDER_LINES.unpack(state))
 
     def report(self) -> DataFrame:
-        """Per stored month: its changes, and the live lines, deleted keys and amount after it."""
-        stored, is_live = with_plain_key(self.table.read()), ~ORDER_LINES.is_delete()
+        """Per stored month: its changes, and the live lines, deleted keys and amount after it.
+
+        A stored row holds from its month until the line's next one. Rows with the same span are
+        added up first, and only these sums are copied into the months that they cover.
+        """
+        stored, is_live = with_derived_fields(self.table.read()), ~F.col(IS_DELETE)
         by_month = Window.partitionBy(LINE_KEY).orderBy(_MONTH)
         spans = (
             stored.withColumn("until", F.lead(_MONTH).over(by_month))
@@ -70,10 +77,10 @@ class MonthlyReplay:
             )
         )
 
-    def _apply(self, packed: DataFrame, count: int, progress: int) -> None:
-        changes = ORDER_LINES.unpack(packed).withColumn("change_count", F.lit(count).cast("bigint"))
+    def _apply(self, changes: DataFrame, count: int, progress: int) -> None:
+        """Fold the ``count`` packed changes of one month into the lines that they name."""
         carried = None
         if self.table.version():
-            keys = packed.select(LINE_KEY).distinct()
-            carried = filter_by_keys(with_plain_key(self.table.read()), keys, count, "semi")
-        self.table.append(ORDER_LINES.fold(changes, carried), progress)
+            carried = filter_by_keys(self.table.read(), changes.select(LINE_KEY), count, "semi")
+        counted = changes.withColumn("change_count", F.lit(count).cast("bigint"))
+        self.table.append(ORDER_LINES.fold_packed(counted, carried), progress)

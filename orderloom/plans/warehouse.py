@@ -30,28 +30,43 @@ BY_CUSTOMER = ("customer_id", "order_date")
 
 
 class Warehouse:
-    """The tables in one folder, each with its layout and quality rules. Creating it runs nothing."""
+    """The tables in one folder, each with its layout and quality rules. Creating it runs nothing.
+
+    ``history`` is the path of a Parquet table of raw events that bronze starts with.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, history: str | None = None):
         self.spark = spark
-        self.tables: dict[str, Table | StreamTable | LatestState] = {}
-
-        def declare(name, kind, *layout_and_rules, **options):
-            self.tables[name] = kind(spark, f"{folder}/{name}", *layout_and_rules, **options)
-            return self.tables[name]
-
-        by_day = {"day_column": "order_date"}
-        self.bronze = declare("bronze_orders_raw", BronzeTable, history=history)
-        self.clean = declare("silver_orders_clean", Table)
-        self.rejected = declare("silver_orders_rejected", Table)
-        self.final = declare(
-            "silver_orders_final", DailyTable, BY_CUSTOMER, EVENT_RULES, DERIVED_FIELDS, **by_day
+        self.bronze = BronzeTable(spark, f"{folder}/bronze_orders_raw", history=history)
+        self.clean = Table(spark, f"{folder}/silver_orders_clean")
+        self.rejected = Table(spark, f"{folder}/silver_orders_rejected")
+        self.final = DailyTable(
+            spark,
+            f"{folder}/silver_orders_final",
+            cluster_by=BY_CUSTOMER,
+            rules=EVENT_RULES,
+            generated=DERIVED_FIELDS,
+            day_column="order_date",
+        )
+        self.changes = change_table(spark, f"{folder}/silver_orders_cdc_source", BY_CUSTOMER)
+        self.latest = order_line_state(spark, f"{folder}/silver_orders_latest", BY_CUSTOMER)
+        self.gold = DailyTable(
+            spark,
+            f"{folder}/gold_daily_sales",
+            cluster_by=DAILY_SALES_KEY,
+            rules=SALES_RULES,
+            day_column="order_date",
+        )
+        self.summary = Table(
+            spark,
+            f"{folder}/ops_orders_quality_summary",
+            cluster_by=("metric_group", "metric_name"),
+        )
+        self.audit = Table(
+            spark,
+            f"{folder}/silver_orders_schema_audit",
+            cluster_by=("source_layer", "column_name"),
         )
-        self.changes = declare("silver_orders_cdc_source", change_table, BY_CUSTOMER)
-        self.latest = declare("silver_orders_latest", order_line_state, BY_CUSTOMER)
-        self.gold = declare("gold_daily_sales", DailyTable, DAILY_SALES_KEY, SALES_RULES, **by_day)
-        self.summary = declare("ops_orders_quality_summary", Table, ("metric_group", "metric_name"))
-        self.audit = declare("silver_orders_schema_audit", Table, ("source_layer", "column_name"))
         self.gold_feed = ChangeFeed(self.gold, DAILY_SALES_KEY)
 
     @classmethod
@@ -66,13 +81,26 @@ class Warehouse:
         build = builds.read(builds.last())
         return cls(spark, f"{location}/{build['folder']}", build["history"])
 
+    @property
+    def tables(self) -> dict[str, Table | StreamTable | LatestState]:
+        """All nine tables, by the names of their folders."""
+        silver = (self.clean, self.rejected, self.final, self.changes, self.latest)
+        tables = (self.bronze, *silver, self.gold, self.summary, self.audit)
+        return {table.path.rpartition("/")[2]: table for table in tables}
+
+    def create_views(self) -> None:
+        """Let Spark SQL read each table by name as it is now, and the feed of daily sales too."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
+        self.gold_feed.read().createOrReplaceTempView("gold_daily_sales_changes")
+
     def row_counts(self) -> DataFrame:
-        """``table_name`` and ``row_count`` of all tables as they are now."""
-        counts = [
-            table.read().selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-            for name, table in self.tables.items()
-        ]
-        return reduce(DataFrame.union, counts)
+        """``table_name`` and ``row_count`` of all tables as they are now, in one aggregation."""
+        names = F.explode(F.lit(list(self.tables))).alias("table_name")
+        zeros = self.spark.range(1, numPartitions=1).select(names, F.lit(0).alias("rows"))
+        ones = [table.read().select(F.lit(name), F.lit(1)) for name, table in self.tables.items()]
+        tallies = reduce(DataFrame.union, ones, zeros)
+        return tallies.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
     def quality_counts(self) -> DataFrame:
         """The recorded passes and failures of every rule, per table and update."""
@@ -127,7 +155,8 @@ class Warehouse:
         deliveries, days = valid_rows(clean_events(raw)), None
         if self.final.version():
             days = days_of(deliveries, "order_date")
-            deliveries = deliveries.unionByName(self.final.read().where(on_days("order_date", days)))
+            stored = self.final.read().where(on_days("order_date", days))
+            deliveries = deliveries.unionByName(stored)
         self.final.replace_days(distinct_events(deliveries), days, progress)
 
     def _recount_summary(self, _: DataFrame, progress: int) -> None:

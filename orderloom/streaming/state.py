@@ -28,13 +28,18 @@ class LatestState:
     flow: ChangeFlow
     day_column: str
 
+    @property
+    def path(self) -> str:
+        """The folder of the stored state."""
+        return self.table.path
+
     def read(self, version: int | None = None) -> DataFrame:
         """The live rows of the current or an earlier version."""
         return self.flow.live(self.table.read(version))
 
     def consume(self, change_stream: DataFrame) -> Self:
         """Merge what a stream of changes has brought since the last call."""
-        inbox = StreamTable(self.table.spark, f"{self.table.path}/inbox")
+        inbox = StreamTable(self.table.spark, f"{self.path}/inbox")
         inbox.append(self.flow.pack(change_stream))
         inbox.feed(self.table, lambda new, progress: self.merge(self.flow.unpack(new), progress))
         return self
@@ -52,7 +57,7 @@ class LatestState:
         if not self.table.version():
             self.table.replace(self.flow.fold(changes), progress)
             return self
-        keys = changes.select(*self.flow.keys).distinct()
+        keys = changes.select(*self.flow.keys)
         touched = filter_by_keys(self.table.read(), keys, changes.count(), "semi")
         touched = materialize(touched, "touched")
         day = self.day_column
