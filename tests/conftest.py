@@ -1,29 +1,59 @@
 """The Spark session and the data folders that the tests share."""
 
+from contextlib import ExitStack
+
+import hypothesis
 import pytest
 
-from orderloom.session import build_session
+from orderloom.session import build_session, settings
 from tests.awkward import write_awkward_data
 from tests.support import sample_data, write_data_folder
 
+# Each example is a Spark job, so there are few examples and each holds many cases.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with daylight saving shows any result that depends on the session's zone.
-    settings = {
+def spark(tmp_path_factory):
+    chosen = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # A zone with daylight saving shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # Jobs this small end before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", chosen)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def setting(spark):
+    """Changes a setting of the session until the test ends."""
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(settings(spark, {key: value}))
+
+
+@pytest.fixture
+def uncoalesced(setting):
+    """Keeps small shuffles in several partitions, as large ones would be."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def data_folders(tmp_path_factory) -> dict[str, str]:
     return {
         "sample": sample_data("sf0.001"),
+        "larger sample": sample_data("sf0.01"),
         "awkward": write_awkward_data(tmp_path_factory.mktemp("awkward")),
         "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
     }

@@ -11,7 +11,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
+from orderloom import sql_definitions
 from orderloom.sources.datasets import BACKFILL, EVENTS, LANDING_FILES, NEW_EVENTS, table_path
 
 RAW_SCHEMA = pa.schema(
@@ -72,9 +75,17 @@ def event(**fields) -> dict:
     } | fields
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of tuples. They travel as Arrow, which needs no Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
+
+
 def raw_events(spark: SparkSession, events: Iterable[dict], schema=RAW_SCHEMA) -> DataFrame:
     """A DataFrame of raw events."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(events), schema))
+    table = pa.Table.from_pylist(list(events), schema)
+    return spark.createDataFrame(table, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
 def write_events(path: Path, events: Iterable[dict], schema=RAW_SCHEMA) -> None:
@@ -92,20 +103,25 @@ def write_data_folder(folder: Path, events=(), new_events=(), backfill=(), files
     return str(folder)
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """The result of a DuckDB statement over the tables of a data folder."""
+def stated(name: str, data_dir: str) -> pa.Table:
+    """What DuckDB makes of the SQL file ``name`` over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in (EVENTS, NEW_EVENTS, BACKFILL, LANDING_FILES):
-            database.read_parquet(table_path(data_dir, name)).create(name)
-        return database.sql(statement).to_arrow_table()
+        for table in (EVENTS, NEW_EVENTS, BACKFILL, LANDING_FILES):
+            database.read_parquet(table_path(data_dir, table)).create(table)
+        return database.sql(sql_definitions.statement(name)).to_arrow_table()
 
 
 def values(rows: DataFrame, *names: str) -> list:
     """The sorted values of one column, or tuples of several or all; nulls first."""
-    found = sorted(map(tuple, rows.select(*(names or ["*"])).collect()), key=_sort_key)
+    found = sorted(map(tuple, rows.select(*(names or ["*"])).collect()), key=nulls_first)
     return [row[0] for row in found] if len(names) == 1 else found
 
 
+def nulls_first(row: Iterable) -> tuple:
+    """A sort key for Spark's ascending order: nulls come first and NaN last."""
+    return tuple((0,) if v is None else (2,) if v != v else (1, v) for v in row)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and rows, in any order. Doubles may differ in the last bits."""
     left, right = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
@@ -125,11 +141,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
         # Writers of JSON differ in what they escape.
         texts = columns["_rescued_data"]
         columns["_rescued_data"] = [t and json.dumps(json.loads(t), sort_keys=True) for t in texts]
-    return sorted(zip(*columns.values()), key=_sort_key)
-
-
-def _sort_key(row: tuple) -> list[tuple]:
-    return [(0,) if value is None else (2,) if value != value else (1, value) for value in row]
+    return sorted(zip(*columns.values()), key=nulls_first)
 
 
 def _alike(a, b) -> bool:
