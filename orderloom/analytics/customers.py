@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import money
 from orderloom.functions.times import month_start
-from orderloom.operators.joins import join_skewed
 from orderloom.operators.ranking import quantile_from_top
+from orderloom.operators.skew import HotKeys, join_skewed
 from orderloom.orders.sales import GROSS_SALES
 from orderloom.storage.scratch import materialize
 
@@ -87,7 +87,7 @@ def compare_promotions(lines: DataFrame) -> DataFrame:
     uses = orders.groupBy("customer_id", "promo_code").agg(F.min("day").alias("first_use"))
     debuts = orders.groupBy("customer_id").agg(F.min("day").alias("debut"))
     reach = (
-        join_skewed(uses, debuts, "customer_id")
+        join_skewed(uses, debuts, ["customer_id"], hot=HotKeys.of(orders, ["customer_id"]))
         .groupBy("promo_code")
         .agg(
             F.count("*").alias("customers"),

@@ -7,8 +7,8 @@ from orderloom.functions import money
 from orderloom.functions.times import month_start
 from orderloom.operators.components import smallest_connected
 from orderloom.operators.itemsets import frequent_itemsets
-from orderloom.operators.joins import join_skewed
 from orderloom.operators.ranking import exact_median, most_frequent, totals_from_top
+from orderloom.operators.skew import HotKeys, join_skewed
 from orderloom.orders.changes import LINE_KEY, with_hashed_key, with_plain_key
 from orderloom.orders.sales import GROSS_SALES, with_country
 from orderloom.storage.scratch import materialize
@@ -45,7 +45,7 @@ def product_table(lines: DataFrame) -> DataFrame:
     )
     sales = materialize(sales, "products")
     return (
-        join_skewed(sales, _cumulative_shares(sales), GROSS_SALES)
+        join_skewed(sales, _cumulative_shares(sales), [GROSS_SALES])
         .join(most_frequent(lines, product, "product_description"), product)
         .join(exact_median(lines, product, "unit_price"), product)
         .select(
@@ -71,7 +71,7 @@ def overpriced_lines(lines: DataFrame, factor: float) -> DataFrame:
     usual = exact_median(lines, ["stock_code"], "unit_price").where(F.col("median") > 0)
     excess = F.col("quantity") * (F.col("unit_price") - F.col("median"))
     return (
-        join_skewed(lines, usual, "stock_code")
+        join_skewed(lines, usual, ["stock_code"])
         .where(F.col("unit_price") >= factor * F.col("median"))
         .select(
             *lines.columns,
@@ -101,7 +101,7 @@ def alias_groups(lines: DataFrame) -> DataFrame:
     """
     names = materialize(lines.select("stock_code", "product_description").distinct(), "names")
     hubs = names.groupBy("product_description").agg(F.min("stock_code").alias("hub"))
-    links = join_skewed(names, hubs, "product_description").select("stock_code", "hub")
+    links = join_skewed(names, hubs, ["product_description"]).select("stock_code", "hub")
     roots = smallest_connected(links).toDF("stock_code", "group_code")
     grouped = (
         names.select("stock_code")
@@ -109,8 +109,10 @@ def alias_groups(lines: DataFrame) -> DataFrame:
         .join(roots, "stock_code", "left")
         .withColumn("group_code", F.coalesce("group_code", "stock_code"))
     )
-    sized = join_skewed(grouped, roots.groupBy("group_code").count(), "group_code", "left")
-    return sized.select("stock_code", "group_code", (F.zeroifnull("count") + 1).alias("group_size"))
+    group = ["group_code"]
+    followers = roots.groupBy(*group).count()
+    sized = join_skewed(grouped, followers, group, "left", HotKeys.of(roots, group))
+    return sized.select("stock_code", *group, (F.zeroifnull("count") + 1).alias("group_size"))
 
 
 def _cumulative_shares(products: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ and without forming pairs of products.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.scan import running_total, scan
+from orderloom.operators.scan import group_total, running_total, scan
+from orderloom.operators.skew import HotKeys, join_skewed
 from orderloom.storage.scratch import materialize
 
 # The shelf that holds all products. No word can have this name.
@@ -34,81 +35,82 @@ def recommend(lines: DataFrame, count: int = 10, prior: float = 10.0) -> DataFra
         .agg(F.min("product_description").alias("description")),
         "owned",
     )
-    purchases = max(owned.count(), 1)
-    shelves = _shelves(product_kinds(owned, purchases))
-    shelf_buyers = shelves.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
-    liking = F.when(F.col("shelf") != _ALL, F.col("owns") / F.col("shelf_buyers")).otherwise(0.0)
+    purchases, best_sellers = max(owned.count(), 1), HotKeys.of(owned, ["stock_code"])
+    words = materialize(_product_words(owned), "words")
+    pulls = _word_pulls(owned, words, purchases, best_sellers)
+    shelves = materialize(_shelves(words, pulls), "shelves")
+
+    liking = F.when(F.col("shelf") != _ALL, F.count("*") / F.max("shelf_buyers")).otherwise(0.0)
     tastes = (
-        owned.join(shelves, "stock_code")
+        join_skewed(owned, shelves, ["stock_code"], hot=best_sellers)
         .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("owns"))
-        .join(shelf_buyers, "shelf")
-        .withColumn("taste", liking + prior / purchases)
+        .agg(F.count("*").alias("owns"), (liking + prior / purchases).alias("taste"))
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
     return (
-        _places_to_look(tastes, count)
-        .join(shelves, ["shelf", "place"])
+        join_skewed(_places_to_look(tastes, count), shelves, ["shelf", "place"])
         .groupBy("customer_id", "stock_code")
         .agg(F.max(F.col("taste") * F.col("buyers")).alias("score"))
         .join(owned, ["customer_id", "stock_code"], "anti")
-        .select("customer_id", F.row_number().over(best_first).alias("suggestion_rank"), "stock_code")
+        .withColumn("suggestion_rank", F.row_number().over(best_first))
         .where(F.col("suggestion_rank") <= count)
+        .select("customer_id", "suggestion_rank", "stock_code")
     )
 
 
-def product_kinds(owned: DataFrame, purchases: int, caution: int = 20) -> DataFrame:
-    """Each product's ``buyers`` and ``kind``, from the ``purchases`` rows of who owns what.
-
-    A word's pull is the chance that another product of the same customer has it too, beyond
-    what its frequency explains. ``caution`` shrinks the pull of words with few purchases.
-    """
-    described = owned.groupBy("stock_code", "description").count()
+def _product_words(owned: DataFrame) -> DataFrame:
+    """Each ``word`` of a product's usual description, with the product's ``buyers``."""
     usual = F.max(F.struct("count", "description"))["description"]
     word_list = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    words = materialize(
-        described.groupBy("stock_code")
+    return (
+        owned.groupBy("stock_code", "description")
+        .count()
+        .groupBy("stock_code")
         .agg(F.sum("count").alias("buyers"), usual.alias("description"))
         .select("stock_code", "buyers", F.explode_outer(F.array_distinct(word_list)).alias("word"))
-        .fillna(""),
-        "words",
+        .fillna("")
     )
+
+
+def _word_pulls(
+    owned: DataFrame, words: DataFrame, purchases: int, best_sellers: HotKeys, caution: int = 20
+) -> DataFrame:
+    """Each word's ``pull``: the chance that another product of the same customer has it too.
+
+    What the word's frequency among all ``purchases`` explains is taken off, and ``caution``
+    shrinks the pull of words with few purchases.
+    """
     others = owned.groupBy("customer_id").agg((F.count("*") - 1).alias("others"))
+    bought = join_skewed(owned, words, ["stock_code"], hot=best_sellers)
+    vocabulary = bought.groupBy("customer_id", "word").count()
     uses = F.col("count")
     chances = F.sum(F.when(F.col("others") > 0, uses))
     returns = F.sum(F.try_divide((uses - 1.0) * uses, "others"))
     pull = F.zeroifnull((returns - chances * (F.sum(uses) / purchases)) / (chances + caution))
-    pulls = (
-        owned.join(words, "stock_code")
-        .groupBy("customer_id", "word")
-        .count()
-        .join(others, "customer_id")
+    return (
+        join_skewed(vocabulary, others, ["customer_id"], hot=HotKeys.of(owned, ["customer_id"]))
         .groupBy("word")
         .agg(F.round(pull, 9).alias("pull"))
     )
-    strongest = F.max(F.struct("pull", "word"))["word"]
-    return words.join(pulls, "word").groupBy("stock_code", "buyers").agg(strongest.alias("kind"))
 
 
-def _shelves(products: DataFrame) -> DataFrame:
+def _shelves(words: DataFrame, pulls: DataFrame) -> DataFrame:
     """Each product's ``place`` by buyers, on the shelf of its kind and on that of all products."""
-    shelved = products.select(
-        "stock_code",
-        "buyers",
-        F.explode(F.array("kind", F.lit(_ALL))).alias("shelf"),
-        (-F.col("buyers")).alias("obscurity"),
-        F.lit(1).alias("one"),
+    shelved = (
+        join_skewed(words, pulls, ["word"])
+        .groupBy("stock_code", "buyers")
+        .agg(F.max(F.struct("pull", "word"))["word"].alias("kind"))
+        .select("stock_code", "buyers", F.explode(F.array("kind", F.lit(_ALL))).alias("shelf"))
     )
-    placed = scan(shelved, ["shelf"], ["obscurity", "stock_code"], {"place": running_total("one")})
-    return materialize(placed.select("shelf", "place", "stock_code", "buyers"), "shelves")
+    shelved = materialize(shelved, "kinds").selectExpr("*", "-buyers AS obscurity", "1 AS one")
+    figures = {"place": running_total("one"), "shelf_buyers": group_total("buyers")}
+    return scan(shelved, ["shelf"], ["obscurity", "stock_code"], figures).drop("obscurity", "one")
 
 
 def _places_to_look(tastes: DataFrame, count: int) -> DataFrame:
     """The head of each shelf, long enough to hold ``count`` products the customer does not own."""
     depth = F.col("owns") + count
-    end = F.least(F.col("start") + _PLACES_PER_ROW - 1, depth)
-    return (
-        tastes.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
-        .repartition("customer_id", "shelf", "start")
-        .select("customer_id", "shelf", "taste", F.explode(F.sequence("start", end)).alias("place"))
-    )
+    starts = F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW)))
+    stretches = tastes.withColumn("start", starts).repartition("customer_id", "shelf", "start")
+    places = F.explode(F.sequence("start", F.least(F.col("start") + _PLACES_PER_ROW - 1, depth)))
+    return materialize(stretches, "tastes").withColumn("place", places).drop("owns", "start")

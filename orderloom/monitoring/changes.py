@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import has_text
 from orderloom.functions.times import seconds_between, whole_seconds_between
 from orderloom.operators.cdc import IS_DELETE
-from orderloom.operators.joins import join_skewed, prefilter_by_keys
+from orderloom.operators.joins import prefilter_by_keys
 from orderloom.operators.profile import frequent_values
 from orderloom.operators.scan import previous, scan
+from orderloom.operators.skew import join_skewed
 from orderloom.orders.changes import LINE_KEY, ORDER_LINES, with_hashed_key, with_plain_key
 from orderloom.orders.schema import CHANGE_COLUMNS
 from orderloom.storage.scratch import materialize
@@ -78,7 +79,7 @@ def delivery_timing(history: DataFrame, delivery: DataFrame) -> DataFrame:
     )
     behind = whole_seconds_between(F.col("cdc_sequence_ts"), F.col("held.cdc_sequence_ts"))
     return (
-        join_skewed(with_plain_key(delivery), known, LINE_KEY, "left")
+        join_skewed(with_plain_key(delivery), known, [LINE_KEY], "left")
         .withColumn("timing", timing)
         .groupBy("event_source", "cdc_operation", "timing")
         .agg(

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_skewed
 from orderloom.operators.rescue import count_fitting_values, inferred_type
+from orderloom.operators.skew import join_skewed
 from orderloom.sources.landing import file_header, file_records
 from orderloom.storage.scratch import materialize
 
@@ -43,7 +43,7 @@ def schema_drift(files: DataFrame, expected_header: Sequence[str]) -> DataFrame:
     unknown = F.filter("header", lambda name: ~F.array_contains(expected, name))
     reordered = F.array_intersect("header", expected) != F.array_intersect(expected, "header")
     return (
-        join_skewed(headers, originals, "digest")
+        join_skewed(headers, originals, ["digest"])
         .join(lines, "file_name", "left")
         .fillna(0)
         .select(

@@ -8,6 +8,7 @@ size rather than with its diameter, and no step adds edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.skew import HotKeys, join_skewed
 from orderloom.storage.scratch import materialize
 
 
@@ -18,9 +19,10 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     ends = [F.col(name) for name in edges.columns]
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct(), "links")
+    links = materialize(links.where("node != root").distinct(), "links")
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        hubs = HotKeys.of(_ends(links), ["end"])
+        links = materialize(_small_star(_large_star(links, hubs), hubs), "links")
     return links
 
 
@@ -28,25 +30,29 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move each link on to the smallest neighbour of its smaller end."""
     onward = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    moved = links.join(onward, "root", "left")
+    moved = join_skewed(links, onward, ["root"], "left", hubs)
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of these."""
     return (
-        links.join(_smallest_neighbours(links), "node")
+        join_skewed(links, _smallest_neighbours(links), ["node"], hot=hubs)
         .select(F.explode(F.array("node", "root")).alias("node"), F.col("smallest").alias("root"))
-        .where(F.col("node") != F.col("root"))
+        .where("node != root")
         .distinct()
     )
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    """Both ends of each link; ``points`` is 1 for the one that points to the other."""
+    return links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node that points to a root has any other link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("links"))
-    return degrees.where((F.col("points") == 1) & (F.col("links") > 1)).isEmpty()
+    is_inner = (F.max("points") == 1) & (F.count("*") > 1)
+    return _ends(links).groupBy("end").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

@@ -12,7 +12,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_skewed
+from orderloom.operators.joins import filter_by_keys
 from orderloom.storage.scratch import materialize
 
 
@@ -27,25 +27,19 @@ def frequent_itemsets(
     ``min_support``, however large the data.
     """
     contents = materialize(rows.select(basket, item).distinct(), "contents")
-    total = contents.select(basket).distinct().count()
+    entries, total = contents.agg(F.count("*"), F.count_distinct(basket)).first()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total), 1)
-    baskets = materialize(_promising_baskets(contents, basket, item, needed), "baskets")
-    return _mine(baskets, needed).select(
-        F.sort_array("items").alias("items"),
-        F.col("freq").alias("basket_count"),
-        F.try_divide("freq", F.lit(total)).alias("support"),
-    )
-
-
-def _promising_baskets(contents: DataFrame, basket: str, item: str, needed: int) -> DataFrame:
-    """The frequent ``items`` of each basket that holds at least two."""
     frequent = contents.groupBy(item).count().where(F.col("count") >= needed).select(item)
-    return (
-        join_skewed(contents, frequent, item, "semi")
+    baskets = (
+        filter_by_keys(contents, frequent, entries // needed, "semi")
         .groupBy(basket)
         .agg(F.collect_list(item).alias("items"))
         .where(F.size("items") >= 2)
-        .select("items")
+    )
+    return _mine(materialize(baskets.select("items"), "baskets"), needed).select(
+        F.sort_array("items").alias("items"),
+        F.col("freq").alias("basket_count"),
+        F.try_divide("freq", F.lit(total)).alias("support"),
     )
 
 

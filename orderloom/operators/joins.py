@@ -1,6 +1,4 @@
-"""Joins that spare a large table its shuffle where they can, and survive hot keys where not."""
-
-from collections.abc import Sequence
+"""Filtering a large table by a list of keys, without shuffling it if the list is short."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +10,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 def filter_by_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
     """The rows whose key is among ``keys`` (``how="semi"``) or is not (``"anti"``).
 
-    ``key_count`` is the number of rows in ``keys``, repeats included. Up to
-    ``MAX_BROADCAST_KEYS`` they are broadcast and ``rows`` stay where they are; beyond that, both
-    sides are shuffled.
+    ``key_count`` is the number of rows in ``keys`` or more. Up to ``MAX_BROADCAST_KEYS`` they
+    are broadcast and ``rows`` stay where they are; beyond that, both sides are shuffled.
     """
     wanted = F.broadcast(keys) if key_count <= MAX_BROADCAST_KEYS else keys.distinct()
     return rows.join(wanted, keys.columns, how)
@@ -30,14 +27,3 @@ def prefilter_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
         return rows
     hashes = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_hash")))
     return rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_hash"), "semi")
-
-
-def join_skewed(
-    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows, of which one key may hold any share, to a table with one row per key.
-
-    Adaptive execution splits a hot key among tasks only if both sides come straight from a
-    shuffle. An aggregate by the join key does not, so it is given a shuffle of its own.
-    """
-    return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)

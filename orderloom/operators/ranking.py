@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_skewed
-from orderloom.operators.scan import running_total, scan
+from orderloom.operators.scan import group_total, running_total, scan
 
 
 def totals_from_top(rows: DataFrame, value: str, weight: Column) -> DataFrame:
@@ -38,9 +37,12 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     Spark's ``median`` holds all distinct values of a group in the memory of one task.
     """
-    levels = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    ranked = join_skewed(scan(levels, keys, [value], {"_rank": running_total("_rows")}), sizes, keys)
+
+    def tally(some_rows: DataFrame) -> DataFrame:
+        return some_rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+
+    counts = {"_rank": running_total("_rows"), "_size": group_total("_rows")}
+    ranked = scan(rows, keys, [value], counts, merge_ties=tally)
     middle = ranked.where("_size / 2 BETWEEN _rank - _rows AND _rank")
     return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
 

@@ -12,18 +12,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orderloom.operators.skew import HotKeys
 from orderloom.storage.scratch import materialize
 
-# Groups of about this many rows or more are cut into pieces.
-LARGE_GROUP_ROWS = 50_000
-
-# A group that is not among this many largest holds too small a share to hold up a stage.
-_LARGEST_GROUPS = 10_000
-
 
 @dataclass(frozen=True)
 class Running:
-    """A window function, told as what happens inside a piece and between pieces."""
+    """A window function, told as what happens inside a piece and between pieces.
+
+    Attributes:
+        inside: the function over a window of ordered rows.
+        summary: the aggregate that stands for a piece, given the order of its rows.
+        carry: what a piece takes over, from the column of summaries and a window of pieces.
+        combine: the result, from the value inside the piece and the one carried in.
+    """
 
     inside: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
@@ -41,6 +43,16 @@ def running_total(name: str) -> Running:
     )
 
 
+def group_total(name: str) -> Running:
+    """The sum of a column over the whole group."""
+    return Running(
+        inside=lambda rows: F.sum(name).over(_whole(rows)),
+        summary=lambda order: F.sum(name),
+        carry=lambda summary, pieces: F.sum(summary).over(_whole(pieces)),
+        combine=lambda inside, carried: carried,
+    )
+
+
 def last_known(name: str) -> Running:
     """The last non-null value of a column, up to and including this row."""
     return Running(
@@ -83,24 +95,15 @@ def scan(
     """
     if not keys:
         return _scan_in_pieces(merge_ties(rows), keys, order_by, columns)
-    large = _large_groups(rows, keys)
-    is_large = F.xxhash64(*keys).isin(large)
+    hot = HotKeys.of(rows, keys)
     window = Window.partitionBy(*keys).orderBy(*order_by)
-    small = merge_ties(rows.where(~is_large).repartition(*keys)).withColumns(
+    small = merge_ties(rows.where(~hot.include(keys)).repartition(*keys)).withColumns(
         {name: running.inside(window) for name, running in columns.items()}
     )
-    if not large:
+    if not hot:
         return small
-    pieces = _scan_in_pieces(merge_ties(rows.where(is_large)), keys, order_by, columns)
-    return small.unionByName(pieces)
-
-
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that a sample shows to be large. It picks a path, not a result."""
-    hits = min(50, LARGE_GROUP_ROWS)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(hits / LARGE_GROUP_ROWS, seed=0)
-    frequent = sample.groupBy("key").count().where(F.col("count") >= hits)
-    return [row.key for row in frequent.orderBy(F.desc("count")).take(_LARGEST_GROUPS)]
+    large = merge_ties(rows.where(hot.include(keys)))
+    return small.unionByName(_scan_in_pieces(large, keys, order_by, columns))
 
 
 def _scan_in_pieces(
@@ -116,20 +119,22 @@ def _scan_in_pieces(
         *(running.summary(order).alias(name) for name, running in columns.items())
     )
     across = Window.partitionBy("_group").orderBy("_piece")
-    carried = summaries.select(
-        "_group",
-        "_piece",
-        *(running.carry(name, across).alias(f"_carried_{name}") for name, running in columns.items()),
-    )
+    carried = summaries.withColumns(
+        {f"_carried_{name}": running.carry(name, across) for name, running in columns.items()}
+    ).drop(*columns)
     inside = Window.partitionBy(*keys, "_piece").orderBy(*order_by)
     results = {
         name: running.combine(running.inside(inside), F.col(f"_carried_{name}"))
         for name, running in columns.items()
     }
-    # The pieces are ranges, so there is at most one summary for each piece and large group.
+    # The pieces are ranges, so there are no more summaries than pieces plus hot keys.
     joined = cut.join(F.broadcast(carried), ["_group", "_piece"])
     return joined.withColumns(results).drop(*carried.columns)
 
 
 def _up_to(window: WindowSpec, end: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return _up_to(window, Window.unboundedFollowing)

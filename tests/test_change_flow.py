@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from orderloom.operators import joins, scan
+from orderloom.operators import joins, skew
 from orderloom.operators.cdc import ChangeFlow
 from orderloom.orders.changes import live_lines, order_changes, sequenced_before
 from orderloom.storage import incremental
@@ -75,11 +75,11 @@ def test_order_splitting_and_repeats_of_deliveries_do_not_matter(spark):
     assert values(FLOW.live(state).drop("deletes")) == live_one_by_one(log)
 
 
-@pytest.mark.parametrize("large_group_rows", [50_000, 20], ids=["whole keys", "hot key in pieces"])
+@pytest.mark.parametrize("hot_key_rows", [50_000, 20], ids=["whole keys", "hot key in pieces"])
 def test_the_history_has_a_version_for_each_step_without_a_delete(
-    spark, monkeypatch, large_group_rows
+    spark, monkeypatch, uncoalesced, hot_key_rows
 ):
-    monkeypatch.setattr(scan, "LARGE_GROUP_ROWS", large_group_rows)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
     log, expected = random_log(3), []
     for key, steps in steps_one_by_one(log).items():
         ends = [time for time, _ in steps[1:]] + [None]

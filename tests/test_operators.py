@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderloom.operators import joins, scan
+from orderloom.operators import joins, scan, skew
 from orderloom.operators.asof import as_of_join
 from orderloom.operators.components import smallest_connected
 from orderloom.operators.diff import row_changes
@@ -28,8 +28,8 @@ from tests.support import assert_same_rows, frame, values
 
 @pytest.fixture
 def chance(monkeypatch) -> random.Random:
-    """Seeded randomness, with the hot key of these small tables counting as a large group."""
-    monkeypatch.setattr(scan, "LARGE_GROUP_ROWS", 50)
+    """Seeded randomness, with the largest keys of these small tables counting as hot."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
     return random.Random(5)
 
 
@@ -53,6 +53,19 @@ def test_a_scan_in_pieces_equals_a_plain_window(spark, chance, uncoalesced, keys
     assert_same_rows(scan.scan(rows, keys, ["place"], running), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(
+    spark, chance, setting, uncoalesced, how
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = frame(spark, "key int, place int", [(hot_key(chance), i) for i in range(900)])
+    partners = frame(spark, "key int, name string", [(0, "a"), (0, "b"), (1, "c"), (None, "d")])
+    joined = skew.join_skewed(rows.repartition(8, "place"), partners, ["key"], how)
+    assert_same_rows(joined, rows.join(partners, "key", how))
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in placed if key == 0}) >= 4
+
+
 def test_as_of_join_finds_the_latest_earlier_candidate(spark, chance, uncoalesced):
     asks, offers = (
         [(i, hot_key(chance), chance.choice([None, *range(30)])) for i in range(300)]
