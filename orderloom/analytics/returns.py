@@ -28,10 +28,8 @@ def net_sales(lines: DataFrame, credits: DataFrame) -> DataFrame:
 def match_returns(lines: DataFrame, credits: DataFrame) -> DataFrame:
     """Each credit line with the customer's most recent purchase of that product until then."""
     purchase = ["customer_id", "stock_code"]
-    returns, sales = (
-        with_plain_key(rows).select(*purchase, "invoice_timestamp", "invoice_no", LINE_KEY, "quantity")
-        for rows in (credits, lines)
-    )
+    needed = [*purchase, "invoice_timestamp", "invoice_no", LINE_KEY, "quantity"]
+    returns, sales = (with_plain_key(rows).select(*needed) for rows in (credits, lines))
     return as_of_join(returns, sales, purchase, "invoice_timestamp", ["invoice_no"]).select(
         F.sha2(LINE_KEY, 256).alias("return_key"),
         F.abs(F.col("quantity").cast("bigint")).alias("returned_units"),

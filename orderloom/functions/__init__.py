@@ -1,6 +1,6 @@
 """Column expressions. All run in the JVM and none depends on the session's zone or ANSI mode."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,9 @@ from pyspark.sql import functions as F
 def expressions(sql_by_name: Mapping[str, str]) -> dict[str, Column]:
     """Columns that are stated in SQL, in the form that ``withColumns`` takes."""
     return {name: F.expr(sql) for name, sql in sql_by_name.items()}
+
+
+def key_hash_sql(names: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of some columns. It depends on their values and types alone."""
+    quoted = ", ".join(f"`{name}`" for name in names)
+    return f"xxhash64({quoted})"

@@ -47,7 +47,8 @@ def _calendar(daily: DataFrame, start: str, days: int, memory_days: int) -> Data
     day = F.col("day")
     counts = daily.select("country", F.datediff("order_date", origin).alias("day"), "orders_count")
     counts = materialize(counts, "daily-orders")
-    first_day = counts.where(day.between(-memory_days, -1)).select(F.zeroifnull(F.min(day))).scalar()
+    remembered = counts.where(day.between(-memory_days, -1))
+    first_day = remembered.select(F.zeroifnull(F.min(day))).scalar()
     return (
         counts.where(day < 0)
         .select("country")

@@ -5,7 +5,8 @@ WITH tagged AS (
     UNION ALL SELECT order_date, 'rejected', 1 FROM silver_orders_rejected
     UNION ALL SELECT order_date, 'final', 1 FROM silver_orders_final
     UNION ALL SELECT order_date, cdc_operation, 1 FROM silver_orders_cdc_source
-    UNION ALL SELECT order_date, if(country <> '', 'placed', 'unplaced'), 1 FROM silver_orders_latest
+    UNION ALL SELECT order_date, if(country <> '', 'placed', 'unplaced'), 1
+        FROM silver_orders_latest
     UNION ALL SELECT order_date, 'gold', order_lines_count FROM gold_daily_sales
 )
 SELECT

@@ -1,29 +1,39 @@
-"""Filtering a large table by a list of keys, without shuffling it if the list is short."""
+"""Filtering a large table by a list of keys, while shuffling as little of the table as possible."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import key_hash_sql
+
 # This many SHA-256 keys make a broadcast of about 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# The most 64-bit words in a Bloom filter, which makes a broadcast of about the same size. With
+# 30 million keys it lets 3% of the other keys through.
+BLOOM_WORDS = 2**22
+
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
     """The rows whose key is among ``keys`` (``how="semi"``) or is not (``"anti"``).
 
     ``key_count`` is the number of rows in ``keys`` or more. Up to ``MAX_BROADCAST_KEYS`` they
-    are broadcast and ``rows`` stay where they are; beyond that, both sides are shuffled.
+    are broadcast and ``rows`` stay where they are. Beyond that, only the rows that a Bloom filter
+    leaves in doubt are shuffled to meet the keys.
     """
-    wanted = F.broadcast(keys) if key_count <= MAX_BROADCAST_KEYS else keys.distinct()
-    return rows.join(wanted, keys.columns, how)
+    if key_count <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    decided = prefilter_by_keys(rows, keys).join(keys.distinct(), keys.columns, how)
+    return decided if how == "semi" else decided.unionByName(prefilter_by_keys(rows, keys, "anti"))
 
 
-def prefilter_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Leave out keys that are not among ``keys``, as far as that takes no shuffle of ``rows``.
+def prefilter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows whose key may be among ``keys`` (``how="semi"``) or surely is not (``"anti"``).
 
-    This only saves work ahead of an aggregate and an exact join. A shuffled filter would put all
-    rows of a hot key into one task, so with too many keys to broadcast nothing is left out.
+    Each key sets three bits in one word of a Bloom filter. The words are broadcast, and there are
+    at most ``BLOOM_WORDS`` however many keys come: more keys only let more rows through.
     """
-    if keys.count() > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_hash")))
-    return rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_hash"), "semi")
+    hashed = key_hash_sql(keys.columns)
+    word = f"pmod({hashed}, {BLOOM_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46, 52))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND _bits | {bits} = _bits"), how)

@@ -56,7 +56,7 @@ def count_fitting_values(records: DataFrame) -> DataFrame:
         .count()
     )
     fitting = [
-        F.sum(F.when(fits(F.col("value"), kind), F.col("count")).otherwise(0)).alias(f"{name}_count")
+        F.sum(fits(F.col("value"), kind).cast("int") * F.col("count")).alias(f"{name}_count")
         for name, kind in INFERRED_TYPES.items()
     ]
     return values.groupBy("column_name").agg(F.sum("count").alias("value_count"), *fitting)

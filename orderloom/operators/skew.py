@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import key_hash_sql
+
 # A key with about this many rows or more is hot.
 HOT_KEY_ROWS = 50_000
 
@@ -27,7 +29,8 @@ class HotKeys:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Find the hot keys of ``rows`` in a sample of just their key columns."""
         hits = min(50, HOT_KEY_ROWS)
-        sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(hits / HOT_KEY_ROWS, seed=0)
+        hashes = rows.selectExpr(f"{key_hash_sql(keys)} AS hash")
+        sample = hashes.sample(hits / HOT_KEY_ROWS, seed=0)
         frequent = sample.groupBy("hash").count().where(f"count >= {hits}")
         return cls(tuple(row.hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
 
@@ -36,9 +39,8 @@ class HotKeys:
 
     def include(self, keys: Sequence[str]) -> Column:
         """Whether a row's values in the columns ``keys`` are one of these keys."""
-        columns = ", ".join(f"`{name}`" for name in keys)
         listed = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({columns}) IN ({listed})" if self else "false")
+        return F.expr(f"{key_hash_sql(keys)} IN ({listed})" if self else "false")
 
 
 def join_skewed(

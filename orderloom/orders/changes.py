@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import expressions
 from orderloom.operators.cdc import IS_DELETE, ChangeFlow
-from orderloom.orders.cleaning import (
-    DERIVED_FIELDS,
-    clean_events,
-    is_credit_note,
-    with_derived_fields,
-)
+from orderloom.orders.cleaning import DERIVED_FIELDS, clean_events, is_credit_note
 from orderloom.orders.schema import CHANGE_COLUMNS
 from orderloom.orders.validation import valid_rows
 

@@ -56,7 +56,7 @@ def with_rejection_reason(clean: DataFrame) -> DataFrame:
 
 def rejected_rows(clean: DataFrame) -> DataFrame:
     """The clean rows that fail a requirement, with their ``rejection_reason``."""
-    return with_rejection_reason(clean).dropna(subset="rejection_reason")
+    return with_rejection_reason(_parsed_once(clean)).dropna(subset="rejection_reason")
 
 
 def valid_rows(clean: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, extra: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session; without ``master`` it runs wherever ``spark-submit`` says."""
     builder = SparkSession.builder.appName("orderloom")
     if master:

@@ -17,16 +17,18 @@ GLOB_CHARACTERS = r"[\\\{\}\[\]\*\?]"
 def file_stream(spark: SparkSession, *paths: str) -> DataStreamReader:
     """A stream reader for ``paths`` that skips no file; Spark's ignores those a week behind.
 
-    It has a session of its own, suited to many small files: Spark would otherwise look up each
-    file in a task of its own, and read only a few dozen per task.
+    It has a session of its own, so that what suits streams does not affect the caller's.
     """
     for path in paths:
         if re.search(GLOB_CHARACTERS, path):
             raise ValueError(f"rename {path}: Spark cannot stream paths with glob characters")
     tasks = str(spark.sparkContext.defaultParallelism)
     defaults = {
+        # Spark would look up each small file in a task of its own, and read a few dozen per task.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         "spark.sql.files.openCostInBytes": "256k",
+        # A run writes to a single partition of its sink, so there is no need to sort by it.
+        "spark.sql.maxConcurrentOutputFileWriters": "2",
     }
     reader = session_with(spark, defaults).readStream
     return reader.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_BYTES_PER_BATCH)

@@ -6,38 +6,46 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 
 from orderloom.operators.days import on_days
 from orderloom.operators.joins import filter_by_keys
-from orderloom.storage.table import Table
+from orderloom.storage.table import Folder, Table
 
-# The update that would spread a table over more folders than this writes it whole again.
+# The update that would spread a table over more folders than this takes in the earlier ones.
 MAX_FOLDERS = 8
 
+# The first folder, which holds most rows, is only taken in once the others add this share to it.
+MAX_PATCHED_SHARE = 0.25
+
 
 class _PatchedTable(Table, ABC):
     """A table in which each folder supersedes some rows of the folders before it."""
 
     @abstractmethod
-    def _surviving(
-        self, rows: DataFrame, later_rows: DataFrame, later: Sequence[dict]
-    ) -> DataFrame:
-        """Those of ``rows`` that the ``later`` folders do not supersede."""
-
-    def _rows(self, reader: DataFrameReader, folders: Sequence[dict]) -> DataFrame:
-        parts = [self._scan(reader, folders[-1:])]
-        for end in range(1, len(folders)):
-            older, later = folders[end - 1 : end], folders[end:]
-            parts.append(self._surviving(self._scan(reader, older), self._scan(reader, later), later))
+    def _surviving(self, rows: DataFrame, newer: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+        """Those of ``rows`` that the ``newer`` rows, which lie in ``folders``, do not supersede."""
+
+    def _rows(self, schema: str, folders: Sequence[Folder]) -> DataFrame:
+        parts = [self._scan(schema, folders[-1:])]
+        for place, folder in enumerate(folders[:-1]):
+            rows, later = self._scan(schema, [folder]), folders[place + 1 :]
+            parts.append(self._surviving(rows, self._scan(schema, later), later))
         return reduce(DataFrame.unionByName, parts)
 
     def _patch(self, rows: DataFrame, days: Collection[str], progress: int | None) -> Self:
-        kept = self._folders()
-        if len(kept) >= MAX_FOLDERS:
-            patch = {"rows": rows.count(), "days": days}
-            rows, kept = rows.unionByName(self._surviving(self.read(), rows, [patch])), []
-        return self._publish(rows, kept, progress, days)
+        if not self.version():
+            return self.replace(rows, progress)
+        current = self._record(self.version())
+        first, *patches = folders = current["folders"]
+        if len(folders) < MAX_FOLDERS:
+            return self._publish(rows, folders, progress, days)
+
+        is_minor = sum(patch["rows"] for patch in patches) < MAX_PATCHED_SHARE * first["rows"]
+        kept, taken = ([first], patches) if is_minor else ([], folders)
+        planned = Folder(name="", rows=rows.count(), days=sorted(days))
+        earlier = self._surviving(self._rows(current["schema"], taken), rows, [planned])
+        return self._publish(rows.unionByName(earlier), kept, progress, days, _days_in(patches))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -56,11 +64,8 @@ class DailyTable(_PatchedTable):
         """
         return self.replace(rows, progress) if days is None else self._patch(rows, days, progress)
 
-    def _surviving(
-        self, rows: DataFrame, later_rows: DataFrame, later: Sequence[dict]
-    ) -> DataFrame:
-        replaced = {day for folder in later for day in folder["days"] or ()}
-        return rows.where(~on_days(self.day_column, replaced))
+    def _surviving(self, rows: DataFrame, newer: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+        return rows.where(~on_days(self.day_column, _days_in(folders)))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -76,8 +81,10 @@ class KeyedTable(_PatchedTable):
         """
         return self._patch(rows, days, progress)
 
-    def _surviving(
-        self, rows: DataFrame, later_rows: DataFrame, later: Sequence[dict]
-    ) -> DataFrame:
-        key_count = sum(folder["rows"] for folder in later)
-        return filter_by_keys(rows, later_rows.select(*self.keys), key_count, "anti")
+    def _surviving(self, rows: DataFrame, newer: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+        key_count = sum(folder["rows"] for folder in folders)
+        return filter_by_keys(rows, newer.select(*self.keys), key_count, "anti")
+
+
+def _days_in(patches: Sequence[Folder]) -> set[str]:
+    return {day for patch in patches for day in patch["days"] or ()}

@@ -9,9 +9,9 @@ in its input, so rows and progress can never disagree.
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Self
+from typing import Self, TypedDict
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from orderloom.operators import expectations
 from orderloom.operators.expectations import Expectation
@@ -19,6 +19,24 @@ from orderloom.operators.layout import clustered
 from orderloom.storage.files import Journal, list_names
 
 
+class Folder(TypedDict):
+    """A written folder: its rows, and the days that they concern, or ``None`` for any day."""
+
+    name: str
+    rows: int
+    days: list[str] | None
+
+
+class Version(TypedDict):
+    """The record of an update. ``days`` are those that it changed, or ``None`` for any day."""
+
+    schema: str
+    folders: list[Folder]
+    days: list[str] | None
+    progress: int
+    quality: list[dict]
+
+
 @dataclass(frozen=True)
 class Table:
     """A versioned Parquet table with a layout and quality rules, for one writer at a time.
@@ -42,13 +60,12 @@ class Table:
     def progress(self) -> int:
         """The progress that was recorded with the current version."""
         version = self.version()
-        return self._journal.read(version)["progress"] if version else 0
+        return self._record(version)["progress"] if version else 0
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version. Later updates do not disturb them."""
-        record = self._journal.read(self.version() if version is None else version)
-        reader = self.spark.read.schema(record["schema"])
-        return self._rows(reader, record["folders"])
+        record = self._record(self.version() if version is None else version)
+        return self._rows(record["schema"], record["folders"])
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> Self:
         """Publish ``rows`` as the whole contents."""
@@ -56,14 +73,17 @@ class Table:
 
     def append(self, rows: DataFrame, progress: int | None = None) -> Self:
         """Add ``rows``. They may bring new columns, which are null in the earlier rows."""
-        if self.version() and not set(self.read().dtypes) <= set(rows.dtypes):
+        if not self.version():
+            return self.replace(rows, progress)
+        current = self._record(self.version())
+        if not set(self._scan(current["schema"], []).dtypes) <= set(rows.dtypes):
             raise ValueError(f"rows appended to {self.path} must have all its columns and types")
-        return self._publish(rows, self._folders(), progress)
+        return self._publish(rows, current["folders"], progress)
 
     def days_changed(self, after: int, until: int) -> set[str] | None:
         """The days that the versions following ``after`` touched; ``None`` if it can be any."""
-        written = [self._journal.read(v + 1)["folders"][-1]["days"] for v in range(after, until)]
-        return None if None in written else set().union(*written)
+        touched = [self._record(version + 1)["days"] for version in range(after, until)]
+        return None if None in touched else set().union(*touched)
 
     def quality_counts(self) -> DataFrame:
         """Passed and failed rows per update and rule, counted before any row was dropped."""
@@ -72,44 +92,43 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and failed updates, for whoever frees storage."""
         written = {f"rows/{name}" for name in list_names(self.spark, f"{self.path}/rows")}
-        unused = written - {folder["name"] for folder in self._folders()}
-        return [f"{self.path}/{name}" for name in sorted(unused)]
+        used = self._record(self.version())["folders"] if self.version() else []
+        return [f"{self.path}/{name}" for name in sorted(written - {f["name"] for f in used})]
 
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/versions")
 
-    def _folders(self) -> list[dict]:
-        version = self.version()
-        return self._journal.read(version)["folders"] if version else []
+    def _record(self, version: int) -> Version:
+        return Version(**self._journal.read(version))
 
-    def _rows(self, reader: DataFrameReader, folders: Sequence[dict]) -> DataFrame:
-        return self._scan(reader, folders)
+    def _rows(self, schema: str, folders: Sequence[Folder]) -> DataFrame:
+        return self._scan(schema, folders)
 
-    def _scan(self, reader: DataFrameReader, folders: Sequence[dict]) -> DataFrame:
-        return reader.parquet(*(f"{self.path}/{folder['name']}" for folder in folders))
+    def _scan(self, schema: str, folders: Sequence[Folder]) -> DataFrame:
+        paths = [f"{self.path}/{folder['name']}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _publish(
         self,
         rows: DataFrame,
-        kept: Sequence[dict],
+        kept: Sequence[Folder],
         progress: int | None,
         days: Collection[str] | None = None,
+        days_rewritten: Collection[str] = (),
     ) -> Self:
+        """Write ``rows`` and record them, after the ``kept`` folders, as the next version."""
         number = self.version() + 1
         name = f"rows/{number:08d}-{uuid.uuid4().hex}"
         counted = self._write(rows, f"{self.path}/{name}")
-        written = {
-            "name": name,
-            "rows": counted["rows"],
-            "days": None if days is None else sorted(days),
-        }
-        record = {
-            "schema": rows.schema.toNullable().toDDL(),
-            "folders": [*kept, written],
-            "progress": self.progress() if progress is None else progress,
-            "quality": expectations.outcomes(self.rules, counted),
-        }
+        covered = None if days is None else sorted({*days, *days_rewritten})
+        record = Version(
+            schema=rows.schema.toNullable().toDDL(),
+            folders=[*kept, Folder(name=name, rows=counted["rows"], days=covered)],
+            days=None if days is None else sorted(days),
+            progress=self.progress() if progress is None else progress,
+            quality=expectations.outcomes(self.rules, counted),
+        )
         self._journal.write(number, record)
         return self
 

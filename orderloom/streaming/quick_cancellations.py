@@ -51,7 +51,7 @@ class CancellationAlerts:
     def _find(self, timeline: DataFrame) -> DataFrame:
         """Walk each line's moments in order, so that deletes are never paired with all upserts."""
         moments = scan(timeline, [LINE_KEY], [_TIME], {"last": last_known("upsert")}, _moments)
-        deletes = moments.where("deleted").select(LINE_KEY, F.col(_TIME).alias("deleted_at"), "last.*")
+        deletes = moments.where("deleted").selectExpr(LINE_KEY, f"{_TIME} AS deleted_at", "last.*")
         waited = seconds_between(F.col("upserted_at"), F.col("deleted_at"))
         return with_hashed_key(deletes.where(waited <= self.within_seconds))
 

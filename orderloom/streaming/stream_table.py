@@ -13,14 +13,10 @@ from pyspark.sql.types import StructType
 from orderloom.operators import expectations
 from orderloom.operators.expectations import Expectation
 from orderloom.operators.layout import clustered
-from orderloom.session import settings
 from orderloom.sources.streams import file_stream
 from orderloom.storage.files import Journal, exists
 from orderloom.storage.table import Table
 
-# A task writes to the partition of one run only, so Spark need not sort its rows by run first.
-_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
-
 
 @dataclass(frozen=True)
 class StreamTable:
@@ -67,14 +63,13 @@ class StreamTable:
     def running(self, stream: DataFrame, **trigger) -> Iterator[StreamingQuery]:
         """Keep the query running with the given trigger; leaving the block ends the run."""
         run_no = self._runs.last() + 1
-        writer = (
+        query = (
             clustered(stream, self.cluster_by, self.generated)
             .withColumn("run_no", F.lit(run_no))
             .writeStream.partitionBy("run_no")
             .trigger(**trigger)
+            .start(self._rows, format="parquet", checkpointLocation=self.checkpoint)
         )
-        with settings(stream.sparkSession, _WITHOUT_SORT):
-            query = writer.start(self._rows, format="parquet", checkpointLocation=self.checkpoint)
         try:
             yield query
         finally:

@@ -23,12 +23,12 @@ VALUES = {
     "StockCode": (["MUG", "KITE", "VASE", "SHIP"], [None, "", "mug", "MUG ", "\U0001f600", "￮"]),
     "Description": (
         ["Mug", " Mug ", 'Kite, 12"', "Vase é"],
-        [None, "", " ? ", "??", "\tMug", " ", 'a,"b' * 3000],
+        [None, "", " ? ", "??", "\tMug", "\N{NBSP}", 'a,"b' * 3000],
     ),
     "Quantity": ([1, 1, 2, 3, 12], [None, 0, -1, -(2**31), 2**31 - 1]),
     "UnitPrice": ([0.1, 1.005, 2.675, 4.35, 10.0], [None, 0.0, -0.0, -2.5, 0.0049]),
     "CustomerID": ([1, 2, 3, 2**40, None], [0, -5]),
-    "Country": (["Avrenia", "Avrenia", "Côte Verdane", None], ["", " ", "AVRENIA", " "]),
+    "Country": (["Avrenia", "Avrenia", "Côte Verdane", None], ["", " ", "AVRENIA", "\N{NBSP}"]),
     "order_status": (
         ["normal", "Normal ", "shipped", "updated", "updated", None, " CANCELLED"],
         ["", "canceled", "deleted", "cancelled\t"],
@@ -119,7 +119,7 @@ def awkward_file(chance: random.Random) -> str:
         broken = [whole[: len(whole) // 2], whole + ",x", "", " ", lines[0]]
         lines.append(chance.choice(broken) if chance.random() < 0.15 else whole)
     end = chance.choice(["\n", "\r\n"])
-    return chance.choice(["", "﻿", end]) + end.join(lines) + chance.choice(["", end])
+    return chance.choice(["", "\N{BOM}", end]) + end.join(lines) + chance.choice(["", end])
 
 
 def write_awkward_data(folder: Path, seed: int = 1) -> str:
@@ -127,7 +127,7 @@ def write_awkward_data(folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
     events = awkward_events(chance, 3000)
     contents = [awkward_file(chance) for _ in range(10)]
-    contents += [contents[0], "", "", "﻿", "\r\n\n", HEADER, "only,these\n,\n"]
+    contents += [contents[0], "", "", "\N{BOM}", "\r\n\n", HEADER, "only,these\n,\n"]
     names = ["a b+c%20.csv", "_hidden.csv", ".dot", "é[1]*.csv", "../up:side", "plain.csv.gz"]
     names += [f"orders_{number}.csv" for number in range(len(contents))]
     files = [

@@ -155,7 +155,15 @@ def test_filters_by_keys_are_right_on_both_sides_of_the_broadcast_limit(spark, m
     rows, keys = spark.range(5), frame(spark, "id bigint", [(1,), (1,), (3,), (9,)])
     assert values(joins.filter_by_keys(rows, keys, 4, "semi"), "id") == [1, 3]
     assert values(joins.filter_by_keys(rows, keys, 4, "anti"), "id") == [0, 2, 4]
-    assert values(joins.prefilter_by_keys(rows, keys), "id") == ([1, 3] if limit else [*range(5)])
+
+
+def test_a_crowded_bloom_filter_lets_more_rows_through_but_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 128)
+    rows, keys = spark.range(20_900), spark.range(900)
+    assert 900 < joins.prefilter_by_keys(rows, keys).count() < 900 + 0.04 * 20_000
+    assert_same_rows(joins.filter_by_keys(rows, keys, 900, "semi"), keys)
+    assert_same_rows(joins.filter_by_keys(rows, keys, 900, "anti"), spark.range(900, 20_900))
 
 
 def test_clustering_spreads_a_dominant_value_over_neighbouring_partitions(spark):

@@ -111,6 +111,20 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, tmp_path, mo
     assert table.days_changed(0, 3) is None
 
 
+def test_small_updates_are_united_without_rewriting_the_bulk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_FOLDERS", 3)
+    table = DailyTable(spark, str(tmp_path), day_column="order_date")
+    table.replace(sales(spark, {f"2025-01-{day}": day for day in range(10, 30)}))
+    bulk = set(table.read().inputFiles())
+    table.replace_days(sales(spark, {}), {"2025-01-10"})
+    table.replace_days(sales(spark, {"2025-01-11": 1}), {"2025-01-11"})
+    table.replace_days(sales(spark, {"2025-01-12": 2}), {"2025-01-12"})
+    assert values(table.read(), "order_lines_count") == [1, 2, *range(13, 30)]
+    files = set(table.read().inputFiles())
+    assert bulk < files and len({Path(file).parent for file in files}) == 2
+    assert table.days_changed(3, 4) == {"2025-01-12"}
+
+
 def test_a_consumer_applies_each_version_of_a_feed_once(spark, tmp_path):
     daily = DailyTable(spark, f"{tmp_path}/daily", day_column="order_date")
     feed = ChangeFeed(daily, ["order_date", "country"])
