@@ -1,8 +1,9 @@
 """The risk that an order line ends up cancelled or deleted, judged by its first event."""
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ def score_cancellations(changes: DataFrame, train_before: str) -> DataFrame:
     is_known = F.col("order_date") < F.lit(train_before).cast("date")
     model = fit_risk_model(lines.where(is_known))
     scored = model.transform(lines.where(~is_known))
-    return with_hashed_key(scored.select(LINE_KEY, "ended_deleted", "risk"))
+    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    return with_hashed_key(scored.select(LINE_KEY, "ended_deleted", risk))
 
 
 def opened_lines(changes: DataFrame) -> DataFrame:
@@ -59,9 +61,7 @@ def fit_risk_model(lines: DataFrame) -> PipelineModel:
     )
     examples = materialize(cells.unionByName(prior, allowMissingColumns=True), "risk-cells")
     hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=512)
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", predictionCol="risk", regParam=1e-3, maxIter=7
-    )
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 

@@ -137,6 +137,11 @@ class Warehouse:
         self.latest.refresh(self.gold, daily_sales)
         self.gold_feed.publish()
 
+    def replace_gold(self, sales: DataFrame) -> None:
+        """Publish daily sales that were worked out elsewhere, and feed consumers."""
+        self.gold.replace(sales)
+        self.gold_feed.publish()
+
     def _update_latest(self) -> None:
         self.latest.follow(self.changes.append(order_changes(self.bronze.stream())))
 

@@ -47,8 +47,9 @@ def test_the_forecast_learns_the_week_and_does_not_see_the_future(spark):
     ]
 
 
-def test_risks_rank_deleted_lines_first_and_match_their_share(spark):
-    found = queries.cancellation_risk(spark, sample_data("sf0.01")).toPandas()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_risks_rank_deleted_lines_first_and_match_their_share(spark, scale):
+    found = queries.cancellation_risk(spark, sample_data(scale)).toPandas()
     deleted, kept = found.ended_deleted.sum(), (~found.ended_deleted).sum()
     wins = found.risk.rank()[found.ended_deleted].sum() - deleted * (deleted + 1) / 2
     assert wins / (deleted * kept) >= 0.62
