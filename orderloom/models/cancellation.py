@@ -1,9 +1,11 @@
 """The risk that an order line ends up cancelled or deleted, judged by its first event."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,24 +14,63 @@ from orderloom.operators.cdc import IS_DELETE
 from orderloom.orders.changes import LINE_KEY, ORDER_LINES, ends_deleted, with_hashed_key
 from orderloom.storage.scratch import materialize
 
-TRAITS = ["event_source", "order_status", "is_guest", "has_promo", "log_quantity", "log_price"]
+# The traits that the model knows of a line.
+MEASURES = ("is_guest", "has_promo", "log_quantity", "log_price")
+CATEGORIES = ("event_source", "order_status")
+
+# The values of a category are hashed into this many slots, null and unseen ones included.
+_SLOTS = 128
+
+
+@dataclass(frozen=True)
+class RiskModel:
+    """A logistic regression with a weight for each measure, then for each slot of each category."""
+
+    intercept: float
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, lines: DataFrame) -> Self:
+        """Learn from ``opened_lines``.
+
+        Lines with equal traits and outcome become one weighted row first, so the solver's passes
+        read a table that hardly grows with the data.
+        """
+        label = F.col("ended_deleted").cast("double").alias("label")
+        cells = lines.groupBy(*MEASURES, *CATEGORIES, label).agg(F.count("*").alias("weight"))
+        # Half a line of each outcome keeps the fit finite when an outcome, or all data, is missing.
+        outcomes = lines.sparkSession.range(0, 2, numPartitions=1)
+        prior = outcomes.selectExpr("double(id) AS label", "0.5D AS weight")
+        examples = materialize(cells.unionByName(prior, allowMissingColumns=True), "risk-cells")
+        features = F.concat(F.array(*map(F.zeroifnull, MEASURES)), *map(_one_hot, CATEGORIES))
+        regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+        fitted = regression.fit(examples.withColumn("features", array_to_vector(features)))
+        return cls(fitted.intercept, fitted.coefficients.toArray())
+
+    def risk(self) -> Column:
+        """The probability that a line ends up deleted, as a plain expression of its traits."""
+        weights = F.lit(self.weights)
+        score = F.lit(self.intercept)
+        for place, name in enumerate(MEASURES):
+            score += weights[place] * F.col(name)
+        for place, name in enumerate(CATEGORIES):
+            score += weights[len(MEASURES) + place * _SLOTS + _slot(name)]
+        return 1 / (1 + F.exp(-score))
 
 
 def score_cancellations(changes: DataFrame, train_before: str) -> DataFrame:
     """``risk`` and the true outcome of each line first ordered on or after ``train_before``."""
     lines = materialize(opened_lines(changes), "opened-lines")
     is_known = F.col("order_date") < F.lit(train_before).cast("date")
-    model = fit_risk_model(lines.where(is_known))
-    scored = model.transform(lines.where(~is_known))
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return with_hashed_key(scored.select(LINE_KEY, "ended_deleted", risk))
+    risk = RiskModel.fit(lines.where(is_known)).risk().alias("risk")
+    return with_hashed_key(lines.where(~is_known).select(LINE_KEY, "ended_deleted", risk))
 
 
 def opened_lines(changes: DataFrame) -> DataFrame:
-    """For each line that begins with an upsert: the ``TRAITS`` of that upsert, and its outcome."""
-    first = F.min(F.struct(*ORDER_LINES.change_order, "invoice_timestamp", "is_guest"))
+    """For each line that begins with an upsert: the traits of that upsert, and its outcome."""
+    first = F.min(F.struct(*ORDER_LINES.change_order, "invoice_timestamp", "customer_id"))
     return (
-        ORDER_LINES.pack(changes.withColumn("is_guest", F.isnull("customer_id")))
+        ORDER_LINES.pack(changes)
         .groupBy(LINE_KEY)
         .agg(first.alias("first"), ends_deleted().alias("ended_deleted"))
         .select(LINE_KEY, "ended_deleted", "first.*")
@@ -37,34 +78,25 @@ def opened_lines(changes: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "order_date": F.to_date("invoice_timestamp"),
-                "has_promo": has_text("promo_code"),
+                "is_guest": F.isnull("customer_id").cast("double"),
+                "has_promo": has_text("promo_code").cast("double"),
                 "log_quantity": _magnitude("quantity"),
                 "log_price": _magnitude("unit_price"),
             }
         )
-        .select(LINE_KEY, "ended_deleted", "order_date", *TRAITS)
+        .select(LINE_KEY, "ended_deleted", "order_date", *MEASURES, *CATEGORIES)
     )
 
 
-def fit_risk_model(lines: DataFrame) -> PipelineModel:
-    """A logistic regression on hashed traits, which copes with null and unseen values.
-
-    Lines with equal traits and outcome become one weighted row first, so the solver's passes
-    read a table that hardly grows with the data.
-    """
-    cells = lines.groupBy(*TRAITS, F.col("ended_deleted").cast("double").alias("label")).agg(
-        F.count("*").cast("double").alias("weight")
-    )
-    # Half a line of each outcome keeps the fit finite when an outcome, or all data, is missing.
-    prior = lines.sparkSession.range(0, 2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
-    )
-    examples = materialize(cells.unionByName(prior, allowMissingColumns=True), "risk-cells")
-    hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=512)
-    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(examples)
-
-
 def _magnitude(name: str) -> Column:
     """The logarithm of a non-negative number in steps of a quarter; NaN and infinity are large."""
     return F.rint(F.least(F.log1p(name), F.lit(10.0)) * 4) / 4
+
+
+def _slot(category: str) -> Column:
+    return F.pmod(F.hash(category), _SLOTS)
+
+
+def _one_hot(category: str) -> Column:
+    zeros = F.array_repeat(F.lit(0.0), _SLOTS - 1)
+    return F.array_insert(zeros, _slot(category) + 1, 1.0)

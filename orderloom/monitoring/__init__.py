@@ -1,4 +1,4 @@
-"""Reports for those who run the tables: on landed files, on event quality and on changes.
+"""Reports for those who run the tables: on landed files, event quality, changes and sales.
 
 Each report is a function of the layers it looks at, stored or not. ``queries`` runs them on the
 tables of a data folder.

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.monitoring import changes, events, landing
+from orderloom.monitoring import changes, events, landing, sales
+from orderloom.orders.changes import line_history
 from orderloom.orders.schema import EVENT_TYPES
 from orderloom.sources.datasets import LANDING_FILES, NEW_EVENTS, read_tables
 from orderloom.sources.layers import Layers
@@ -80,3 +81,13 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """Find the customers, products and order lines that flood the change stream."""
     return changes.hot_keys(Layers(spark, data_dir).changes, min_share)
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much sales still move in the days after an order date, to tell when they settle."""
+    return sales.restatements(line_history(Layers(spark, data_dir).changes))
+
+
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sales that are reported apart because their country is spelled in another way."""
+    return sales.stray_spellings(Layers(spark, data_dir).lines)

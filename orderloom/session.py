@@ -42,14 +42,17 @@ def session_with(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSessi
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a moment. A streaming query keeps those that it was started with."""
-    earlier = {key: spark.conf.get(key) for key in values}
+    earlier = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

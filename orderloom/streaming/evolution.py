@@ -33,7 +33,7 @@ class EvolvingTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, min_fit: float = 0.95, max_columns: int = 500
+        self, spark: SparkSession, path: str, min_fit: float = 0.99, max_columns: int = 500
     ):
         self.spark, self.min_fit, self.max_columns = spark, min_fit, max_columns
         self.records = StreamTable(spark, f"{path}/records")

@@ -7,6 +7,7 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderloom.analytics.customers import customer_values
@@ -64,6 +65,14 @@ def test_a_risk_depends_on_the_first_change_alone_even_without_training(spark, t
     assert values(found, "ended_deleted", "risk") == [(False, 0.5), (True, 0.5)]
 
 
+@pytest.mark.parametrize("query", [queries.cancellation_risk, queries.customer_segments])
+def test_models_score_in_a_session_that_has_observed_metrics(spark, data_folders, query):
+    """Such a session cannot be serialised, and some of Spark's models take theirs into tasks."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    scored = query(spark, data_folders["awkward"]).toPandas()
+    assert len(scored) and scored.notna().all(axis=None)
+
+
 def test_segments_are_compact(lines):
     found = segment_customers(customer_values(lines), segments=5).toPandas()
     logs = np.log1p(found[list(MEASURES)].to_numpy(float))
