@@ -9,7 +9,7 @@ from orderloom.operators.cdc import IS_DELETE
 from orderloom.operators.joins import prefilter_by_keys
 from orderloom.operators.profile import frequent_values
 from orderloom.operators.scan import previous, scan
-from orderloom.operators.skew import join_skewed
+from orderloom.operators.skew import HotKeys, join_skewed
 from orderloom.orders.changes import LINE_KEY, ORDER_LINES, with_hashed_key, with_plain_key
 from orderloom.orders.schema import CHANGE_COLUMNS
 from orderloom.storage.scratch import materialize
@@ -90,15 +90,18 @@ def delivery_timing(history: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(changes: DataFrame) -> DataFrame:
-    """How often order lines move from one status to the next, and how long that takes."""
+def status_transitions(changes: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """How often order lines move from one status to the next, and how long that takes.
+
+    Given the ``hot_lines``, it saves a pass over the changes.
+    """
     # Changes that agree in the order up to their status are neighbours without a transition.
     order = ORDER_LINES.change_order[: ORDER_LINES.change_order.index("order_status") + 1]
     steps = ORDER_LINES.pack(changes).where(has_text("order_status")).select(LINE_KEY, *order)
     earlier = {"from_status": previous("order_status"), "since": previous("cdc_sequence_ts")}
     seconds = F.sum(seconds_between(F.col("since"), F.col("cdc_sequence_ts"))).cast("double")
     return (
-        scan(steps, [LINE_KEY], order, earlier, merge_ties=lambda rows: rows.distinct())
+        scan(steps, [LINE_KEY], order, earlier, merge_ties=lambda rows: rows.distinct(), hot=hot)
         .where(F.col("from_status") != F.col("order_status"))
         .groupBy("from_status", F.col("order_status").alias("to_status"))
         .agg(

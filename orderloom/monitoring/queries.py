@@ -75,7 +75,8 @@ def cdc_out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how order lines move from one status to the next, and how long that takes."""
-    return changes.status_transitions(Layers(spark, data_dir).changes)
+    layers = Layers(spark, data_dir)
+    return changes.status_transitions(layers.changes, layers.hot_lines)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
@@ -85,7 +86,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.005
 
 def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much sales still move in the days after an order date, to tell when they settle."""
-    return sales.restatements(line_history(Layers(spark, data_dir).changes))
+    layers = Layers(spark, data_dir)
+    return sales.restatements(line_history(layers.changes, layers.hot_lines))
 
 
 def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import expressions
 from orderloom.operators.dedupe import keep_greatest
 from orderloom.operators.scan import following, last_known, running_total, scan
+from orderloom.operators.skew import HotKeys
 
 IS_DELETE = "_is_delete"
 
@@ -94,7 +95,9 @@ class ChangeFlow:
         """The rows of a state that are not deleted, without its bookkeeping (SCD type 1)."""
         return state.where(f"NOT {IS_DELETE}").drop(IS_DELETE, *map(_origin, self.ignore_nulls))
 
-    def history(self, packed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def history(
+        self, packed: DataFrame, columns: Sequence[str], hot: HotKeys | None = None
+    ) -> DataFrame:
         """Every version of each key with ``columns`` and its period of validity (SCD type 2).
 
         Changes of equal sequence form one step, and each step without a delete is a version.
@@ -118,7 +121,7 @@ class ChangeFlow:
 
         needed = packed.select(*dict.fromkeys([*self.keys, *self.change_order, *columns]))
         return (
-            scan(needed, self.keys, self.sequence_by, running, merge_ties=steps)
+            scan(needed, self.keys, self.sequence_by, running, merge_ties=steps, hot=hot)
             .where("_versions = 1")
             .select(
                 *self.keys,

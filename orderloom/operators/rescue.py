@@ -36,12 +36,21 @@ def type_records(
     """
     # Header names may hold any character, so the columns are numbered until the last step.
     slots = {f"_slot_{i}": name for i, name in enumerate(column_types)}
-    texts = records.withColumns({slot: _field(name) for slot, name in slots.items()})
+    texts = records.withColumns(
+        {slot: _field(F.col("header"), F.col("fields"), name) for slot, name in slots.items()}
+    )
     typed = texts.withColumns(
         {slot: parse(F.col(slot), column_types[name]) for slot, name in slots.items()}
     )
-    values = [F.col(slot).alias(name) for slot, name in slots.items()]
-    return typed.select(*keep, *values, F.to_json(_leftovers(slots)).alias(RESCUED))
+    # Searching a record for leftovers is slow, so a count first shows whether it can have any.
+    filled_slots = " + ".join(["0", *(f"int({slot} IS NOT NULL)" for slot in slots)])
+    is_placed = f"array_size(array_remove(fields, '')) = {filled_slots}"
+    doubtful = F.expr(f"if({is_placed}, NULL, struct(header, fields, line))").alias("_doubtful")
+    return typed.select(*keep, *slots, doubtful).select(
+        *keep,
+        *(F.col(slot).alias(name) for slot, name in slots.items()),
+        F.when(F.isnotnull("_doubtful"), _leftovers(F.col("_doubtful"), slots)).alias(RESCUED),
+    )
 
 
 def count_fitting_values(records: DataFrame) -> DataFrame:
@@ -71,25 +80,17 @@ def inferred_type(min_fit: float = 1.0) -> Column:
     return F.coalesce(*candidates, F.lit("string"))
 
 
-def _field(name: str) -> Column:
-    place = F.array_position("header", name).cast("int") - 1
-    return F.nullif(F.get("fields", place), F.lit(""))
+def _field(header: Column, fields: Column, name: Column | str) -> Column:
+    """The text under the first header entry of that name; null if it is absent or empty."""
+    place = F.array_position(header, name).cast("int") - 1
+    return F.nullif(F.get(fields, place), F.lit(""))
 
 
-def _leftovers(slots: Mapping[str, str]) -> Column:
-    """What did not reach its slot, as a map from header name to text; null if all did.
-
-    Building the map is slow, so a count first shows whether there is anything to look for.
-    """
-    placed = F.array_compact(F.array(*(F.when(F.isnotnull(s), name) for s, name in slots.items())))
-    filled_slots = " + ".join(["0", *(f"int({slot} IS NOT NULL)" for slot in slots)])
-
-    def is_left_over(pair: Column, place: Column) -> Column:
-        is_first = F.array_position("header", pair["header"]) == place + 1
-        return (pair["fields"] != "") & is_first & ~F.array_contains(placed, pair["header"])
-
-    pairs = F.filter(F.arrays_zip("header", "fields"), is_left_over)
-    return F.when(F.isnull("fields"), F.create_map(F.lit(WHOLE_LINE), "line")).when(
-        F.expr(f"size(array_remove(fields, '')) > {filled_slots}") & (F.size(pairs) > 0),
-        F.map_from_entries(pairs),
-    )
+def _leftovers(record: Column, slots: Mapping[str, str]) -> Column:
+    """What did not reach its slot, as JSON from header name to text; null if all did."""
+    placed = F.array(*(F.when(F.isnotnull(slot), name) for slot, name in slots.items()))
+    names = F.array_except(record["header"], placed)
+    texts = F.transform(names, lambda name: _field(record["header"], record["fields"], name))
+    filled = F.map_filter(F.map_from_arrays(names, texts), lambda _, text: text.isNotNull())
+    whole_line = F.when(F.isnull(record["fields"]), F.create_map(F.lit(WHOLE_LINE), record["line"]))
+    return F.nullif(F.to_json(F.coalesce(whole_line, filled)), F.lit("{}"))

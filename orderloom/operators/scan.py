@@ -86,16 +86,17 @@ def scan(
     order_by: Sequence[str],
     columns: Mapping[str, Running],
     merge_ties: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``columns``, computed within each group of ``keys`` in ascending ``order_by``.
 
     ``order_by`` must tell the rows of a group apart, at the latest after ``merge_ties``, an
-    aggregation by keys and order that shares the window's shuffle. ``rows`` are read more than
-    once, so they should be cheap to compute.
+    aggregation by keys and order that shares the window's shuffle. ``rows`` are read once more
+    if there are hot keys, and once to find these unless ``hot`` is given.
     """
     if not keys:
         return _scan_in_pieces(merge_ties(rows), keys, order_by, columns)
-    hot = HotKeys.of(rows, keys)
+    hot = HotKeys.of(rows, keys) if hot is None else hot
     window = Window.partitionBy(*keys).orderBy(*order_by)
     small = merge_ties(rows.where(~hot.include(keys)).repartition(*keys)).withColumns(
         {name: running.inside(window) for name, running in columns.items()}

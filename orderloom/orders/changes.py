@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import expressions
 from orderloom.operators.cdc import IS_DELETE, ChangeFlow
+from orderloom.operators.skew import HotKeys
 from orderloom.orders.cleaning import DERIVED_FIELDS, clean_events, is_credit_note
 from orderloom.orders.schema import CHANGE_COLUMNS
 from orderloom.orders.validation import valid_rows
@@ -135,10 +136,18 @@ def ends_deleted() -> Column:
     return F.max(F.struct(*ORDER_LINES.sequence_by, IS_DELETE))[IS_DELETE]
 
 
-def line_history(changes: DataFrame) -> DataFrame:
-    """Every version of each order line, with the period in which it was valid."""
+def hot_lines(rows: DataFrame) -> HotKeys:
+    """The plain keys of the lines that have very many clean rows or changes."""
+    return HotKeys.of(with_plain_key(rows), [LINE_KEY])
+
+
+def line_history(changes: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Every version of each order line, with the period in which it was valid.
+
+    Given the ``hot_lines``, it saves a pass over the changes.
+    """
     packed = ORDER_LINES.pack(changes).withColumn("order_date", F.to_date("invoice_timestamp"))
-    return with_hashed_key(ORDER_LINES.history(packed, HISTORY_COLUMNS))
+    return with_hashed_key(ORDER_LINES.history(packed, HISTORY_COLUMNS, hot))
 
 
 def credit_lines(changes: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def latest_state_as_of(spark: SparkSession, data_dir: str, moment: str = "2025-0
 
 def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each order line with the period in which it was valid."""
-    versions = line_history(Layers(spark, data_dir).changes)
+    layers = Layers(spark, data_dir)
+    versions = line_history(layers.changes, layers.hot_lines)
     return Table(spark, scratch_folder(spark, "history")).replace(versions).read()
 
 

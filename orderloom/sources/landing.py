@@ -82,9 +82,12 @@ def stream_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_records(files: DataFrame) -> DataFrame:
-    """The records of a table of files with ``file_name`` and ``content``."""
-    is_small = F.octet_length("content") <= SMALL_FILE_BYTES
+    """The records of a stored table of files with ``file_name`` and ``content``."""
     tasks = files.sparkSession.sparkContext.defaultParallelism
+    # Text compresses so well that a table too small to be split can still take long to parse.
+    if files.rdd.getNumPartitions() < tasks:
+        files = files.repartition(tasks, "file_name")
+    is_small = F.octet_length("content") <= SMALL_FILE_BYTES
     spread = _data_lines(files.where(~is_small)).repartition(tasks)
     return _records(_data_lines(files.where(is_small)).union(spread))
 

@@ -4,7 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.orders.changes import as_changes, credit_lines, live_lines
+from orderloom.operators.skew import HotKeys
+from orderloom.orders.changes import as_changes, credit_lines, hot_lines, live_lines
 from orderloom.orders.cleaning import clean_events
 from orderloom.orders.sales import daily_sales
 from orderloom.orders.validation import valid_rows
@@ -32,6 +33,11 @@ class Layers:
         """The valid rows as upserts and deletes."""
         return as_changes(self.valid)
 
+    @cached_property
+    def hot_lines(self) -> HotKeys:
+        """The order lines with very many events. Ahead of validation this reads three columns."""
+        return hot_lines(self.clean)
+
     @cached_property
     def lines(self) -> DataFrame:
         """The order lines that are live after all changes."""
