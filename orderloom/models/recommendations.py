@@ -21,7 +21,7 @@ from orderloom.storage.scratch import materialize
 _ALL = "*"
 
 # The places that one task looks up at a time, even for a customer who owns nearly everything.
-_PLACES_PER_ROW = 1000
+PLACES_PER_ROW = 1000
 
 
 def recommend(lines: DataFrame, count: int = 10, prior: float = 10.0) -> DataFrame:
@@ -110,7 +110,7 @@ def _shelves(words: DataFrame, pulls: DataFrame) -> DataFrame:
 def _places_to_look(tastes: DataFrame, count: int) -> DataFrame:
     """The head of each shelf, long enough to hold ``count`` products the customer does not own."""
     depth = F.col("owns") + count
-    starts = F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW)))
+    starts = F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_ROW)))
     stretches = tastes.withColumn("start", starts).repartition("customer_id", "shelf", "start")
-    places = F.explode(F.sequence("start", F.least(F.col("start") + _PLACES_PER_ROW - 1, depth)))
+    places = F.explode(F.sequence("start", F.least(F.col("start") + PLACES_PER_ROW - 1, depth)))
     return materialize(stretches, "tastes").withColumn("place", places).drop("owns", "start")

@@ -11,7 +11,8 @@ def on_days(column: str, days: Collection[str] | None) -> Column:
     if not days:
         return F.lit(days is None)
     dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"to_date({column}) IN ({dates})")
+    # Only the plain comparison lets a scan skip files by a time column.
+    return F.expr(f"{column} >= DATE '{min(days)}' AND to_date({column}) IN ({dates})")
 
 
 def days_of(rows: DataFrame, column: Column | str) -> set[str]:

@@ -39,11 +39,15 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
 
 
 @contextmanager
-def name_blocked(spark: SparkSession, folder: str, name: str) -> Iterator[None]:
-    """Occupy an unused name with an empty folder, and take just that empty folder away again."""
-    file_system, placeholder = _locate(spark, f"{folder}/{name}")
+def next_number_blocked(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Keep the next file of a numbered series from being written while the block runs.
+
+    Its name is taken by a new, empty folder, and only that folder is taken away again.
+    """
+    numbers = [int(name) for name in list_names(spark, folder) if name.isdigit()]
+    file_system, placeholder = _locate(spark, f"{folder}/{max(numbers, default=-1) + 1}")
     if file_system.exists(placeholder) or not file_system.mkdirs(placeholder):
-        raise FileExistsError(f"{name} is already in use in {folder}")
+        raise FileExistsError(f"another job is writing to {folder}")
     try:
         yield
     finally:

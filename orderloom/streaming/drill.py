@@ -3,7 +3,7 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from orderloom.storage.files import list_names, name_blocked
+from orderloom.storage.files import next_number_blocked
 from orderloom.streaming.stream_table import StreamTable
 
 
@@ -13,9 +13,7 @@ def fail_before_recording_progress(table: StreamTable, stream: DataFrame) -> Non
     The failure is a real one: while the query runs, the name of its next commit file is taken.
     The table must have had a run before, and the stream must hold something new.
     """
-    commits = f"{table.checkpoint}/commits"
-    recorded = [int(name) for name in list_names(table.spark, commits) if name.isdigit()]
-    with name_blocked(table.spark, commits, str(max(recorded, default=-1) + 1)):
+    with next_number_blocked(table.spark, f"{table.checkpoint}/commits"):
         try:
             table.append(stream)
         except StreamingQueryException as error:

@@ -41,7 +41,9 @@ class EvolvingTable:
 
     def ingest(self, landing: str) -> Self:
         """Load the files in ``landing`` that no earlier run has loaded."""
-        self.records.append(stream_records(self.spark, landing)).feed(self.table, self._append)
+        only_if_broken = F.when(F.isnull("fields"), F.col("line"))
+        records = stream_records(self.spark, landing).withColumn("line", only_if_broken)
+        self.records.append(records).feed(self.table, self._append)
         return self
 
     def read(self) -> DataFrame:

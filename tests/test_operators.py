@@ -7,13 +7,15 @@ from collections import Counter
 from itertools import accumulate, combinations, pairwise
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderloom.operators import joins, scan, skew
 from orderloom.operators.asof import as_of_join
 from orderloom.operators.components import smallest_connected
-from orderloom.operators.diff import row_changes
+from orderloom.operators.diff import change_sign, row_changes
 from orderloom.operators.itemsets import frequent_itemsets
 from orderloom.operators.layout import clustered
 from orderloom.operators.profile import frequent_values, profile_columns
@@ -149,6 +151,19 @@ def test_row_changes_treat_nulls_and_nan_as_equal(spark):
     ]
 
 
+_TABLES = st.dictionaries(st.none() | st.integers(0, 20), st.none() | st.integers(0, 2))
+
+
+@given(before=_TABLES, after=_TABLES)
+def test_applying_row_changes_to_one_version_gives_the_other(spark, before, after):
+    old, new = (frame(spark, "key int, value int", rows.items()) for rows in (before, after))
+    rows = Counter(before.items())
+    changes = row_changes(old, new, ["key"]).withColumn("change_type", change_sign())
+    for key, value, sign in changes.collect():
+        rows[key, value] += sign
+    assert rows == Counter(after.items())
+
+
 @pytest.mark.parametrize("limit", [10, 0], ids=["broadcast", "shuffled"])
 def test_filters_by_keys_are_right_on_both_sides_of_the_broadcast_limit(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
