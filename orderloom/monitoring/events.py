@@ -1,6 +1,6 @@
 """Where bad, incomplete, late and repeated events come from."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,25 +9,13 @@ from orderloom.functions.parsing import parse_json_object
 from orderloom.functions.text import has_text
 from orderloom.functions.times import month_start, whole_seconds_between
 from orderloom.operators.profile import profile_columns
-from orderloom.orders.validation import EVENT_IDENTITY, REQUIREMENTS, all_reasons, valid_rows
-from orderloom.orders.volumes import fate_counts, named_layers, with_fate
+from orderloom.orders.changes import DELETE, UPSERT
+from orderloom.orders.validation import EVENT_IDENTITY, REQUIREMENTS, all_reasons
+from orderloom.orders.volumes import fate_counts, named_layers, rows_that, tally_events, with_fate
 
 # The field name under which rescued data is reported that is not a JSON object.
 UNPARSED = "_unparsed"
 
-# The stations of a row on its way from the raw table to daily sales.
-_STATIONS = (
-    "clean_rows",
-    "rejected_rows",
-    "duplicate_rows",
-    "final_rows",
-    "upsert_rows",
-    "delete_rows",
-    "live_lines",
-    "lines_without_country",
-    "gold_lines",
-)
-
 
 def rescued_fields(raw: DataFrame) -> DataFrame:
     """Which fields end up in rescued data, how often, since when and with which usual value."""
@@ -119,25 +107,22 @@ def repeated_deliveries(valid: DataFrame) -> DataFrame:
 
 def reconcile_layers(clean: DataFrame, lines: DataFrame) -> DataFrame:
     """Per order date, how many rows pass each station between raw events and daily sales."""
-    fates = fate_counts("clean_rows", "rejected_rows", "upsert_rows", "delete_rows")
-    events = valid_rows(clean).groupBy(*EVENT_IDENTITY).count()
-    in_gold = has_text("country")
-    parts = [
-        with_fate(clean).groupBy("order_date").agg(*fates),
-        events.groupBy(F.to_date("invoice_timestamp").alias("order_date")).agg(
-            F.sum(F.col("count") - 1).alias("duplicate_rows"), F.count("*").alias("final_rows")
-        ),
-        lines.groupBy("order_date").agg(
-            F.count("*").alias("live_lines"),
-            F.count_if(~in_gold).alias("lines_without_country"),
-            F.count_if(in_gold).alias("gold_lines"),
-        ),
-    ]
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        .groupBy("order_date")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _STATIONS))
+    copies, operation, in_gold = F.col("copies"), F.col("cdc_operation"), has_text("country")
+    events = tally_events(clean).withColumn("order_date", F.to_date("invoice_timestamp"))
+    of_events = events.groupBy("order_date").agg(
+        F.sum(copies).alias("clean_rows"),
+        rows_that(operation.isNull(), copies).alias("rejected_rows"),
+        rows_that(operation.isNotNull(), copies - 1).alias("duplicate_rows"),
+        F.count(operation).alias("final_rows"),
+        rows_that(operation == UPSERT, copies).alias("upsert_rows"),
+        rows_that(operation == DELETE, copies).alias("delete_rows"),
+    )
+    of_lines = lines.groupBy("order_date").agg(
+        F.count("*").alias("live_lines"),
+        F.count_if(~in_gold).alias("lines_without_country"),
+        F.count_if(in_gold).alias("gold_lines"),
     )
+    return of_events.join(of_lines, "order_date", "left").fillna(0)
 
 
 def ingest_lag(clean: DataFrame, rank_error: float) -> DataFrame:

@@ -10,7 +10,7 @@ from orderloom.operators.rescue import RESCUED
 from orderloom.orders.changes import DELETE, UPSERT, as_changes, change_operation, live_keys
 from orderloom.orders.cleaning import CLEAN_NAMES
 from orderloom.orders.schema import RAW_COLUMNS
-from orderloom.orders.validation import distinct_events, valid_rows, with_rejection_reason
+from orderloom.orders.validation import EVENT_IDENTITY, valid_rows, with_rejection_reason
 
 # The metrics of the quality summary and the group that each is reported under.
 METRIC_GROUPS = {
@@ -42,12 +42,22 @@ def fate_counts(*names: str) -> list[Column]:
     return [counts[name].alias(name) for name in names or counts]
 
 
+def tally_events(clean: DataFrame) -> DataFrame:
+    """One row per distinct event with its ``copies``. Rejected ones have no ``cdc_operation``.
+
+    The volumes of the clean, rejected, final and change layers all follow from this one pass.
+    """
+    events = with_fate(clean).groupBy(*EVENT_IDENTITY, "has_rescued_data", "cdc_operation")
+    return events.agg(F.count("*").alias("copies"))
+
+
 def summarise_tables(
     clean: DataFrame, rejected: DataFrame, final: DataFrame, changes: DataFrame, latest: DataFrame
 ) -> DataFrame:
     """The quality summary of five stored tables, each counted on its own."""
+    rescued = rows_that(F.col("has_rescued_data"))
     return _stacked(
-        _metrics(clean, _clean_counts()),
+        _metrics(clean, {"clean_rows": F.count("*"), "clean_rescued_rows": rescued}),
         _metrics(rejected, {"rejected_rows": F.count("*")}),
         _metrics(final, {"valid_final_rows": F.count("*")}),
         _metrics(changes, _operation_counts()),
@@ -56,16 +66,29 @@ def summarise_tables(
 
 
 def summarise_events(clean: DataFrame) -> DataFrame:
-    """The same summary without stored tables: one pass gives all metrics that go row by row."""
-    valid = valid_rows(clean)
-    by_row = _clean_counts() | {"rejected_rows": F.count("rejection_reason")} | _operation_counts()
+    """The same summary without stored tables, from one pass by event and one by order line."""
+    copies = F.col("copies")
+    by_event = {
+        "clean_rows": F.zeroifnull(F.sum(copies)),
+        "clean_rescued_rows": rows_that(F.col("has_rescued_data"), copies),
+        "rejected_rows": F.zeroifnull(rows_that(F.isnull("cdc_operation"), copies)),
+        "valid_final_rows": F.count("cdc_operation"),
+        **_operation_counts(copies),
+    }
     return _stacked(
-        _metrics(with_fate(clean), by_row),
-        _metrics(distinct_events(valid), {"valid_final_rows": F.count("*")}),
-        _metrics(live_keys(as_changes(valid)), {"latest_state_rows": F.count("*")}),
+        _metrics(tally_events(clean), by_event),
+        _metrics(live_keys(as_changes(valid_rows(clean))), {"latest_state_rows": F.count("*")}),
     )
 
 
+def rows_that(condition: Column, copies: Column | int = 1) -> Column:
+    """Aggregate: the rows that meet a condition, where each stands for ``copies``.
+
+    It is null if the condition is known for no row, which tells "no data" from "none".
+    """
+    return F.sum(condition.cast("bigint") * copies)
+
+
 def named_layers(raw: DataFrame, clean: DataFrame) -> dict[str, DataFrame]:
     """The raw and the clean layer under the names that reports give them."""
     return {"bronze": raw.select(*RAW_COLUMNS), "silver_clean": clean}
@@ -81,24 +104,14 @@ def _audit(layer: str, rows: DataFrame) -> DataFrame:
     counts = rows.agg(
         F.lit(layer).alias("source_layer"),
         F.count("*").alias("row_count"),
-        _rows_that(F.isnotnull(rescued)).alias("rescued_row_count"),
+        rows_that(F.isnotnull(rescued)).alias("rescued_row_count"),
     )
     return counts.withColumn("column_name", F.explode(F.lit(rows.columns)))
 
 
-def _rows_that(condition: Column) -> Column:
-    """The rows that meet a condition; null without rows, which tells "no data" from "none"."""
-    return F.sum(condition.cast("bigint"))
-
-
-def _clean_counts() -> dict[str, Column]:
-    rescued = _rows_that(F.col("has_rescued_data"))
-    return {"clean_rows": F.count("*"), "clean_rescued_rows": rescued}
-
-
-def _operation_counts() -> dict[str, Column]:
+def _operation_counts(copies: Column | int = 1) -> dict[str, Column]:
     return {
-        f"cdc_{operation.lower()}_rows": _rows_that(F.col("cdc_operation") == operation)
+        f"cdc_{operation.lower()}_rows": rows_that(F.col("cdc_operation") == operation, copies)
         for operation in (UPSERT, DELETE)
     }
 
