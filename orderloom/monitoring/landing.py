@@ -17,7 +17,7 @@ def infer_schema(files: DataFrame) -> DataFrame:
     return (
         names.groupBy("column_name")
         .agg(F.count("*").alias("file_count"))
-        .join(count_fitting_values(file_records(files)), "column_name", "left")
+        .join(count_fitting_values(file_records(files)).drop("place"), "column_name", "left")
         .fillna(0)
         .withColumn("inferred_type", inferred_type())
     )

@@ -56,19 +56,21 @@ def type_records(
 def count_fitting_values(records: DataFrame) -> DataFrame:
     """Per ``column_name`` with a filled field: ``value_count``, and how many fit each type.
 
-    Most values recur, so each distinct one is counted first and then examined once.
+    ``place`` is the column's mean position in the headers. Most values recur, so each distinct
+    one is counted first and then examined once.
     """
     values = (
         records.select("header", F.posexplode("fields").alias("place", "value"))
         .where("value != '' AND array_position(header, header[place]) = place + 1")
         .groupBy(F.expr("header[place] AS column_name"), "value")
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("place").alias("places"))
     )
     fitting = [
         F.sum(fits(F.col("value"), kind).cast("int") * F.col("count")).alias(f"{name}_count")
         for name, kind in INFERRED_TYPES.items()
     ]
-    return values.groupBy("column_name").agg(F.sum("count").alias("value_count"), *fitting)
+    place = (F.sum("places") / F.sum("count")).alias("place")
+    return values.groupBy("column_name").agg(F.sum("count").alias("value_count"), *fitting, place)
 
 
 def inferred_type(min_fit: float = 1.0) -> Column:

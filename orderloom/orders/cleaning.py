@@ -49,6 +49,8 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     The raw columns may have any type that converts to the one in ``EVENT_TYPES``, text included.
     """
     stored_types = dict(raw.dtypes)
+    if missing := [name for name in RAW_COLUMNS if name not in stored_types]:
+        raise ValueError(f"the raw events lack the columns {', '.join(missing)}")
     fields = [
         _standardised(name, stored_types[name]).alias(CLEAN_NAMES.get(name, name))
         for name in RAW_COLUMNS

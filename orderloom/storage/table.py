@@ -67,9 +67,15 @@ class Table:
         record = self._record(self.version() if version is None else version)
         return self._rows(record["schema"], record["folders"])
 
-    def replace(self, rows: DataFrame, progress: int | None = None) -> Self:
-        """Publish ``rows`` as the whole contents."""
-        return self._publish(rows, [], progress)
+    def replace(
+        self, rows: DataFrame, progress: int | None = None, days: Collection[str] | None = None
+    ) -> Self:
+        """Publish ``rows`` as the whole contents.
+
+        If only some ``days`` differ from before, naming them spares work for the tables that
+        follow this one.
+        """
+        return self._publish(rows, [], progress, days)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> Self:
         """Add ``rows``. They may bring new columns, which are null in the earlier rows."""

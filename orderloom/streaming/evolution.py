@@ -71,6 +71,7 @@ class EvolvingTable:
             keep_greatest(unseen, ["folded"], ["value_count"])
             .orderBy(F.desc("value_count"), "column_name")
             .limit(max(self.max_columns - len(known), 0))
+            .orderBy("place", "column_name")
             .select("column_name", inferred_type(self.min_fit))
         )
         return {name: INFERRED_TYPES.get(kind, "string") for name, kind in admitted.collect()}

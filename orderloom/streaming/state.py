@@ -84,5 +84,5 @@ class LatestState:
         """
         state = self.table.read()
         forgotten = F.col(IS_DELETE) & F.coalesce(expired, F.lit(False))
-        self.table.replace(state.where(~forgotten))
+        self.table.replace(state.where(~forgotten), days=())
         return state.where(forgotten).select(*self.flow.keys)

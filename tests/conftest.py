@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
     chosen = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",

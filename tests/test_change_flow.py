@@ -117,6 +117,7 @@ def test_only_a_forgotten_delete_lets_an_older_upsert_revive_a_line(spark, tmp_p
     deleted = {"order_status": "deleted"}
     state.merge(changes_at(spark, day_10=deleted, day_20={"StockCode": "KITE", **deleted}))
     assert state.forget_deleted(sequenced_before("2025-03-15")).count() == 1
+    assert state.table.days_changed(1, 2) == set()
     state.merge(changes_at(spark, day_01={}, day_02={"StockCode": "KITE"}))
     assert values(state.read(), "stock_code") == ["MUG"]
 

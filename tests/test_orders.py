@@ -4,6 +4,8 @@ import hashlib
 import math
 from datetime import date
 
+import pytest
+
 from orderloom.orders.changes import live_lines, order_changes
 from orderloom.orders.cleaning import clean_events
 from orderloom.orders.repair import repair_rejected
@@ -50,6 +52,11 @@ def test_unreadable_number_text_becomes_null_and_stops_nothing(spark):
     assert values(rows, *columns) == [(3, None, None, False)]
 
 
+def test_missing_raw_columns_are_named(spark):
+    with pytest.raises(ValueError, match="Country, promo_code"):
+        clean_events(raw_events(spark, []).drop("promo_code", "Country"))
+
+
 def test_a_row_is_rejected_for_the_first_of_its_defects(spark):
     defects = {
         "rescued_data_present": {"_rescued_data": ""},

@@ -4,9 +4,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from orderloom.operators.expectations import (
+    Expectation,
+    ExpectationFailed,
+    enforce,
+    naming_failures,
+)
 from orderloom.orders.changes import order_changes
 from orderloom.orders.rules import SALES_RULES
-from orderloom.sources.datasets import EVENTS, NEW_EVENTS, table_path
+from orderloom.sources.datasets import EVENTS, NEW_EVENTS, read_tables, table_path
 from orderloom.sources.streams import stream_parquet
 from orderloom.streaming.drill import fail_before_recording_progress
 from orderloom.streaming.hourly_sales import HourlySales
@@ -113,6 +119,25 @@ def test_a_crash_before_recording_progress_doubles_no_row_and_no_count(spark, tm
     assert values(counts) == [(1, 1, 0), (2, 3, 0)]
 
 
+def test_a_catalog_table_gives_the_same_changes_as_batch_and_stream(spark, data_folders, tmp_path):
+    read_tables(spark, data_folders["awkward"], EVENTS).write.saveAsTable("raw_orders")
+    stream = order_changes(spark.readStream.table("raw_orders"))
+    stored = change_table(spark, str(tmp_path)).append(stream)
+    assert_same_rows(stored.read(), order_changes(spark.read.table("raw_orders")))
+
+
+def test_drop_and_fail_rules_guard_a_stream(spark, tmp_path, deliver):
+    rules = [
+        Expectation("placed", "Country IS NOT NULL", "drop"),
+        Expectation("counted", "Quantity IS NOT NULL", "fail"),
+    ]
+    table = StreamTable(spark, f"{tmp_path}/table")
+    table.append(enforce(deliver(event(), event(Country=None)), rules))
+    with pytest.raises(ExpectationFailed, match="counted"), naming_failures(rules):
+        table.append(enforce(deliver(event(), event(Country=None, Quantity=None)), rules))
+    assert table.read().count() == 1
+
+
 def test_a_stream_table_can_keep_running(spark, tmp_path, deliver):
     table = StreamTable(spark, f"{tmp_path}/table")
     with table.running(deliver(event()), processingTime="0 seconds") as query:
