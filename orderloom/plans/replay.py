@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import money
 from orderloom.functions.times import month_start
 from orderloom.operators.cdc import IS_DELETE
+from orderloom.operators.days import on_days
 from orderloom.operators.dedupe import keep_greatest
 from orderloom.operators.joins import filter_by_keys
 from orderloom.orders.changes import LINE_KEY, ORDER_LINES
@@ -36,7 +37,8 @@ class MonthlyReplay:
         last_stored = self.table.progress()
         for month, count in sorted(dated.groupBy(_MONTH).count().collect()):
             if month.toordinal() > last_stored:
-                self._apply(dated.where(F.col(_MONTH) == month), count, month.toordinal())
+                of_month = dated.where(on_days(_MONTH, [month.isoformat()]))
+                self._apply(of_month, count, month.toordinal())
         if not self.table.version():
             self._apply(dated, count=0, progress=0)
         return self

@@ -10,7 +10,7 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
-from tests.support import HEADER, at, write_data_folder
+from tests.support import HEADER, at, event, write_data_folder
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -136,3 +136,22 @@ def write_awkward_data(folder: Path, seed: int = 1) -> str:
     ]
     backfill = [as_text(chance, row) for row in events[2600:]]
     return write_data_folder(folder, events[:2000], events[2000:2600], backfill, files)
+
+
+def write_extreme_data(folder: Path) -> str:
+    """A data folder with the calendar's ends and seams, and two lines that share one key."""
+    moments = {
+        "1/1/0001 0:00": "0001-01-03 00:10",
+        "10/10/1582 1:00": "1582-10-10 01:00",
+        "12/31/1969 23:59": "1969-12-31 23:59:59.5",
+        "12/31/9999 23:59": "9999-12-31 23:59:59.999999",
+    }
+    placed = [event(InvoiceNo=day, InvoiceDate=day, ingest_ts=at(t)) for day, t in moments.items()]
+    kites = [row | {"StockCode": "KITE"} for row in placed]
+    deleted = [row | {"order_status": "deleted"} for row in kites]
+    twins = [
+        event(InvoiceNo="a||b", StockCode="c", Quantity=5),
+        event(InvoiceNo="a", StockCode="b||c"),
+    ]
+    amended = [row | {"Quantity": 3} for row in placed + kites]
+    return write_data_folder(folder, placed + kites + deleted + twins, amended)

@@ -6,7 +6,7 @@ import hypothesis
 import pytest
 
 from orderloom.session import build_session, settings
-from tests.awkward import write_awkward_data
+from tests.awkward import write_awkward_data, write_extreme_data
 from tests.support import sample_data, write_data_folder
 
 # Each example is a Spark job, so there are few examples and each holds many cases.
@@ -56,5 +56,6 @@ def data_folders(tmp_path_factory) -> dict[str, str]:
         "sample": sample_data("sf0.001"),
         "larger sample": sample_data("sf0.01"),
         "awkward": write_awkward_data(tmp_path_factory.mktemp("awkward")),
+        "extreme": write_extreme_data(tmp_path_factory.mktemp("extreme")),
         "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
     }
