@@ -64,13 +64,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
@@ -100,7 +100,7 @@ class Journal:
 
     def write(self, number: int, record: dict) -> None:
         """Add a record; raises ``FileExistsError`` if its number is taken."""
-        create_text(self.spark, self._file(number), json.dumps(record))
+        create_file(self.spark, self._file(number), json.dumps(record).encode())
 
     def _file(self, number: int) -> str:
         return f"{self.folder}/{number:08d}.json"
