@@ -12,16 +12,21 @@ MAX_BROADCAST_KEYS = 1_000_000
 # 30 million keys it lets 3% of the other keys through.
 BLOOM_WORDS = 2**22
 
+# With more keys than this, the filter would let a third of all other rows through.
+MAX_BLOOM_KEYS = 100_000_000
+
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
     """The rows whose key is among ``keys`` (``how="semi"``) or is not (``"anti"``).
 
     ``key_count`` is the number of rows in ``keys`` or more. Up to ``MAX_BROADCAST_KEYS`` they
     are broadcast and ``rows`` stay where they are. Beyond that, only the rows that a Bloom filter
-    leaves in doubt are shuffled to meet the keys.
+    leaves in doubt are shuffled to meet the keys, and beyond ``MAX_BLOOM_KEYS`` all are.
     """
     if key_count <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(keys), keys.columns, how)
+    if key_count > MAX_BLOOM_KEYS:
+        return rows.join(keys.distinct(), keys.columns, how)
     decided = prefilter_by_keys(rows, keys).join(keys.distinct(), keys.columns, how)
     return decided if how == "semi" else decided.unionByName(prefilter_by_keys(rows, keys, "anti"))
 
@@ -33,7 +38,8 @@ def prefilter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "semi") -> Da
     at most ``BLOOM_WORDS`` however many keys come: more keys only let more rows through.
     """
     hashed = key_hash_sql(keys.columns)
-    word = f"pmod({hashed}, {BLOOM_WORDS})"
+    word = F.expr(f"pmod({hashed}, {BLOOM_WORDS})")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46, 52))
-    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND _bits | {bits} = _bits"), how)
+    words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    has_bits = words["_bits"].bitwiseOR(F.expr(bits)) == words["_bits"]
+    return rows.join(F.broadcast(words), (words["_word"] == word) & has_bits, how)
