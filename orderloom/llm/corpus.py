@@ -24,6 +24,7 @@ _WORKING_TABLE = {
     # Nothing reads the shuffles behind a table once it is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 * BATCH_BYTES),
 }
 
 Columns = Mapping[str, Iterable]
