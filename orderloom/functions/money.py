@@ -1,54 +1,55 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
-A sum of doubles depends on the order of its rows, and so on partitioning and retries. Amounts
-are therefore added as whole cents, which is also several times cheaper than Spark's wide
-decimals. Where that is impossible (NaN, infinities, absurd magnitudes), the result is that of
-plain doubles, so such values carry over and stop nothing.
+A sum of doubles depends on the order of its rows, and so on partitioning and retries. Amounts are
+therefore added as decimals. What no decimal can hold (NaN, infinities, 1e28 and more) is added
+apart and joins the sum at the end, so it carries over, stops nothing and spoils no other amount.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# A double holds every decimal number of up to 15 digits.
-_EXACT_BELOW = 1e15
-
 
 def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """Aggregate: the exact sum of amounts with two places, 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount
-    parts = [F.try_sum(_scaled(amount, 100)), F.max(F.abs(amount)), F.sum(amount)]
-    cents, largest, plain = parts if over is None else [part.over(over) for part in parts]
-    return F.coalesce(F.when(largest * 100 < _EXACT_BELOW, cents / 100), plain, F.lit(0.0))
+    parts = [F.sum(_decimal(amount)), F.sum(_apart(amount))]
+    exact, apart = parts if over is None else [part.over(over) for part in parts]
+    return F.zeroifnull(exact.cast("double")) + F.zeroifnull(apart)
 
 
 def mean_price(name: str) -> Column:
     """Aggregate: the exact mean of non-negative prices, rounded half up to two places.
 
-    Prices are added in millionths. The few that have more places also add these, as a
-    remainder in units of 1e-20.
+    No decimal has room for both large prices and many places, so what a price has beyond two
+    places is summed on its own. Only whole half cents of that can change the rounded mean.
     """
-    price = F.col(name)
-    millionths = _scaled(price, 10**6)
-    surplus = price.try_cast("decimal(30,20)") * 10**6 - millionths
-    remainder = F.when(millionths / 10**6 != price, F.rint(surplus * 1e14))
-    carry = F.floor(F.zeroifnull(F.sum(remainder)) / 1e14)
-    cents = _half_up(F.try_add(F.try_sum(millionths), carry), F.count(price) * 10**4)
-    is_exact = F.max(price) * 10**6 < _EXACT_BELOW
-    return F.coalesce(F.when(is_exact, cents / 100), F.round(F.avg(price), 2))
+    price, count = F.col(name), F.count(name)
+    surplus = price.try_cast("decimal(36,20)") - price.try_cast("decimal(18,2)")
+    has_surplus = F.rint(price * 100) / 100 != price
+    further_places = F.sum(F.when(has_surplus, surplus.cast("decimal(21,20)")))
+    half_cents = F.sum(_decimal(price)) * 200 + F.zeroifnull(F.floor(further_places * 200))
+    mean = _rounded_share(half_cents, count)
+    apart = F.try_divide(F.sum(_apart(price)), count)
+    return F.coalesce(mean + apart, mean, apart)
 
 
 def per_item(amount: str, items: str) -> Column:
     """A non-negative amount divided by a count, exactly, rounded half up to two places."""
-    cents = _half_up(_scaled(F.col(amount), 100), F.col(items))
-    return F.coalesce(cents / 100, F.try_divide(amount, items))
+    share = _rounded_share(_decimal(F.col(amount)) * 200, F.col(items))
+    return F.coalesce(share, F.try_divide(_apart(F.col(amount)), items))
+
+
+def _decimal(amount: Column) -> Column:
+    return amount.try_cast("decimal(30,2)")
 
 
-def _scaled(value: Column, factor: int) -> Column:
-    return F.rint(value * factor).try_cast("bigint")
+def _apart(amount: Column) -> Column:
+    """The amount if ``_decimal`` cannot hold it. To Spark, NaN is greater than any number."""
+    return F.when(F.abs(amount) >= 1e28, amount)
 
 
-def _half_up(dividend: Column, divisor: Column) -> Column:
-    """The rounded quotient of two non-negative integers; null if the divisor is 0."""
-    return F.when(
-        divisor > 0, F.call_function("div", F.try_add(dividend, F.shiftright(divisor, 1)), divisor)
-    )
+def _rounded_share(half_cents: Column, count: Column) -> Column:
+    """A non-negative amount divided by a count and rounded half up; null if the count is 0."""
+    raised = half_cents + count
+    cents = F.try_divide(raised - F.try_mod(raised, 2 * count), 2 * count)
+    return (cents / 100).cast("double")
