@@ -4,7 +4,7 @@ The model has a closed form, so all countries are fitted at once by window aggre
 holds one row per day of one country.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.storage.scratch import materialize
@@ -12,49 +12,60 @@ from orderloom.storage.scratch import materialize
 # Shrinks the growth of small countries, for which a doubling within a year is already unlikely.
 _GROWTH_PENALTY = 365.0**2
 
+_FULL_WEIGHT = 10**6
 
-def forecast_orders(daily: DataFrame, start: str, days: int, memory_days: int = 364) -> DataFrame:
+
+def forecast_orders(
+    daily: DataFrame, start: str, days: int, half_life_days: float = 180
+) -> DataFrame:
     """Forecast ``days`` days from ``start`` for each country that had orders before it.
 
-    The fit uses the ``memory_days`` before ``start``, in which a day without a row has no
-    orders. Later rows only fill ``actual_orders``.
+    The fit uses every day from the first order on, in which a day without a row has no orders. A
+    day counts half as much for each ``half_life_days`` of its age. Later rows only fill
+    ``actual_orders``.
     """
-    calendar = _calendar(daily, start, days, memory_days)
     country = Window.partitionBy("country")
     weekday = Window.partitionBy("country", F.weekday("order_date"))
     is_past = F.col("day") < 0
+    weight, profile, time = F.col("weight"), F.col("profile"), F.col("time")
+
+    def mean(name: str, days_of: WindowSpec) -> Column:
+        return F.try_divide(F.sum(weight * F.col(name)).over(days_of), F.sum(weight).over(days_of))
 
+    # Weights are whole numbers, so that they can serve as frequencies.
+    fading = F.when(is_past, F.ceil(_FULL_WEIGHT * 2 ** (F.col("day") / half_life_days)))
     # Surge days cannot be foreseen, so they are cut down to a high ordinary day.
-    typical = F.median(F.when(is_past, F.col("orders"))).over(weekday)
-    calm = F.when(is_past, F.least("orders", 1.25 * typical + 3 * F.sqrt(typical + 1)))
-    profile, time = F.col("profile"), F.col("time")
-    evidence = F.sum((F.col("calm") - profile) * time).over(country)
-    certainty = F.sum(F.when(is_past, profile * time * time)).over(country)
-    growth = F.zeroifnull(evidence / (certainty + _GROWTH_PENALTY))
+    typical = F.percentile("orders", 0.5, F.zeroifnull(weight)).over(weekday)
+    calm = F.least("orders", 1.25 * typical + 3 * F.sqrt(typical + 1))
+    evidence = F.sum(weight * (F.col("calm") - profile) * time).over(country)
+    certainty = F.sum(weight * profile * time * time).over(country)
+    change = F.zeroifnull(evidence / (certainty + _FULL_WEIGHT * _GROWTH_PENALTY)) * time
     return (
-        calendar.withColumn("calm", calm)
-        .withColumn("profile", F.coalesce(F.avg("calm").over(weekday), F.avg("calm").over(country)))
-        .withColumn("time", F.col("day") - F.avg(F.when(is_past, F.col("day"))).over(country))
-        .withColumn("forecast_orders", F.greatest(profile * (1 + growth * time), F.lit(0.0)))
+        _calendar(daily, start, days)
+        .withColumn("weight", fading)
+        .withColumn("calm", calm)
+        .withColumn("profile", F.coalesce(mean("calm", weekday), mean("calm", country), F.lit(0.0)))
+        .withColumn("time", F.col("day") - F.zeroifnull(mean("day", country)))
+        .withColumn("change", change)
+        # A decline flattens out instead of falling below zero.
+        .withColumn("forecast_orders", F.expr("profile * if(change < 0, exp(change), 1 + change)"))
         .where(~is_past)
         .select("country", "order_date", F.col("orders").alias("actual_orders"), "forecast_orders")
     )
 
 
-def _calendar(daily: DataFrame, start: str, days: int, memory_days: int) -> DataFrame:
+def _calendar(daily: DataFrame, start: str, days: int) -> DataFrame:
     """``orders`` for every country and ``day``, counted from ``start``, without gaps."""
     origin = F.lit(start).cast("date")
     day = F.col("day")
     counts = daily.select("country", F.datediff("order_date", origin).alias("day"), "orders_count")
     counts = materialize(counts, "daily-orders")
-    remembered = counts.where(day.between(-memory_days, -1))
-    first_day = remembered.select(F.zeroifnull(F.min(day))).scalar()
     return (
         counts.where(day < 0)
         .select("country")
         .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(-memory_days), F.lit(days - 1))))
-        .where(day >= first_day)
+        .withColumn("first_day", counts.select(F.min(day)).scalar())
+        .withColumn("day", F.explode(F.sequence("first_day", F.lit(days - 1))))
         .join(counts, ["country", "day"], "left")
         .repartition("country")
         .withColumn("order_date", F.date_add(origin, day))

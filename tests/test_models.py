@@ -48,6 +48,14 @@ def test_the_forecast_learns_the_week_and_does_not_see_the_future(spark):
     ]
 
 
+def test_orders_of_more_than_a_year_ago_still_count_in_the_forecast(spark):
+    start = date(2025, 12, 1)
+    long_ago = [(start - timedelta(age), "Avrenia", 100) for age in range(365, 900)]
+    daily = frame(spark, "order_date date, country string, orders_count bigint", long_ago)
+    (forecast,) = values(forecast_orders(daily, start.isoformat(), 1), "forecast_orders")
+    assert 0 < forecast < 100
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_risks_rank_deleted_lines_first_and_match_their_share(spark, scale):
     found = queries.cancellation_risk(spark, sample_data(scale)).toPandas()
