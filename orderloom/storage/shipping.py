@@ -1,8 +1,8 @@
 """Making the library importable in the Python workers of executors that do not have it."""
 
 import io
+import threading
 import zipfile
-from functools import cache
 from pathlib import Path
 
 from pyspark import SparkContext
@@ -13,15 +13,16 @@ from orderloom.storage.scratch import scratch_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = "orderloom-workers.zip"
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library's source to all present and future executors, once per application."""
-    if _is_shipped(spark.sparkContext):
-        return
-    archive = f"{make_folder(spark, scratch_folder(spark, 'library'))}/{_ARCHIVE}"
-    create_file(spark, archive, _zipped_source())
-    spark.sparkContext.addPyFile(archive)
+    with _shipping:
+        if not _is_shipped(spark.sparkContext):
+            archive = f"{make_folder(spark, scratch_folder(spark, 'library'))}/{_ARCHIVE}"
+            create_file(spark, archive, _zipped_source())
+            spark.sparkContext.addPyFile(archive)
 
 
 def _is_shipped(context: SparkContext) -> bool:
@@ -29,7 +30,6 @@ def _is_shipped(context: SparkContext) -> bool:
     return came_as_archive or any(name.endswith(_ARCHIVE) for name in context.listFiles)
 
 
-@cache
 def _zipped_source() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
