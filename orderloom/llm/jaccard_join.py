@@ -109,7 +109,8 @@ class JaccardJoin:
         share = _SLICE_FACTOR * (100 - self.percent) / 100
         last = min(int(share * 2**64), 2**64 - 1) - 2**63
         schema = "doc_id long, n_shingles long, digest binary, slice array<long>"
-        return stored(map_texts(self._texts, lambda b: _profile(b, width, last), schema), "profiles")
+        profiles = map_texts(self._texts, lambda batch: _profile(batch, width, last), schema)
+        return stored(profiles, "profiles")
 
     @cached_property
     def _texts(self) -> DataFrame:

@@ -39,11 +39,12 @@ def measured(docs: DataFrame, size: Column, quality: Column) -> DataFrame:
     A null or negative size counts as 0. Rows with one id are one document, and rows without an
     id are left out, as in ``identified``.
     """
+    defined = F.nanvl(quality.cast("double"), F.lit(0.0))
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(MIN_QUALITY)).alias("quality"),
+        F.greatest(defined, F.lit(MIN_QUALITY)).alias("quality"),
     )
     return identified(stored(rows, "sizes"))
 
@@ -118,7 +119,8 @@ def _size_per_weight(sources: DataFrame, cap: Column, share: float) -> float:
     while True:
         is_capped = cap <= level * F.col("weight")
         free = share * F.sum("source_size") - F.sum(F.when(is_capped, cap).otherwise(0))
-        (raised,) = sources.agg(F.try_divide(free, F.sum(F.when(~is_capped, F.col("weight"))))).first()
+        sharing = F.sum(F.when(~is_capped, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(free, sharing)).first()
         if raised is None or raised <= level:
             return level
         level = raised

@@ -79,7 +79,7 @@ def pack(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Assemble packed pieces: ``sequence_id``, ``ids``, and the ``doc_ids`` at their ``offsets``."""
+    """Assemble packed pieces: ``sequence_id``, ``ids``, and ``doc_ids`` at their ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

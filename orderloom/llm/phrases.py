@@ -54,7 +54,8 @@ def phrases_of(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     after_last[text[is_last]] = starts[is_last] + 1
     owner = np.concatenate([text, np.arange(len(batch))])
     firsts = np.concatenate([after_previous, after_last]) - bounds[owner]
-    lasts = np.concatenate([np.minimum(starts, ends - width - 1), bounds[1:] - width]) - bounds[owner]
+    before_next = np.minimum(starts, ends - width - 1)
+    lasts = np.concatenate([before_next, bounds[1:] - width]) - bounds[owner]
     bare = _window_rows(batch["doc_id"].take(owner), firsts, lasts)
     both = pa.concat_tables([pa.table(phrases), bare], promote_options="default")
     return pa.record_batch({name: both[name].combine_chunks() for name in both.column_names})

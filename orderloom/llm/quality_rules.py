@@ -79,7 +79,7 @@ def learn_rules(
 def judge(
     statistics: DataFrame, rules: DecisionList, min_words: int = 50, max_repeated_percent: int = 50
 ) -> DataFrame:
-    """Add ``base_failed`` (a fixed rule rejects), ``rule`` (the learned one that does), ``kept``."""
+    """Add ``base_failed`` (a fixed rule rejects), ``rule`` (a learned one does) and ``kept``."""
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
     base_failed = (F.col("n_words") < min_words) | is_repetitive
     rule = rules.first_match()

@@ -117,6 +117,7 @@ def _allocate(spans: np.ndarray, edges: np.ndarray, rule: Rule) -> tuple[np.ndar
     elif rule == "most":
         touched, bounds = ranges(first, last - first + 1), bounds_of(last - first + 1)
         token = owners(bounds)
-        held = np.minimum(ends[token], edges[touched + 1]) - np.maximum(starts[token], edges[touched])
+        inside = spans[is_crossing][token].clip(edges[touched, None], edges[touched + 1, None])
+        held = inside[:, 1] - inside[:, 0]
         chosen[is_crossing] = touched[np.lexsort((-held, token))[bounds[:-1]]]
     return chosen, is_crossing

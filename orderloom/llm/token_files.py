@@ -54,7 +54,7 @@ _LARGE_ROWS = {
 def write_token_files(
     docs: DataFrame, path: str, tokenizer: SharedTokenizer, end_id: int, frames_per_file: int = 16
 ) -> None:
-    """Encode each row's whole text, end it with ``end_id`` and write all to the new folder ``path``.
+    """Encode each row's whole text, end it with ``end_id`` and write all to a new folder.
 
     The texts are shuffled once, into order, and encoded once. Every row is written: a null or
     empty text as just the end id, rows without an id first, and rows with one id in the order of

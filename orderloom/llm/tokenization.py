@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, chain, islice
 from pathlib import Path
+from threading import Timer
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -27,6 +28,9 @@ MAX_KNOWN_WORDS = 900_000
 _MAX_KNOWN_LENGTH = 40
 _WORDS_PER_CALL = 128
 
+# Workers outlive a job. One that has encoded nothing for this long gives the memory back.
+_IDLE_SECONDS = 30
+
 _WHITE_SPACE = b" \t\n\r"
 _PUNCTUATION = b".,;:!?"
 
@@ -77,7 +81,7 @@ class SharedTokenizer:
 
     def encode(self, texts: pa.Array, with_spans: bool = False) -> Tokens:
         """Encode texts without nulls, adding no special tokens and cutting nothing off."""
-        return _worker_encoder(self.definition.value, with_spans).encode(texts)
+        return _worker.encode(self.definition.value, texts, with_spans)
 
 
 class Encoder:
@@ -146,11 +150,26 @@ class Encoder:
         return entries.to_numpy(zero_copy_only=False).tolist()
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str, with_spans: bool) -> Encoder:
-    # Spark runs one task on each core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition, with_spans)
+class _Worker:
+    """The encoder that a worker process keeps from one task to the next, until it lies idle."""
+
+    def __init__(self) -> None:
+        self._encoder = lru_cache(maxsize=1)(Encoder)
+        self._release: Timer | None = None
+
+    def encode(self, definition: str, texts: pa.Array, with_spans: bool) -> Tokens:
+        # Spark runs one task on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if self._release:
+            self._release.cancel()
+        tokens = self._encoder(definition, with_spans).encode(texts)
+        self._release = Timer(_IDLE_SECONDS, self._encoder.cache_clear)
+        self._release.daemon = True
+        self._release.start()
+        return tokens
+
+
+_worker = _Worker()
 
 
 def _works_word_by_word(definition: dict) -> bool:

@@ -58,7 +58,8 @@ def model(spark):
 def test_code_lengths_are_those_of_a_plain_coder(model):
     chance = random.Random(2)
     texts = [prose(chance, 30), "", prose(chance, 30, NORTHERN), "k", "漢字 kalo\x00mi"]
-    training = {lang: [t for _, t, own in labelled_rows() if own == lang and t] for lang in model.trees}
+    rows = [row for row in labelled_rows() if row[1]]
+    training = {lang: [text for _, text, own in rows if own == lang] for lang in model.trees}
     expected = [[plain_code_length(own, text, 3) for own in training.values()] for text in texts]
     assert list(model.trees) == ["north", "south"]
     np.testing.assert_allclose(model.code_lengths(pa.array(texts)), expected)
@@ -91,7 +92,8 @@ def test_without_labels_every_language_is_undetermined(spark):
     empty = documents(spark, [], "lang string")
     model = LanguageModel.train(empty)
     assert identify_languages(empty, model).isEmpty()
-    assert values(identify_languages(documents(spark, [(1, "a")]), model)) == [(1, "und", 0.0, None)]
+    found = identify_languages(documents(spark, [(1, "a")]), model)
+    assert values(found) == [(1, "und", 0.0, None)]
 
 
 def test_labels_that_cannot_be_languages_are_refused(spark, monkeypatch):

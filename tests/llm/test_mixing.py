@@ -23,7 +23,7 @@ def assert_near_targets(rows: list) -> None:
         size, target = sum(row.size for row in own), own[0].target
         epochs = target / size if size else 0
         assert {row.source_size for row in own} == {size}
-        assert {row.copies for row in own} <= {math.floor(epochs), math.ceil(epochs)} <= {0, 1, 2, 3}
+        assert epochs <= 3 and {row.copies for row in own} <= {int(epochs), math.ceil(epochs)}
         missed = sum(row.size * row.copies for row in own) - target
         assert abs(missed) <= max(row.size for row in own) / 2
 

@@ -81,7 +81,8 @@ def test_every_row_is_packed_whole_and_can_be_assembled(spark, uncoalesced):
     chance = random.Random(3)
     rows = [(i, prose(chance, chance.randint(1, 90))) for i in range(300)]
     rows += [(7, "the same row")] * 150 + odd_documents()
-    pieces = cut_pieces(documents(spark, rows), SharedTokenizer.load(spark, tokenizer_path()), 256, 0)
+    tokenizer = SharedTokenizer.load(spark, tokenizer_path())
+    pieces = cut_pieces(documents(spark, rows), tokenizer, capacity=256, end_id=0)
     packed = pack(pieces, 256, group_size=300)
     placed = packed.collect()
     assert in_order(piece[:5] for piece in placed) == cut(rows, 256)

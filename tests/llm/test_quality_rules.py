@@ -90,5 +90,6 @@ def test_the_query_judges_documents_whose_labels_it_has_not_seen(spark, tmp_path
     labels.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     verdicts = queries.quality_verdicts(spark, str(tmp_path)).where("NOT base_failed")
-    found = Counter(values(verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id"), "quality", "kept"))
+    unseen = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    found = Counter(values(unseen, "quality", "kept"))
     assert found[1, True] > 100 * found[1, False] and found[0, False] > 20 * found[0, True]

@@ -66,7 +66,8 @@ def test_unseen_keys_are_reported_and_unseen_identifiers_are_not(spark, model):
 
 def test_a_score_is_the_sum_of_its_steps(spark, model):
     places = [ALPHABET.index(character) for character in "aZ9_"]
-    expected = sum(model.step_bits[before + 1][after] for before, after in zip([-1, *places], places))
+    steps = zip([-1, *places], places)
+    expected = sum(model.step_bits[before + 1][after] for before, after in steps)
     assert spark.range(1).select(model.bits(F.lit("aZ9_"))).first()[0] == pytest.approx(expected)
 
 

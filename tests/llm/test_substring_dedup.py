@@ -64,7 +64,7 @@ def test_ranks_keep_the_order_where_ties_cross_the_pieces_of_the_sort(spark, unc
 
 
 def test_suffixes_are_tied_as_far_as_they_agree_inside_their_documents(spark):
-    letters = [(doc_id, ord(c)) for doc_id, word in enumerate(["banana", "nab", "an"]) for c in word]
+    letters = [(i, ord(c)) for i, word in enumerate(["banana", "nab", "an"]) for c in word]
     rows = [(doc_id, position, 3, rank) for position, (doc_id, rank) in enumerate(letters)]
     symbols = frame(spark, "doc_id long, position long, need int, rank long", rows)
     assert values(tied_suffixes(symbols), "position") == [1, 3]

@@ -64,7 +64,8 @@ def test_faulty_sections_count_no_token_twice(spark, tokenizer):
 
 
 def test_fields_are_encoded_as_the_one_text_that_they_form(spark, tokenizer):
-    rows = frame(spark, "doc_id long, a string, b string, c string", [(1, "Hello", "big world", None)])
+    schema = "doc_id long, a string, b string, c string"
+    rows = frame(spark, schema, [(1, "Hello", "big world", None)])
     text, sections = joined_fields(" ", title=F.col("a"), body=F.col("b"), note=F.col("c"))
     (row,) = count_tokens(rows.withColumn("text", text), sections, tokenizer).collect()
     assert row.sections == [("title", 0, 5, 1), ("body", 6, 15, 2), ("note", 16, 16, 0)]

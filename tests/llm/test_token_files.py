@@ -34,7 +34,7 @@ def test_control_bytes_come_before_the_data():
     assert encoded == bytes([0b11_10_01_00, 0, *range(1, 12)])
 
 
-def test_files_hold_every_row_in_the_order_of_the_ids(spark, tmp_path, encode, setting, uncoalesced):
+def test_files_hold_every_row_in_the_order_of_ids(spark, tmp_path, encode, setting, uncoalesced):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     rows = [(i * 37 % 101, f"text number {i}") for i in range(101)] + odd_documents()
     tokenizer = SharedTokenizer.load(spark, tokenizer_path())

@@ -16,8 +16,8 @@ from tests.llm.support import tokenizer_path
 # Scraps that sit awkwardly at the end of a word, made up for the tests.
 SCRAPS = [
     *("a", "Q", "q", ";", "q;", "the", "'s", "'", "ll", "12", ".", ",", "!?", "-", "é", "ß", "Σ"),
-    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", " ", "　"),
-    *("́", ";", "İ", "漢", "\U0001f600", "<|endoftext|>", "<|"),
+    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", " "),
+    *("　", "́", ";", "İ", "漢", "\U0001f600", "<|endoftext|>", "<|"),
 ]
 
 
