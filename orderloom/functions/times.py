@@ -4,6 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def in_utc(instant: Column) -> Column:
+    """A zoned time as the time without zone that a clock in UTC shows, whatever the session's."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def month_start(name: str) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(F.to_date(name), "month")

@@ -117,7 +117,9 @@ def live_lines(changes: DataFrame) -> DataFrame:
 
 def live_lines_before(changes: DataFrame, moment: str) -> DataFrame:
     """The live lines as they stood just before ``moment``, an ISO date or time without zone."""
-    return live_lines(changes.where(sequenced_before(moment)))
+    # This follows from the sequence, but only a stored column lets the scan skip newer files.
+    not_later = F.isnull("ingest_ts") | (F.col("ingest_ts") < F.lit(moment).cast("timestamp_ntz"))
+    return live_lines(changes.where(not_later & sequenced_before(moment)))
 
 
 def sequenced_before(moment: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import expressions
 from orderloom.functions.parsing import parse, parse_extended_double, parse_month_first_time
+from orderloom.functions.times import in_utc
 from orderloom.orders.schema import EVENT_TYPES, RAW_COLUMNS
 
 # The raw columns that have another name in the clean layer.
@@ -43,21 +44,22 @@ def is_credit_note() -> Column:
     return F.col("invoice_no").startswith(CREDIT_NOTE_PREFIX)
 
 
-def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One clean row per raw event, after the columns named in ``keep``.
+def typed_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The raw columns in the types of ``EVENT_TYPES``, after the columns named in ``keep``.
 
-    The raw columns may have any type that converts to the one in ``EVENT_TYPES``, text included.
+    They may come in any type that converts, text included. A zoned time is taken in UTC.
     """
     stored_types = dict(raw.dtypes)
     if missing := [name for name in RAW_COLUMNS if name not in stored_types]:
         raise ValueError(f"the raw events lack the columns {', '.join(missing)}")
-    fields = [
-        _standardised(name, stored_types[name]).alias(CLEAN_NAMES.get(name, name))
-        for name in RAW_COLUMNS
-    ]
-    invoice_time = parse_month_first_time(F.col("InvoiceDate"))
-    typed = raw.select(*keep, *fields, invoice_time.alias("invoice_timestamp"))
-    return with_derived_fields(typed)
+    return raw.select(*keep, *(_converted(n, stored_types[n]).alias(n) for n in RAW_COLUMNS))
+
+
+def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One clean row for each of the ``typed_events``, after the columns named in ``keep``."""
+    fields = [_standardised(name).alias(CLEAN_NAMES.get(name, name)) for name in RAW_COLUMNS]
+    invoice_time = parse_month_first_time(F.col("InvoiceDate")).alias("invoice_timestamp")
+    return with_derived_fields(typed_events(raw, keep).select(*keep, *fields, invoice_time))
 
 
 def with_derived_fields(rows: DataFrame) -> DataFrame:
@@ -65,16 +67,16 @@ def with_derived_fields(rows: DataFrame) -> DataFrame:
     return rows.withColumns(expressions(DERIVED_FIELDS))
 
 
-def _standardised(name: str, stored_type: str) -> Column:
-    value = _converted(F.col(name), stored_type, EVENT_TYPES.get(name, "string"))
+def _standardised(name: str) -> Column:
     if name in LABELS:
-        return F.lower(F.trim(value))
-    return F.trim(value) if name in FREE_TEXT else value
+        return F.lower(F.trim(name))
+    return F.trim(name) if name in FREE_TEXT else F.col(name)
 
 
-def _converted(value: Column, stored_type: str, wanted_type: str) -> Column:
+def _converted(name: str, stored_type: str) -> Column:
+    value, wanted_type = F.col(name), EVENT_TYPES.get(name, "string")
     if stored_type == wanted_type:
         return value
     if stored_type != "string":
-        return value.try_cast(wanted_type)
+        return (in_utc(value) if stored_type == "timestamp" else value).try_cast(wanted_type)
     return parse_extended_double(value) if wanted_type == "double" else parse(value, wanted_type)

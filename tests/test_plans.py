@@ -6,7 +6,7 @@ import pytest
 
 from orderloom.analytics.products import best_sellers
 from orderloom.operators import joins
-from orderloom.orders.changes import line_history
+from orderloom.orders.changes import line_history, live_lines_before
 from orderloom.orders.validation import distinct_events, rejected_rows
 from orderloom.orders.volumes import schema_audit, summarise_events
 from orderloom.sources.layers import Layers
@@ -46,6 +46,11 @@ def test_validation_reaches_the_scan_and_parses_each_time_once(layers, plan):
         assert plan(rows).count("regexp_replace") == 1
 
 
+def test_the_moment_of_a_past_state_reaches_the_scan(layers, plan):
+    text = plan(live_lines_before(layers.changes, "2025-07-01"))
+    assert "LessThan(ingest_ts," in re.search(r"PushedFilters: \[(.*?)\], ReadSchema", text)[1]
+
+
 def test_deduplication_and_the_latest_state_reduce_before_their_only_shuffle(layers, plan):
     for rows in (distinct_events(layers.valid), layers.lines):
         after, before = plan(rows).split("Exchange ")
