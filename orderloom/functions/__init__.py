@@ -11,7 +11,11 @@ def expressions(sql_by_name: Mapping[str, str]) -> dict[str, Column]:
     return {name: F.expr(sql) for name, sql in sql_by_name.items()}
 
 
+def quoted(name: str) -> str:
+    """A column name with any characters, as SQL and ``col`` need it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def key_hash_sql(names: Sequence[str]) -> str:
     """SQL for a 64-bit hash of some columns. It depends on their values and types alone."""
-    quoted = ", ".join(f"`{name}`" for name in names)
-    return f"xxhash64({quoted})"
+    return f"xxhash64({', '.join(map(quoted, names))})"

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # backtracking loop overflows the JVM's stack on long fields.
 _FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?![^,])|([^,]*+))'
 
+# The next doubled quote of a quoted field, from the field's start or from the one before.
+_ESCAPED_QUOTE = r'((?:\nQ|\G)[^"\n]*+)""'
+
 
 def split_lines(content: Column) -> Column:
     """The non-empty lines of a file with LF or CRLF line ends, without its byte order mark."""
@@ -19,14 +22,24 @@ def split_lines(content: Column) -> Column:
     return F.array_remove(F.split(ended, "\n"), "")
 
 
+def first_line(content: Column) -> Column:
+    """The first of the ``split_lines``, without looking at the others; null if there is none."""
+    found = F.regexp_extract(content, r"\A\uFEFF?+(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)", 1)
+    return F.nullif(found, F.lit(""))
+
+
 def split_fields(line: Column) -> Column:
-    """The fields of one line, with RFC 4180 quoting undone.
+    """The fields of one line, with RFC 4180 quoting undone. A bare field stays as it is.
 
     Where commas can be part of a field, line feeds take over as separators: no line holds one.
+    Each field is rewritten as its quoted text behind a ``Q`` and its bare text behind a ``B``, of
+    which one is empty, so that doubled quotes can be undone in the first alone.
     """
-    separated = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
-    unescaped = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
+    marked = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\nQ$1\nB$2")
+    unescaped = F.when(line.contains('""'), F.regexp_replace(marked, _ESCAPED_QUOTE, '$1"'))
+    joined = F.replace(F.substr(unescaped.otherwise(marked), F.lit(3)), F.lit("\nB"))
+    separated = F.replace(joined, F.lit("\nQ"), F.lit("\n"))
+    return F.when(line.contains('"'), F.split(separated, "\n")).otherwise(F.split(line, ","))
 
 
 def has_unclosed_quote(line: Column) -> Column:

@@ -4,6 +4,8 @@ Plain casts either stop the job or accept too much ("3.5" as 3, "2d" as 2.0, "20
 timestamp), so every reader checks the form of the text before it casts.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,14 @@ _FORMS = {
     "boolean": r"(?i:true|false)",
 }
 
+# What a type would drop from text of its form: a plus sign, leading zeros, or digits and exponents
+# beyond its precision.
+_LOSSES = {
+    "bigint": r"\A(?:\+|-0|0\d)",
+    "double": r"\A(?:\+|-?0\d)|(?:\d\.?){16}|[eE]",
+    "timestamp_ntz": r"\.\d{7}",
+}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -33,7 +43,16 @@ def parse(text: Column, data_type: str) -> Column:
     """Read text as ``data_type``, ignoring ASCII white space around it. Strings stay untouched."""
     if data_type == "string":
         return text
-    return _cast_if_padded_match(text, _FORMS[data_type], data_type)
+    value = _cast_if_padded_match(text, _FORMS[data_type], data_type)
+    # A cast makes an infinity of a number that is too large.
+    return F.when(F.abs(value) < math.inf, value) if data_type == "double" else value
+
+
+def parse_without_loss(text: Column, data_type: str) -> Column:
+    """Read text as ``data_type`` only if the value says all that the text does."""
+    if data_type == "string":
+        return text
+    return F.when(fits_without_loss(text, data_type), text.try_cast(data_type))
 
 
 def parse_extended_double(text: Column) -> Column:
@@ -46,6 +65,12 @@ def fits(text: Column, data_type: str) -> Column:
     return matches(text, _FORMS[data_type]) & text.try_cast(data_type).isNotNull()
 
 
+def fits_without_loss(text: Column, data_type: str) -> Column:
+    """Whether the text ``fits`` and is not, like the code ``00123``, more than its value."""
+    loses = text.rlike(_LOSSES[data_type]) if data_type in _LOSSES else F.lit(False)
+    return fits(text, data_type) & ~loses
+
+
 def parse_month_first_time(text: Column, seconds: bool = False) -> Column:
     """Read exactly ``M/d/yyyy H:mm``, or ``M/d/yyyy H:mm:ss``, as a time without zone.
 

@@ -7,6 +7,7 @@ WITH judged AS (
             regexp_full_match(bare, '[+-]?\d+') AND TRY_CAST(bare AS BIGINT) IS NOT NULL
         WHEN name = 'UnitPrice' THEN
             regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            AND coalesce(isfinite(TRY_CAST(bare AS DOUBLE)), false)
         WHEN name = 'ingest_ts' THEN
             regexp_full_match(bare, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
             AND TRY_CAST(bare AS TIMESTAMP) IS NOT NULL

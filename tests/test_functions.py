@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderloom.functions import money
-from orderloom.functions.csv import has_unclosed_quote, split_fields, split_lines
+from orderloom.functions.csv import first_line, has_unclosed_quote, split_fields, split_lines
 from orderloom.functions.parsing import (
     parse,
     parse_extended_double,
@@ -80,6 +80,13 @@ def test_only_one_complete_object_is_json(spark):
 def test_lines_lose_their_ends_and_the_byte_order_mark(spark):
     expected = {"\N{BOM}a\r\n\r\nb\rc\n\n \nd": ["a", "b\rc", " ", "d"], "": [], "\N{BOM}": []}
     assert applied(spark, split_lines, expected) == expected
+    firsts = {"\N{BOM}\r\n\nb\rc\r\nd": "b\rc", "a": "a", "\N{BOM}": None, "\r\n": None}
+    assert applied(spark, first_line, firsts) == firsts
+
+
+def test_only_quoted_fields_are_unescaped(spark):
+    expected = {'a"",""""",B""",Q"",""': ['a""', '"",B"', 'Q""', ""]}
+    assert applied(spark, split_fields, expected) == expected
 
 
 _FIELDS = st.lists(st.text('a,"$\\ é', max_size=6), min_size=1, max_size=5)
@@ -124,6 +131,17 @@ def test_money_is_exact_where_doubles_are_not(spark):
     assert values(sums.withColumn("items", money.per_item("total", "items"))) == expected
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_one_large_amount_leaves_its_group_exact_in_any_order(spark, step):
+    def aggregated(amounts: list[float], aggregate) -> float:
+        rows = frame(spark, "amount double", [(amount,) for amount in amounts[::step]])
+        return rows.coalesce(1).agg(aggregate("amount")).first()[0]
+
+    assert aggregated([1e13] + [0.01] * 100, money.total) == 10_000_000_000_001.0
+    assert aggregated([1e25, 0.07, -1e25], money.total) == 0.07
+    assert aggregated([1_000_000_000.03, 0.04], money.mean_price) == 500_000_000.04
+
+
 def test_unusual_amounts_carry_over_and_stop_nothing(spark):
     rows = [(1, math.nan), (2, math.inf), (3, 1e300), *((key, 1.0) for key in (1, 2, 3)), (4, None)]
     amounts = frame(spark, "id int, amount double", rows)
