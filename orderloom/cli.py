@@ -14,21 +14,31 @@ from orderloom.session import build_session
 
 def update(options: argparse.Namespace) -> None:
     """Take in the new files of the landing folder and bring all tables up to date."""
-    tables = warehouse.update(build_session(), options.landing, options.location, options.history)
-    _show(tables.row_counts().orderBy("table_name"))
+    _build(warehouse.update, options)
 
 
 def full_refresh(options: argparse.Namespace) -> None:
     """Rebuild all tables from the whole landing folder; the old ones serve until that is done."""
-    spark = build_session()
-    tables = warehouse.full_refresh(spark, options.landing, options.location, options.history)
-    _show(tables.row_counts().orderBy("table_name"))
+    _build(warehouse.full_refresh, options)
+
+
+def replay(options: argparse.Namespace) -> None:
+    """Release the rejected events that can be repaired, down to the daily sales."""
+    _show_counts(Warehouse.open(build_session(), options.location).replay_quarantine())
+
+
+def backfill(options: argparse.Namespace) -> None:
+    """Merge a Parquet export of raw events into the order lines and the daily sales."""
+    tables = Warehouse.open(build_session(), options.location)
+    _show_counts(tables.backfill(tables.spark.read.parquet(options.events), options.name))
 
 
 def status(options: argparse.Namespace) -> None:
-    """Show the rows of each table and the newest counts of the quality rules."""
+    """Show what each table holds, its rows, and the newest counts of the quality rules."""
     tables = Warehouse.open(build_session(), options.location)
-    _show(tables.row_counts().orderBy("table_name"))
+    for name, description in warehouse.DESCRIPTIONS.items():
+        print(f"{name}: {description}")
+    _show_counts(tables)
     order = {"update_no": False, "table_name": True, "rule_name": True}
     _show(tables.quality_counts().orderBy(*order, ascending=list(order.values())))
 
@@ -70,7 +80,13 @@ def _parser() -> argparse.ArgumentParser:
     for build in (add(update), add(full_refresh)):
         build.add_argument("--landing", required=True, help="the folder in which CSV files arrive")
         build.add_argument("--history", help="a Parquet table of raw events to start with")
+        build.add_argument("--add-columns", action="store_true", help="accept senders' new columns")
         _add_location(build)
+    export = add(backfill)
+    export.add_argument("--events", required=True, help="the Parquet table to merge")
+    export.add_argument("--name", required=True, help="the name of the table for its bad rows")
+    _add_location(export)
+    _add_location(add(replay))
     _add_location(add(status))
     statement = add(sql)
     statement.add_argument("statement")
@@ -103,6 +119,15 @@ def _parameters(job: Callable) -> dict[str, str | int | float]:
     return {name: value for name, value in defaults.items() if isinstance(value, str | int | float)}
 
 
+def _build(job: Callable[..., Warehouse], options: argparse.Namespace) -> None:
+    arguments = options.landing, options.location, options.history, options.add_columns
+    _show_counts(job(build_session(), *arguments))
+
+
+def _show_counts(tables: Warehouse) -> None:
+    _show(tables.row_counts().orderBy("table_name"))
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

@@ -10,7 +10,7 @@ task before the shuffle.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import expressions
@@ -80,16 +80,20 @@ class ChangeFlow:
 
     def fold_packed(self, changes: DataFrame, state: DataFrame | None = None) -> DataFrame:
         """Like ``fold``, for rows that are packed already and stay so."""
-        cleared = {name: f"if({IS_DELETE}, NULL, {name})" for name in self.ignore_nulls}
-        rows, offers = changes.withColumns(expressions(cleared)), self._offers(changes.columns)
-        if state is not None:
-            # A state row is its last change, plus the origins that earlier changes left.
-            own = {name: f"nvl2({_origin(name)}, NULL, {name})" for name in self.ignore_nulls}
-            rows = rows.unionByName(state.withColumns(expressions(own)), allowMissingColumns=True)
-            for origin in map(_origin, self.ignore_nulls):
-                offers[origin] = f"coalesce({origin}, {offers[origin]})"
-        maxima = [F.expr(f"max({offer}) AS {name}") for name, offer in offers.items()]
-        return self._resolve(rows.groupBy(*self.keys).agg(*maxima), changes.columns)
+        return self._resolve(self._maxima(changes, state, self.keys), changes.columns)
+
+    def fold_by_period(
+        self, changes: DataFrame, period: str, state: DataFrame | None = None
+    ) -> DataFrame:
+        """The packed state of each key after each ``period`` in which it has a change or a state.
+
+        That column must follow the sequence, like its month. One aggregation reduces each period,
+        and one pass over the few periods of a key carries the maxima forward.
+        """
+        maxima = self._maxima(changes, state, (*self.keys, period))
+        so_far = Window.partitionBy(*self.keys).orderBy(period)
+        running = {name: F.max(name).over(so_far) for name in self._offers(changes.columns)}
+        return self._resolve(maxima.withColumns(running), changes.columns)
 
     def live(self, state: DataFrame) -> DataFrame:
         """The rows of a state that are not deleted, without its bookkeeping (SCD type 1)."""
@@ -137,6 +141,19 @@ class ChangeFlow:
     def _usually_filled(self) -> list[str]:
         return [name for name in self.ignore_nulls if name not in self.mostly_null]
 
+    def _maxima(self, changes: DataFrame, state: DataFrame | None, by: Sequence[str]) -> DataFrame:
+        """The greatest of each offer among the packed changes and state rows of a group."""
+        cleared = {name: f"if({IS_DELETE}, NULL, {name})" for name in self.ignore_nulls}
+        rows, offers = changes.withColumns(expressions(cleared)), self._offers(changes.columns)
+        if state is not None:
+            # A state row is its last change, plus the origins that earlier changes left.
+            own = {name: f"nvl2({_origin(name)}, NULL, {name})" for name in self.ignore_nulls}
+            rows = rows.unionByName(state.withColumns(expressions(own)), allowMissingColumns=True)
+            for origin in map(_origin, self.ignore_nulls):
+                offers[origin] = f"coalesce({origin}, {offers[origin]})"
+        maxima = [F.expr(f"max({offer}) AS {name}") for name, offer in offers.items()]
+        return rows.groupBy(*by).agg(*maxima)
+
     def _offers(self, columns: Sequence[str]) -> dict[str, str]:
         """What a change offers for each maximum of its key, in SQL; null where it has nothing.
 

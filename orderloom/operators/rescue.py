@@ -4,12 +4,13 @@ A *record* is a row with the ``header`` names of its file, its ``line`` of text
 ``fields``. ``fields`` is null if the line is broken.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.parsing import fits, parse
+from orderloom.functions import quoted
+from orderloom.functions.parsing import fits, parse, parse_without_loss
 
 RESCUED = "_rescued_data"
 
@@ -26,34 +27,44 @@ INFERRED_TYPES = {
 
 
 def type_records(
-    records: DataFrame, column_types: Mapping[str, str], keep: Sequence[str] = ()
+    records: DataFrame,
+    column_types: Mapping[str, str],
+    keep: Sequence[str] = (),
+    inferred: Collection[str] = (),
 ) -> DataFrame:
     """One typed row per record, from a batch or a stream.
 
     Fields go to columns by exact header name, the first if a name is repeated. Absent and empty
     fields give null. ``_rescued_data`` is a JSON object of all filled fields that reached no
-    column, because they do not fit its type or there is no such column.
+    column, because they do not fit its type or there is no such column. The types of the
+    ``inferred`` columns are only guesses, so a field fits them only if nothing of it is lost.
     """
-    # Header names may hold any character, so the columns are numbered until the last step.
-    slots = {f"_slot_{i}": name for i, name in enumerate(column_types)}
+    # Header names may clash with those of the record, so the texts are numbered at first.
+    slots = {name: f"_slot_{i}" for i, name in enumerate(column_types)}
     texts = records.withColumns(
-        {slot: _field(F.col("header"), F.col("fields"), name) for slot, name in slots.items()}
-    )
-    typed = texts.withColumns(
-        {slot: parse(F.col(slot), column_types[name]) for slot, name in slots.items()}
+        {slot: _field(F.col("header"), F.col("fields"), name) for name, slot in slots.items()}
     )
+    values = []
+    for name, slot in slots.items():
+        read = parse_without_loss if name in inferred else parse
+        # Each nullif would become a projection of its own, which wide schemas cannot afford.
+        text = F.expr(f"if({slot} = '', NULL, {slot})")
+        values.append(read(text, column_types[name]).alias(name))
+    # From here on no column is renamed. The planner's constraints would double with each one.
+    typed = texts.select(*keep, *values, F.struct("header", "fields", "line").alias(RESCUED))
+
     # Searching a record for leftovers is slow, so a count first shows whether it can have any.
-    filled_slots = " + ".join(["0", *(f"int({slot} IS NOT NULL)" for slot in slots)])
-    is_placed = f"array_size(array_remove(fields, '')) = {filled_slots}"
-    doubtful = F.expr(f"if({is_placed}, NULL, struct(header, fields, line))").alias("_doubtful")
-    return typed.select(*keep, *slots, doubtful).select(
-        *keep,
-        *(F.col(slot).alias(name) for slot, name in slots.items()),
-        F.when(F.isnotnull("_doubtful"), _leftovers(F.col("_doubtful"), slots)).alias(RESCUED),
-    )
+    flags = ", ".join(["false", *(f"{quoted(name)} IS NOT NULL" for name in column_types)])
+    filled = f"array_size(array_remove(array({flags}), false))"
+    is_placed = f"array_size(array_remove({RESCUED}.fields, '')) = {filled}"
+    doubtful = typed.withColumn(RESCUED, F.expr(f"if({is_placed}, NULL, {RESCUED})"))
+    leftovers = F.when(F.isnotnull(RESCUED), _leftovers(F.col(RESCUED), column_types))
+    return doubtful.withColumn(RESCUED, leftovers)
 
 
-def count_fitting_values(records: DataFrame) -> DataFrame:
+def count_fitting_values(
+    records: DataFrame, fits: Callable[[Column, str], Column] = fits
+) -> DataFrame:
     """Per ``column_name`` with a filled field: ``value_count``, and how many fit each type.
 
     ``place`` is the column's mean position in the headers. Most values recur, so each distinct
@@ -73,26 +84,24 @@ def count_fitting_values(records: DataFrame) -> DataFrame:
     return values.groupBy("column_name").agg(F.sum("count").alias("value_count"), *fitting, place)
 
 
-def inferred_type(min_fit: float = 1.0) -> Column:
-    """From those counts: the first type that this share of the values fits, else ``string``."""
-    needed = F.nullif("value_count", F.lit(0)) * min_fit
-    candidates = [F.when(F.col(f"{name}_count") >= needed, name) for name in INFERRED_TYPES]
-    # Mostly whole numbers with a few fractions are still doubles.
-    candidates[0] = F.when(F.col("bigint_count") == F.col("double_count"), candidates[0])
+def inferred_type() -> Column:
+    """From those counts: the first type that all values fit, else ``string``."""
+    needed = F.nullif("value_count", F.lit(0))
+    candidates = [F.when(F.col(f"{name}_count") == needed, name) for name in INFERRED_TYPES]
     return F.coalesce(*candidates, F.lit("string"))
 
 
 def _field(header: Column, fields: Column, name: Column | str) -> Column:
-    """The text under the first header entry of that name; null if it is absent or empty."""
+    """The text under the first header entry of that name; null if there is none."""
     place = F.array_position(header, name).cast("int") - 1
-    return F.nullif(F.get(fields, place), F.lit(""))
+    return F.get(fields, place)
 
 
-def _leftovers(record: Column, slots: Mapping[str, str]) -> Column:
-    """What did not reach its slot, as JSON from header name to text; null if all did."""
-    placed = F.array(*(F.when(F.isnotnull(slot), name) for slot, name in slots.items()))
+def _leftovers(record: Column, columns: Collection[str]) -> Column:
+    """What did not reach its column, as JSON from header name to text; null if all did."""
+    placed = F.array(*(F.when(F.isnotnull(quoted(name)), name) for name in columns))
     names = F.array_except(record["header"], placed)
     texts = F.transform(names, lambda name: _field(record["header"], record["fields"], name))
-    filled = F.map_filter(F.map_from_arrays(names, texts), lambda _, text: text.isNotNull())
+    filled = F.map_filter(F.map_from_arrays(names, texts), lambda _, text: text != "")
     whole_line = F.when(F.isnull(record["fields"]), F.create_map(F.lit(WHOLE_LINE), record["line"]))
     return F.nullif(F.to_json(F.coalesce(whole_line, filled)), F.lit("{}"))

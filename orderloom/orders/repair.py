@@ -7,15 +7,20 @@ from orderloom.functions.parsing import fits, parse_json_object, parse_month_fir
 from orderloom.operators.rescue import WHOLE_LINE
 from orderloom.orders.cleaning import with_derived_fields
 from orderloom.orders.schema import RAW_COLUMNS
-from orderloom.orders.validation import with_rejection_reason
+from orderloom.orders.validation import rejected_rows, with_rejection_reason
+
+
+def quarantined_rows(clean: DataFrame) -> DataFrame:
+    """The rejected rows as a quarantine holds them, with an ``original_reason`` that stays."""
+    return rejected_rows(clean).withColumn("original_reason", F.col("rejection_reason"))
 
 
 def repair_rejected(rejected: DataFrame) -> DataFrame:
-    """Repair rejected rows and validate them again.
+    """Repair ``quarantined_rows`` and validate them again.
 
     Rescued data is cleared if it only holds extra columns, since no field of the event was lost
-    then. An unread invoice time is read in ISO form or with seconds. The first verdict moves to
-    ``original_reason``; ``rejection_reason`` is the new one, null for a row that is now valid.
+    then. An unread invoice time is read in ISO form or with seconds. ``rejection_reason`` is the
+    new verdict, null for a row that is now valid.
     """
     lost_fields = F.lit([WHOLE_LINE, *RAW_COLUMNS])
     members = F.map_keys(parse_json_object(F.col("rescued_data")))
@@ -28,8 +33,6 @@ def repair_rejected(rejected: DataFrame) -> DataFrame:
         F.when(is_iso, text.try_cast("timestamp_ntz")),
         parse_month_first_time(text, seconds=True),
     )
-    if "original_reason" not in rejected.columns:
-        rejected = rejected.withColumnRenamed("rejection_reason", "original_reason")
     return (
         rejected.withColumns({"rescued_data": rescued, "invoice_timestamp": invoice_time})
         .transform(with_derived_fields)

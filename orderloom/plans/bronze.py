@@ -7,7 +7,7 @@ from orderloom.plans.warehouse import Warehouse
 from orderloom.sources.datasets import LANDING_FILES, read_tables
 from orderloom.sources.landing import land_files, landing_folder
 from orderloom.storage.scratch import scratch_folder
-from orderloom.streaming.evolution import EvolvingTable
+from orderloom.streaming.bronze import BronzeTable
 
 
 def bronze_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +33,11 @@ def bronze_schema_evolution(
     spark: SparkSession, data_dir: str, stop_at: str = "2026-02-15"
 ) -> DataFrame:
     """Ingest with an inferred schema that gains the columns of later files, across a restart."""
-    table = EvolvingTable(spark, scratch_folder(spark, "evolving"))
+    table = BronzeTable(spark, scratch_folder(spark, "evolving"), declared={})
     landing = scratch_folder(spark, "landing")
     for files in _before_and_after(spark, data_dir, stop_at):
         land_files(files, landing)
-        table.ingest(landing)
+        table.ingest(landing, add_columns=True)
     return table.read()
 
 

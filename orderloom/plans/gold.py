@@ -1,18 +1,13 @@
 """Queries that publish daily sales, keep them current and pass their changes on."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.orders.sales import daily_sales
 from orderloom.plans.monthly_totals import MonthlyTotals
 from orderloom.plans.warehouse import Warehouse
-from orderloom.session import run_together
 from orderloom.sources.datasets import EVENTS, NEW_EVENTS
 from orderloom.sources.layers import Layers
-from orderloom.storage.scratch import materialize, scratch_folder
+from orderloom.storage.scratch import scratch_folder
 from orderloom.storage.table import Table
-from orderloom.streaming.order_lines import order_line_state
 
 
 def gold_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,34 +20,29 @@ def gold_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the daily sales rows that the next delivery inserts, updates or deletes."""
     warehouse = Warehouse.scratch(spark)
-    for sales in _before_and_after_delivery(spark, data_dir):
-        warehouse.replace_gold(sales)
+    for delivery in (EVENTS, NEW_EVENTS):
+        _deliver(warehouse, data_dir, delivery)
     return warehouse.gold_feed.read(after=1).drop("commit_version")
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored daily sales up to date after a delivery, rebuilding only affected days."""
-    latest = order_line_state(spark, scratch_folder(spark, "state"))
-    gold = Warehouse.scratch(spark).gold
+    """Bring the stored daily sales up to date after a delivery, rewriting only affected days."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), gold_period="day")
     for delivery in (EVENTS, NEW_EVENTS):
-        latest.merge(Layers(spark, data_dir, delivery).changes).refresh(gold, daily_sales)
-    return gold.read()
+        _deliver(warehouse, data_dir, delivery)
+    return warehouse.gold.read()
 
 
 def gold_feed_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly totals per country current from the change feed of daily sales alone."""
     warehouse = Warehouse.scratch(spark)
     totals = MonthlyTotals(Table(spark, scratch_folder(spark, "totals")), warehouse.gold_feed)
-    for sales in _before_and_after_delivery(spark, data_dir):
-        warehouse.replace_gold(sales)
+    for delivery in (EVENTS, NEW_EVENTS):
+        _deliver(warehouse, data_dir, delivery)
         totals.catch_up()
     return totals.table.read()
 
 
-def _before_and_after_delivery(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The daily sales without and with the next delivery, worked out side by side."""
-
-    def sales_of(*tables: str) -> DataFrame:
-        return materialize(Layers(spark, data_dir, *tables).daily_sales, "sales")
-
-    return run_together(spark, partial(sales_of, EVENTS), partial(sales_of, EVENTS, NEW_EVENTS))
+def _deliver(warehouse: Warehouse, data_dir: str, table: str) -> None:
+    warehouse.latest.merge(Layers(warehouse.spark, data_dir, table).changes)
+    warehouse.refresh_gold()

@@ -14,13 +14,13 @@ from orderloom.orders.changes import (
 )
 from orderloom.orders.validation import rejected_rows
 from orderloom.plans.replay import MonthlyReplay
-from orderloom.plans.warehouse import BY_CUSTOMER, Warehouse
+from orderloom.plans.warehouse import Warehouse
 from orderloom.session import run_together
 from orderloom.sources.datasets import BACKFILL, EVENTS, NEW_EVENTS, stream_tables
 from orderloom.sources.layers import Layers
 from orderloom.storage.scratch import scratch_folder
 from orderloom.storage.table import Table
-from orderloom.streaming.order_lines import GENERATED, order_line_state
+from orderloom.streaming.order_lines import BY_CUSTOMER, GENERATED
 from orderloom.streaming.state import LatestState
 
 
@@ -91,10 +91,9 @@ def latest_clustered_layout(
 
 def latest_monthly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the changes month by month into a stored state and describe it after each month."""
-    replay = MonthlyReplay(Table(spark, scratch_folder(spark, "replay")))
+    replay = MonthlyReplay(spark, scratch_folder(spark, "replay"))
     return replay.run(Layers(spark, data_dir).changes).report()
 
 
 def _stored_state(spark: SparkSession, data_dir: str) -> LatestState:
-    state = order_line_state(spark, scratch_folder(spark, "state"))
-    return state.merge(Layers(spark, data_dir).changes)
+    return Warehouse.scratch(spark).latest.merge(Layers(spark, data_dir).changes)

@@ -6,18 +6,23 @@ from orderloom.orders.changes import with_change_fields
 from orderloom.orders.repair import repair_rejected
 from orderloom.orders.schema import CHANGE_COLUMNS
 from orderloom.storage.table import Table
+from orderloom.streaming.state import LatestState
 
 
-def replay_quarantine(quarantine: Table, recovered: Table) -> None:
-    """Move the rows that can be repaired from the quarantine to a table of changes.
+def replay_quarantine(
+    quarantine: Table, recovered: Table, state: LatestState | None = None
+) -> None:
+    """Move the rows that can be repaired to a table of changes, and merge them into ``state``.
 
-    They are released before they leave the quarantine, and only once per version of it, so a
-    failure in between neither loses nor doubles a row.
+    The quarantine holds ``quarantined_rows`` and keeps their columns. Rows are released before
+    they leave it, and only from what was written since the last release, so a failure at any
+    point neither loses nor doubles a row, even if more rows are quarantined before the next try.
     """
-    version = quarantine.version()
-    repaired = repair_rejected(quarantine.read(version))
-    is_valid = F.isnull("rejection_reason")
+    version, is_valid = quarantine.version(), F.isnull("rejection_reason")
     if recovered.progress() < version:
-        changes = with_change_fields(repaired.where(is_valid))
+        unseen = repair_rejected(quarantine.read_written_after(recovered.progress()))
+        changes = with_change_fields(unseen.where(is_valid))
+        if state and not changes.isEmpty():
+            state.merge(changes.select(*CHANGE_COLUMNS))
         recovered.append(changes.select(*CHANGE_COLUMNS, "original_reason"), progress=version)
-    quarantine.replace(repaired.where(~is_valid))
+    quarantine.replace(repair_rejected(quarantine.read(version)).where(~is_valid))

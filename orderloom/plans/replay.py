@@ -1,26 +1,24 @@
 """Replaying the history of changes month by month into a stored state."""
 
-from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import money
 from orderloom.functions.times import month_start
 from orderloom.operators.cdc import IS_DELETE
-from orderloom.operators.days import on_days
 from orderloom.operators.dedupe import keep_greatest
 from orderloom.operators.joins import filter_by_keys
 from orderloom.orders.changes import LINE_KEY, ORDER_LINES
 from orderloom.orders.cleaning import with_derived_fields
+from orderloom.storage.partitioned import PartitionedTable
 from orderloom.storage.scratch import materialize
-from orderloom.storage.table import Table
 
 _MONTH = "replay_month"
 
 
-@dataclass(frozen=True)
 class MonthlyReplay:
     """The state of the order lines after each month of changes.
 
@@ -28,19 +26,22 @@ class MonthlyReplay:
     months together are hardly larger than the last. The table's progress is the last month stored.
     """
 
-    table: Table
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = PartitionedTable(spark, path, day_column=_MONTH)
 
     def run(self, changes: DataFrame) -> Self:
-        """Apply the months that follow the last stored one, in order."""
+        """Work out all months after the last stored one in one pass, and publish them in order."""
+        last_stored, carried = self.table.progress(), None
+        is_new = F.expr(f"{_MONTH} > '{date.fromordinal(last_stored)}'" if last_stored else "true")
         dated = ORDER_LINES.pack(changes).withColumn(_MONTH, month_start("cdc_sequence_ts"))
-        dated = materialize(dated, "months", partition_by=[_MONTH])
-        last_stored = self.table.progress()
-        for month, count in sorted(dated.groupBy(_MONTH).count().collect()):
-            if month.toordinal() > last_stored:
-                of_month = dated.where(on_days(_MONTH, [month.isoformat()]))
-                self._apply(of_month, count, month.toordinal())
-        if not self.table.version():
-            self._apply(dated, count=0, progress=0)
+        new = materialize(dated.where(is_new), "months")
+        if last_stored:
+            stored = self.table.read().drop("change_count")
+            carried = filter_by_keys(stored, new.select(LINE_KEY), new.count(), "semi")
+        # One row per month, which the calendar bounds.
+        counts = F.broadcast(new.groupBy(_MONTH).agg(F.count("*").alias("change_count")))
+        states = ORDER_LINES.fold_by_period(new, _MONTH, carried).join(counts, _MONTH)
+        self.table.append_partitions(states, lambda m: date.fromisoformat(f"{m}-01").toordinal())
         return self
 
     def lines_after(self, month: str) -> DataFrame:
@@ -78,11 +79,3 @@ class MonthlyReplay:
                 money.total("amount").alias("live_amount"),
             )
         )
-
-    def _apply(self, changes: DataFrame, count: int, progress: int) -> None:
-        """Fold the ``count`` packed changes of one month into the lines that they name."""
-        carried = None
-        if self.table.version():
-            carried = filter_by_keys(self.table.read(), changes.select(LINE_KEY), count, "semi")
-        counted = changes.withColumn("change_count", F.lit(count).cast("bigint"))
-        self.table.append(ORDER_LINES.fold_packed(counted, carried), progress)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.orders.changes import LINE_KEY, order_changes, with_plain_key
-from orderloom.orders.validation import distinct_events, rejected_rows, with_rejection_reason
+from orderloom.orders.repair import quarantined_rows
+from orderloom.orders.validation import distinct_events, with_rejection_reason
 from orderloom.orders.volumes import fate_counts, schema_audit
 from orderloom.plans.quarantine import replay_quarantine
 from orderloom.plans.warehouse import Warehouse
@@ -23,8 +24,8 @@ def silver_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_orders_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the events that fail validation, each with the first reason that applies."""
-    rejected = rejected_rows(Layers(spark, data_dir).clean)
-    return Warehouse.scratch(spark).rejected.replace(rejected).read()
+    rejected = quarantined_rows(Layers(spark, data_dir).clean)
+    return Warehouse.scratch(spark).rejected.replace(rejected).read().drop("original_reason")
 
 
 def silver_orders_final(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def untyped_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair quarantined events, release those that are now valid as changes, keep the others."""
     quarantine = Warehouse.scratch(spark).rejected
-    quarantine.replace(rejected_rows(Layers(spark, data_dir).clean))
+    quarantine.replace(quarantined_rows(Layers(spark, data_dir).clean))
     recovered = Table(spark, scratch_folder(spark, "recovered"))
     replay_quarantine(quarantine, recovered)
     both = recovered.read().unionByName(quarantine.read(), allowMissingColumns=True)

@@ -2,45 +2,67 @@
 
 import uuid
 from functools import reduce
-from typing import Self
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.days import days_of, on_days
+from orderloom.operators.days import days_of
 from orderloom.orders.changes import order_changes
 from orderloom.orders.cleaning import DERIVED_FIELDS, clean_events
+from orderloom.orders.repair import quarantined_rows
 from orderloom.orders.rules import EVENT_RULES, SALES_RULES
 from orderloom.orders.sales import DAILY_SALES_KEY, daily_sales
-from orderloom.orders.validation import distinct_events, rejected_rows, valid_rows
+from orderloom.orders.validation import distinct_events, valid_rows
 from orderloom.orders.volumes import schema_audit, summarise_tables
+from orderloom.plans.quarantine import replay_quarantine
 from orderloom.session import run_together
 from orderloom.storage.feed import ChangeFeed
 from orderloom.storage.files import Journal
-from orderloom.storage.incremental import DailyTable
+from orderloom.storage.listing import Entry, Listing
+from orderloom.storage.partitioned import PartitionedTable
 from orderloom.storage.scratch import scratch_folder
 from orderloom.storage.table import Table
 from orderloom.streaming.bronze import BronzeTable
-from orderloom.streaming.order_lines import change_table, order_line_state
+from orderloom.streaming.order_lines import BY_CUSTOMER, change_table, order_line_state
 from orderloom.streaming.state import LatestState
 from orderloom.streaming.stream_table import StreamTable
 
-# The layout of the tables in which people look up a customer's orders.
-BY_CUSTOMER = ("customer_id", "order_date")
+DESCRIPTIONS = {
+    "bronze_orders_raw": "Each line of each landed file, with what fits no column kept as JSON.",
+    "silver_orders_clean": "All order events, renamed, trimmed and typed, with their amounts.",
+    "silver_orders_rejected": "The events that cannot be used, each with the reason.",
+    "silver_orders_final": "The valid events, with only the most recent delivery of each.",
+    "silver_orders_cdc_source": "The valid events as sequenced upserts and deletes of order lines.",
+    "silver_orders_latest": "The current values of each order line that is not deleted.",
+    "gold_daily_sales": "Orders, customers, units and gross amounts per order date and country.",
+    "ops_orders_quality_summary": "The row volumes of the silver tables, as seven metrics.",
+    "silver_orders_schema_audit": "The columns of the raw and clean layers, with their row counts.",
+}
 
 
 class Warehouse:
     """The tables in one folder, each with its layout and quality rules. Creating it runs nothing.
 
-    ``history`` is the path of a Parquet table of raw events that bronze starts with.
+    ``history`` is the path of a Parquet table of raw events that bronze starts with. ``location``
+    is a folder around ``folder``, or that one itself, at which the tables are published for other
+    jobs. ``gold_period`` is the unit in which the files of daily sales are written anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: str | None = None):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: str | None = None,
+        location: str | None = None,
+        gold_period: Literal["month", "day"] = "month",
+    ):
+        self.spark, self.folder = spark, folder
+        self.listing = Listing(spark, location or folder)
         self.bronze = BronzeTable(spark, f"{folder}/bronze_orders_raw", history=history)
         self.clean = Table(spark, f"{folder}/silver_orders_clean")
         self.rejected = Table(spark, f"{folder}/silver_orders_rejected")
-        self.final = DailyTable(
+        self.final = PartitionedTable(
             spark,
             f"{folder}/silver_orders_final",
             cluster_by=BY_CUSTOMER,
@@ -49,13 +71,14 @@ class Warehouse:
             day_column="order_date",
         )
         self.changes = change_table(spark, f"{folder}/silver_orders_cdc_source", BY_CUSTOMER)
-        self.latest = order_line_state(spark, f"{folder}/silver_orders_latest", BY_CUSTOMER)
-        self.gold = DailyTable(
+        self.latest = order_line_state(spark, f"{folder}/silver_orders_latest")
+        self.gold = PartitionedTable(
             spark,
             f"{folder}/gold_daily_sales",
             cluster_by=DAILY_SALES_KEY,
             rules=SALES_RULES,
             day_column="order_date",
+            period=gold_period,
         )
         self.summary = Table(
             spark,
@@ -68,6 +91,7 @@ class Warehouse:
             cluster_by=("source_layer", "column_name"),
         )
         self.gold_feed = ChangeFeed(self.gold, DAILY_SALES_KEY)
+        self.recovered = Table(spark, f"{folder}/recovered_changes")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -79,7 +103,7 @@ class Warehouse:
         """The warehouse that ``update`` and ``full_refresh`` maintain at ``location``."""
         builds = _builds(spark, location)
         build = builds.read(builds.last())
-        return cls(spark, f"{location}/{build['folder']}", build["history"])
+        return cls(spark, f"{location}/{build['folder']}", build["history"], location)
 
     @property
     def tables(self) -> dict[str, Table | StreamTable | LatestState]:
@@ -111,13 +135,14 @@ class Warehouse:
         ]
         return reduce(DataFrame.union, counts)
 
-    def update(self, landing: str) -> Self:
+    def update(self, landing: str, add_columns: bool = False) -> Self:
         """Load the new files of ``landing`` and bring every table up to date.
 
         Each table knows how much of its input it has taken in, so a run may fail anywhere and
-        the next one does just what is missing.
+        the next one does just what is missing. With ``add_columns``, a column that a sender adds
+        joins the raw table; otherwise its rows are rejected for their rescued data.
         """
-        self.bronze.ingest(landing)
+        self.bronze.ingest(landing, add_columns)
         run_together(
             self.spark,
             self._update_latest,
@@ -125,11 +150,33 @@ class Warehouse:
             lambda: self.bronze.feed(self.rejected, self._append_rejected),
             lambda: self.bronze.feed(self.final, self._merge_final),
         )
+        return self.refresh()
+
+    def replay_quarantine(self) -> Self:
+        """Let the rejected events that can be repaired reach the order lines and daily sales."""
+        replay_quarantine(self.rejected, self.recovered, self.latest)
+        return self.refresh()
+
+    def backfill(self, raw: DataFrame, name: str) -> Self:
+        """Merge an export of raw events. It overwrites nothing newer and revives no deleted line.
+
+        Its bad rows go to ``backfill_quarantine(name)``. Merging it again changes nothing.
+        """
         run_together(
             self.spark,
-            self.refresh_gold,
-            lambda: self.bronze.feed(self.summary, self._recount_summary),
+            lambda: self.backfill_quarantine(name).replace(quarantined_rows(clean_events(raw))),
+            lambda: self.latest.merge(order_changes(raw)),
         )
+        return self.refresh()
+
+    def backfill_quarantine(self, name: str) -> Table:
+        """The rejected rows of the backfill with this name."""
+        return Table(self.spark, f"{self.folder}/backfill_rejected/{name}")
+
+    def refresh(self) -> Self:
+        """Bring daily sales and the summary up to the silver tables, then publish all tables."""
+        run_together(self.spark, self.refresh_gold, self._refresh_summary)
+        self.listing.publish({name: self._entry(name) for name in self.tables})
         return self
 
     def refresh_gold(self) -> None:
@@ -153,27 +200,39 @@ class Warehouse:
         self.clean.append(clean_events(raw), progress)
 
     def _append_rejected(self, raw: DataFrame, progress: int) -> None:
-        self.rejected.append(rejected_rows(clean_events(raw)), progress)
+        self.rejected.append(quarantined_rows(clean_events(raw)), progress)
 
     def _merge_final(self, raw: DataFrame, progress: int) -> None:
         """Copies of an event share its order date, so only the days of new rows can change."""
         deliveries, days = valid_rows(clean_events(raw)), None
         if self.final.version():
             days = days_of(deliveries, "order_date")
-            stored = self.final.read().where(on_days("order_date", days))
-            deliveries = deliveries.unionByName(stored)
+            deliveries = deliveries.unionByName(self.final.read_days(days))
         self.final.replace_days(distinct_events(deliveries), days, progress)
 
-    def _recount_summary(self, _: DataFrame, progress: int) -> None:
-        tables = (self.clean, self.rejected, self.final, self.changes, self.latest)
-        self.summary.replace(summarise_tables(*(table.read() for table in tables)), progress)
+    def _refresh_summary(self) -> None:
+        """Its progress is the sum of the counted tables' versions, which any update raises."""
+        versioned = (self.clean, self.rejected, self.final, self.latest.table)
+        versions = sum(table.version() for table in versioned)
+        if self.summary.progress() < versions:
+            tables = (self.clean, self.rejected, self.final, self.changes, self.latest)
+            self.summary.replace(summarise_tables(*(table.read() for table in tables)), versions)
+
+    def _entry(self, name: str) -> Entry:
+        table = self.tables[name]
+        paths = [path.removeprefix(f"{self.listing.location}/") for path in table.paths()]
+        return Entry(description=DESCRIPTIONS[name], clustered_by=[*table.cluster_by], paths=paths)
 
     def _recount_audit(self, _: DataFrame, progress: int) -> None:
         self.audit.replace(schema_audit(self.bronze.read(), self.clean.read()), progress)
 
 
 def full_refresh(
-    spark: SparkSession, landing: str, location: str, history: str | None = None
+    spark: SparkSession,
+    landing: str,
+    location: str,
+    history: str | None = None,
+    add_columns: bool = False,
 ) -> Warehouse:
     """Rebuild all tables at ``location`` from the landing folder, discarding earlier progress.
 
@@ -182,22 +241,28 @@ def full_refresh(
     """
     builds, build = _builds(spark, location), _new_build(history)
     number = builds.last() + 1
-    warehouse = Warehouse(spark, f"{location}/{build['folder']}", history).update(landing)
+    warehouse = Warehouse(spark, f"{location}/{build['folder']}", history, location)
+    warehouse.update(landing, add_columns)
     builds.write(number, build)
     return warehouse
 
 
 def update(
-    spark: SparkSession, landing: str, location: str, history: str | None = None
+    spark: SparkSession,
+    landing: str,
+    location: str,
+    history: str | None = None,
+    add_columns: bool = False,
 ) -> Warehouse:
     """The scheduled job: build the tables on the first run, and take in new files on later ones.
 
-    ``history`` only matters on the first run, which records it.
+    ``history`` only matters on the first run, which records it. ``add_columns`` is that of
+    ``Warehouse.update``.
     """
     builds = _builds(spark, location)
     if not builds.last():
         builds.write(1, _new_build(history))
-    return Warehouse.open(spark, location).update(landing)
+    return Warehouse.open(spark, location).update(landing, add_columns)
 
 
 def _builds(spark: SparkSession, location: str) -> Journal:

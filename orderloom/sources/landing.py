@@ -1,34 +1,36 @@
-"""The landing folder, where senders drop CSV files that each begin with their own header.
-
-The functions that run inside tasks are nested, so that they travel with the task and executors
-need no copy of this package.
-"""
+"""The landing folder, where senders drop CSV files that each begin with their own header."""
 
 from collections.abc import Iterator
-from io import TextIOWrapper
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.compute import run_end_encode
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.csv import has_unclosed_quote, split_fields, split_lines
+from orderloom.functions.csv import first_line, has_unclosed_quote, split_fields, split_lines
 from orderloom.sources.datasets import LANDING_FILES, read_tables
 from orderloom.sources.streams import GLOB_CHARACTERS, file_stream
 from orderloom.storage.files import list_names, make_folder
-from orderloom.storage.scratch import scratch_folder
+from orderloom.storage.scratch import materialize, scratch_folder
+
+# The headers of a run are broadcast up to this size; beyond it, the lines are shuffled to them.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# In a table of files, the lines of a larger file are shuffled so that many tasks parse them.
+SPREAD_FILE_BYTES = 4 * 2**20
 
-# Files up to this size are parsed by one task, larger ones are shared among tasks.
-SMALL_FILE_BYTES = 4 * 2**20
+# Glob patterns for the names that a stream can read, and for those that it cannot or overlooks.
+# A glob cannot repeat a class of characters, so the first nests one option per character.
+_MAX_NAME_LENGTH = 255
+_READ_NAMES = f"{{,[!:{GLOB_CHARACTERS}]" * _MAX_NAME_LENGTH + "}" * _MAX_NAME_LENGTH
+_UNREAD_NAMES = f"{{[._]*,*._COPYING_,*[:{GLOB_CHARACTERS}]*,{'?' * _MAX_NAME_LENGTH}?*}}"
 
-# Spark overlooks, unpacks or cannot open files with some names. Those land URL-encoded.
+# A row whose name no file can have, or that a stream would not read as text, lands URL-encoded.
 _ENCODED = "encoded~"
 _UNSAFE_NAMES = (
     rf"\A(?:[._]|{_ENCODED}|\z)",
-    r"[/:]|[^ -~]",
-    GLOB_CHARACTERS,
+    rf"[/:\x00{GLOB_CHARACTERS}]",
     r"\.(?:_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z",
 )
 
@@ -67,18 +69,46 @@ def landing_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def stream_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records (see ``operators.rescue``) of the files that arrive in ``folder``."""
-    misnamed = list_names(spark, folder, f"*{GLOB_CHARACTERS}*")
-    size = F.col("_metadata.file_size")
-    small = (
-        file_stream(spark, folder, *misnamed)
-        .text(folder, wholetext=True)
-        .where(size <= SMALL_FILE_BYTES)
-        .select(_landed_name().alias("file_name"), F.col("value").alias("content"))
+def unread_names(spark: SparkSession, folder: str) -> list[str]:
+    """The files in ``folder`` that ``stream_lines`` leaves alone because of their names."""
+    return sorted(list_names(spark, folder, _UNREAD_NAMES))
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each non-empty ``line`` of the arriving files, with ``file_name`` and its ``block`` there.
+
+    A block is the part of a file that one task reads. Only the first holds the header, and a stream
+    can neither number its rows nor join them without endless state. So the lines are to be stored
+    as Parquet, which keeps their order, for ``block_headers`` and ``stored_records``.
+    """
+    text = file_stream(spark, folder).text(folder, lineSep="\n", pathGlobFilter=_READ_NAMES)
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return text.where(~value.isin("", "\r")).select(
+        _landed_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        line.alias("line"),
     )
-    large = file_stream(spark, folder).text(folder, lineSep="\n").where(size > SMALL_FILE_BYTES)
-    return _records(_data_lines(small).unionByName(_with_headers(large)))
+
+
+def block_headers(lines: DataFrame) -> DataFrame:
+    """For each block among stored lines, the ``header`` of its file and where that line lies."""
+    placed = F.struct(_place().alias("place"), "line")
+    firsts = lines.groupBy("file_name", "block").agg(F.min(placed).alias("first"))
+    headed = firsts.withColumn("first", F.min("first").over(Window.partitionBy("file_name")))
+    header, place = split_fields(F.col("first.line")).alias("header"), F.col("first.place")
+    size = F.octet_length("file_name") + F.octet_length("first.line") * 3 + 200
+    measured = Observation()
+    observed = headed.observe(measured, F.zeroifnull(F.sum(size)).alias("bytes"))
+    headers = materialize(observed.select("file_name", "block", header, place), "headers")
+    is_small = measured.get["bytes"] <= MAX_BROADCAST_BYTES
+    return headers.hint("broadcast" if is_small else "shuffle_hash")
+
+
+def stored_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The records (see ``operators.rescue``) of stored lines, read as a batch or as a stream."""
+    joined = lines.withColumn("own_place", _place()).join(headers, ["file_name", "block"])
+    return _records(joined.where("own_place != place").select("file_name", "header", "line"))
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -87,14 +117,14 @@ def file_records(files: DataFrame) -> DataFrame:
     # Text compresses so well that a table too small to be split can still take long to parse.
     if files.rdd.getNumPartitions() < tasks:
         files = files.repartition(tasks, "file_name")
-    is_small = F.octet_length("content") <= SMALL_FILE_BYTES
+    is_small = F.octet_length("content") <= SPREAD_FILE_BYTES
     spread = _data_lines(files.where(~is_small)).repartition(tasks)
     return _records(_data_lines(files.where(is_small)).union(spread))
 
 
 def file_header() -> Column:
     """The column names in the ``content`` of a file; none if it has no lines."""
-    names = split_fields(F.get(split_lines(F.col("content")), 0))
+    names = split_fields(first_line(F.col("content")))
     return F.coalesce(names, F.array().cast("array<string>"))
 
 
@@ -111,46 +141,9 @@ def _records(lines: DataFrame) -> DataFrame:
     return split.withColumn("fields", F.when(whole, F.col("fields")))
 
 
-def _with_headers(text: DataFrame) -> DataFrame:
-    """The data lines of files that are read in blocks, each with the header of its file.
-
-    Only the first block holds the header, and a stream can neither number its rows nor join
-    them without endless state. So each task looks up the first line of the files it reads.
-    """
-
-    def first_line(uri: str) -> str:
-        file_system, path = FileSystem.from_uri(uri)
-        raw = file_system.open_input_stream(path)
-        with TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="\n") as file:
-            return next(filter(None, (s.removesuffix("\n").removesuffix("\r") for s in file)), "")
-
-    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = header = None
-        awaits_header = False
-        for batch in batches:
-            ends = run_end_encode(batch["block"]).run_ends.to_pylist()
-            for start, end in zip([0, *ends], ends):
-                if batch["block"][start].as_py() != block:
-                    block = batch["block"][start].as_py()
-                    offset, uri = block.split(" ", 1)
-                    header, awaits_header = first_line(uri), offset == "0"
-                while awaits_header and start < end:
-                    awaits_header = batch["line"][start].as_py() == "\N{BOM}"
-                    start += 1
-                lines = batch.slice(start, end - start).drop_columns("block")
-                yield lines.append_column("header", pa.repeat(header, len(lines)))
-
-    uri = _arrow_uri(F.col("_metadata.file_path"))
-    lines = text.select(
-        F.concat_ws(" ", "_metadata.file_block_start", uri).alias("block"),
-        _landed_name().alias("file_name"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    return (
-        lines.where(F.col("line") != "")
-        .mapInArrow(attach, "file_name string, line string, header string")
-        .withColumn("header", split_fields(F.col("header")))
-    )
+def _place() -> Column:
+    """Where a stored line lies, in the order of the landed file."""
+    return F.struct("block", "_metadata.file_name", "_metadata.row_index")
 
 
 def _landed_name() -> Column:

@@ -11,7 +11,7 @@ from orderloom.session import session_with
 MAX_BYTES_PER_BATCH = 2**40
 
 # For each path with one of these characters, Spark reads all files of its micro-batch once more.
-GLOB_CHARACTERS = r"[\\\{\}\[\]\*\?]"
+GLOB_CHARACTERS = r"\\\{\}\[\]\*\?"
 
 
 def file_stream(spark: SparkSession, *paths: str) -> DataStreamReader:
@@ -20,18 +20,18 @@ def file_stream(spark: SparkSession, *paths: str) -> DataStreamReader:
     It has a session of its own, so that what suits streams does not affect the caller's.
     """
     for path in paths:
-        if re.search(GLOB_CHARACTERS, path):
+        if re.search(f"[{GLOB_CHARACTERS}]", path):
             raise ValueError(f"rename {path}: Spark cannot stream paths with glob characters")
     tasks = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # Spark would look up each small file in a task of its own, and read a few dozen per task.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         "spark.sql.files.openCostInBytes": "256k",
-        # A run writes to a single partition of its sink, so there is no need to sort by it.
-        "spark.sql.maxConcurrentOutputFileWriters": "2",
     }
-    reader = session_with(spark, defaults).readStream
-    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+    session = session_with(spark, defaults)
+    # A run writes to a single partition of its sink. Not sorting by it keeps the rows in order.
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
+    return session.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
 
 
 def stream_parquet(spark: SparkSession, *paths: str) -> DataFrame:

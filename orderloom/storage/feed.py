@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.days import on_days
 from orderloom.operators.diff import all_inserted, row_changes
-from orderloom.storage.incremental import DailyTable
+from orderloom.storage.partitioned import PartitionedTable
 from orderloom.storage.table import Table
 
 
@@ -16,7 +15,7 @@ from orderloom.storage.table import Table
 class ChangeFeed:
     """The row-level changes from each version of a table to the next, stored for consumers."""
 
-    source: DailyTable
+    source: PartitionedTable
     keys: Sequence[str]
 
     def version(self) -> int:
@@ -41,6 +40,6 @@ class ChangeFeed:
     def _changes(self, version: int) -> DataFrame:
         if version == 1:
             return all_inserted(self.source.read(1))
-        touched = on_days(self.source.day_column, self.source.days_changed(version - 1, version))
-        before, after = (self.source.read(v).where(touched) for v in (version - 1, version))
+        days = self.source.days_changed(version - 1, version)
+        before, after = (self.source.read_days(days, v) for v in (version - 1, version))
         return row_changes(before, after, self.keys)

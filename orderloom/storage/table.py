@@ -2,14 +2,15 @@
 
 ``mode("overwrite")`` deletes the old rows before the new ones exist, so a failed job leaves
 nothing to read. Here every update writes a new folder, and only then a small record names the
-folders to read. The record also holds the update's quality counts and how far the table has got
-in its input, so rows and progress can never disagree.
+folders to read. These hold exactly the table's rows, as plain Parquet. The record also holds the
+update's quality counts and how far the table has got in its input, so rows and progress can never
+disagree.
 """
 
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Self, TypedDict
+from typing import NamedTuple, Self, TypedDict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -19,27 +20,28 @@ from orderloom.operators.layout import clustered
 from orderloom.storage.files import Journal, list_names
 
 
-class Folder(TypedDict):
-    """A written folder: its rows, and the days that they concern, or ``None`` for any day."""
-
-    name: str
-    rows: int
-    days: list[str] | None
-
-
 class Version(TypedDict):
     """The record of an update. ``days`` are those that it changed, or ``None`` for any day."""
 
     schema: str
-    folders: list[Folder]
+    folders: list[str]
     days: list[str] | None
     progress: int
     quality: list[dict]
 
 
+class Written(NamedTuple):
+    """The rows for version ``number``, in folders that no record names yet."""
+
+    number: int
+    schema: str
+    folders: list[str]
+    quality: list[dict]
+
+
 @dataclass(frozen=True)
 class Table:
-    """A versioned Parquet table with a layout and quality rules, for one writer at a time.
+    """A Parquet table with a layout and quality rules, for one writer at a time.
 
     ``cluster_by`` and ``generated`` are those of ``layout.clustered``.
 
@@ -59,13 +61,21 @@ class Table:
 
     def progress(self) -> int:
         """The progress that was recorded with the current version."""
-        version = self.version()
-        return self._record(version)["progress"] if version else 0
+        return self._record()["progress"] if self.version() else 0
+
+    def paths(self) -> list[str]:
+        """The folders that any Parquet reader can read together to get the current rows."""
+        return [f"{self.path}/{name}" for name in self._folders()]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version. Later updates do not disturb them."""
-        record = self._record(self.version() if version is None else version)
-        return self._rows(record["schema"], record["folders"])
+        record = self._record(version)
+        return self._scan(record["schema"], record["folders"])
+
+    def read_written_after(self, version: int) -> DataFrame:
+        """Those of the current rows that the updates after ``version`` have written."""
+        current, earlier = self._record(), set(self._record(version)["folders"] if version else ())
+        return self._scan(current["schema"], [f for f in current["folders"] if f not in earlier])
 
     def replace(
         self, rows: DataFrame, progress: int | None = None, days: Collection[str] | None = None
@@ -75,16 +85,15 @@ class Table:
         If only some ``days`` differ from before, naming them spares work for the tables that
         follow this one.
         """
-        return self._publish(rows, [], progress, days)
+        return self._publish(self._write(rows), [], progress, days)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> Self:
         """Add ``rows``. They may bring new columns, which are null in the earlier rows."""
-        if not self.version():
-            return self.replace(rows, progress)
-        current = self._record(self.version())
-        if not set(self._scan(current["schema"], []).dtypes) <= set(rows.dtypes):
+        stored = self._scan(self._record()["schema"], []).dtypes if self.version() else []
+        if not set(stored) <= set(rows.dtypes):
             raise ValueError(f"rows appended to {self.path} must have all its columns and types")
-        return self._publish(rows, current["folders"], progress)
+        kept = self._folders()
+        return self._publish(self._write(rows), kept, progress)
 
     def days_changed(self, after: int, until: int) -> set[str] | None:
         """The days that the versions following ``after`` touched; ``None`` if it can be any."""
@@ -97,53 +106,58 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and failed updates, for whoever frees storage."""
-        written = {f"rows/{name}" for name in list_names(self.spark, f"{self.path}/rows")}
-        used = self._record(self.version())["folders"] if self.version() else []
-        return [f"{self.path}/{name}" for name in sorted(written - {f["name"] for f in used})]
+        updates = list_names(self.spark, f"{self.path}/rows")
+        written = {folder for name in updates for folder in self._folders_in(f"rows/{name}")}
+        return [f"{self.path}/{name}" for name in sorted(written - set(self._folders()))]
 
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/versions")
 
-    def _record(self, version: int) -> Version:
-        return Version(**self._journal.read(version))
+    def _record(self, version: int | None = None) -> Version:
+        return Version(**self._journal.read(self.version() if version is None else version))
 
-    def _rows(self, schema: str, folders: Sequence[Folder]) -> DataFrame:
-        return self._scan(schema, folders)
+    def _folders(self) -> list[str]:
+        return self._record()["folders"] if self.version() else []
 
-    def _scan(self, schema: str, folders: Sequence[Folder]) -> DataFrame:
-        paths = [f"{self.path}/{folder['name']}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows in their layout. A column that this adds partitions the written folder."""
+        return clustered(rows, self.cluster_by, self.generated)
+
+    def _folders_in(self, update: str) -> list[str]:
+        """The folders that hold the files of one update."""
+        return [update]
+
+    def _write(self, rows: DataFrame) -> Written:
+        """Write a folder for the next version, counting the rows on their way."""
+        number = self.version() + 1
+        name, counts = f"rows/{number:08d}-{uuid.uuid4().hex}", Observation()
+        # Observed after clustering, whose sampling pass would otherwise count every row twice.
+        observed = self._arranged(rows).observe(counts, *expectations.counters(self.rules))
+        partitions = observed.columns[len(rows.columns) :] or None
+        with expectations.naming_failures(self.rules):
+            writer = expectations.enforce(observed, self.rules).write
+            writer.parquet(f"{self.path}/{name}", partitionBy=partitions)
+        quality = expectations.outcomes(self.rules, counts.get) if self.rules else []
+        return Written(number, rows.schema.toNullable().toDDL(), self._folders_in(name), quality)
 
     def _publish(
         self,
-        rows: DataFrame,
-        kept: Sequence[Folder],
+        written: Written,
+        kept: Sequence[str],
         progress: int | None,
         days: Collection[str] | None = None,
-        days_rewritten: Collection[str] = (),
     ) -> Self:
-        """Write ``rows`` and record them, after the ``kept`` folders, as the next version."""
-        number = self.version() + 1
-        name = f"rows/{number:08d}-{uuid.uuid4().hex}"
-        counted = self._write(rows, f"{self.path}/{name}")
-        covered = None if days is None else sorted({*days, *days_rewritten})
+        """Record the ``kept`` and the ``written`` folders as the next version."""
         record = Version(
-            schema=rows.schema.toNullable().toDDL(),
-            folders=[*kept, Folder(name=name, rows=counted["rows"], days=covered)],
+            schema=written.schema,
+            folders=[*kept, *written.folders],
             days=None if days is None else sorted(days),
             progress=self.progress() if progress is None else progress,
-            quality=expectations.outcomes(self.rules, counted),
+            quality=written.quality,
         )
-        self._journal.write(number, record)
+        self._journal.write(written.number, record)
         return self
-
-    def _write(self, rows: DataFrame, folder: str) -> Mapping[str, int]:
-        """Write a folder that no version names yet, counting the rows on their way."""
-        counts = Observation()
-        # Observed after clustering, whose sampling pass would otherwise count every row twice.
-        arranged = clustered(rows, self.cluster_by, self.generated)
-        observed = arranged.observe(counts, *expectations.counters(self.rules))
-        with expectations.naming_failures(self.rules):
-            expectations.enforce(observed, self.rules).write.parquet(folder)
-        return counts.get

@@ -1,48 +1,96 @@
 """The raw (bronze) table of order events, loaded from the landing folder."""
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.operators.rescue import type_records
-from orderloom.orders.schema import EVENT_TYPES, RAW_COLUMNS
-from orderloom.sources.landing import stream_records
+from orderloom.orders.cleaning import typed_events
+from orderloom.orders.schema import EVENT_TYPES
+from orderloom.sources.landing import block_headers, stored_records, stream_lines, unread_names
 from orderloom.sources.streams import stream_parquet
+from orderloom.storage.files import Journal
+from orderloom.storage.table import Table
+from orderloom.streaming.evolution import new_columns
 from orderloom.streaming.stream_table import StreamTable
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BronzeTable(StreamTable):
     """One row per data line of every landed file, with its ``file_name``.
 
-    ``history`` is the path of a Parquet table of raw events that the table starts with. Those
-    rows have no file name and are read where they lie, since they may be too many to copy.
+    The table has the ``declared`` columns and those that it has learned from the files. ``history``
+    is the path of a Parquet table of raw events, which the first run copies without file names.
     """
 
     history: str | None = None
+    declared: Mapping[str, str] = field(default_factory=EVENT_TYPES.copy)
+
+    def ingest(self, landing: str, add_columns: bool = False) -> Self:
+        """Load the files in ``landing`` that no earlier run has loaded. They stay in the folder.
+
+        Files of every size take the same way. One stream stores their lines, split among as many
+        tasks as needed; then the headers are picked out, and a second stream types the lines.
+
+        With ``add_columns``, unknown header names become columns instead of rescued data. These
+        stay for good and are null in earlier rows. Files that Spark cannot read by their names
+        are logged and hold up no others.
+        """
+        for name in unread_names(self.spark, landing):
+            _log.warning("%s/%s is not loaded until it is renamed", landing, name)
+        if self.history and not self._history.version():
+            events = typed_events(self.spark.read.parquet(self.history))
+            self._history.replace(events.select(F.lit(None).cast("string").alias("file_name"), "*"))
 
-    def ingest(self, landing: str) -> Self:
-        """Load the files in ``landing`` that no earlier run has loaded. They stay in the folder."""
-        records = stream_records(self.spark, landing)
-        self.append(type_records(records, EVENT_TYPES, keep=["file_name"]))
-        return self
+        lines = StreamTable(self.spark, f"{self.path}/lines")
+        untyped = lines.append(stream_lines(self.spark, landing)).read(after=self._runs.last())
+        headers = block_headers(untyped)
+        if add_columns:
+            self._learn_columns(stored_records(untyped, headers))
+        learned, records = self.learned_columns(), stored_records(lines.stream(), headers)
+        types = {**self.declared, **learned}
+        return self.append(type_records(records, types, keep=["file_name"], inferred=learned))
+
+    def learned_columns(self) -> dict[str, str]:
+        """The names and types of the columns that files have added."""
+        last = self._columns.last()
+        return self._columns.read(last) if last else {}
+
+    def paths(self) -> list[str]:
+        """The folders and files that any Parquet reader can read together to get the rows."""
+        return self._history.paths() + super().paths()
 
     def read(self, after: int = 0, until: int | None = None) -> DataFrame:
         """The rows of the runs that follow run ``after``; the history belongs to the first."""
         loaded = super().read(after, until)
         if after or not self.history:
             return loaded
-        return _with_history(loaded, self.spark.read.parquet(self.history))
+        return loaded.unionByName(self._history.read(), allowMissingColumns=True)
 
     def stream(self) -> DataFrame:
         """The history and the loaded rows as one stream."""
         loaded = super().stream()
         if not self.history:
             return loaded
-        return _with_history(loaded, stream_parquet(self.spark, self.history))
+        history = stream_parquet(self.spark, *self._history.paths())
+        return loaded.unionByName(history, allowMissingColumns=True)
+
+    @property
+    def _history(self) -> Table:
+        return Table(self.spark, f"{self.path}/history")
 
+    @property
+    def _columns(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/columns")
 
-def _with_history(loaded: DataFrame, history: DataFrame) -> DataFrame:
-    typed = history.select(*(history[c].cast(loaded.schema[c].dataType) for c in RAW_COLUMNS))
-    return loaded.unionByName(typed, allowMissingColumns=True)
+    def _learn_columns(self, records: DataFrame) -> None:
+        """Record new columns before any row has them, so that no restart gives them other types."""
+        learned = self.learned_columns()
+        if added := new_columns(records, ["file_name", "run_no", *self.declared, *learned]):
+            self._columns.write(self._columns.last() + 1, learned | added)

@@ -1,77 +1,30 @@
-"""Ingestion without a declared schema: columns and their types are learned from the files."""
+"""Learning columns and their types from landed files."""
 
-from typing import Self
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.parsing import fits, fits_without_loss
 from orderloom.operators.dedupe import keep_greatest
-from orderloom.operators.rescue import (
-    INFERRED_TYPES,
-    RESCUED,
-    count_fitting_values,
-    inferred_type,
-    type_records,
-)
-from orderloom.sources.landing import stream_records
-from orderloom.storage.table import Table
-from orderloom.streaming.stream_table import StreamTable
+from orderloom.operators.rescue import INFERRED_TYPES, RESCUED, count_fitting_values, inferred_type
 
-_OWN_COLUMNS = ("file_name", RESCUED)
 
+def new_columns(records: DataFrame, known: Iterable[str]) -> dict[str, str]:
+    """The header names with a value that are not ``known`` yet, in header order, with their types.
 
-class EvolvingTable:
-    """A raw table whose schema widens when files bring new columns.
-
-    A column joins the schema in the run that first sees a value for it. It gets the first type
-    that ``min_fit`` of these values fit, and keeps that type. The schema is published together
-    with the rows and the progress, so a restart neither loses nor repeats anything.
-
-    Whatever has no place goes to ``_rescued_data``: values that do not fit, names that differ
-    from a column only in case, and new names once there are ``max_columns``, a limit that keeps
-    a file without a header from flooding the schema.
+    A column gets the first type that holds all its values without loss, so one ``C1001`` or
+    ``00123`` keeps it text. Two kinds of names are no columns, and their fields are rescued: those
+    that differ from another only in case, and all of a "header" that holds a number or a time,
+    which is the first row of a file that was sent without one.
     """
-
-    def __init__(
-        self, spark: SparkSession, path: str, min_fit: float = 0.99, max_columns: int = 500
-    ):
-        self.spark, self.min_fit, self.max_columns = spark, min_fit, max_columns
-        self.records = StreamTable(spark, f"{path}/records")
-        self.table = Table(spark, f"{path}/typed")
-
-    def ingest(self, landing: str) -> Self:
-        """Load the files in ``landing`` that no earlier run has loaded."""
-        only_if_broken = F.when(F.isnull("fields"), F.col("line"))
-        records = stream_records(self.spark, landing).withColumn("line", only_if_broken)
-        self.records.append(records).feed(self.table, self._append)
-        return self
-
-    def read(self) -> DataFrame:
-        """All rows in the current schema; those loaded before a column came have null in it."""
-        return self.table.read()
-
-    def column_types(self) -> dict[str, str]:
-        """The columns learned so far."""
-        stored = self.read().dtypes if self.table.version() else []
-        return {name: data_type for name, data_type in stored if name not in _OWN_COLUMNS}
-
-    def _append(self, records: DataFrame, progress: int) -> None:
-        known = self.column_types()
-        widened = known | self._new_columns(records, known)
-        self.table.append(type_records(records, widened, keep=["file_name"]), progress)
-
-    def _new_columns(self, records: DataFrame, known: dict[str, str]) -> dict[str, str]:
-        taken = [name.lower() for name in ("", *_OWN_COLUMNS, *known)]
-        unseen = (
-            count_fitting_values(records)
-            .withColumn("folded", F.lower("column_name"))
-            .where(~F.col("folded").isin(taken))
-        )
-        admitted = (
-            keep_greatest(unseen, ["folded"], ["value_count"])
-            .orderBy(F.desc("value_count"), "column_name")
-            .limit(max(self.max_columns - len(known), 0))
-            .orderBy("place", "column_name")
-            .select("column_name", inferred_type(self.min_fit))
-        )
-        return {name: INFERRED_TYPES.get(kind, "string") for name, kind in admitted.collect()}
+    is_data = F.exists("header", lambda name: fits(name, "double") | fits(name, "timestamp_ntz"))
+    taken = [name.lower() for name in ("", RESCUED, *known)]
+    unseen = (
+        count_fitting_values(records.where(~is_data), fits_without_loss)
+        .withColumn("folded", F.lower("column_name"))
+        .where(~F.col("folded").isin(taken))
+    )
+    admitted = keep_greatest(unseen, ["folded"], ["value_count"])
+    found = sorted(admitted.select("place", "column_name", inferred_type()).collect())
+    return {name: INFERRED_TYPES.get(kind, "string") for _, name, kind in found}

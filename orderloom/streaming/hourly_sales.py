@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.orders.sales import hourly_sales
-from orderloom.storage.incremental import DailyTable
+from orderloom.storage.partitioned import PartitionedTable
 from orderloom.streaming.order_lines import order_line_state
 
 
@@ -16,7 +16,7 @@ class HourlySales:
 
     def __init__(self, spark: SparkSession, path: str):
         self.lines = order_line_state(spark, f"{path}/lines")
-        self.sales = DailyTable(spark, f"{path}/sales", day_column="sales_hour")
+        self.sales = PartitionedTable(spark, f"{path}/sales", day_column="sales_hour")
 
     def run(self, change_stream: DataFrame) -> DataFrame:
         """Take in the new changes and return the stored sales."""

@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from orderloom.operators.cdc import IS_DELETE
 from orderloom.orders.changes import LINE_KEY, LINE_KEY_SQL, ORDER_LINES
 from orderloom.orders.cleaning import DERIVED_FIELDS
 from orderloom.orders.rules import CHANGE_RULES
-from orderloom.storage.incremental import KeyedTable
+from orderloom.storage.partitioned import PartitionedTable
 from orderloom.streaming.state import LatestState
 from orderloom.streaming.stream_table import StreamTable
 
+# The layout of the tables in which people look up a customer's orders.
+BY_CUSTOMER = ("customer_id", "order_date")
+
 # The columns of a change that follow from its others.
 GENERATED = {LINE_KEY: LINE_KEY_SQL, **DERIVED_FIELDS}
 
@@ -20,7 +24,14 @@ def change_table(spark: SparkSession, path: str, cluster_by: Sequence[str] = ())
     return StreamTable(spark, path, cluster_by, CHANGE_RULES, GENERATED)
 
 
-def order_line_state(spark: SparkSession, path: str, cluster_by: Sequence[str] = ()) -> LatestState:
-    """The latest state of each order line. Merging into it does not depend on its layout."""
-    table = KeyedTable(spark, path, cluster_by, generated=GENERATED, keys=ORDER_LINES.keys)
-    return LatestState(table, ORDER_LINES, day_column="order_date")
+def order_line_state(spark: SparkSession, path: str) -> LatestState:
+    """The latest state of each order line, by order month and inside it by customer and date."""
+    table = PartitionedTable(
+        spark,
+        path,
+        BY_CUSTOMER,
+        generated=GENERATED,
+        day_column="invoice_timestamp",
+        set_apart=IS_DELETE,
+    )
+    return LatestState(table, ORDER_LINES)

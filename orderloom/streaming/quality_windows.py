@@ -3,41 +3,51 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.days import days_of
 from orderloom.orders.cleaning import clean_events
 from orderloom.orders.volumes import fate_counts, with_fate
-from orderloom.storage.table import Table
-from orderloom.streaming.aggregate import run_aggregate
+from orderloom.storage.partitioned import PartitionedTable
+from orderloom.storage.scratch import materialize
+from orderloom.streaming.stream_table import StreamTable
 
+_FATE = ("ingest_ts", "event_source", "has_rescued_data", "rejection_reason", "cdc_operation")
 _COUNTS = ("clean_rows", "rescued_rows", "rejected_rows", "delete_rows")
 
 
 class QualityWindows:
     """Counts per ``window_start`` and source. ``length`` must be a multiple of ``slide``.
 
-    The stream counts each event once, in a pane as long as the slide; only the panes are copied
-    into the windows that hold them. Events without an ingest time are in no window.
+    No event is too late, so no window is ever closed. The stream logs the fate of each event, and
+    each run adds the counts of its new events to the stored windows that they fall in. An event is
+    counted once, in a pane as long as the slide; only the panes are copied into the windows that
+    hold them. Events without an ingest time are in no window.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, length: str = "24 hours", slide: str = "6 hours"
     ):
         self.length, self.slide = length, slide
-        self.checkpoint = f"{path}/checkpoint"
-        self.windows = Table(spark, f"{path}/windows")
+        self.fates = StreamTable(spark, f"{path}/fates")
+        self.windows = PartitionedTable(spark, f"{path}/windows", day_column="window_start")
 
     def run(self, raw_stream: DataFrame) -> DataFrame:
         """Take in the new raw events and return the stored counts."""
-        panes = (
-            with_fate(clean_events(raw_stream))
-            .groupBy(self._start("ingest_ts", self.slide), "event_source")
-            .agg(*fate_counts(*_COUNTS))
-        )
-        windows = (
-            run_aggregate(self.windows.spark, panes, self.checkpoint)
-            .groupBy(self._start("window_start", self.length), "event_source")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        )
-        return self.windows.replace(windows).read()
+        self.fates.append(with_fate(clean_events(raw_stream)).select(*_FATE))
+        self.fates.feed(self.windows, self._add)
+        return self.windows.read()
+
+    def _add(self, fates: DataFrame, progress: int) -> None:
+        by_pane = fates.groupBy(self._start("ingest_ts", self.slide), "event_source")
+        panes = by_pane.agg(*fate_counts(*_COUNTS))
+        counts = panes.withColumn("window_start", self._start("window_start", self.length))
+        days = None
+        if self.windows.version():
+            counts = materialize(counts, "counts")
+            days = days_of(counts, "window_start")
+            counts = counts.unionByName(self.windows.read_days(days))
+        sums = (F.sum(name).alias(name) for name in _COUNTS)
+        totals = counts.groupBy("window_start", "event_source").agg(*sums)
+        self.windows.replace_days(totals, days, progress)
 
     def _start(self, time: str, length: str) -> Column:
         return F.window(time, length, self.slide)["start"].alias("window_start")

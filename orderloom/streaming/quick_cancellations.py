@@ -9,7 +9,7 @@ from orderloom.functions.times import seconds_between
 from orderloom.operators.days import days_of, on_days
 from orderloom.operators.scan import last_known, scan
 from orderloom.orders.changes import LINE_KEY, ORDER_LINES, with_hashed_key, with_plain_key
-from orderloom.storage.incremental import DailyTable
+from orderloom.storage.partitioned import PartitionedTable
 from orderloom.streaming.stream_table import StreamTable
 
 _TIME = "cdc_sequence_ts"
@@ -31,7 +31,7 @@ class CancellationAlerts:
             raise ValueError("alerts look back one day at most")
         self.within_seconds = within_seconds
         self.timeline = StreamTable(spark, f"{path}/timeline")
-        self.alerts = DailyTable(spark, f"{path}/alerts", day_column="deleted_at")
+        self.alerts = PartitionedTable(spark, f"{path}/alerts", day_column="deleted_at")
 
     def run(self, change_stream: DataFrame) -> DataFrame:
         """Take in the new changes and return the stored alerts."""

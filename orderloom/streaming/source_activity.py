@@ -1,42 +1,43 @@
 """Each source's periods of activity. The silences between them reveal feed outages."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import has_text
 from orderloom.functions.times import seconds_between, whole_seconds_between
 from orderloom.orders.cleaning import clean_events
 from orderloom.storage.table import Table
-from orderloom.streaming.aggregate import run_aggregate
+from orderloom.streaming.stream_table import StreamTable
 
 
 class SourceActivity:
     """Periods that end where a source sends nothing for more than ``max_gap_seconds``.
 
-    A session window would sort all events of a source in one task. Instead, the stream reduces
-    events to one span per source and stretch of ``max_gap_seconds``, which can hold no longer
-    gap. Only these spans, which the calendar bounds, are put in order.
+    A session window would sort all events of a source in one task. Instead, the stream logs when
+    each source was heard, and each run reduces its new events to one stored span per source and
+    stretch of ``max_gap_seconds``, which can hold no longer gap. Only these spans, of which the
+    calendar bounds those of one source, are put in order.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_gap_seconds: int = 12 * 3600):
         self.max_gap_seconds = max_gap_seconds
-        self.checkpoint = f"{path}/checkpoint"
-        self.periods = Table(spark, f"{path}/periods")
+        self.heard = StreamTable(spark, f"{path}/heard")
+        self.spans = Table(spark, f"{path}/spans")
 
     def run(self, raw_stream: DataFrame) -> DataFrame:
-        """Take in the new raw events, valid or not, and return the stored periods."""
-        spans = (
-            clean_events(raw_stream)
-            .where(has_text("event_source"))
-            .groupBy("event_source", F.window("ingest_ts", f"{self.max_gap_seconds} seconds"))
-            .agg(
-                F.min("ingest_ts").alias("first_ingest_ts"),
-                F.max("ingest_ts").alias("last_ingest_ts"),
-                F.count("*").alias("event_count"),
-            )
+        """Take in the new raw events, valid or not, and return the periods of all so far."""
+        named = clean_events(raw_stream).where(has_text("event_source"))
+        self.heard.append(named.select("event_source", "ingest_ts")).feed(self.spans, self._add)
+        return self._unite(self.spans.read().groupBy("event_source", "stretch").agg(*_joint_span()))
+
+    def _add(self, events: DataFrame, progress: int) -> None:
+        stretch = F.window("ingest_ts", f"{self.max_gap_seconds} seconds")["start"]
+        spans = events.groupBy("event_source", stretch.alias("stretch")).agg(
+            F.min("ingest_ts").alias("first_ingest_ts"),
+            F.max("ingest_ts").alias("last_ingest_ts"),
+            F.count("*").alias("event_count"),
         )
-        all_spans = run_aggregate(self.periods.spark, spans, self.checkpoint)
-        return self.periods.replace(self._unite(all_spans)).read()
+        self.spans.append(spans, progress)
 
     def _unite(self, spans: DataFrame) -> DataFrame:
         """Join the spans that lie close together."""
@@ -47,11 +48,16 @@ class SourceActivity:
             spans.withColumn("opens", seconds_between(last_heard, first) > self.max_gap_seconds)
             .withColumn("period", F.count_if("opens").over(in_order))
             .groupBy("event_source", "period")
-            .agg(
-                F.min(first).alias("first_ingest_ts"),
-                F.max("last_ingest_ts").alias("last_ingest_ts"),
-                F.sum("event_count").alias("event_count"),
-            )
+            .agg(*_joint_span())
             .withColumn("silence_seconds", whole_seconds_between(last_heard, first))
             .drop("period")
         )
+
+
+def _joint_span() -> list[Column]:
+    """Aggregates that make one span of several."""
+    return [
+        F.min("first_ingest_ts").alias("first_ingest_ts"),
+        F.max("last_ingest_ts").alias("last_ingest_ts"),
+        F.sum("event_count").alias("event_count"),
+    ]

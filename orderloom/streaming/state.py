@@ -1,6 +1,6 @@
 """The stored latest state of a change flow."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,64 +8,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.cdc import IS_DELETE, ChangeFlow
-from orderloom.operators.days import days_of, on_days
+from orderloom.operators.days import days_of
 from orderloom.operators.joins import filter_by_keys
-from orderloom.storage.incremental import DailyTable, KeyedTable
+from orderloom.storage.partitioned import PartitionedTable
 from orderloom.storage.scratch import materialize
 from orderloom.streaming.stream_table import StreamTable
 
 
 @dataclass(frozen=True)
 class LatestState:
-    """One row per key in ``table``. Aggregates over it are refreshed by ``day_column``.
+    """One row per key in ``table``, whose day column must be one that packed changes have.
 
     Deleted keys stay in the table as tombstones, so that an older upsert that comes late
     revives nothing. ``read`` hides them. The table records its progress in one stream, so a
     state either always ``consume``s or always ``follow``s; ``merge`` can be used at any time.
     """
 
-    table: KeyedTable
+    table: PartitionedTable
     flow: ChangeFlow
-    day_column: str
 
     @property
     def path(self) -> str:
         """The folder of the stored state."""
         return self.table.path
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The live rows of the current or an earlier version."""
-        return self.flow.live(self.table.read(version))
+    @property
+    def cluster_by(self) -> Sequence[str]:
+        """The columns by which the rows of each partition are laid out."""
+        return self.table.cluster_by
+
+    def paths(self) -> list[str]:
+        """The folders that hold the live rows and nothing else."""
+        return self.table.paths()
+
+    def read(self) -> DataFrame:
+        """The live rows."""
+        return self.flow.live(self.table.read())
 
     def consume(self, change_stream: DataFrame) -> Self:
         """Merge what a stream of changes has brought since the last call."""
         inbox = StreamTable(self.table.spark, f"{self.path}/inbox")
-        inbox.append(self.flow.pack(change_stream))
-        inbox.feed(self.table, lambda new, progress: self.merge(self.flow.unpack(new), progress))
+        inbox.append(self.flow.pack(change_stream)).feed(self.table, self._merge_packed)
         return self
 
     def follow(self, changes: StreamTable) -> Self:
         """Merge what has been appended to a stored change table since the last call."""
-        changes.feed(self.table, self.merge)
+        changes.feed(self.table, lambda new, done: self._merge_packed(self.flow.pack(new), done))
         return self
 
-    def merge(self, changes: DataFrame, progress: int | None = None) -> Self:
-        """Merge changes of any age, without the history; merging them twice does no harm.
-
-        Only the keys that the changes name are folded and written again.
-        """
-        if not self.table.version():
-            self.table.replace(self.flow.fold(changes), progress)
-            return self
-        keys = changes.select(*self.flow.keys)
-        touched = filter_by_keys(self.table.read(), keys, changes.count(), "semi")
-        touched = materialize(touched, "touched")
-        day = self.day_column
-        days = days_of(touched.select(day).union(changes.select(day)), day)
-        self.table.upsert(self.flow.fold(changes, touched), days, progress)
+    def merge(self, changes: DataFrame) -> Self:
+        """Merge changes of any age, without the history; merging them twice does no harm."""
+        packed = self.flow.pack(changes)
+        self._merge_packed(materialize(packed, "delivery") if self.table.version() else packed)
         return self
 
-    def refresh(self, view: DailyTable, build: Callable[[DataFrame], DataFrame]) -> None:
+    def refresh(self, view: PartitionedTable, build: Callable[[DataFrame], DataFrame]) -> None:
         """Bring ``view`` up to ``build(live rows)``, rebuilding the days that rows left or joined.
 
         Each day of the view must depend on the rows of that day alone. The view's progress is
@@ -74,7 +71,7 @@ class LatestState:
         done, current = view.progress(), self.table.version()
         if done < current:
             days = self.table.days_changed(done, current)
-            rows = self.read(current).where(on_days(self.day_column, days))
+            rows = self.flow.live(self.table.read_days(days, current))
             view.replace_days(build(rows), days, progress=current)
 
     def forget_deleted(self, expired: Column) -> DataFrame:
@@ -86,3 +83,22 @@ class LatestState:
         forgotten = F.col(IS_DELETE) & F.coalesce(expired, F.lit(False))
         self.table.replace(state.where(~forgotten), days=())
         return state.where(forgotten).select(*self.flow.keys)
+
+    def _merge_packed(self, changes: DataFrame, progress: int | None = None) -> None:
+        """Write the partitions anew that the keys of stored, packed changes leave or join.
+
+        Only these keys are folded. The other rows of their partitions are copied, and of all other
+        partitions only keys and days are read.
+        """
+        flow, table, day = self.flow, self.table, self.table.day_column
+        if not table.version():
+            table.replace(flow.unpack(flow.fold_packed(changes)), progress)
+            return
+        keys, count = changes.select(*flow.keys), changes.count()
+        places = filter_by_keys(flow.pack(table.read()), keys, count, "semi")
+        days = days_of(places.select(day).union(changes.select(day)), day)
+
+        affected = flow.pack(table.read_partitions(days))
+        touched, others = (filter_by_keys(affected, keys, count, how) for how in ("semi", "anti"))
+        merged = flow.fold_packed(changes, touched).unionByName(others)
+        table.replace_partitions(flow.unpack(merged), days, progress)

@@ -14,7 +14,7 @@ from orderloom.operators import expectations
 from orderloom.operators.expectations import Expectation
 from orderloom.operators.layout import clustered
 from orderloom.sources.streams import file_stream
-from orderloom.storage.files import Journal, exists
+from orderloom.storage.files import Journal, exists, list_names
 from orderloom.storage.table import Table
 
 
@@ -92,6 +92,21 @@ class StreamTable:
         reader = file_stream(self.spark, self._rows).schema(_with_run_no(self._schema()))
         return reader.parquet(self._rows).drop("run_no")
 
+    def paths(self) -> list[str]:
+        """The folders and files that any Parquet reader can read together to get the rows.
+
+        Only Spark's log tells the files of a failed attempt from the others. Where a run's folder
+        holds any, its good files are named one by one.
+        """
+        committed = {file.rpartition("/")[2] for file in self._scan(self._schema()).inputFiles()}
+        paths = []
+        for run_no in range(1, self._runs.last() + 1):
+            folder = f"{self._rows}/run_no={run_no}"
+            names = set(list_names(self.spark, folder, "*.parquet"))
+            is_clean = names and names <= committed
+            paths += [folder] if is_clean else [f"{folder}/{n}" for n in sorted(names & committed)]
+        return paths
+
     def feed(self, target: Table, update: Callable[[DataFrame, int], object]) -> None:
         """Call ``update(rows, progress)`` with the rows that ``target`` has not taken in yet.
 

@@ -5,11 +5,11 @@ from dataclasses import replace
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.operators import joins, skew
 from orderloom.operators.cdc import ChangeFlow
 from orderloom.orders.changes import live_lines, order_changes, sequenced_before
-from orderloom.storage import incremental
 from orderloom.streaming.order_lines import order_line_state
 from tests.awkward import awkward_events
 from tests.support import assert_same_rows, at, event, frame, nulls_first, raw_events, values
@@ -122,12 +122,38 @@ def test_only_a_forgotten_delete_lets_an_older_upsert_revive_a_line(spark, tmp_p
     assert values(state.read(), "stock_code") == ["MUG"]
 
 
-def test_merging_needs_neither_broadcasts_nor_endless_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
-    monkeypatch.setattr(incremental, "MAX_FOLDERS", 2)
+def test_after_ten_merges_the_state_is_one_plain_scan(spark, tmp_path, monkeypatch, capsys):
     events = awkward_events(random.Random(4), 1200)
     state = order_line_state(spark, str(tmp_path))
-    for start in range(4):
-        state.merge(order_changes(raw_events(spark, events[start::4])))
+    for start in range(10):
+        # The last merges find their keys as ever larger deliveries would.
+        if limit := {6: "MAX_BROADCAST_KEYS", 8: "MAX_BLOOM_KEYS"}.get(start):
+            monkeypatch.setattr(joins, limit, 0)
+        state.merge(order_changes(raw_events(spark, events[start::10])))
     assert_same_rows(state.read(), live_lines(order_changes(raw_events(spark, events))))
-    assert len(state.table.unused_folders()) == 2
+    state.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+
+
+def test_a_merge_rewrites_only_the_months_that_its_lines_leave_or_join(spark, tmp_path):
+    def months(state) -> dict[str, str]:
+        return {path[-2:]: path for path in state.paths()}
+
+    placed = [event(InvoiceNo=month, InvoiceDate=f"{month}/1/2025 8:00") for month in "123"]
+    state = order_line_state(spark, str(tmp_path)).merge(order_changes(raw_events(spark, placed)))
+    before = months(state)
+    moved = placed[0] | {"InvoiceDate": "3/9/2025 8:00", "ingest_ts": at("2025-03-10")}
+    after = months(state.merge(order_changes(raw_events(spark, [moved]))))
+    assert after.keys() == {"02", "03"} and after.items() & before.items() == {("02", before["02"])}
+    assert state.read().count() == 3
+
+
+def test_zoned_ingest_times_keep_their_order_in_the_repeated_autumn_hour(spark, setting):
+    # In New York these are 1:30 in summer time and, 45 minutes later, 1:15 in winter time.
+    instants = "timestamp(if(Quantity = 1, '2025-11-02 05:30:00Z', '2025-11-02 06:15:00Z'))"
+    for zone in ("America/New_York", "Asia/Tokyo"):
+        setting("spark.sql.session.timeZone", zone)
+        raw = raw_events(spark, [event(Quantity=1), event(Quantity=2)])
+        lines = live_lines(order_changes(raw.withColumn("ingest_ts", F.expr(instants))))
+        assert values(lines, "quantity", "ingest_ts") == [(2, at("2025-11-02 06:15"))]

@@ -20,7 +20,7 @@ def treat_as_large(monkeypatch):
         monkeypatch.setattr(skew, "MAX_HOT_KEYS", 20)
         monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
         monkeypatch.setattr(joins, "BLOOM_WORDS", 16)
-        monkeypatch.setattr(landing, "SMALL_FILE_BYTES", 3000)
+        monkeypatch.setattr(landing, "SPREAD_FILE_BYTES", 3000)
         monkeypatch.setattr(recommendations, "PLACES_PER_ROW", 3)
 
     return lower

@@ -1,9 +1,9 @@
 """Tables publish whole updates, obey their quality rules and leave untouched rows in place."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom.operators.expectations import (
@@ -14,10 +14,9 @@ from orderloom.operators.expectations import (
     naming_failures,
 )
 from orderloom.plans.monthly_totals import MonthlyTotals
-from orderloom.storage import incremental
 from orderloom.storage.feed import ChangeFeed
 from orderloom.storage.files import Journal
-from orderloom.storage.incremental import DailyTable
+from orderloom.storage.partitioned import PartitionedTable
 from orderloom.storage.scratch import materialize, scratch_folder
 from orderloom.storage.table import Table
 from tests.support import frame, values
@@ -94,39 +93,36 @@ def sales(spark, lines_by_day: dict[str, int]):
     return frame(spark, schema, rows)
 
 
-def test_replacing_days_leaves_the_files_of_other_days_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_FOLDERS", 2)
-    table = DailyTable(spark, str(tmp_path), day_column="order_date")
-    table.replace(sales(spark, {"2025-01-01": 1, "2025-01-02": 2, "2025-01-03": 3}))
+@pytest.mark.parametrize("period, kept_files, unused", [("day", 2, 2), ("month", 1, 1)])
+def test_replacing_days_leaves_other_partitions_alone(spark, tmp_path, period, kept_files, unused):
+    table = PartitionedTable(spark, str(tmp_path), day_column="order_date", period=period)
+    january = {"2025-01-01": 1, "2025-01-02": 2, "2025-01-03": 3}
+    table.replace(sales(spark, january | {"2025-02-01": 9}))
     first_files = set(table.read().inputFiles())
 
     table.replace_days(sales(spark, {"2025-01-02": 20}), {"2025-01-02", "2025-01-03"})
-    assert values(table.read(), "order_lines_count") == [1, 20]
-    assert first_files < set(table.read().inputFiles())
-
-    table.replace_days(sales(spark, {"2025-01-04": 4}), {"2025-01-04"})
-    assert values(table.read(), "order_lines_count") == [1, 4, 20]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
-    assert table.days_changed(1, 3) == {"2025-01-02", "2025-01-03", "2025-01-04"}
+    assert values(table.read(), "order_lines_count") == [1, 9, 20]
+    assert len(first_files & set(table.read().inputFiles())) == kept_files
+    assert len(table.unused_folders()) == unused
+
+    table.replace_days(sales(spark, {"2025-03-04": 4}), {"2025-03-04"})
+    plainly_read = [row for path in table.paths() for row in pq.read_table(path).to_pylist()]
+    assert sorted(row["order_lines_count"] for row in plainly_read) == [1, 4, 9, 20]
+    assert len(table.read_days({"2025-03-04"}).inputFiles()) == 1
+    assert table.days_changed(1, 3) == {"2025-01-02", "2025-01-03", "2025-03-04"}
     assert table.days_changed(0, 3) is None
 
 
-def test_small_updates_are_united_without_rewriting_the_bulk(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_FOLDERS", 3)
-    table = DailyTable(spark, str(tmp_path), day_column="order_date")
-    table.replace(sales(spark, {f"2025-01-{day}": day for day in range(10, 30)}))
-    bulk = set(table.read().inputFiles())
-    table.replace_days(sales(spark, {}), {"2025-01-10"})
-    table.replace_days(sales(spark, {"2025-01-11": 1}), {"2025-01-11"})
-    table.replace_days(sales(spark, {"2025-01-12": 2}), {"2025-01-12"})
-    assert values(table.read(), "order_lines_count") == [1, 2, *range(13, 30)]
-    files = set(table.read().inputFiles())
-    assert bulk < files and len({Path(file).parent for file in files}) == 2
-    assert table.days_changed(3, 4) == {"2025-01-12"}
+def test_rows_outside_the_replaced_partitions_are_refused(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), day_column="order_date")
+    table.replace(sales(spark, {"2025-01-01": 1}))
+    with pytest.raises(ValueError, match="outside"):
+        table.replace_days(sales(spark, {"2025-01-01": 2}), {"2025-02-01"})
+    assert values(table.read(), "order_lines_count") == [1]
 
 
 def test_a_consumer_applies_each_version_of_a_feed_once(spark, tmp_path):
-    daily = DailyTable(spark, f"{tmp_path}/daily", day_column="order_date")
+    daily = PartitionedTable(spark, f"{tmp_path}/daily", day_column="order_date")
     feed = ChangeFeed(daily, ["order_date", "country"])
 
     def totals_after_restart():

@@ -1,11 +1,15 @@
 """The whole chain as a scheduled job and from the command line. The files are made up."""
 
+import json
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom import cli
 from orderloom.catalog import QUERIES
 from orderloom.orders.cleaning import clean_events
-from orderloom.orders.validation import rejected_rows
+from orderloom.orders.repair import quarantined_rows
 from orderloom.plans import warehouse
 from orderloom.plans.quarantine import replay_quarantine
 from orderloom.plans.replay import MonthlyReplay
@@ -24,11 +28,19 @@ from tests.support import (
 )
 
 
-def land(folder, name, *events):
-    fields = [[row[column] for column in HEADER.split(",")] for row in events]
+def as_csv(*events, header=HEADER) -> str:
+    fields = [[row.get(column) for column in header.split(",")] for row in events]
     lines = [",".join("" if value is None else str(value) for value in row) for row in fields]
+    return "\n".join([header, *lines])
+
+
+def land(folder, name, *events):
     folder.mkdir(exist_ok=True)
-    (folder / name).write_text("\n".join([HEADER, *lines]))
+    (folder / name).write_text(as_csv(*events))
+
+
+def landing_file(content: str) -> dict:
+    return {"file_name": "1.csv", "landed_at": at("2026-02-01"), "content": content}
 
 
 def fail_when_recording(patch: pytest.MonkeyPatch, folder: str, version: int) -> None:
@@ -57,7 +69,15 @@ def test_updates_with_a_failure_in_between_equal_a_full_refresh(spark, tmp_path,
         warehouse.update(spark, str(landing), location)
     assert Warehouse.open(spark, location).latest.read().count() == 3
 
+    # What a task would leave behind that was lost before it could report its file.
+    written = next(tmp_path.glob("warehouse/*/silver_orders_cdc_source/rows/run_no=2/*.parquet"))
+    shutil.copy(written, written.with_name("part-unfinished.parquet"))
     updated = warehouse.update(spark, str(landing), location)
+    published = max(tmp_path.glob("warehouse/published/*.json"))
+    for name, entry in json.loads(published.read_text()).items():
+        parts = [pq.read_table(f"{location}/{path}") for path in entry["paths"]]
+        assert sum(map(len, parts)) == updated.tables[name].read().count() > 0
+
     rebuilt = warehouse.full_refresh(spark, str(landing), location)
     for name, table in updated.tables.items():
         assert_same_rows(table.read(), rebuilt.tables[name].read())
@@ -75,7 +95,7 @@ def test_a_replay_continues_after_its_last_stored_month(spark, tmp_path, monkeyp
         event(ingest_ts=at("2025-04-05"), order_status="deleted"),
     ]
     changes = Layers(spark, write_data_folder(tmp_path / "data", events)).changes
-    replay = MonthlyReplay(Table(spark, f"{tmp_path}/replay"))
+    replay = MonthlyReplay(spark, f"{tmp_path}/replay")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is away"):
         fail_when_recording(patch, "replay", version=3)
         replay.run(changes)
@@ -93,21 +113,48 @@ def test_a_replay_continues_after_its_last_stored_month(spark, tmp_path, monkeyp
 def test_an_interrupted_release_from_quarantine_doubles_nothing(spark, tmp_path, monkeypatch):
     events = [event(InvoiceDate="2025-03-04 09:30:00"), event(Quantity=0)]
     quarantine, recovered = (Table(spark, f"{tmp_path}/{name}") for name in ("held", "recovered"))
-    quarantine.replace(rejected_rows(clean_events(raw_events(spark, events))))
+    quarantine.replace(quarantined_rows(clean_events(raw_events(spark, events))))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is away"):
         fail_when_recording(patch, "held", version=2)
         replay_quarantine(quarantine, recovered)
+    later = [event(_rescued_data='{"gift_wrap": "yes"}')]
+    quarantine.append(quarantined_rows(clean_events(raw_events(spark, later))))
     for _ in range(2):
         replay_quarantine(quarantine, recovered)
-    assert values(recovered.read(), "original_reason") == ["invalid_invoice_timestamp"]
+    reasons = ["invalid_invoice_timestamp", "rescued_data_present"]
+    assert values(recovered.read(), "original_reason") == reasons
     assert values(quarantine.read(), "rejection_reason") == ["invalid_quantity"]
 
 
+def test_replayed_and_backfilled_orders_reach_the_sales_and_survive_an_update(spark, tmp_path):
+    iso_time = {"InvoiceDate": "2025-03-05 09:30:00"}
+    events = [event(), event(InvoiceNo="2", **iso_time), event(Quantity=0)]
+    as_text = {"UnitPrice": "10", "CustomerID": "7", "InvoiceDate": "12/1/2024 8:00"}
+    backfill = [event(InvoiceNo="3", Quantity=amount, **as_text) for amount in ("5", "five")]
+    files = [landing_file(as_csv(event(InvoiceNo="4"), event(InvoiceNo="5", **iso_time)))]
+    data_dir = write_data_folder(tmp_path, events, backfill=backfill, files=files)
+    assert values(QUERIES["medallion_repair_cycle"](spark, data_dir)) == [
+        (1, 2, 1, 1, 2, 3.0),
+        (2, 1, 2, 2, 4, 6.0),
+        (3, 1, 3, 3, 9, 56.0),
+        (4, 2, 4, 3, 11, 59.0),
+    ]
+
+
+def test_orders_with_an_added_column_count_if_the_update_accepts_it(spark, tmp_path):
+    wrapped, misspelled = event(InvoiceNo="2", gift_wrap="yes"), event(InvoiceNo="3", CustomerId=7)
+    content = as_csv(wrapped, misspelled, header=f"{HEADER},gift_wrap,CustomerId")
+    data_dir = write_data_folder(tmp_path, [event()], files=[landing_file(content)])
+    assert values(QUERIES["medallion_schema_evolution"](spark, data_dir), "orders_count") == [2]
+
+
 def test_the_command_line_builds_and_reads_a_warehouse(spark, tmp_path, capsys):
     land(tmp_path / "landing", "1.csv", event(), event(StockCode="KITE"))
     location = f"--location={tmp_path}/warehouse"
     cli.main(["update", f"--landing={tmp_path}/landing", location])
     assert "silver_orders_latest|        2|" in capsys.readouterr().out
+    cli.main(["replay", location])
+    assert "silver_orders_latest|        2|" in capsys.readouterr().out
     cli.main(["status", location])
     assert "non_negative_sales" in capsys.readouterr().out
     statement = "SELECT change_type, gross_sales_amount FROM gold_daily_sales_changes"
