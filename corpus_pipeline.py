@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from orderloom.llm.corpus import identified, stored
 from orderloom.llm.exact_dedup import Deduplicator
 from orderloom.llm.jaccard_join import JaccardJoin
+from orderloom.llm.language_id import LanguageModel
 from orderloom.llm.mixing import mixed_rows
-from orderloom.llm.queries import DOCUMENTS, language_model, sequence_layout, weighted_choice
+from orderloom.llm.queries import DOCUMENTS, sequence_layout, weighted_choice
 from orderloom.operators.joins import filter_by_keys
 from orderloom.sources.datasets import read_tables
 from orderloom.storage.scratch import scratch_folder
@@ -29,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A row's own ``lang`` may be null and stays as it is. If no row has one, nothing can be learned
     and every row goes.
     """
-    predicted = language_model(docs).prediction(spark, F.col("text"))
+    predicted = LanguageModel.train(docs).prediction(spark, F.col("text"))
     return docs.select(*COLUMNS).where(predicted["score"] >= MIN_LANGUAGE_SCORE)
 
 

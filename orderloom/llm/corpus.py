@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.functions import quoted
 from orderloom.llm.arrays import slices
 from orderloom.operators.joins import filter_by_keys
 from orderloom.session import settings
@@ -53,7 +54,7 @@ def identified(docs: DataFrame) -> DataFrame:
     if not count:
         return rows
     versions = filter_by_keys(rows, repeated, count, "semi").groupBy("doc_id")
-    least = versions.agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+    least = versions.agg(F.min(F.struct(*map(quoted, rows.columns))).alias("row")).select("row.*")
     return filter_by_keys(rows, repeated, count, "anti").unionByName(least)
 
 

@@ -64,9 +64,9 @@ class Deduplicator:
 
     def ingest(self) -> "Deduplicator":
         """Take in the files that are new. A run that fails is completed by the next one."""
-        new = self._located(stream_parquet(self.spark, self.source))
-        digest = self.digest(F.col("text")).alias("digest")
-        log = self._log.append(new.select("doc_id", digest, *_LOCATOR)).stream()
+        digest = self.digest(single_spaced(whole_text())).alias("digest")
+        new = stream_parquet(self.spark, self.source)
+        log = self._log.append(_located(new, F.col("doc_id").cast("long"), digest)).stream()
         state = log.groupBy("digest").agg(F.min(_claim()), F.count("*"))
         with settings(log.sparkSession, _STATE_ON_DISK):
             writer = state.writeStream.format("noop").outputMode("update")
@@ -93,7 +93,7 @@ class Deduplicator:
     def kept_rows(self) -> DataFrame:
         """The rows of the source, with all their columns, but for those found to be copies."""
         copies = stored(self.decisions().where("NOT kept").select(*_LOCATOR), "copies")
-        rows = self.spark.read.parquet(self.source).select(*_locator(), F.struct("*").alias("all"))
+        rows = _located(self.spark.read.parquet(self.source), F.struct("*").alias("all"))
         doubtful = prefilter_by_keys(rows, copies).join(copies, _LOCATOR, "anti")
         return prefilter_by_keys(rows, copies, "anti").unionByName(doubtful).select("all.*")
 
@@ -119,18 +119,16 @@ class Deduplicator:
 
     def _fetch(self, rows: DataFrame) -> DataFrame:
         wanted = rows.select("doc_id", "digest", *_LOCATOR)
-        contents = self.spark.read.parquet(self.source).select(*_locator(), "text")
+        contents = _located(self.spark.read.parquet(self.source), F.col("text"))
         found = prefilter_by_keys(contents, wanted.select(*_LOCATOR)).join(wanted, _LOCATOR)
         return found.withColumn("text", single_spaced(whole_text()))
 
-    @staticmethod
-    def _located(files: DataFrame) -> DataFrame:
-        text = single_spaced(whole_text()).alias("text")
-        return files.select(F.col("doc_id").cast("long"), text, *_locator())
 
-
-def _locator() -> list[Column]:
-    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+def _located(files: DataFrame, *columns: Column) -> DataFrame:
+    """Some columns of rows that are read from files, followed by the locator of each."""
+    origin = files.metadataColumn("_metadata")
+    locator = origin["file_path"].alias("file"), origin["row_index"].alias("row")
+    return files.select(*columns, *locator)
 
 
 def _claim() -> Column:

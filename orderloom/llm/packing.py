@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import quoted
 from orderloom.llm.arrays import binaries, bounds_of, owners, ranges
 from orderloom.llm.bin_completion import complete_bins
 from orderloom.llm.corpus import Columns, map_texts, stored, texts_of
@@ -62,7 +63,7 @@ def pack(
     ``steps_per_piece`` bounds the search for a better packing; every piece is placed regardless.
     """
     ship_library(pieces.sparkSession)
-    row = F.struct(*(F.col(f"`{name}`") for name in pieces.drop("sequence_id", "offset").columns))
+    row = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns))
     keyed = pieces.select(F.monotonically_increasing_id().alias("key"), row.alias("row"))
     keyed = stored(keyed, "pieces")
     groups = max(1, math.ceil(keyed.count() / group_size))

@@ -103,7 +103,9 @@ def packed_sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents and predict that of every one."""
     docs = read_tables(spark, data_dir, DOCUMENTS)
-    predicted = identify_languages(docs, language_model(docs)).withColumn("held_out", _held_out())
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = LanguageModel.train(docs.where(~held_out))
+    predicted = identify_languages(docs, model).withColumn("held_out", held_out)
     return predicted.selectExpr("doc_id", "held_out", "lang AS lang_pred", "score", "bits_per_byte")
 
 
@@ -124,11 +126,6 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
-def language_model(docs: DataFrame) -> LanguageModel:
-    """The model of the languages in ``docs``, learned without the third that is held out."""
-    return LanguageModel.train(docs.where(~_held_out()))
-
-
 def weighted_choice(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1)) -> DataFrame:
     """A mix with as many words as ``docs``, in which no source has more than three epochs."""
     documents = mixing.measured(docs, mixing.word_count(), mixing.prose_quality())
@@ -144,10 +141,6 @@ def sequence_layout(
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
-def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-
-
 def _load(spark: SparkSession, tokenizer: str) -> SharedTokenizer:
     """A tokenizer by its absolute path, or by its name in the folder ``TOKENIZER_DIR``."""
     return SharedTokenizer.load(spark, os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))

@@ -21,6 +21,7 @@ Document = tuple[int | None, str | None]
 CLASHING_NAMES = """
     id key row all file count size start end rank position length piece offset one copies kept
     digest quality draw score sections secrets tie n_words n_tokens sequence_id _word _salt _piece
+    _metadata
 """.split()
 
 _SYLLABLES = "ka lo mi ten ru sa vel do ni qua ber é".split()

@@ -2,11 +2,11 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-from orderloom.llm.corpus import stored
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import values
 
@@ -28,10 +28,11 @@ def corpus() -> list[tuple]:
 
 
 def test_every_decision_takes_effect_down_to_the_sequences(spark, tmp_path):
-    docs, ids = documents(spark, corpus(), MORE), {}
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stored(stage(spark, docs, str(tmp_path)), name)
+    documents(spark, corpus(), MORE).write.parquet(f"{tmp_path}/documents.parquet")
+    layout, ids = corpus_pipeline.run(spark, str(tmp_path)), {}
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        (folder,) = Path(spark.conf.get("spark.checkpoint.dir")).glob(f"*/{name}-*")
+        docs = spark.read.parquet(str(folder))
         assert tuple(docs.columns) == corpus_pipeline.COLUMNS
         ids[name] = values(docs, "doc_id")
 
@@ -40,8 +41,6 @@ def test_every_decision_takes_effect_down_to_the_sequences(spark, tmp_path):
     assert ids["jaccard_join"] == [*range(40), 9003, 9005]
     copies = Counter(ids["source_mixing"])
     assert copies.keys() < set(ids["jaccard_join"]) and {copies[i] for i in range(0, 40, 4)} == {3}
-
-    layout = corpus_pipeline.run(spark, str(tmp_path))
     assert values(layout.where("piece = 0"), "doc_id") == ids["source_mixing"]
 
 
