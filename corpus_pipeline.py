@@ -5,6 +5,8 @@ and all but the last return the columns of ``documents``; any further column is
 text counts as an empty one, and an empty table passes through as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from orderloom.llm.language_id import LanguageModel
 from orderloom.llm.mixing import mixed_rows
 from orderloom.llm.queries import DOCUMENTS, sequence_layout, weighted_choice
 from orderloom.operators.joins import filter_by_keys
+from orderloom.session import build_session
 from orderloom.sources.datasets import read_tables
 from orderloom.storage.scratch import scratch_folder
 
@@ -79,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a job and write the layout of the sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
