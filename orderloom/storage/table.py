@@ -141,7 +141,7 @@ class Table:
         with expectations.naming_failures(self.rules):
             writer = expectations.enforce(observed, self.rules).write
             writer.parquet(f"{self.path}/{name}", partitionBy=partitions)
-        quality = expectations.outcomes(self.rules, counts.get) if self.rules else []
+        quality = expectations.outcomes(self.rules, counts.get)
         return Written(number, rows.schema.toNullable().toDDL(), self._folders_in(name), quality)
 
     def _publish(

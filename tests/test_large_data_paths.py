@@ -7,20 +7,18 @@ import pytest
 from orderloom.catalog import QUERIES
 from orderloom.models import recommendations
 from orderloom.operators import joins, skew
-from orderloom.sources import landing
 from tests.support import assert_same_rows, stated
 
 
 @pytest.fixture
 def treat_as_large(monkeypatch):
-    """Lowers every threshold, so that the keys, files and deliveries of small data exceed them."""
+    """Lowers every threshold, so that the keys and deliveries of small data exceed them."""
 
     def lower() -> None:
         monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
         monkeypatch.setattr(skew, "MAX_HOT_KEYS", 20)
         monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
         monkeypatch.setattr(joins, "BLOOM_WORDS", 16)
-        monkeypatch.setattr(landing, "SPREAD_FILE_BYTES", 3000)
         monkeypatch.setattr(recommendations, "PLACES_PER_ROW", 3)
 
     return lower
