@@ -50,7 +50,7 @@ def type_records(
         # Each nullif would become a projection of its own, which wide schemas cannot afford.
         text = F.expr(f"if({slot} = '', NULL, {slot})")
         values.append(read(text, column_types[name]).alias(name))
-    # From here on no column is renamed. The planner's constraints would double with each one.
+    # The record comes along under the one name that no header can give a column.
     typed = texts.select(*keep, *values, F.struct("header", "fields", "line").alias(RESCUED))
 
     # Searching a record for leftovers is slow, so a count first shows whether it can have any.

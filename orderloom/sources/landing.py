@@ -80,7 +80,7 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = file_stream(spark, folder).text(folder, lineSep="\n", pathGlobFilter=_READ_NAMES)
     value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    line = F.when(value.endswith("\r"), F.regexp_replace(value, r"\r\z", "")).otherwise(value)
     return text.where(~value.isin("", "\r")).select(
         _landed_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -94,6 +94,7 @@ def block_headers(lines: DataFrame) -> DataFrame:
     firsts = lines.groupBy("file_name", "block").agg(F.min(placed).alias("first"))
     headed = firsts.withColumn("first", F.min("first").over(Window.partitionBy("file_name")))
     header, place = split_fields(F.col("first.line")).alias("header"), F.col("first.place")
+    # In memory, a list of names takes about three times their text.
     size = F.octet_length("file_name") + F.octet_length("first.line") * 3 + 200
     measured = Observation()
     observed = headed.observe(measured, F.zeroifnull(F.sum(size)).alias("bytes"))
