@@ -49,14 +49,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     # A window can only equal the windows of the same phrase, or those of none.
     in_doubt = stored(sites.where("NOT is_settled").select("rank").distinct(), "doubts")
-    compared = join_skewed(sites, in_doubt, ["rank"], hot=hot).select("doc_id", "first", "last")
-    bare = parse.where("rank IS NULL").select("doc_id", "first", "start")
-    compared = stored(compared.union(bare), "compared")
+    doubtful = join_skewed(sites, in_doubt, ["rank"], hot=hot)
+    bare = parse.where("rank IS NULL").selectExpr("doc_id", "first", "start AS last", "rank")
+    compared = stored(bare.union(doubtful.select(*bare.columns)), "compared")
 
     proven = sites.where("is_tied").select("doc_id", "start", F.col("stop") - min_bytes)
     unique = _unique_windows(texts, compared, min_bytes).groupBy("doc_id")
     unique = stored(unique.agg(F.collect_list("start").alias("unique")), "unique")
-    known = texts.join(_per_document(compared.union(proven)), "doc_id", "left")
+    known = texts.join(_per_document(compared.drop("rank").union(proven)), "doc_id", "left")
     return map_texts(known.join(unique, "doc_id", "left"), lambda b: _cut(b, min_bytes), _SCHEMA)
 
 
@@ -70,18 +70,19 @@ def _sites(repeated: DataFrame, tied: DataFrame, width: int) -> DataFrame:
     goes_on = F.lag("position").over(backwards).eqNullSafe(F.col("position") + 1)
     tied_before = F.lead(F.when(F.col("is_tied"), F.col("position"))).over(backwards)
     reach = F.min(F.when(~F.col("goes_on"), F.col("reach"))).over(backwards)
+    is_settled = "first > last OR is_tied AND tied_before <=> position - 1"
     return (
         marked.fillna({"is_tied": False})
         .withColumns({"goes_on": goes_on, "tied_before": tied_before})
         .withColumn("last", F.least("start", reach - width))
-        .withColumn("is_settled", F.expr("first > last OR is_tied AND tied_before <=> position - 1"))
+        .withColumn("is_settled", F.expr(is_settled))
         .where("first <= last OR is_tied")
         .select("doc_id", "rank", "first", "last", "start", "stop", "is_tied", "is_settled")
     )
 
 
 def _per_document(windows: DataFrame) -> DataFrame:
-    listed = F.collect_list(F.struct("first", "last")).alias("windows")
+    listed = F.collect_list(F.struct(*windows.drop("doc_id").columns)).alias("windows")
     return windows.where("first <= last").groupBy("doc_id").agg(listed)
 
 
@@ -97,12 +98,14 @@ def _unique_windows(texts: DataFrame, compared: DataFrame, width: int) -> DataFr
     passages = (
         texts.join(_per_document(compared), "doc_id")
         .selectExpr("doc_id", "windows", "binary(text) AS bytes")
-        .selectExpr("doc_id", f"inline(transform(windows, w -> (w.first, {passage})))")
-        .toDF("doc_id", "start", "passage")
-        .groupBy("passage")
+        .selectExpr("doc_id", f"inline(transform(windows, w -> (w.rank, w.first, {passage})))")
+        .toDF("doc_id", "rank", "start", "passage")
+        .groupBy("rank", "passage")
         .agg(F.count("*").alias("copies"), *once)
     )
-    windows = passages.selectExpr("*", f"explode(sequence(0, length(passage) - {width})) AS at")
+    # With the passages of a phrase side by side, most equal windows meet before their shuffle.
+    together = stored(passages, "passages").repartitionByRange("rank", "doc_id", "start")
+    windows = together.selectExpr("*", f"explode(sequence(0, length(passage) - {width})) AS at")
     halves = windows.selectExpr(
         "doc_id",
         "start + at AS start",
