@@ -5,10 +5,11 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.orders.changes import live_lines, order_changes
 from orderloom.orders.cleaning import clean_events
-from orderloom.orders.repair import repair_rejected
+from orderloom.orders.repair import quarantined_rows, repair_rejected
 from orderloom.orders.sales import daily_sales
 from orderloom.orders.validation import distinct_events, rejected_rows, valid_rows
 from orderloom.orders.volumes import schema_audit, summarise_events
@@ -106,9 +107,8 @@ def test_a_valid_event_becomes_a_keyed_and_sequenced_change(spark):
 
 def test_narrower_and_zoned_raw_types_are_converted(spark):
     raw = raw_events(spark, [event()])
-    other = raw.withColumns(
-        {"CustomerID": raw.CustomerID.cast("int"), "ingest_ts": raw.ingest_ts.cast("timestamp")}
-    )
+    in_utc = F.expr("timestamp(string(ingest_ts) || 'Z')")
+    other = raw.withColumns({"CustomerID": raw.CustomerID.cast("int"), "ingest_ts": in_utc})
     assert order_changes(other).collect() == order_changes(raw).collect()
 
 
@@ -156,7 +156,7 @@ def test_repair_releases_only_rows_that_lost_nothing(spark):
         "e": {"_rescued_data": "{}", "Quantity": 0},
     }
     rows = clean(spark, *(event(InvoiceNo=name, **fields) for name, fields in cases.items()))
-    repaired = repair_rejected(rejected_rows(rows))
+    repaired = repair_rejected(quarantined_rows(rows))
     assert values(repaired, "invoice_no", "original_reason", "rejection_reason") == [
         ("a", "rescued_data_present", None),
         ("b", "invalid_invoice_timestamp", None),
