@@ -50,13 +50,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     # A window can only equal the windows of the same phrase, or those of none.
     in_doubt = stored(sites.where("NOT is_settled").select("rank").distinct(), "doubts")
     doubtful = join_skewed(sites, in_doubt, ["rank"], hot=hot)
-    bare = parse.where("rank IS NULL").selectExpr("doc_id", "first", "start AS last", "rank")
+    bare = parse.where("rank IS NULL").selectExpr("doc_id", "first", "start AS last")
     compared = stored(bare.union(doubtful.select(*bare.columns)), "compared")
 
     proven = sites.where("is_tied").select("doc_id", "start", F.col("stop") - min_bytes)
     unique = _unique_windows(texts, compared, min_bytes).groupBy("doc_id")
     unique = stored(unique.agg(F.collect_list("start").alias("unique")), "unique")
-    known = texts.join(_per_document(compared.drop("rank").union(proven)), "doc_id", "left")
+    known = texts.join(_per_document(compared.union(proven)), "doc_id", "left")
     return map_texts(known.join(unique, "doc_id", "left"), lambda b: _cut(b, min_bytes), _SCHEMA)
 
 
@@ -82,7 +82,7 @@ def _sites(repeated: DataFrame, tied: DataFrame, width: int) -> DataFrame:
 
 
 def _per_document(windows: DataFrame) -> DataFrame:
-    listed = F.collect_list(F.struct(*windows.drop("doc_id").columns)).alias("windows")
+    listed = F.collect_list(F.struct("first", "last")).alias("windows")
     return windows.where("first <= last").groupBy("doc_id").agg(listed)
 
 
@@ -98,14 +98,14 @@ def _unique_windows(texts: DataFrame, compared: DataFrame, width: int) -> DataFr
     passages = (
         texts.join(_per_document(compared), "doc_id")
         .selectExpr("doc_id", "windows", "binary(text) AS bytes")
-        .selectExpr("doc_id", f"inline(transform(windows, w -> (w.rank, w.first, {passage})))")
-        .toDF("doc_id", "rank", "start", "passage")
-        .groupBy("rank", "passage")
+        .selectExpr("doc_id", f"inline(transform(windows, w -> (w.first, {passage})))")
+        .toDF("doc_id", "start", "passage")
+        .groupBy("passage")
         .agg(F.count("*").alias("copies"), *once)
     )
-    # With the passages of a phrase side by side, most equal windows meet before their shuffle.
-    together = stored(passages, "passages").repartitionByRange("rank", "doc_id", "start")
-    windows = together.selectExpr("*", f"explode(sequence(0, length(passage) - {width})) AS at")
+    # Storing frees the shuffle of the texts. Few files hold many windows, so they are dealt out.
+    dealt = stored(passages, "passages").repartition("doc_id", "start")
+    windows = dealt.selectExpr("*", f"explode(sequence(0, length(passage) - {width})) AS at")
     halves = windows.selectExpr(
         "doc_id",
         "start + at AS start",
