@@ -38,6 +38,19 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return [entry.getPath().getName() for entry in _entries(spark, folder, pattern)]
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove just that one after the block."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"cannot make the new folder {path}")
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 @contextmanager
 def next_number_blocked(spark: SparkSession, folder: str) -> Iterator[None]:
     """Keep the next file of a numbered series from being written while the block runs.

@@ -2,14 +2,38 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.storage.files import temporary_folder
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder that all executors can reach and that outlives any of them."""
-    return f"{_shared_folder(spark).rstrip('/')}/orderloom/{purpose}-{uuid.uuid4().hex}"
+_temporary: ContextVar[str | None] = ContextVar("temporary", default=None)
+
+
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """The path of a new folder that all executors can reach and that outlives any of them.
+
+    Inside ``temporary_scratch`` it goes at the end of that block, unless it is ``lasting``.
+    """
+    enclosing = None if lasting else _temporary.get()
+    return f"{enclosing or _own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that this thread takes during a block, once it ends or fails.
+
+    A result that reads from them must be written, inside the block, to a folder taken before it.
+    """
+    with temporary_folder(spark, _own_folder(spark)) as folder:
+        outer = _temporary.set(folder)
+        try:
+            yield
+        finally:
+            _temporary.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -23,6 +47,10 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _own_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/orderloom"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None)
     if named:

@@ -20,7 +20,8 @@ def ship_library(spark: SparkSession) -> None:
     """Send the library's source to all present and future executors, once per application."""
     with _shipping:
         if not _is_shipped(spark.sparkContext):
-            archive = f"{make_folder(spark, scratch_folder(spark, 'library'))}/{_ARCHIVE}"
+            folder = make_folder(spark, scratch_folder(spark, "library", lasting=True))
+            archive = f"{folder}/{_ARCHIVE}"
             create_file(spark, archive, _zipped_source())
             spark.sparkContext.addPyFile(archive)
 

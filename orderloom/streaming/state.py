@@ -11,7 +11,7 @@ from orderloom.operators.cdc import IS_DELETE, ChangeFlow
 from orderloom.operators.days import days_of
 from orderloom.operators.joins import filter_by_keys
 from orderloom.storage.partitioned import PartitionedTable
-from orderloom.storage.scratch import materialize
+from orderloom.storage.scratch import materialize, temporary_scratch
 from orderloom.streaming.stream_table import StreamTable
 
 
@@ -59,7 +59,8 @@ class LatestState:
     def merge(self, changes: DataFrame) -> Self:
         """Merge changes of any age, without the history; merging them twice does no harm."""
         packed = self.flow.pack(changes)
-        self._merge_packed(materialize(packed, "delivery") if self.table.version() else packed)
+        with temporary_scratch(self.table.spark):
+            self._merge_packed(materialize(packed, "delivery") if self.table.version() else packed)
         return self
 
     def refresh(self, view: PartitionedTable, build: Callable[[DataFrame], DataFrame]) -> None:
