@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.catalog import QUERIES
 from orderloom.plans import warehouse
+from orderloom.plans.retention import erase_inactive_customers
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import build_session
 
@@ -33,6 +34,14 @@ def backfill(options: argparse.Namespace) -> None:
     _show_counts(tables.backfill(tables.spark.read.parquet(options.events), options.name))
 
 
+def erase(options: argparse.Namespace) -> None:
+    """Take inactive customers out of all tables, and list the old folders that must be deleted."""
+    spark = build_session()
+    _show_counts(erase_inactive_customers(spark, options.location, options.cutoff))
+    for folder in warehouse.retired_folders(spark, options.location):
+        print(f"delete to complete the erasure: {folder}")
+
+
 def status(options: argparse.Namespace) -> None:
     """Show what each table holds, its rows, and the newest counts of the quality rules."""
     tables = Warehouse.open(build_session(), options.location)
@@ -87,6 +96,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--name", required=True, help="the name of the table for its bad rows")
     _add_location(export)
     _add_location(add(replay))
+    retention = add(erase)
+    retention.add_argument("--cutoff", required=True, help="erase all without an event since then")
+    _add_location(retention)
     _add_location(add(status))
     statement = add(sql)
     statement.add_argument("statement")

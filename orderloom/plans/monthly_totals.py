@@ -37,7 +37,7 @@ class MonthlyTotals:
             effects = effects.withColumn("gross_sales_change", F.col("gross_sales_amount"))
             parts = self.table.read().unionByName(effects)
         else:
-            snapshot = _effects(self.feed.source.read(newest), F.lit(1))
+            snapshot = _effects(self.feed.snapshot(newest), F.lit(1))
             parts = snapshot.withColumn("gross_sales_change", F.lit(0.0))
         totals = parts.groupBy("order_month", "country").agg(
             *(F.sum(name).alias(name) for name in _COUNTS),

@@ -26,3 +26,10 @@ def replay_quarantine(
             state.merge(changes.select(*CHANGE_COLUMNS))
         recovered.append(changes.select(*CHANGE_COLUMNS, "original_reason"), progress=version)
     quarantine.replace(repair_rejected(quarantine.read(version)).where(~is_valid))
+
+
+def is_replay_unfinished(quarantine: Table, recovered: Table) -> bool:
+    """Whether a replay has released rows and failed before it took them out of the quarantine."""
+    if not recovered.version():
+        return False
+    return quarantine.read_written_after(recovered.progress()).count() < quarantine.read().count()

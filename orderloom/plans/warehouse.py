@@ -1,7 +1,9 @@
 """The nine tables from landed files to daily sales, and the update that keeps them current."""
 
 import uuid
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from orderloom.orders.volumes import schema_audit, summarise_tables
 from orderloom.plans.quarantine import replay_quarantine
 from orderloom.session import run_together
 from orderloom.storage.feed import ChangeFeed
-from orderloom.storage.files import Journal
+from orderloom.storage.files import Journal, list_names
 from orderloom.storage.listing import Entry, Listing
 from orderloom.storage.partitioned import PartitionedTable
 from orderloom.storage.scratch import scratch_folder
@@ -143,6 +145,10 @@ class Warehouse:
         joins the raw table; otherwise its rows are rejected for their rescued data.
         """
         self.bronze.ingest(landing, add_columns)
+        return self.catch_up()
+
+    def catch_up(self) -> Self:
+        """Bring every table up to the raw rows that are loaded already."""
         run_together(
             self.spark,
             self._update_latest,
@@ -173,6 +179,41 @@ class Warehouse:
         """The rejected rows of the backfill with this name."""
         return Table(self.spark, f"{self.folder}/backfill_rejected/{name}")
 
+    def backfills(self) -> list[str]:
+        """The names of the backfills that have a quarantine."""
+        names = sorted(list_names(self.spark, f"{self.folder}/backfill_rejected"))
+        return [name for name in names if self.backfill_quarantine(name).version()]
+
+    def take_over(self, earlier: Self, keep: Callable[[DataFrame], DataFrame]) -> Self:
+        """Fill a new warehouse with what ``keep`` leaves of each order table of an earlier one.
+
+        That one must have caught up, and ``keep`` must treat all rows of an order line alike. No
+        earlier version comes along. Replays, backfills, remembered deletes, the list of loaded
+        files and the feed of daily sales do, so updates and consumers go on where they were.
+        """
+
+        def copy(table: Table, source: Table, progress: int | None = None) -> None:
+            if source.version():
+                table.replace(keep(source.read()), progress)
+
+        backfills = [
+            partial(copy, self.backfill_quarantine(name), earlier.backfill_quarantine(name))
+            for name in earlier.backfills()
+        ]
+        # The copied raw rows are the first run, which the copied tables have taken in already.
+        run_together(
+            self.spark,
+            partial(self.bronze.take_over, earlier.bronze, keep(earlier.bronze.read())),
+            partial(copy, self.clean, earlier.clean, progress=1),
+            partial(copy, self.rejected, earlier.rejected, progress=1),
+            partial(copy, self.final, earlier.final, progress=1),
+            partial(copy, self.latest.table, earlier.latest.table, progress=1),
+            partial(copy, self.recovered, earlier.recovered),
+            partial(self.gold_feed.take_over, earlier.gold_feed),
+            *backfills,
+        )
+        return self.catch_up()
+
     def refresh(self) -> Self:
         """Bring daily sales and the summary up to the silver tables, then publish all tables."""
         run_together(self.spark, self.refresh_gold, self._refresh_summary)
@@ -239,12 +280,8 @@ def full_refresh(
     The tables are built in a folder of their own and take the place of the earlier ones only
     when all are complete. ``history`` is a Parquet table of raw events that bronze starts with.
     """
-    builds, build = _builds(spark, location), _new_build(history)
-    number = builds.last() + 1
-    warehouse = Warehouse(spark, f"{location}/{build['folder']}", history, location)
-    warehouse.update(landing, add_columns)
-    builds.write(number, build)
-    return warehouse
+    with replacement(spark, location, history) as warehouse:
+        return warehouse.update(landing, add_columns)
 
 
 def update(
@@ -265,6 +302,23 @@ def update(
     return Warehouse.open(spark, location).update(landing, add_columns)
 
 
+@contextmanager
+def replacement(
+    spark: SparkSession, location: str, history: str | None = None
+) -> Iterator[Warehouse]:
+    """A new warehouse that takes the place of the one at ``location`` if the block ends well."""
+    builds, build = _builds(spark, location), _new_build(history)
+    number = builds.last() + 1
+    yield Warehouse(spark, f"{location}/{build['folder']}", history, location)
+    builds.write(number, build)
+
+
+def retired_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders of replaced and unfinished warehouses at ``location``, which no update reads."""
+    folders = {f"{location}/{name}" for name in list_names(spark, location, "tables-*")}
+    return sorted(folders - {Warehouse.open(spark, location).folder})
+
+
 def _builds(spark: SparkSession, location: str) -> Journal:
     return Journal(spark, f"{location}/builds")
 

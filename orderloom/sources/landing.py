@@ -14,7 +14,7 @@ from orderloom.sources.streams import GLOB_CHARACTERS, file_stream
 from orderloom.storage.files import list_names, make_folder
 from orderloom.storage.scratch import materialize, scratch_folder
 
-# The headers of a run are broadcast up to this size; beyond it, the lines are shuffled to them.
+# Headers or file names are broadcast up to this size; beyond it, the lines are shuffled to them.
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # Glob patterns for the names that a stream can read, and for those that it cannot or overlooks.
@@ -88,6 +88,15 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def without_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines whose ``file_name`` is not in a stored table of ``files``.
+
+    Both ways are hash joins, because a sort would not leave the lines of a block in their order.
+    """
+    (size,) = files.agg(F.zeroifnull(F.sum(F.octet_length("file_name") * 2 + 100))).first()
+    return lines.join(_hinted(files, size), "file_name", "anti")
+
+
 def block_headers(lines: DataFrame) -> DataFrame:
     """For each block among stored lines, the ``header`` of its file and where that line lies."""
     placed = F.struct(_place().alias("place"), "line")
@@ -99,8 +108,7 @@ def block_headers(lines: DataFrame) -> DataFrame:
     measured = Observation()
     observed = headed.observe(measured, F.zeroifnull(F.sum(size)).alias("bytes"))
     headers = materialize(observed.select("file_name", "block", header, place), "headers")
-    is_small = measured.get["bytes"] <= MAX_BROADCAST_BYTES
-    return headers.hint("broadcast" if is_small else "shuffle_hash")
+    return _hinted(headers, measured.get["bytes"])
 
 
 def stored_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -124,6 +132,10 @@ def file_header() -> Column:
     return F.coalesce(names, F.array().cast("array<string>"))
 
 
+def _hinted(rows: DataFrame, size: int) -> DataFrame:
+    return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash")
+
+
 def _data_lines(files: DataFrame) -> DataFrame:
     lines = files.select("file_name", split_lines(F.col("content")).alias("lines"))
     headed = lines.withColumn("header", split_fields(F.get("lines", 0)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +20,34 @@ class ChangeFeed:
     keys: Sequence[str]
 
     def version(self) -> int:
-        """The newest version of the source whose changes can be read."""
+        """The newest version whose changes can be read."""
         return self._store.progress()
 
     def publish(self) -> None:
         """Store the changes of every source version that is not in the feed yet."""
-        for version in range(self.version() + 1, self.source.version() + 1):
-            changes = self._changes(version).withColumn("commit_version", F.lit(version))
+        updates = range(self._store.version() + 1, self.source.version() + 1)
+        for version, update in enumerate(updates, self.version() + 1):
+            changes = self._changes(update).withColumn("commit_version", F.lit(version))
             self._store.append(changes, progress=version)
 
+    def take_over(self, earlier: Self) -> None:
+        """Start a new source as the copy of an earlier one whose changes are all published.
+
+        The feed goes on with the next version, so consumers keep their progress.
+        """
+        self.source.replace(earlier.source.read())
+        self._store.replace(earlier.read(), progress=earlier.version())
+
     def read(self, after: int = 0, until: int | None = None) -> DataFrame:
         """The changes that lead from version ``after`` to version ``until``, or to the newest."""
         until = self.version() if until is None else until
         return self._store.read().where(F.col("commit_version").between(after + 1, until))
 
+    def snapshot(self, version: int) -> DataFrame:
+        """The source's rows at a version of the feed, for a consumer to start from."""
+        inherited = self.version() - self._store.version()
+        return self.source.read(version - inherited)
+
     @property
     def _store(self) -> Table:
         return Table(self.source.spark, f"{self.source.path}/feed")

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from orderloom.operators.rescue import type_records
 from orderloom.orders.cleaning import typed_events
 from orderloom.orders.schema import EVENT_TYPES
-from orderloom.sources.landing import block_headers, stored_records, stream_lines, unread_names
+from orderloom.sources.landing import (
+    block_headers,
+    stored_records,
+    stream_lines,
+    unread_names,
+    without_files,
+)
 from orderloom.sources.streams import stream_parquet
-from orderloom.storage.files import Journal
+from orderloom.storage.files import Journal, make_folder
 from orderloom.storage.table import Table
 from orderloom.streaming.evolution import new_columns
 from orderloom.streaming.stream_table import StreamTable
@@ -48,8 +54,11 @@ class BronzeTable(StreamTable):
             events = typed_events(self.spark.read.parquet(self.history))
             self._history.replace(events.select(F.lit(None).cast("string").alias("file_name"), "*"))
 
+        arriving = stream_lines(self.spark, landing)
+        if self._inherited_files.version():
+            arriving = without_files(arriving, self._inherited_files.read())
         lines = StreamTable(self.spark, f"{self.path}/lines")
-        untyped = lines.append(stream_lines(self.spark, landing)).read(after=self._runs.last())
+        untyped = lines.append(arriving).read(after=self._runs.last())
         headers = block_headers(untyped)
         if add_columns:
             self._learn_columns(stored_records(untyped, headers))
@@ -57,6 +66,21 @@ class BronzeTable(StreamTable):
         types = {**self.declared, **learned}
         return self.append(type_records(records, types, keep=["file_name"], inferred=learned))
 
+    def take_over(self, earlier: Self, rows: DataFrame) -> Self:
+        """Start a new table whose first run is some ``rows`` of an earlier one.
+
+        It keeps the learned columns, and never loads a file from which the earlier one had rows.
+        """
+        files = earlier.read().select("file_name").dropna()
+        if earlier._inherited_files.version():
+            files = files.union(earlier._inherited_files.read())
+        self._inherited_files.replace(files.distinct())
+        self._columns.write(1, earlier.learned_columns())
+        self._history.replace(rows)
+        no_files = f"{self.path}/no_files"
+        make_folder(self.spark, no_files)
+        return self.ingest(no_files)
+
     def learned_columns(self) -> dict[str, str]:
         """The names and types of the columns that files have added."""
         last = self._columns.last()
@@ -69,14 +93,14 @@ class BronzeTable(StreamTable):
     def read(self, after: int = 0, until: int | None = None) -> DataFrame:
         """The rows of the runs that follow run ``after``; the history belongs to the first."""
         loaded = super().read(after, until)
-        if after or not self.history:
+        if after or not self._history.version():
             return loaded
         return loaded.unionByName(self._history.read(), allowMissingColumns=True)
 
     def stream(self) -> DataFrame:
         """The history and the loaded rows as one stream."""
         loaded = super().stream()
-        if not self.history:
+        if not self._history.version():
             return loaded
         history = stream_parquet(self.spark, *self._history.paths())
         return loaded.unionByName(history, allowMissingColumns=True)
@@ -85,6 +109,10 @@ class BronzeTable(StreamTable):
     def _history(self) -> Table:
         return Table(self.spark, f"{self.path}/history")
 
+    @property
+    def _inherited_files(self) -> Table:
+        return Table(self.spark, f"{self.path}/inherited_files")
+
     @property
     def _columns(self) -> Journal:
         return Journal(self.spark, f"{self.path}/columns")
