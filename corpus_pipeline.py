@@ -6,11 +6,12 @@ text counts as an empty one, and an empty table passes through as an empty one.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.corpus import identified, stored
+from orderloom.llm.corpus import identified, stored_result
 from orderloom.llm.exact_dedup import Deduplicator
 from orderloom.llm.jaccard_join import JaccardJoin
 from orderloom.llm.language_id import LanguageModel
@@ -51,8 +52,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     without one go.
     """
     documents = identified(docs.select(*COLUMNS))
-    components = JaccardJoin(documents).components()
-    copies = stored(components.where("doc_id != component_id").select("doc_id"), "near-copies")
+
+    def near_copies() -> DataFrame:
+        return JaccardJoin(documents).components().where("doc_id != component_id").select("doc_id")
+
+    copies = stored_result(spark, near_copies, "near-copies")
     return filter_by_keys(documents, copies, copies.count(), "anti")
 
 
@@ -77,10 +81,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, storing each result as Parquet."""
+    """Apply all stages to the ``documents`` of a data folder, storing each result as Parquet.
+
+    The working tables of a stage are freed before the next one starts.
+    """
     docs = read_tables(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 

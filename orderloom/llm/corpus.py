@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,7 +12,7 @@ from orderloom.functions import quoted
 from orderloom.llm.arrays import slices
 from orderloom.operators.joins import filter_by_keys
 from orderloom.session import settings
-from orderloom.storage.scratch import materialize
+from orderloom.storage.scratch import materialize, scratch_folder, temporary_scratch
 from orderloom.storage.shipping import ship_library
 
 # A word is a run of anything but ASCII white space.
@@ -64,6 +64,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def stored_result(spark: SparkSession, job: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Run a job and keep only its ``stored`` result: the working tables behind it are freed."""
+    folder = scratch_folder(spark, purpose)
+    with temporary_scratch(spark):
+        rows = job()
+        with settings(spark, _WORKING_TABLE):
+            rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on the columns."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2**52
