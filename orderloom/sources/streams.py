@@ -14,13 +14,18 @@ MAX_BYTES_PER_BATCH = 2**40
 GLOB_CHARACTERS = r"\\\{\}\[\]\*\?"
 
 
+def can_stream(path: str) -> bool:
+    """Whether a stream can read the files at a path."""
+    return not re.search(f"[{GLOB_CHARACTERS}]", path)
+
+
 def file_stream(spark: SparkSession, *paths: str) -> DataStreamReader:
     """A stream reader for ``paths`` that skips no file; Spark's ignores those a week behind.
 
     It has a session of its own, so that what suits streams does not affect the caller's.
     """
     for path in paths:
-        if re.search(f"[{GLOB_CHARACTERS}]", path):
+        if not can_stream(path):
             raise ValueError(f"rename {path}: Spark cannot stream paths with glob characters")
     tasks = str(spark.sparkContext.defaultParallelism)
     defaults = {
