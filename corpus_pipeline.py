@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.corpus import identified, stored_result
+from orderloom.llm.corpus import folder_of, identified, stored_result
 from orderloom.llm.exact_dedup import Deduplicator
 from orderloom.llm.jaccard_join import JaccardJoin
 from orderloom.llm.language_id import LanguageModel
@@ -40,9 +40,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the rows whose texts differ only in white space, keep one with the smallest id."""
-    folder = scratch_folder(spark, "dedup")
-    docs.select(*COLUMNS).write.parquet(f"{folder}/arrivals")
-    return Deduplicator(spark, f"{folder}/arrivals", f"{folder}/state").ingest().kept_rows()
+    arrivals = folder_of(docs if tuple(docs.columns) == COLUMNS else docs.select(*COLUMNS))
+    deduplicator = Deduplicator(spark, arrivals, scratch_folder(spark, "dedup"))
+    return deduplicator.ingest().kept_rows().select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the corpus operators share: document identity, working tables and work on text batches."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from orderloom.functions import quoted
 from orderloom.llm.arrays import slices
 from orderloom.operators.joins import filter_by_keys
 from orderloom.session import settings
+from orderloom.sources.streams import can_stream
+from orderloom.storage.files import exists
 from orderloom.storage.scratch import materialize, scratch_folder, temporary_scratch
 from orderloom.storage.shipping import ship_library
 
@@ -74,6 +77,24 @@ def stored_result(spark: SparkSession, job: Callable[[], DataFrame], purpose: st
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def folder_of(rows: DataFrame) -> str:
+    """A Parquet folder with exactly these rows, for a stream to read.
+
+    Rows that are nothing but the scan of one folder stay where they are; all others are written.
+    """
+    spark = rows.sparkSession
+    for file in rows.inputFiles()[:1]:
+        uri = file.rpartition("/")[0]
+        for folder in map(unquote, (uri, urlsplit(uri).path)):
+            if can_stream(folder) and exists(spark, folder):
+                if rows.sameSemantics(spark.read.schema(rows.schema).parquet(folder)):
+                    return folder
+    folder = scratch_folder(spark, "rows")
+    with settings(spark, _WORKING_TABLE):
+        rows.write.parquet(folder)
+    return folder
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on the columns."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2**52

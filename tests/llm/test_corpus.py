@@ -3,7 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlsplit
 
-from orderloom.llm.corpus import stored, stored_result
+from orderloom.llm.corpus import folder_of, stored, stored_result
 from tests.support import values
 
 
@@ -17,3 +17,13 @@ def test_only_the_result_of_a_job_stays(spark):
 
     assert values(stored_result(spark, job, "result"), "id") == [3, 4]
     assert files and not any(file.exists() for file in files)
+
+
+def test_a_plain_scan_stays_in_its_folder_and_all_other_rows_are_written(spark, tmp_path):
+    folder = f"{tmp_path}/two words"
+    spark.range(4, numPartitions=2).write.parquet(folder)
+    scan = spark.read.parquet(folder)
+    assert folder_of(scan) == folder
+    one_file = spark.read.parquet(str(min(Path(folder).glob("*.parquet"))))
+    for rows in (scan.where("id > 0"), scan.union(scan), one_file, spark.range(0)):
+        assert values(spark.read.parquet(folder_of(rows))) == values(rows)
