@@ -79,6 +79,12 @@ def words_of(texts: pa.Array) -> Words:
     return Words(numbers[is_word], bounds_of(is_word)[parts.offsets.to_numpy()], vocabulary)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, which a worker between tasks would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive runs of texts with at most ``max_bytes`` each; a longer text stands alone."""
     _, bounds = utf8(texts)

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.functions import quoted
-from orderloom.llm.arrays import slices
+from orderloom.llm.arrays import release_memory, slices
 from orderloom.operators.joins import filter_by_keys
 from orderloom.session import settings
 from orderloom.sources.streams import can_stream
@@ -117,6 +117,7 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch({name: columns[name] for name in types.names}).cast(types)
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import bounds_of, numbered, slices, sums, utf8
+from orderloom.llm.arrays import bounds_of, numbered, release_memory, slices, sums, utf8
 from orderloom.llm.corpus import BATCH_BYTES, Columns, map_texts, texts_of, uniform
 from orderloom.storage.shipping import ship_library
 
@@ -121,6 +121,7 @@ class LanguageModel:
         @F.arrow_udf("lang string, score double, bits_per_byte double")
         def predict(texts: pa.Array) -> pa.Array:
             parts = [shared.value._predict(texts[part]) for part in slices(texts, BATCH_BYTES)]
+            release_memory()
             return pa.concat_arrays(parts)
 
         return predict(F.coalesce(text, F.lit("")))

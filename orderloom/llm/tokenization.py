@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from orderloom.llm.arrays import binaries, bounds_of, numbered, ranges, utf8
+from orderloom.llm.arrays import binaries, bounds_of, numbered, ranges, release_memory, utf8
 
 # A worker remembers this many words, in about 150 MB. Then the half that it learned last goes.
 MAX_KNOWN_WORDS = 900_000
@@ -163,11 +163,15 @@ class _Worker:
         if self._release:
             self._release.cancel()
         tokens = self._encoder(definition, with_spans).encode(texts)
-        self._release = Timer(_IDLE_SECONDS, self._encoder.cache_clear)
+        self._release = Timer(_IDLE_SECONDS, self._forget)
         self._release.daemon = True
         self._release.start()
         return tokens
 
+    def _forget(self) -> None:
+        self._encoder.cache_clear()
+        release_memory()
+
 
 _worker = _Worker()
 
