@@ -7,9 +7,10 @@ ones. The result is that of encoding every text in one call. Any other tokenizer
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import batched, chain, islice
+from functools import lru_cache, partial
+from itertools import batched, chain
 from pathlib import Path
 from threading import Timer
 from typing import NamedTuple, Self
@@ -22,10 +23,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from orderloom.llm.arrays import binaries, bounds_of, numbered, ranges, release_memory, utf8
+from orderloom.llm.word_memory import WordMemory
 
-# A worker remembers this many words, in about 150 MB. Then the half that it learned last goes.
-MAX_KNOWN_WORDS = 900_000
-_MAX_KNOWN_LENGTH = 40
+# A worker remembers this many words, in about 100 MB.
+MAX_KNOWN_WORDS = 1_500_000
 _WORDS_PER_CALL = 128
 
 # Workers outlive a job. One that has encoded nothing for this long gives the memory back.
@@ -91,14 +92,17 @@ class Encoder:
     """
 
     def __init__(self, definition: str, with_spans: bool = False):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._with_spans = with_spans
-        self._known: dict[str, bytes] = {}
-        self._by_word = _works_word_by_word(json.loads(definition))
-        if self._by_word:
-            self._tokenizer.add_special_tokens([_SEPARATOR])
+        self._by_word = _works_word_by_word(parts)
+        if self._by_word and not with_spans:
+            tokenizer.add_special_tokens([_SEPARATOR])
+            learn, self._folds = partial(_joined_entries, tokenizer), _ignores_case_and_space(parts)
+        else:
+            learn, self._folds = partial(_separate_entries, tokenizer, with_spans), False
+        self._memory = WordMemory(learn, MAX_KNOWN_WORDS)
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of each text."""
@@ -107,9 +111,12 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         numbers, words = numbered(binaries(data, cuts).view(pa.large_string()))
+        if self._folds:
+            forms, words = numbered(_folded(words))
+            numbers = forms[numbers]
 
         width = 3 if self._with_spans else 1
-        entries, entry_bounds = utf8(self._entries(words.to_numpy(zero_copy_only=False).tolist()))
+        entries, entry_bounds = utf8(self._memory.entries(words))
         entry_bounds //= 4 * width
         sizes = np.diff(entry_bounds)[numbers]
         picked = ranges(entry_bounds[numbers], sizes)
@@ -120,35 +127,6 @@ class Encoder:
         word_starts = bounds_of(pc.utf8_length(words).to_numpy()[numbers])[:-1]
         return Tokens(tokens[:, 0], bounds, tokens[:, 1:] + np.repeat(word_starts, sizes)[:, None])
 
-    def _entries(self, words: list[str]) -> pa.Array:
-        entries = list(map(self._known.get, words))
-        unknown = [place for place, entry in enumerate(entries) if entry is None]
-        for places in batched(unknown, _WORDS_PER_CALL):
-            for place, entry in zip(places, self._learn([words[p] for p in places]), strict=True):
-                entries[place] = entry
-                if len(words[place]) <= _MAX_KNOWN_LENGTH:
-                    self._known[words[place]] = entry
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known = dict(islice(self._known.items(), MAX_KNOWN_WORDS // 2))
-        return pa.array(entries, pa.large_binary())
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        if self._by_word and not self._with_spans:
-            # Twice as fast, as the tokenizer then keeps no offsets.
-            joined = [_SEPARATOR.join(words)]
-            (encoding,) = self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4")
-            is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
-            values, word_of = ids[~is_separator], np.cumsum(is_separator)[~is_separator]
-        else:
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            values, word_of = np.array(encoding.ids, "<u4"), np.array(encoding.word_ids, int)
-        if self._with_spans:
-            spans = np.fromiter(chain.from_iterable(encoding.offsets), "<u4").reshape(-1, 2)
-            values, word_of = np.column_stack([values, spans]).ravel(), np.repeat(word_of, 3)
-        entries = binaries(values, bounds_of(np.bincount(word_of, minlength=len(words))))
-        return entries.to_numpy(zero_copy_only=False).tolist()
-
 
 class _Worker:
     """The encoder that a worker process keeps from one task to the next, until it lies idle."""
@@ -176,6 +154,50 @@ class _Worker:
 _worker = _Worker()
 
 
+def _joined_entries(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word. Joining the words is twice as fast, as no offsets are needed then."""
+    texts = (_SEPARATOR.join(some) + _SEPARATOR for some in _calls(words))
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), "<u4")
+    separators = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+    return binaries(np.delete(ids, separators), bounds_of(np.diff(separators, prepend=-1) - 1))
+
+
+def _separate_entries(tokenizer: Tokenizer, with_spans: bool, words: pa.Array) -> pa.Array:
+    """The ids of each word, each followed by its start and end if ``with_spans``."""
+    entries = [pa.array([], pa.large_binary())]
+    for some in _calls(words):
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        values, word_of = np.array(encoding.ids, "<u4"), np.array(encoding.word_ids, int)
+        if with_spans:
+            spans = np.fromiter(chain.from_iterable(encoding.offsets), "<u4").reshape(-1, 2)
+            values, word_of = np.column_stack([values, spans]).ravel(), np.repeat(word_of, 3)
+        entries.append(binaries(values, bounds_of(np.bincount(word_of, minlength=len(some)))))
+    return pa.concat_arrays(entries)
+
+
+def _calls(words: pa.Array) -> Iterator[tuple[str, ...]]:
+    return batched(words.to_numpy(zero_copy_only=False).tolist(), _WORDS_PER_CALL)
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    """Words without the white space before them, and those of letters alone with A to Z lowered.
+
+    Lowering any other word could spell a special token, or let a letter merge with an accent.
+    """
+    bare = pc.ascii_ltrim(words, _WHITE_SPACE.decode())
+    return pc.if_else(pc.utf8_is_alpha(bare), pc.ascii_lower(bare), bare)
+
+
+def _ignores_case_and_space(definition: dict) -> bool:
+    """Whether a tokenizer that works word by word gives a ``_folded`` word the same tokens."""
+    return (
+        {"type": "Lowercase"} in _steps(definition["normalizer"], "normalizers")
+        and _WORD_SPLITTER in _steps(definition["pre_tokenizer"], "pretokenizers")
+        and not any(token["content"].isalpha() for token in definition["added_tokens"])
+    )
+
+
 def _works_word_by_word(definition: dict) -> bool:
     """Whether cutting a text at ``_word_ends`` is known to leave its tokens as they are."""
     normalizers = _steps(definition["normalizer"], "normalizers")

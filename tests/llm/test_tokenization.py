@@ -18,6 +18,7 @@ SCRAPS = [
     *("a", "Q", "q", ";", "q;", "the", "'s", "'", "ll", "12", ".", ",", "!?", "-", "é", "ß", "Σ"),
     *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", " "),
     *("　", "́", ";", "İ", "漢", "\U0001f600", "<|endoftext|>", "<|"),
+    *("J", "\N{COMBINING CARON}", "The", "É", "<|ENDOFTEXT|>"),
 ]
 
 
@@ -48,6 +49,19 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert_encodes_like_the_library(json.dumps(definition), with_spans=False)
 
 
+def test_case_counts_where_a_plain_word_is_a_token_of_its_own():
+    library = Tokenizer.from_file(tokenizer_path())
+    library.add_special_tokens(["The"])
+    assert_encodes_like_the_library(library.to_str(), with_spans=False)
+
+
+@pytest.mark.parametrize("with_spans", [False, True])
+def test_a_batch_without_any_word_has_no_tokens(with_spans):
+    encoder = Encoder(Path(tokenizer_path()).read_text("utf-8"), with_spans)
+    for texts in (["", ""], [" ", "\n"], ["", " "]):
+        assert encoder.encode(pa.array(texts)).bounds.tolist() == [0, 0, 0]
+
+
 def test_texts_are_batched_by_bytes_and_a_long_one_stays_whole():
     texts = pa.array(["ab", "", "cd", "e" * 9, "f", "é"])
     assert [(part.start, part.stop) for part in slices(texts, 4)] == [(0, 3), (3, 4), (4, 6)]
