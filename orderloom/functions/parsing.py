@@ -34,6 +34,12 @@ _LOSSES = {
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# All from the last match up to the next number that is a JSON value, and then that number.
+_NEXT_JSON_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(?<number>-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
+
 
 def _cast_if_padded_match(text: Column, form: str, data_type: str) -> Column:
     return F.when(matches(text, rf"\s*+(?:{form})\s*+"), text.try_cast(data_type))
@@ -86,9 +92,17 @@ def parse_json_object(text: Column) -> Column:
     """The members of a JSON object as a map of text; null unless the text is exactly one object.
 
     ``from_json`` ignores whatever follows the first value. The text is therefore read as the
-    head of a list that ends in a marker it cannot contain: its own digest.
+    head of a list that ends in a marker it cannot contain: its own digest. Numbers keep their
+    spelling, so that 1.50 and 1.5 stay apart: they pass through it as marked strings.
     """
-    marker = F.md5(text)
-    listed = F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]'))
+    marker, quote = F.md5(text), F.lit('"')
+    opening, closing = F.concat(quote, marker), F.concat(marker, quote)
+
+    def unmarked(_: Column, value: Column) -> Column:
+        return F.replace(F.replace(F.replace(value, opening), closing), marker)
+
+    as_string = F.concat(F.lit("$1"), opening, F.lit("${number}"), closing)
+    marked = F.regexp_replace(text, F.lit(_NEXT_JSON_NUMBER), as_string)
+    listed = F.concat(F.lit("["), marked, F.lit(',{"end":"'), marker, F.lit('"}]'))
     values = F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)
-    return F.when(F.get(values, 1)["end"] == marker, F.get(values, 0))
+    return F.when(F.get(values, 1)["end"] == marker, F.transform_values(F.get(values, 0), unmarked))

@@ -77,6 +77,18 @@ def test_only_one_complete_object_is_json(spark):
     assert applied(spark, parse_json_object, expected) == expected
 
 
+def test_json_numbers_keep_their_spelling(spark):
+    long = '7\\"' * 50_000
+    readable = {
+        '{"a":1.50,"b": 1e3 ,"c":-0,"d":true}': {"a": "1.50", "b": "1e3", "c": "-0", "d": "true"},
+        '{"1,":"x\\":2.0,","n":[0.10,{"m":2E+1}]}': {"1,": 'x":2.0,', "n": '[0.10,{"m":2E+1}]'},
+        f'{{"a":"{long}","b":1e999}}': {"a": '7"' * 50_000, "b": "1e999"},
+    }
+    unreadable = ["{1:2}", '{"a":01}', '{"a":1.}', '{"a":.5}', '{"a":+1}', '{"a":--1}', '{"a":1 2}']
+    expected = readable | dict.fromkeys(unreadable)
+    assert applied(spark, parse_json_object, expected) == expected
+
+
 def test_lines_lose_their_ends_and_the_byte_order_mark(spark):
     expected = {"\N{BOM}a\r\n\r\nb\rc\n\n \nd": ["a", "b\rc", " ", "d"], "": [], "\N{BOM}": []}
     assert applied(spark, split_lines, expected) == expected
