@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import stream_vbyte
-from orderloom.llm.arrays import binaries, bounds_of
+from orderloom.llm.arrays import binaries, bounds_of, lists
 from orderloom.llm.corpus import Columns, map_batches, stored, text_batches, texts_of
 from orderloom.llm.tokenization import SharedTokenizer
 from orderloom.session import settings
@@ -40,7 +40,8 @@ _HEADER = struct.Struct("<4sq5I")
 
 _BLOCKS = """
     part int, number int, start_in_part long, n_tokens long,
-    doc_ids array<long>, lengths binary, ids binary
+    doc_ids array<long>, lengths binary, id_bytes int, ids binary,
+    tally array<struct<token_id: long, count: long>>
 """
 _RANKS = "rank long, token_id long, count long"
 
@@ -120,10 +121,18 @@ def read_frames(content: memoryview, id_of: np.ndarray) -> Iterator[Columns]:
 def _blocks(
     batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, end_id: int
 ) -> Iterator[Columns]:
-    """One row for each run of documents in a sorted partition; it will become a frame."""
+    """One row for each run of documents in a sorted partition; it will become a frame.
+
+    Its ids are no wider than its largest needs, and its ``tally`` spares a pass for counting them.
+    """
     start = 0
     for number, batch in enumerate(text_batches(batches)):
         tokens = tokenizer.encode(batch["text"]).ended_by(end_id)
+        counts = np.bincount(tokens.ids)
+        tally = pa.StructArray.from_arrays(
+            [np.flatnonzero(counts), counts[counts > 0]], ["token_id", "count"]
+        )
+        id_bytes = np.min_scalar_type(len(counts) - 1).itemsize
         yield {
             "part": [TaskContext.get().partitionId()],
             "number": [number],
@@ -131,21 +140,17 @@ def _blocks(
             "n_tokens": [len(tokens.ids)],
             "doc_ids": [batch["doc_id"].to_pylist()],
             "lengths": [np.diff(tokens.bounds).astype("<u4").tobytes()],
-            "ids": [tokens.ids.tobytes()],
+            "id_bytes": [id_bytes],
+            "ids": [tokens.ids.astype(f"<u{id_bytes}").tobytes()],
+            "tally": lists(tally, [0, len(tally)]),
         }
         start += len(tokens.ids)
 
 
 def _write_ranks(blocks: DataFrame, path: str) -> np.ndarray:
-    """Count all tokens and store their ranks. Returns the rank of each id of the vocabulary."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            counts = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u4"))
-            yield {"token_id": np.flatnonzero(counts), "count": counts[counts > 0]}
-
-    partial = map_batches(blocks.select("ids"), count, "token_id long, count long")
-    totals = partial.groupBy("token_id").agg(F.sum("count").alias("count")).toArrow()
+    """Add up the tallies and store the ranks. Returns the rank of each id of the vocabulary."""
+    tallies = blocks.select(F.inline("tally"))
+    totals = tallies.groupBy("token_id").agg(F.sum("count").alias("count")).toArrow()
     ranks = totals.sort_by([("count", "descending"), ("token_id", "ascending")])
     ranks = ranks.add_column(0, "rank", pa.array(np.arange(len(ranks))))
     blocks.sparkSession.createDataFrame(ranks, _RANKS).coalesce(1).write.parquet(path)
@@ -168,7 +173,7 @@ def _frame(block: dict, start: int, rank_of: np.ndarray) -> bytes:
         [
             np.array([doc_id or 0 for doc_id in doc_ids], "<i8").tobytes(),
             block["lengths"],
-            stream_vbyte.encode(rank_of[np.frombuffer(block["ids"], "<u4")]),
+            stream_vbyte.encode(rank_of[np.frombuffer(block["ids"], f"<u{block['id_bytes']}")]),
         ]
     )
     counts = len(doc_ids), doc_ids.count(None), block["n_tokens"], len(body)

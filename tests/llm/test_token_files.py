@@ -60,6 +60,14 @@ def test_files_hold_every_row_in_the_order_of_ids(spark, tmp_path, encode, setti
         list(read_frames(memoryview(contents[0][:-3]), id_of))
 
 
+@pytest.mark.parametrize("end_id", [255, 256, 65_536])
+def test_ids_of_any_width_come_back(spark, tmp_path, end_id):
+    tokenizer = SharedTokenizer.load(spark, tokenizer_path())
+    write_token_files(documents(spark, [(1, None), (2, "")]), str(tmp_path), tokenizer, end_id)
+    found = values(read_token_files(spark, str(tmp_path)), "doc_id", "ids")
+    assert found == [(1, as_bytes([end_id])), (2, as_bytes([end_id]))]
+
+
 def test_no_documents_give_a_readable_empty_folder(spark, tmp_path):
     tokenizer = SharedTokenizer.load(spark, tokenizer_path())
     write_token_files(documents(spark, []), str(tmp_path), tokenizer, 2)
