@@ -15,8 +15,7 @@ from orderloom.llm.corpus import folder_of, identified, stored_result
 from orderloom.llm.exact_dedup import Deduplicator
 from orderloom.llm.jaccard_join import JaccardJoin
 from orderloom.llm.language_id import LanguageModel
-from orderloom.llm.mixing import mixed_rows
-from orderloom.llm.queries import DOCUMENTS, sequence_layout, weighted_choice
+from orderloom.llm.queries import DOCUMENTS, sequence_layout, weighted_rows
 from orderloom.operators.joins import filter_by_keys
 from orderloom.session import build_session
 from orderloom.sources.datasets import read_tables
@@ -61,9 +60,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document from no to three rows, so that the sources come near their weights."""
-    documents = identified(docs.select(*COLUMNS))
-    return mixed_rows(documents, weighted_choice(documents))
+    """Give each document from no to three rows, so that the sources come near their weights.
+
+    Null is a source like any other. Rows with one id are one document, and rows without one go.
+    """
+    return weighted_rows(docs.select(*COLUMNS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

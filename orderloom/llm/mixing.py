@@ -6,7 +6,8 @@ exponential key that its quality scales down, and documents are taken in the ord
 until their sizes add up to the rest.
 
 All of it is DataFrame code. The running sum goes over one range-partitioned order of all sources,
-so no source is ever in one task, and the sources themselves are never collected.
+so no source is ever in one task, and the sources themselves are never collected. Only sizes and
+keys take part in it; the texts are then repeated or left out where they lie.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,10 @@ from orderloom.operators.skew import join_skewed
 # A null, negative or undefined quality counts as this: such documents are drawn last.
 MIN_QUALITY = 1e-9
 
+# The cutoffs of all sources are broadcast up to this size, which is about 300,000 host names.
+MAX_BROADCAST_BYTES = 2**25
+_BYTES_PER_CUTOFF = 96
+
 
 def word_count() -> Column:
     """The number of words in ``text``."""
@@ -39,14 +44,7 @@ def measured(docs: DataFrame, size: Column, quality: Column) -> DataFrame:
     A null or negative size counts as 0. Rows with one id are one document, and rows without an
     id are left out, as in ``identified``.
     """
-    defined = F.nanvl(quality.cast("double"), F.lit(0.0))
-    rows = docs.select(
-        F.col("doc_id").cast("long"),
-        F.col("source").cast("string"),
-        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        F.greatest(defined, F.lit(MIN_QUALITY)).alias("quality"),
-    )
-    return identified(stored(rows, "sizes"))
+    return identified(stored(docs.select(*_measures(size, quality)), "sizes"))
 
 
 def repeating_weights(documents: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -84,17 +82,14 @@ def source_targets(
 def mix(documents: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """How many ``copies`` the mix takes of each ``measured`` document, given ``source_targets``.
 
-    The other columns are ``doc_id``, ``source``, ``size``, ``source_size`` and ``target``.
+    Each also has ``doc_id``, ``source``, ``size``, its key ``draw``, ``source_size``, ``target``.
     Documents are taken whole. The one that crosses the budget is taken if at least half of it
     fits, so a source misses its target by half a document at most. Keys come from a hash of id
     and seed, and ids break ties, so reruns and retries agree. No documents give no rows.
     """
-    # In a struct, the null source equals itself.
-    key = F.struct("source")
+    key = _source_key()
     ends = scan(targets, [], ["source"], {"source_end": running_total("source_size")})
-    drawn = documents.withColumns(
-        {"key": key, "draw": -F.log(uniform("doc_id", F.lit(seed))) / F.col("quality")}
-    )
+    drawn = documents.withColumns({"key": key, "draw": _draw(seed)})
     budgeted = join_skewed(drawn, ends.withColumn("key", key).drop("source"), ["key"]).drop("key")
     ordered = scan(budgeted, [], ["source", "draw", "doc_id"], {"end": running_total("size")})
 
@@ -102,15 +97,55 @@ def mix(documents: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     rest = F.col("target") - epochs * F.col("source_size")
     middle = F.expr("end - (source_end - source_size) - size / 2")
     copies = epochs + ((rest > 0) & (middle <= rest)).cast("long")
-    columns = "doc_id", "source", "size", "source_size", "target"
+    columns = "doc_id", "source", "size", "draw", "source_size", "target"
     return ordered.select(*columns, copies.alias("copies"))
 
 
-def mixed_rows(docs: DataFrame, choice: DataFrame) -> DataFrame:
-    """Each document with all its columns, as often as the result of ``mix`` takes it."""
-    taken = choice.where("copies > 0").select("doc_id", "copies")
-    rows = identified(docs).select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
-    return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+def mixed_rows(
+    docs: DataFrame, choice: DataFrame, size: Column, quality: Column, seed: int = 0
+) -> DataFrame:
+    """Each document with all its columns, as often as the result of ``mix`` takes it.
+
+    The other arguments must be those that ``choice`` was made from. It comes down to one cutoff per
+    source, against which each document draws its key again. So the texts are shuffled only if the
+    cutoffs are too many to broadcast. Of rows with one id, the one that was ``measured`` is taken.
+    """
+    # In the order of the keys, a source's copies fall by one after this document and nowhere else.
+    cutoff = F.max(F.struct("copies", F.struct("draw", "doc_id").alias("place"))).alias("cutoff")
+    cutoffs = stored(choice.groupBy(_source_key().alias("key")).agg(cutoff), "cutoffs")
+    (n_bytes,) = cutoffs.selectExpr(
+        f"{_BYTES_PER_CUTOFF} * count(*) + zeroifnull(sum(octet_length(key.source)))"
+    ).first()
+
+    rows = identified(docs.select(*_measures(size, quality), F.struct("*").alias("row")))
+    keyed = rows.withColumn("key", _source_key())
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        joined = keyed.join(F.broadcast(cutoffs), "key")
+    else:
+        joined = join_skewed(keyed, cutoffs, ["key"])
+    is_beyond = F.struct(_draw(seed).alias("draw"), "doc_id") > F.col("cutoff.place")
+    copies = F.col("cutoff.copies").cast("int") - is_beyond.cast("int")
+    return joined.select(F.inline(F.array_repeat("row", copies)))
+
+
+def _measures(size: Column, quality: Column) -> list[Column]:
+    defined = F.nanvl(quality.cast("double"), F.lit(0.0))
+    return [
+        F.col("doc_id").cast("long"),
+        F.col("source").cast("string"),
+        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+        F.greatest(defined, F.lit(MIN_QUALITY)).alias("quality"),
+    ]
+
+
+def _source_key() -> Column:
+    """The source in a struct, where the null source equals itself."""
+    return F.struct("source")
+
+
+def _draw(seed: int) -> Column:
+    """A document's exponential key, which is smaller for a better quality."""
+    return -F.log(uniform("doc_id", F.lit(seed))) / F.col("quality")
 
 
 def _size_per_weight(sources: DataFrame, cap: Column, share: float) -> float:

@@ -133,6 +133,12 @@ def weighted_choice(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1)) ->
     return mixing.mix(documents, targets)
 
 
+def weighted_rows(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as often as ``weighted_choice`` takes it."""
+    choice = weighted_choice(docs)
+    return mixing.mixed_rows(docs, choice, mixing.word_count(), mixing.prose_quality())
+
+
 def sequence_layout(
     docs: DataFrame, tokenizer: str = WORD_TOKENIZER, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:

@@ -64,11 +64,36 @@ def test_a_hot_source_and_odd_rows_are_mixed_alike_in_any_partitioning(
     assert values(choice, "doc_id", "size") == sorted((i, len(words(t))) for i, t in texts.items())
     assert values(queries.weighted_choice(docs.repartition(7))) == values(choice)
 
-    mixed = mixing.mixed_rows(docs, choice)
+    mixed = queries.weighted_rows(docs)
     assert mixed.columns == docs.columns
     assert Counter(values(mixed, "doc_id")) == Counter({row.doc_id: row.copies for row in found})
 
 
+@pytest.mark.parametrize("max_bytes, shuffles", [(mixing.MAX_BROADCAST_BYTES, False), (0, True)])
+def test_texts_stay_where_they_lie_unless_the_cutoffs_are_too_large(
+    spark, monkeypatch, setting, capsys, max_bytes, shuffles
+):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Infinite qualities give tied keys, among which the cutoffs fall.
+    rows = [(i, ["a", None, "b"][i % 3], i % 7, math.inf if i % 5 else 0.5) for i in range(300)]
+    docs, measures = frame(spark, MEASURED, rows), (F.col("size"), F.col("quality"))
+    measured = mixing.measured(docs, *measures)
+    weights = frame(spark, WEIGHTS, [("a", 5.0), (None, 1.0)])
+    choice = mixing.mix(measured, mixing.source_targets(measured, weights), seed=7)
+    mixed = mixing.mixed_rows(docs, choice, *measures, seed=7)
+    mixed.explain()
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == shuffles
+    assert Counter(values(mixed, "doc_id")) == Counter(dict(values(choice, "doc_id", "copies")))
+
+
+def test_of_rows_with_one_id_the_measured_one_is_taken(spark):
+    docs = documents(spark, [(1, "a long text", "b"), (1, "short", "a")], "source string")
+    assert values(queries.weighted_choice(docs), "source", "size") == [("a", 1)]
+    assert values(queries.weighted_rows(docs), "source", "text") == [("a", "short")]
+
+
 def test_quality_raises_the_chance_of_the_fractional_epoch_only(spark):
     rows = [(i, "only", 1, 4.0 if i % 2 else 1.0) for i in range(20_000)]
     targets = frame(spark, TARGETS, [("only", 20_000, 21_000.0)])
