@@ -122,13 +122,18 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
-def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``BATCH_BYTES`` of ``text``."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], BATCH_BYTES))
+def text_batches(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``max_bytes`` of ``text``; a longer one stands alone."""
+    return (batch[part] for batch in batches for part in slices(batch["text"], max_bytes))
 
 
 def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply a function to bounded batches of rows whose ``text`` is never null."""
-    return map_batches(rows, lambda batches: map(function, text_batches(batches)), schema)
+    return map_batches(rows, lambda some: map(function, text_batches(some, max_bytes)), schema)

@@ -21,6 +21,9 @@ from orderloom.llm.tokenization import SharedTokenizer
 from orderloom.operators.scan import running_total, scan
 from orderloom.storage.shipping import ship_library
 
+# Encoding takes about 25 times the size of its texts, so it gets smaller batches than other work.
+_BATCH_BYTES = 2**19
+
 
 def cut_pieces(
     docs: DataFrame, tokenizer: SharedTokenizer, capacity: int, end_id: int
@@ -47,7 +50,7 @@ def cut_pieces(
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_texts(texts_of(docs), cut, schema)
+    return map_texts(texts_of(docs), cut, schema, _BATCH_BYTES)
 
 
 def pack(

@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 from orderloom.llm.arrays import binaries, bounds_of, numbered, ranges, release_memory, utf8
 from orderloom.llm.word_memory import WordMemory
 
-# A worker remembers this many words, in about 100 MB.
-MAX_KNOWN_WORDS = 1_500_000
+# A worker remembers this many words, in about 40 MB.
+MAX_KNOWN_WORDS = 600_000
 _WORDS_PER_CALL = 128
 
 # Workers outlive a job. One that has encoded nothing for this long gives the memory back.
@@ -92,16 +92,16 @@ class Encoder:
     """
 
     def __init__(self, definition: str, with_spans: bool = False):
-        tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
+        self._with_spans = with_spans
+        self._by_word, self._folds = _shortcuts(json.loads(definition), with_spans)
+        tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._with_spans = with_spans
-        self._by_word = _works_word_by_word(parts)
         if self._by_word and not with_spans:
             tokenizer.add_special_tokens([_SEPARATOR])
-            learn, self._folds = partial(_joined_entries, tokenizer), _ignores_case_and_space(parts)
+            learn = partial(_joined_entries, tokenizer)
         else:
-            learn, self._folds = partial(_separate_entries, tokenizer, with_spans), False
+            learn = partial(_separate_entries, tokenizer, with_spans)
         self._memory = WordMemory(learn, MAX_KNOWN_WORDS)
 
     def encode(self, texts: pa.Array) -> Tokens:
@@ -189,6 +189,12 @@ def _folded(words: pa.Array) -> pa.Array:
     return pc.if_else(pc.utf8_is_alpha(bare), pc.ascii_lower(bare), bare)
 
 
+def _shortcuts(definition: dict, with_spans: bool) -> tuple[bool, bool]:
+    """Whether texts may be cut into words, and whether these may then be ``_folded``."""
+    by_word = _works_word_by_word(definition)
+    return by_word, by_word and not with_spans and _ignores_case_and_space(definition)
+
+
 def _ignores_case_and_space(definition: dict) -> bool:
     """Whether a tokenizer that works word by word gives a ``_folded`` word the same tokens."""
     return (
