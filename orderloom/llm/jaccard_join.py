@@ -3,16 +3,20 @@
 1. Documents with identical sets are reduced to one representative.
 2. A set with too many shingles that no other set has cannot be linked. For nearly all sets, a
    count over one slice of the hash range proves this; the others go on whole.
-3. With shingles ordered from rare to common, two linked sets share two shingles of their prefixes.
-4. *Light* sets, up to a boundary size, enumerate the two-element subsets of their prefixes and
+3. Shingles that exactly the same sets have, like those of a copied passage, form a *block*. They
+   would all make the same inverted list, so one stands for all, with their number as its weight.
+4. With blocks ordered from rare to common, two linked sets share two shingles of their prefixes.
+5. *Light* sets, up to a boundary size, enumerate the two-element subsets of their prefixes and
    meet where they share one. *Heavy* sets would have too many subsets, and scan the inverted lists
    of their single shingles instead. The boundary is where the estimated total work is least.
-5. Every candidate is verified on the full sets.
+6. Every candidate is verified on the full sets.
 
-None of the filters can lose a link. Shingles are compared by 64-bit hashes.
+None of the filters can lose a link. Shingles, and the lists of their holders, are compared by
+64-bit hashes.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -20,11 +24,11 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import bounds_of, lists
-from orderloom.llm.corpus import Columns, identified, map_texts, stored, texts_of
+from orderloom.llm.corpus import Columns, identified, map_batches, map_texts, stored, texts_of
 from orderloom.llm.shingles import shingle_sets
 from orderloom.operators.components import smallest_connected
 from orderloom.operators.joins import filter_by_keys
@@ -39,6 +43,9 @@ _SIZE_STEP = 1.25
 # Lists are compared in full once they have no more unconnected pairs than this per entry.
 _PAIRS_PER_ENTRY = 4
 
+# A task holds this many links at once, which takes it about 50 MB.
+_LINKS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -78,8 +85,8 @@ class JaccardJoin:
             entries = stored(join_skewed(entries, open_lists, ["signature"]), "entries")
             is_last = pairs <= _PAIRS_PER_ENTRY * size or 2 * pairs > pairs_before
             meetings = _all_meetings(entries) if is_last else _central_meetings(entries)
-            links = self._verified(meetings).union(roots)
-            roots = smallest_connected(stored(links, "links")).toDF("id", "component")
+            links = stored(self._verified(meetings).union(roots), "links")
+            roots = smallest_connected(_shortened(links)).toDF("id", "component")
             if is_last:
                 break
             entries = _with_components(entries.select(*self._entries.columns), roots)
@@ -136,24 +143,39 @@ class JaccardJoin:
         schema = "id long, shingles array<long>"
         return stored(map_texts(texts, lambda batch: _whole_sets(batch, width), schema), "sets")
 
+    @cached_property
+    def _rare_blocks(self) -> DataFrame:
+        """Each set's blocks that can hold the first or second shingle it shares with a linked one.
+
+        ``rest`` counts the set's shingles in that block and in all more common ones.
+        """
+        size = F.size("shingles").cast("long").alias("size")
+        postings = self._sets.select("id", size, F.explode("shingles").alias("shingle"))
+        blocks = stored(_shared_blocks(postings), "blocks")
+        standing = filter_by_keys(postings, blocks.select("shingle"), blocks.count(), "semi")
+        from_end = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("shingle"))
+        return stored(
+            join_skewed(standing, blocks, ["shingle"])
+            .select("id", "size", "shingle", "weight", F.sum("weight").over(from_end).alias("rest"))
+            .where(f"100 * (rest + 1) >= {self.percent} * size"),
+            "rare",
+        )
+
     @cached_property
     def _prefixes(self) -> DataFrame:
-        """Each set's rarest shingles, without the ``n_alone`` that no other set has."""
-        postings = self._sets.select("id", F.size("shingles").alias("size"), F.explode("shingles"))
-        postings = postings.withColumnRenamed("col", "shingle")
-        counts = postings.groupBy("shingle").agg(F.count("*").alias("holders"))
-        shared = join_skewed(postings, stored(counts.where("holders > 1"), "counts"), ["shingle"])
-        ordered = F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared")
-        # All sets end in one made-up shingle, so that even an overlap of one makes a subset.
-        ended = "array_append(shared, named_struct('holders', 0L, 'shingle', 0L))"
-        least_overlap = f"({self.percent} * size + 99) div 100"
+        """Each set's rare blocks, the rarest first, and how many ``holders`` have each as such.
+
+        A block is left out where the rest of the set is too little even for its smallest holder.
+        """
+        by_block = self._rare_blocks.groupBy("shingle")
+        holders = by_block.agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
+        blocks = F.collect_list(F.struct("rest", "shingle", "weight", "holders"))
         return stored(
-            shared.groupBy("id", "size")
-            .agg(ordered)
-            .selectExpr("id", "bigint(size) AS size", "shared", "size - size(shared) AS n_alone")
-            .withColumn("length", F.expr(f"int(size - {least_overlap} + 2 - n_alone)"))
-            .where("length >= 2")
-            .selectExpr("id", "size", "n_alone", "length", f"slice({ended}, 1, length) AS prefix"),
+            join_skewed(self._rare_blocks, holders.where("holders > 1"), ["shingle"])
+            .where(self._is_enough(F.expr("rest + 1"), F.expr("size + smallest")))
+            .groupBy("id", "size")
+            .agg(F.sort_array(blocks, asc=False).alias("prefix"))
+            .withColumn("length", F.size("prefix")),
             "prefixes",
         )
 
@@ -165,16 +187,23 @@ class JaccardJoin:
         shares with another. The larger set of a pair *probes* and finds the smaller one *indexed*.
         """
         boundary = cheapest_boundary(self._prefixes) if self.boundary is None else self.boundary
-        placed = self._prefixes.select("*", F.posexplode("prefix.shingle").alias("at", "shingle"))
-        placed = placed.withColumn("rest", F.expr("size - n_alone - at"))
-        subsets = (
-            placed.where(f"size <= {boundary}")
-            .selectExpr("*", "explode(slice(prefix.shingle, 1, at)) AS rarer")
-            .selectExpr("xxhash64(rarer, shingle)", "id", "size", "rest + 1", "true")
+        placed = self._prefixes.select("*", F.posexplode("prefix").alias("at", "block"))
+        placed = placed.select("id", "size", "prefix", "at", "block.*")
+        light = placed.where(f"size <= {boundary}")
+        # A block is shared whole, so the first two shared shingles lie in two blocks only if the
+        # rarer one is a single shingle. On its own, that stands for an overlap of one.
+        within = light.selectExpr(
+            "xxhash64(shingle)", "id", "size", "if(weight > 1, rest, 1)", "true"
         )
-        singles = placed.where(f"at < length - 1 AND 100 * size > {self.percent * boundary}")
+        rarer = "explode(filter(slice(prefix, 1, at), block -> block.weight = 1)) AS rarer"
+        across = light.selectExpr("*", rarer).selectExpr(
+            "xxhash64(rarer.shingle, shingle)", "id", "size", "rest + 1", "true"
+        )
+        singles = placed.where(f"100 * size > {self.percent * boundary}")
         singles = singles.selectExpr("shingle", "id", "size", "rest", f"size > {boundary}")
-        entries = subsets.union(singles).toDF("signature", "id", "size", "room", "probes")
+        entries = within.union(across).union(singles)
+        entries = entries.toDF("signature", "id", "size", "room", "probes")
+        entries = entries.where(f"100 * room >= {self.percent} * size")
         is_indexed = self._is_enough(F.col("room"), 2 * F.col("size"))
         return stored(entries.withColumn("indexed", is_indexed).where("indexed OR probes"), "index")
 
@@ -208,6 +237,18 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     return max(zip(savings, [0, *(size for _, size, _ in classes)]))[1]
 
 
+def _shared_blocks(postings: DataFrame) -> DataFrame:
+    """The least ``shingle`` and the ``weight`` of each block with two or more ``holders``."""
+    return (
+        postings.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("id")).alias("digest"))
+        .where("holders > 1")
+        .groupBy("holders", "digest")
+        .agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+        .drop("digest")
+    )
+
+
 def _open_lists(entries: DataFrame) -> DataFrame:
     """The lists that still have ``pairs`` across components, each with a ``central`` entry.
 
@@ -241,6 +282,25 @@ def _all_meetings(entries: DataFrame) -> DataFrame:
     return visits.join(index, ["signature", "theirs"]).where("other.size <= size")
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    """Stored links with the chains inside each task cut short, which saves passes over them all."""
+    tasks = links.count() // _LINKS_PER_TASK + 1
+    return map_batches(links.repartition(tasks), _stars, "low_id long, high_id long")
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A link from each id to the least one that these links connect it with."""
+    if ends := [np.stack([batch["low_id"], batch["high_id"]]) for batch in batches]:
+        ids, places = np.unique(np.hstack(ends), return_inverse=True)
+        roots, (low, high) = np.arange(len(ids)), places.reshape(2, -1)
+        while (low != high).any():
+            np.minimum.at(roots, np.maximum(low, high), np.minimum(low, high))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            low, high = roots[low], roots[high]
+        yield {"low_id": ids[roots], "high_id": ids}
+
+
 def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = join_skewed(rows, roots, ["id"], "left")
     return joined.withColumn("component", F.coalesce("component", "id"))

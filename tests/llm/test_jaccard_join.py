@@ -90,6 +90,30 @@ def test_a_large_cluster_is_connected_without_comparing_its_pairs(spark, monkeyp
     assert sum(candidates) < 3 * len(rows)
 
 
+def test_a_shared_passage_is_indexed_once_however_long_it_is(spark, monkeypatch):
+    store, sizes = jaccard_join.stored, {}
+
+    def counting(rows, purpose):
+        kept = store(rows, purpose)
+        sizes[purpose] = kept.count()
+        return kept
+
+    monkeypatch.setattr(jaccard_join, "stored", counting)
+    chance = random.Random(6)
+    passages = [prose(chance, 300) for _ in range(10)]
+    rows = [(i, f"{passages[i % 10]} page{i}") for i in range(30)]
+    join = JaccardJoin(documents(spark, rows), boundary=1000)
+    assert values(join.components()) == all_components(rows)
+    assert sizes["index"] == len(rows)
+
+
+def test_a_chain_is_connected_when_its_links_lie_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_LINKS_PER_TASK", 5)
+    text = words(prose(random.Random(7), 250))
+    rows = [(7 * step % 16, " ".join(text[8 * step : 8 * step + 100])) for step in range(16)]
+    assert values(JaccardJoin(documents(spark, rows)).components(), "component_id") == [0] * 16
+
+
 def test_the_boundary_lies_where_subsets_stop_being_cheaper_than_lists(spark):
     def prefix(size: int, holders: int) -> tuple:
         return size, size // 5, [{"holders": holders}] * (size // 5)
