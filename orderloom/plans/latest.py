@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import filter_by_keys
 from orderloom.operators.layout import clustered
 from orderloom.orders.changes import (
     LINE_KEY,
@@ -54,13 +55,11 @@ def cdc_tombstone_retention(
     latest = _stored_state(spark, data_dir)
     forgotten = latest.forget_deleted(sequenced_before(deleted_before))
     latest.merge(Layers(spark, data_dir, NEW_EVENTS).changes)
-    keys = latest.table.read().join(forgotten.withColumn("hit", F.lit(True)), LINE_KEY, "left")
-    return keys.select(
-        LINE_KEY,
-        (~ORDER_LINES.is_delete()).alias("is_live"),
-        "cdc_sequence_ts",
-        F.isnotnull("hit").alias("was_forgotten"),
-    )
+    is_live = (~ORDER_LINES.is_delete()).alias("is_live")
+    keys = latest.table.read().select(LINE_KEY, is_live, "cdc_sequence_ts")
+    count = forgotten.count()
+    back, others = (filter_by_keys(keys, forgotten, count, how) for how in ("semi", "anti"))
+    return back.selectExpr("*", "true AS was_forgotten").union(others.selectExpr("*", "false"))
 
 
 def latest_state_as_of(spark: SparkSession, data_dir: str, moment: str = "2025-07-01") -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.days import on_days
@@ -68,6 +68,19 @@ class PartitionedTable(Table):
             rows = rows.unionByName(other_days)
         return self.replace_partitions(rows, days, progress)
 
+    def remove_rows(self, condition: Column, days: Collection[str] | None = None) -> Self:
+        """Publish the table without the rows that meet ``condition``, which is never null.
+
+        Only the folders that hold such rows are written anew. ``days`` is that of ``replace``.
+        """
+        record = self._record()
+        places = self.read().where(condition).select(self._partition_name()).distinct()
+        names = tuple(f"/{_PARTITION}={name}" for (name,) in places.collect())
+        affected = [folder for folder in record["folders"] if folder.endswith(names)]
+        kept = [folder for folder in record["folders"] if not folder.endswith(names)]
+        remaining = self._scan(record["schema"], affected).where(~condition)
+        return self._publish(self._write(remaining), kept, None, days)
+
     def append_partitions(self, rows: DataFrame, progress_of: Callable[[str], int]) -> Self:
         """Write ``rows`` in one job, then publish their partitions one by one, the earliest first.
 
@@ -86,11 +99,13 @@ class PartitionedTable(Table):
         periods = {day[: _NAME_LENGTHS[self.period]] for day in days or ()}
         return lambda folder: days is None or self._period_of(folder) in periods
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _partition_name(self) -> Column:
         period = f"left(string(date({self.day_column})), {_NAME_LENGTHS[self.period]})"
-        name = F.expr(f"{period} || if({self.set_apart}, '{_APART}', '')")
+        return F.expr(f"{period} || if({self.set_apart}, '{_APART}', '')")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         order = [_PARTITION, *(self.cluster_by or [self.day_column])]
-        return clustered(rows.withColumn(_PARTITION, name), order, self.generated)
+        return clustered(rows.withColumn(_PARTITION, self._partition_name()), order, self.generated)
 
     def _folders_in(self, update: str) -> list[str]:
         names = list_names(self.spark, f"{self.path}/{update}", f"{_PARTITION}=*")

@@ -82,7 +82,7 @@ class LatestState:
         """
         state = self.table.read()
         forgotten = F.col(IS_DELETE) & F.coalesce(expired, F.lit(False))
-        self.table.replace(state.where(~forgotten), days=())
+        self.table.remove_rows(forgotten, days=())
         return state.where(forgotten).select(*self.flow.keys)
 
     def _merge_packed(self, changes: DataFrame, progress: int | None = None) -> None:
