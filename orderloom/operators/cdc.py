@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import expressions
-from orderloom.operators.dedupe import keep_greatest
+from orderloom.operators.dedupe import keep_greatest, split_repeated
 from orderloom.operators.scan import following, last_known, running_total, scan
 from orderloom.operators.skew import HotKeys
 
@@ -82,6 +82,16 @@ class ChangeFlow:
         """Like ``fold``, for rows that are packed already and stay so."""
         return self._resolve(self._maxima(changes, state, self.keys), changes.columns)
 
+    def split_settled(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Those of some stored, packed changes that need folding, and the state of all other keys.
+
+        The only change of a key is its state, so it needs no shuffle.
+        """
+        repeated, single = split_repeated(changes, self.keys)
+        origins = {_origin(name): _struct(self._origin_fields(name)) for name in self.ignore_nulls}
+        no_origins = {name: f"if(false, {origin}, NULL)" for name, origin in origins.items()}
+        return repeated, self._cleared(single).withColumns(expressions(no_origins))
+
     def fold_by_period(
         self, changes: DataFrame, period: str, state: DataFrame | None = None
     ) -> DataFrame:
@@ -141,10 +151,14 @@ class ChangeFlow:
     def _usually_filled(self) -> list[str]:
         return [name for name in self.ignore_nulls if name not in self.mostly_null]
 
+    def _cleared(self, changes: DataFrame) -> DataFrame:
+        """Packed changes in which a delete has no value that a later change could inherit."""
+        cleared = {name: f"if({IS_DELETE}, NULL, {name})" for name in self.ignore_nulls}
+        return changes.withColumns(expressions(cleared))
+
     def _maxima(self, changes: DataFrame, state: DataFrame | None, by: Sequence[str]) -> DataFrame:
         """The greatest of each offer among the packed changes and state rows of a group."""
-        cleared = {name: f"if({IS_DELETE}, NULL, {name})" for name in self.ignore_nulls}
-        rows, offers = changes.withColumns(expressions(cleared)), self._offers(changes.columns)
+        rows, offers = self._cleared(changes), self._offers(changes.columns)
         if state is not None:
             # A state row is its last change, plus the origins that earlier changes left.
             own = {name: f"nvl2({_origin(name)}, NULL, {name})" for name in self.ignore_nulls}

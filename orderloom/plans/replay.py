@@ -31,16 +31,20 @@ class MonthlyReplay:
 
     def run(self, changes: DataFrame) -> Self:
         """Work out all months after the last stored one in one pass, and publish them in order."""
-        last_stored, carried = self.table.progress(), None
+        last_stored = self.table.progress()
         is_new = F.expr(f"{_MONTH} > '{date.fromordinal(last_stored)}'" if last_stored else "true")
         dated = ORDER_LINES.pack(changes).withColumn(_MONTH, month_start("cdc_sequence_ts"))
         new = materialize(dated.where(is_new), "months")
         if last_stored:
             stored = self.table.read().drop("change_count")
             carried = filter_by_keys(stored, new.select(LINE_KEY), new.count(), "semi")
+            states = ORDER_LINES.fold_by_period(new, _MONTH, carried)
+        else:
+            repeated, settled = ORDER_LINES.split_settled(new)
+            states = ORDER_LINES.fold_by_period(repeated, _MONTH).unionByName(settled)
         # One row per month, which the calendar bounds.
         counts = F.broadcast(new.groupBy(_MONTH).agg(F.count("*").alias("change_count")))
-        states = ORDER_LINES.fold_by_period(new, _MONTH, carried).join(counts, _MONTH)
+        states = states.join(counts, _MONTH)
         self.table.append_partitions(states, lambda m: date.fromisoformat(f"{m}-01").toordinal())
         return self
 

@@ -8,6 +8,7 @@ import pytest
 
 from orderloom import cli
 from orderloom.catalog import QUERIES
+from orderloom.operators.cdc import ChangeFlow
 from orderloom.orders.cleaning import clean_events
 from orderloom.orders.repair import quarantined_rows
 from orderloom.plans import warehouse
@@ -60,6 +61,21 @@ def test_updates_with_a_failure_in_between_equal_a_full_refresh(spark, tmp_path,
     assert values(feed) == expected
 
 
+def test_a_replay_folds_only_lines_with_several_changes(spark, tmp_path, monkeypatch):
+    fold, folded = ChangeFlow.fold_by_period, []
+
+    def recording(flow, rows, *more):
+        folded.extend(values(rows, "stock_code"))
+        return fold(flow, rows, *more)
+
+    monkeypatch.setattr(ChangeFlow, "fold_by_period", recording)
+    events = [event(), event(StockCode="KITE"), event(ingest_ts=at("2025-04-05"), Quantity=4)]
+    changes = Layers(spark, write_data_folder(tmp_path / "data", events)).changes
+    report = MonthlyReplay(spark, f"{tmp_path}/replay").run(changes).report()
+    assert values(report, "live_lines", "live_amount") == [(2, 6.0), (2, 9.0)]
+    assert folded == ["MUG", "MUG"]
+
+
 def test_a_replay_continues_after_its_last_stored_month(spark, tmp_path, monkeypatch):
     events = [
         event(ingest_ts=at("2025-01-05"), promo_code="WINTER"),
