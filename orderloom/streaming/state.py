@@ -58,9 +58,8 @@ class LatestState:
 
     def merge(self, changes: DataFrame) -> Self:
         """Merge changes of any age, without the history; merging them twice does no harm."""
-        packed = self.flow.pack(changes)
         with temporary_scratch(self.table.spark):
-            self._merge_packed(materialize(packed, "delivery") if self.table.version() else packed)
+            self._merge_packed(materialize(self.flow.pack(changes), "delivery"))
         return self
 
     def refresh(self, view: PartitionedTable, build: Callable[[DataFrame], DataFrame]) -> None:
@@ -93,7 +92,10 @@ class LatestState:
         """
         flow, table, day = self.flow, self.table, self.table.day_column
         if not table.version():
-            table.replace(flow.unpack(flow.fold_packed(changes)), progress)
+            with temporary_scratch(table.spark):
+                repeated, settled = flow.split_settled(changes)
+                state = flow.fold_packed(repeated).unionByName(settled)
+                table.replace(flow.unpack(state), progress)
             return
         keys, count = changes.select(*flow.keys), changes.count()
         places = filter_by_keys(flow.pack(table.read()), keys, count, "semi")

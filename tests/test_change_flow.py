@@ -112,6 +112,24 @@ def test_late_changes_take_their_place_in_the_stored_state(spark, tmp_path):
     assert merged(day_19={}) == []
 
 
+def test_a_new_state_folds_only_lines_with_several_changes(spark, tmp_path, monkeypatch):
+    changes = order_changes(raw_events(spark, awkward_events(random.Random(6), 400)))
+    state = order_line_state(spark, str(tmp_path))
+    expected, fold, folded = state.flow.fold(changes), ChangeFlow.fold_packed, []
+
+    def recording(flow, rows):
+        folded.append(rows.count())
+        return fold(flow, rows)
+
+    monkeypatch.setattr(ChangeFlow, "fold_packed", recording)
+    stored = state.merge(changes).table.read()
+    assert stored.dtypes == expected.dtypes
+    as_text = "to_json(struct(*)) AS row"
+    assert_same_rows(stored.selectExpr(as_text), expected.selectExpr(as_text))
+    counts = values(changes.groupBy(*state.flow.keys).count(), "count")
+    assert 1 in counts and folded == [sum(count for count in counts if count > 1)]
+
+
 def test_only_a_forgotten_delete_lets_an_older_upsert_revive_a_line(spark, tmp_path):
     state = order_line_state(spark, str(tmp_path))
     deleted = {"order_status": "deleted"}
