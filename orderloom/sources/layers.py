@@ -9,14 +9,18 @@ from orderloom.orders.changes import as_changes, credit_lines, hot_lines, live_l
 from orderloom.orders.cleaning import clean_events
 from orderloom.orders.sales import daily_sales
 from orderloom.orders.validation import valid_rows
-from orderloom.sources.datasets import EVENTS, read_tables
+from orderloom.session import sized_for
+from orderloom.sources.datasets import EVENTS, read_tables, table_path
+from orderloom.storage.files import total_bytes
 
 
 class Layers:
     """Lazy views of the named event tables together, or of ``order_events`` if none is named."""
 
     def __init__(self, spark: SparkSession, data_dir: str, *names: str):
-        self.raw = read_tables(spark, data_dir, *(names or [EVENTS]))
+        names = names or (EVENTS,)
+        self.n_bytes = sum(total_bytes(spark, table_path(data_dir, name)) for name in names)
+        self.raw = read_tables(sized_for(spark, self.n_bytes), data_dir, *names)
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from orderloom.operators import expectations
 from orderloom.operators.expectations import Expectation
 from orderloom.operators.layout import clustered
+from orderloom.session import sized_for
 from orderloom.sources.streams import file_stream
-from orderloom.storage.files import COMPRESSION, Journal, exists, list_names
+from orderloom.storage.files import COMPRESSION, Journal, exists, list_names, total_bytes
 from orderloom.storage.table import Table
 
 
@@ -117,7 +118,8 @@ class StreamTable:
         done, last = target.progress(), self._runs.last()
         new_runs = (f"{self._rows}/run_no={run_no}" for run_no in range(done + 1, last + 1))
         if not done or any(exists(self.spark, folder) for folder in new_runs):
-            update(self.read(done, last), last)
+            session = sized_for(self.spark, total_bytes(self.spark, self.path))
+            update(replace(self, spark=session).read(done, last), last)
 
     def quality_counts(self) -> DataFrame:
         """Passed and failed rows per run and rule."""
