@@ -16,7 +16,7 @@ from orderloom.orders.changes import (
 from orderloom.orders.validation import rejected_rows
 from orderloom.plans.replay import MonthlyReplay
 from orderloom.plans.warehouse import Warehouse
-from orderloom.session import run_together
+from orderloom.session import run_together, tasks_for
 from orderloom.sources.datasets import BACKFILL, EVENTS, NEW_EVENTS, stream_tables
 from orderloom.sources.layers import Layers
 from orderloom.storage.scratch import scratch_folder
@@ -79,7 +79,8 @@ def latest_clustered_layout(
 ) -> DataFrame:
     """Write the live lines to even files by customer and date, and show where each line went."""
     layers, folder = Layers(spark, data_dir), scratch_folder(spark, "clustered")
-    files = max(min_files, layers.raw.count() // events_per_file)
+    # One task sorts each file, so there are at least as many files as the events need tasks.
+    files = max(min_files, layers.raw.count() // events_per_file, tasks_for(layers.n_bytes))
     # The rest of the key lets a file end inside a dominant customer's busiest day.
     lines = clustered(layers.lines, (*BY_CUSTOMER, "invoice_no", "stock_code"), GENERATED, files)
     lines.write.parquet(folder)

@@ -82,6 +82,11 @@ def test_clustered_files_are_ordered_even_and_complete(spark, data_dir):
         assert len(pairs) <= 2 * lines.num_rows / len(files)
 
 
+def test_more_events_are_clustered_into_more_files(spark, data_folders, monkeypatch):
+    monkeypatch.setattr("orderloom.session.TASK_BYTES", 4096)
+    assert len(latest_clustered_layout(spark, data_folders["sample"]).inputFiles()) > 8
+
+
 def test_frequent_sets_equal_intersecting_the_invoices_of_products(spark, data_dir):
     lines = stated("silver_orders_latest", data_dir).to_pylist()
     invoices = defaultdict(set)
