@@ -4,6 +4,8 @@ import pytest
 
 from orderloom import session
 from orderloom.catalog import QUERIES
+from orderloom.plans.warehouse import update
+from orderloom.sources.datasets import EVENTS, table_path
 from orderloom.sources.layers import Layers
 from tests.support import assert_same_rows, stated
 
@@ -27,3 +29,13 @@ def test_scans_and_shuffles_follow_the_input(spark, data_folders, uncoalesced):
 def test_results_do_not_depend_on_the_number_of_tasks(spark, data_folders, name):
     data_dir = data_folders["sample"]
     assert_same_rows(QUERIES[name](spark, data_dir), stated(name, data_dir))
+
+
+def test_more_events_are_clustered_into_more_change_files(spark, data_folders, setting, tmp_path):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    data_dir, landing = data_folders["sample"], tmp_path / "landing"
+    landing.mkdir()
+    tables = update(spark, str(landing), f"{tmp_path}/tables", table_path(data_dir, EVENTS))
+    assert len(tables.changes.read().inputFiles()) > 8
+    assert_same_rows(tables.changes.read(), stated("silver_orders_cdc_source", data_dir))
