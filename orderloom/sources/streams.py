@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.session import session_with
+from orderloom.storage.files import ROW_GROUPS
 
 # A failure costs at most this much input, because each micro-batch is recorded on its own.
 MAX_BYTES_PER_BATCH = 2**40
@@ -32,6 +33,8 @@ def file_stream(spark: SparkSession, *paths: str) -> DataStreamReader:
         # Spark would look up each small file in a task of its own, and read a few dozen per task.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         "spark.sql.files.openCostInBytes": "256k",
+        # A stream's file sink takes Parquet's settings from the session, not from its options.
+        **ROW_GROUPS,
     }
     session = session_with(spark, defaults)
     # A run writes to a single partition of its sink. Not sorting by it keeps the rows in order.

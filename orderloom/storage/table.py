@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from orderloom.operators import expectations
 from orderloom.operators.expectations import Expectation
 from orderloom.operators.layout import clustered
-from orderloom.storage.files import COMPRESSION, Journal, list_names
+from orderloom.storage.files import COMPRESSION, ROW_GROUPS, Journal, list_names
 
 
 class Version(TypedDict):
@@ -140,7 +140,7 @@ class Table:
         observed = self._arranged(rows).observe(counts, *expectations.counters(self.rules))
         partitions = observed.columns[len(rows.columns) :] or None
         with expectations.naming_failures(self.rules):
-            writer = expectations.enforce(observed, self.rules).write
+            writer = expectations.enforce(observed, self.rules).write.options(**ROW_GROUPS)
             writer.parquet(f"{self.path}/{name}", partitionBy=partitions, compression=COMPRESSION)
         quality = expectations.outcomes(self.rules, counts.get)
         return Written(number, rows.schema.toNullable().toDDL(), self._folders_in(name), quality)
